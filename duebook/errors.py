@@ -23,6 +23,10 @@ class SchemaError(DuebookError):
         super().__init__(f"{table} {fault}")
 
 
+class UnreadableSourceError(DuebookError):
+    """An input does not exist, or its files are damaged."""
+
+
 class FanOutError(DuebookError):
     """The registry lists a billed debtor more than once, so joining it would multiply ledger rows."""
 
@@ -30,6 +34,11 @@ class FanOutError(DuebookError):
 class NoModelError(DuebookError):
     """The rows cannot support a model, or a folder holds none."""
 
+    def __init__(self, message: str, rows_used: int = 0, rows_dropped: int = 0):
+        super().__init__(message)
+        self.rows_used = rows_used
+        self.rows_dropped = rows_dropped
+
 
 class RefusedQueryError(DuebookError):
     """A caller's SQL is not one valid read-only query."""

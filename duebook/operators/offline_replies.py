@@ -1,0 +1,60 @@
+"""Stand-ins for a language model that only match words, so that the assistant jobs also run without one.
+
+The reply functions are closures, which travel to executors by value.
+"""
+
+from __future__ import annotations
+
+import re
+
+from duebook.operators.assistant import NO_CONDITION, TextModel
+
+_NUMBER = r"[r$]? ?(\d+(?:,\d{3})*(?:\.\d+)?)(?![\d,.]*\d)"
+_OVER = r"(?:over|above|more than) "
+
+# Phrases of a request and the conditions that they stand for.
+PHRASES = {
+    r"severe": "risk_tier = 'Severe'",
+    r"critical|flagged|alert|worth pursuing": "critical_alert",
+    r"watch": "risk_tier = 'Watch'",
+    r"(?:on the )?blacklist": "is_blacklisted",
+    r"external debt": "has_external_debts",
+    r"loss": "net_profit < 0",
+    r"profitable": "net_profit > 0",
+    r"owe|owing|unpaid": "remaining_balance > 0",
+    r"settled|paid off": "remaining_balance <= 0",
+    r"overdue": "days_past_due > 0",
+    rf"{_OVER}(\d+) days": "days_past_due > {}",
+    rf"{_OVER}{_NUMBER}(?! days)": "remaining_balance > {}",
+    rf"(?:under|below|less than) {_NUMBER}(?! days)": "remaining_balance < {}",
+}
+
+
+def line_picker() -> TextModel:
+    """Answers a question prompt with the context lines that share a word stem with the question, else with all."""
+
+    def stems(text: str) -> set[str]:
+        return {word[:5] for word in re.findall(r"[a-z]{4,}", text.lower())} - {"debto", "with"}
+
+    def reply(prompt: str) -> str:
+        briefing, _, question = prompt.partition("\n\nQuestion: ")
+        heading, *lines = briefing.partition("\n\n")[2].split("\n")
+        asked = stems(question)
+        return "\n".join([heading, *([line for line in lines if stems(line) & asked] or lines)])
+
+    return TextModel("offline line picker", reply, concurrency=1, attempts=1)
+
+
+def phrasebook() -> TextModel:
+    """Answers a filter prompt with the conditions of all ``PHRASES`` in the request, negated after "not"."""
+
+    def reply(prompt: str) -> str:
+        request = prompt.partition("\n\nRequest: ")[2].lower()
+        conditions = []
+        for phrase, template in PHRASES.items():
+            if found := re.search(rf"\b(not |without )?(?:{phrase})", request):
+                condition = template.format(*(number.replace(",", "") for number in found.groups()[1:]))
+                conditions.append(f"NOT ({condition})" if found[1] else condition)
+        return " AND ".join(conditions) or NO_CONDITION
+
+    return TextModel("offline phrasebook", reply, concurrency=1, attempts=1)

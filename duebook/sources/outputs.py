@@ -54,6 +54,11 @@ class OutputFolder:
         self.write_table(name, rows)
         return self.read_table(name, rows.schema)
 
+    def read(self, output: str) -> DataFrame:
+        """The rows in the given subfolder, whichever format it has."""
+        name, _, file_format = output.rpartition(".")
+        return self.read_csv(name) if file_format == "csv" else self.read_table(name)
+
     def is_complete(self, output: str) -> bool:
         """Whether the write of the given subfolder ran to its end."""
         return exists(self.spark, self.path(output, _COMPLETE))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.defaults import MISSING
+from duebook.errors import UnreadableSourceError
 from duebook.schemas import INPUTS
 from duebook.sources.filesystem import child, exists
 from duebook.sources.validation import conform_table, conform_text
@@ -23,6 +28,9 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's error conditions for a missing, empty or damaged input.
+_FILE_FAULTS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE")
+
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False) -> DataFrame:
     """Read headed CSV with the given types, with inferred types, or else as text. Empty and ``NA`` are null.
@@ -43,6 +51,22 @@ def read_table(spark: SparkSession, source: Source, schema: StructType, name: st
     return conform_table(spark.read.parquet(str(source)), schema, name)
 
 
+def try_table(spark: SparkSession, source: Source, schema: StructType, name: str) -> tuple[DataFrame, int]:
+    """``read_table`` and its row count. Counting opens every file, so damage shows now and not in a later job.
+
+    Raises ``UnreadableSourceError`` for faults of the files. Failures of the cluster pass through, so that a
+    caller does not go on without a source that is sound.
+    """
+    try:
+        rows = read_table(spark, source, schema, name)
+        return rows, rows.count()
+    except (PySparkException, Py4JJavaError) as error:
+        fault = re.search(rf"\[(?:{'|'.join(_FILE_FAULTS)})[^\n]*", str(error))
+        if fault is None:
+            raise
+        raise UnreadableSourceError(f"cannot read {source}: {fault[0]}") from error
+
+
 def read_unchecked(spark: SparkSession, path: str) -> DataFrame:
     """All columns of a table whose shape is not known yet."""
     return scan_csv(spark, path, infer=True) if is_csv(path) else spark.read.parquet(str(path))
