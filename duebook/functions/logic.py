@@ -18,3 +18,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """Three-valued AND; true when there are no conditions."""
     return reduce(operator.and_, conditions, F.lit(True))
+
+
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, a filter on this is pushed down to the scan."""
+    return all_of(F.isnotnull(name) for name in names)

@@ -12,6 +12,11 @@ from duebook.defaults import MISSING
 from duebook.functions.logic import any_of
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name. ``F.col`` would take a dot in it for access to a nested field."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def value_or_null(text: Column) -> Column:
     """The text trimmed of spaces; null if that is empty or ``NA``."""
     trimmed = F.trim(text)

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.logic import present
 from duebook.functions.money import format_money
 from duebook.functions.risk import CRITICAL, SEVERE
 from duebook.operators.ranking import top_rows, totals_ahead
@@ -26,7 +27,7 @@ def search_accounts(accounts: DataFrame, terms: Sequence[str]) -> DataFrame:
     text = F.lower(F.concat_ws(separator, *(F.col(name).cast("string") for name in accounts.columns)))
     found = [F.when(F.col("_text").contains(F.lower(F.lit(term))), term) for term in dict.fromkeys(terms)]
     searched = accounts.withColumn("_text", text).select(F.explode(F.array(*found)).alias("term"), *accounts.columns)
-    return searched.dropna(subset="term")
+    return searched.where(present("term"))
 
 
 def page_accounts(accounts: DataFrame, sort_by: str, descending: bool, page: int, page_size: int) -> DataFrame:

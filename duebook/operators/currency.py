@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, TimestampType
 
+from duebook.functions.logic import present
 from duebook.functions.money import TOTAL, Amount, exact, total
 from duebook.operators.ledger import with_balance_and_profit
 from duebook.schemas import ACCOUNT_AMOUNTS, BILLED_AMOUNTS, columns
@@ -90,7 +91,7 @@ def revalue_months(ledger: DataFrame, responses: DataFrame, as_of: date, fallbac
         "outstanding_usd",
         F.coalesce(F.last("rate", True).over(so_far), rate_literal(fallback)).alias("billing_rate"),
         F.coalesce(F.last(known_at_reporting, True).over(throughout), rate_literal(fallback)).alias("reporting_rate"),
-    ).dropna(subset="accounts")
+    ).where(present("accounts"))
 
     # 25 digits leave room for the exact product, which is then rounded once.
     dollars = F.col("outstanding_usd").cast(DecimalType(25, 2))

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from duebook.functions.money import tally
 from duebook.functions.risk import share_of
+from duebook.functions.text import named
 from duebook.operators.frames import stack
 from duebook.schemas import MODELING_DATA, MONEY, text_field
 
@@ -51,9 +52,9 @@ class RecoveryMapping:
 
     def values(self, history: DataFrame) -> Mapping[str, Column]:
         return {
-            "record_id": history[self.record_id],
-            "outcome_repaid": history[self.actual] > 0,
-            "balance_amount": history[self.expected],
+            "record_id": named(self.record_id),
+            "outcome_repaid": named(self.actual) > 0,
+            "balance_amount": named(self.expected),
             "debt_ratio": F.lit(1),
         }
 
@@ -74,9 +75,9 @@ class InvoiceMapping:
 
     def values(self, history: DataFrame) -> Mapping[str, Column]:
         return {
-            "record_id": history[self.record_id],
-            "outcome_repaid": history[self.delay_flag] == 0,
-            "balance_amount": history[self.amount],
+            "record_id": named(self.record_id),
+            "outcome_repaid": named(self.delay_flag) == 0,
+            "balance_amount": named(self.amount),
             "debt_ratio": F.lit(1),
         }
 
@@ -112,15 +113,15 @@ class LoanMapping:
 
     def values(self, history: DataFrame) -> Mapping[str, Column]:
         values = {
-            "record_id": history[self.record_id],
-            "balance_amount": history[self.balance],
-            "debt_ratio": share_of(history[self.balance], history[self.lent]),
-            "days_past_due": history[self.days_past_due],
+            "record_id": named(self.record_id),
+            "balance_amount": named(self.balance),
+            "debt_ratio": share_of(named(self.balance), named(self.lent)),
+            "days_past_due": named(self.days_past_due),
         }
         if self.status in history.columns:
-            values["outcome_repaid"] = history[self.status].isin(*self.paid_values).eqNullSafe(True)
+            values["outcome_repaid"] = named(self.status).isin(*self.paid_values).eqNullSafe(True)
         if self.risk_level:
-            values["risk_flag"] = F.lower(history[self.risk_level]).isin(*HIGH_RISK_LEVELS).eqNullSafe(True)
+            values["risk_flag"] = F.lower(named(self.risk_level)).isin(*HIGH_RISK_LEVELS).eqNullSafe(True)
         return values
 
 

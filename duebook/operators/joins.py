@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from duebook.defaults import SEED
-from duebook.functions.logic import all_of
+from duebook.functions.logic import all_of, present
 from duebook.session import shuffle_partitions
 
 KEY_SAMPLE = 0.01
@@ -61,7 +61,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     The rows of a hot key are dealt over several salts, and its rows on the other side are copied to each.
     """
-    left, right = left.dropna(subset=key), right.dropna(subset=key)
+    left, right = left.where(present(key)), right.where(present(key))
     if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, key)
     salts = min(shuffle_partitions(left.sparkSession), MAX_SALTS)

@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from duebook.errors import FanOutError
 from duebook.functions import risk
+from duebook.functions.logic import present
 from duebook.functions.money import Amount, tally
 from duebook.operators.joins import lookup_join
 from duebook.schemas import FLAG_COLUMNS
@@ -59,7 +60,7 @@ def settled(accounts: DataFrame) -> DataFrame:
 
 def repeated_debtors(registry: DataFrame) -> DataFrame:
     """The ids that a registry lists more than once, with ``registry_rows``."""
-    listed = registry.dropna(subset="debtor_id").groupBy("debtor_id").agg(F.count("*").alias("registry_rows"))
+    listed = registry.where(present("debtor_id")).groupBy("debtor_id").agg(F.count("*").alias("registry_rows"))
     return listed.where(F.col("registry_rows") > 1)
 
 

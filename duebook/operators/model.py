@@ -7,22 +7,23 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from operator import truediv
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.errors import NoModelError
-from duebook.functions.logic import all_of
+from duebook.functions.logic import present
 from duebook.operators.frames import constant_table, stack
 
 log = logging.getLogger(__name__)
 
 LABEL = "outcome_repaid"
 INTERCEPT = "intercept"
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 50
 TOLERANCE = 1e-8
 
 COEFFICIENT_TABLE = "term string, estimate double, std_error double, z_value double, p_value double, rows_used bigint"
@@ -122,7 +123,7 @@ def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES,
     """
     names = [f"x{position}" for position in range(len(features))]
     values = (feature.value().alias(name) for feature, name in zip(features, names))
-    design = rows.select(F.col(LABEL).cast("double").alias("label"), *values).dropna(subset="label").persist()
+    design = rows.select(F.col(LABEL).cast("double").alias("label"), *values).where(present("label")).persist()
     try:
         seen = _describe(design, names)
         if not 0 < seen.repaid < seen.used:
@@ -132,7 +133,7 @@ def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES,
                 rows_dropped=seen.dropped,
             )
         varying = {name: feature for name, feature in zip(names, features) if seen[name].varies}
-        estimates, std_errors = _maximum_likelihood(design.dropna(), list(varying), seen.repaid, seen.used)
+        estimates, std_errors = _maximum_likelihood(design.dropna(), list(varying), seen)
     finally:
         design.unpersist()
 
@@ -190,13 +191,14 @@ def _category(column: str) -> Column:
     return F.lower(F.trim(column))
 
 
-def _describe(design: DataFrame, names: Sequence[str]):
-    """Row counts and, per feature, its mean and whether it varies among the complete rows."""
-    complete = all_of(F.col(name).isNotNull() for name in names)
+def _describe(design: DataFrame, names: Sequence[str]) -> Row:
+    """Row counts and, per feature, its mean and spread among the complete rows."""
+    complete = present(*names)
 
     def spread(name: str) -> Column:
         value = F.when(complete, F.col(name))
-        return F.struct((F.min(value) < F.max(value)).alias("varies"), F.avg(value).alias("mean")).alias(name)
+        varies = (F.min(value) < F.max(value)).alias("varies")
+        return F.struct(varies, F.avg(value).alias("mean"), F.stddev_pop(value).alias("deviation")).alias(name)
 
     return design.agg(
         F.count_if(complete).alias("used"),
@@ -206,11 +208,15 @@ def _describe(design: DataFrame, names: Sequence[str]):
     ).first()
 
 
-def _maximum_likelihood(design: DataFrame, names: list[str], repaid: int, used: int) -> tuple[list[float], list[float]]:
+def _maximum_likelihood(design: DataFrame, names: list[str], seen: Row) -> tuple[list[float], list[float]]:
     """Estimates and standard errors, intercept last. Features that duplicate each other leave no standard errors."""
     if not names:
-        return [math.log(repaid / (used - repaid))], [math.sqrt(1 / repaid + 1 / (used - repaid))]
-    vectors = design.select("label", array_to_vector(F.array(*names)).alias("features"))
+        unpaid = seen.used - seen.repaid
+        return [math.log(seen.repaid / unpaid)], [math.sqrt(1 / seen.repaid + 1 / unpaid)]
+    # MLlib stops once no coefficient moves by the tolerance, which is too soon for a feature with large values.
+    units = [*(seen[name].deviation for name in names), 1.0]
+    scaled = F.array(*(F.col(name) / unit for name, unit in zip(names, units)))
+    vectors = design.select("label", array_to_vector(scaled).alias("features"))
     fitted = GeneralizedLinearRegression(family="binomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
     if fitted.summary.numIterations >= MAX_ITERATIONS:
         log.warning("the fit did not converge; a feature may separate the two outcomes completely")
@@ -219,4 +225,5 @@ def _maximum_likelihood(design: DataFrame, names: list[str], repaid: int, used:
     except UnsupportedOperationException:
         log.warning("some features are linear combinations of others, so the fit has no standard errors")
         std_errors = []
-    return [*fitted.coefficients.toArray().tolist(), fitted.intercept], std_errors
+    estimates = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+    return list(map(truediv, estimates, units)), list(map(truediv, std_errors, units))

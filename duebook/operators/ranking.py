@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.logic import present
 from duebook.operators.joins import lookup_join
 from duebook.sources.workspace import checkpoint
 
@@ -51,7 +52,7 @@ def with_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) ->
     Only the distinct values are ranked. ``rows`` is read more than once.
     """
     keys = [*by, value]
-    values = rows.dropna(subset=value).groupBy(*keys).agg(F.count("*").alias("rows"))
+    values = rows.where(present(value)).groupBy(*keys).agg(F.count("*").alias("rows"))
     ranks = totals_ahead(values, [F.desc(value)], ["rows"], by).select(*keys, (F.col("rows_ahead") + 1).alias(name))
     return lookup_join(rows, ranks, keys)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import risk
-from duebook.functions.logic import all_of
+from duebook.functions.logic import all_of, present
 from duebook.functions.money import Amount, tally, total
 from duebook.functions.text import value_or_null
 from duebook.operators.frames import with_placeholders
@@ -52,7 +52,7 @@ def type_reports(reports: DataFrame) -> DataFrame:
 def latest_reports(updates: DataFrame) -> DataFrame:
     """Each debtor's last usable raw report, as a struct ``report`` that orders by time, then by update id."""
     report = F.struct("reported_at", "update_id", *(read_flag(F.col(name)).alias(name) for name in FLAG_COLUMNS))
-    return updates.dropna(subset=["debtor_id", "reported_at"]).groupBy("debtor_id").agg(F.max(report).alias("report"))
+    return updates.where(present("debtor_id", "reported_at")).groupBy("debtor_id").agg(F.max(report).alias("report"))
 
 
 def with_history(snapshot: DataFrame) -> DataFrame:

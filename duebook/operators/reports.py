@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions import risk
+from duebook.functions.logic import present
 from duebook.functions.money import Amount, mean, tally, total
 from duebook.functions.text import fill_template
 from duebook.operators.frames import OVERALL, union_all, with_overall, with_placeholders
@@ -132,7 +133,7 @@ def debtor_exposure(
     """One row per debtor of the raw ledger. Bills are totalled before the join, which then has no repeated key."""
     balance = F.col("remaining_balance")
     debtors = (
-        with_balance_and_profit(ledger.dropna(subset="debtor_id"))
+        with_balance_and_profit(ledger.where(present("debtor_id")))
         .groupBy("debtor_id")
         .agg(
             F.count("*").alias("accounts"),
@@ -171,7 +172,7 @@ def balance_quantiles(accounts: DataFrame, percentiles: Sequence[int] = PERCENTI
     """Balance percentiles per tier and for ``all``, from mergeable sketches with a rank error near 0.01%."""
     estimates = F.percentile_approx("remaining_balance", [pct / 100 for pct in percentiles], 10_000)
     groups = (
-        with_overall(accounts.dropna(subset="remaining_balance"), "risk_tier")
+        with_overall(accounts.where(present("remaining_balance")), "risk_tier")
         .groupBy("risk_tier")
         .agg(F.count("*").alias("accounts"), estimates.alias("balance"))
         .withColumn("pct", F.lit(list(percentiles)))

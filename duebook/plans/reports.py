@@ -54,7 +54,7 @@ def aging_by_tier(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING
 
 
 def balance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate balance percentiles per tier and overall, for instance to judge the Severe threshold."""
+    """Estimate balance percentiles per tier and overall, for instance to reconsider the Severe threshold."""
     return reports.balance_quantiles(load_accounts(spark, data_dir))
 
 

@@ -6,7 +6,7 @@ import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,14 +90,17 @@ def load(spark: SparkSession, data_dir: str, name: str, schema: StructType | Non
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Present a folder of delivered ``*.csv`` files as a ``ledger_files`` table, one row per file."""
-    return as_ledger_files(spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder)))
-
-
-def as_ledger_files(binary_files: DataFrame) -> DataFrame:
-    """Give rows of Spark's ``binaryFile`` source the ``ledger_files`` columns."""
-    escaped_name = F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return binary_files.select(
-        F.url_decode(escaped_name).alias("file_name"),
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
+    with_content = files.select(
+        _file_name("_metadata.file_path"),
         F.col("modificationTime").alias("received_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
+    # Spark lists empty files but gives no row for them, and they need a verdict too.
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string").select(_file_name("uri"))
+    return with_content.unionByName(listed.join(with_content, "file_name", "anti"), allowMissingColumns=True)
+
+
+def _file_name(uri: str) -> Column:
+    escaped = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from duebook.errors import SchemaError
-from duebook.functions.text import value_or_null
+from duebook.functions.text import named, value_or_null
 
 # Types within a family stand in for each other.
 _FAMILIES = (NumericType, (TimestampType, TimestampNTZType))
@@ -45,12 +45,12 @@ def conform_table(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
 def conform_text(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     """Like ``conform_table`` for all-text rows: a column is mistyped if any of its values cannot be converted."""
     found = _match_columns(rows, schema, name)
-    typed = {wanted.name: _parse(_column(actual), wanted.dataType) for wanted, actual in found}
+    typed = {wanted.name: _parse(named(actual.name), wanted.dataType) for wanted, actual in found}
     converted = [(wanted, actual) for wanted, actual in found if wanted.dataType != StringType()]
     if converted:
         failures = rows.select(
             *(
-                F.count_if(value_or_null(_column(actual)).isNotNull() & typed[wanted.name].isNull())
+                F.count_if(value_or_null(named(actual.name)).isNotNull() & typed[wanted.name].isNull())
                 for wanted, actual in converted
             )
         ).first()
@@ -79,12 +79,8 @@ def _satisfies(actual: DataType, wanted: StructField) -> bool:
     return any(isinstance(actual, family) and isinstance(wanted.dataType, family) for family in _FAMILIES)
 
 
-def _column(field: StructField) -> Column:
-    return F.col("`" + field.name.replace("`", "``") + "`")
-
-
 def _cast(actual: StructField, wanted: DataType) -> Column:
-    value = _column(actual)
+    value = named(actual.name)
     if isinstance(actual.dataType, (DoubleType, FloatType)):
         value = F.when(~F.isnan(value), value)
     return value if actual.dataType == wanted else value.cast(wanted)

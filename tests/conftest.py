@@ -7,6 +7,9 @@ from duebook.session import build_session
 from tests import sample_tables
 from tests.support import settings, write_tables
 
+# The tests run many tiny queries, for which the JVM's optimising compiler costs more than it saves.
+QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_WARM_UP,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -56,7 +56,7 @@ LEDGER_FILES = [
     (
         "shuffled.csv",
         "2026-04-02T00:00",
-        '﻿"Amount_Paid",Note, Debtor_ID ,Cost_To_Acquire,Original_Debt,Billing_Month,Debtor_Name,Debtor_ID\r\n'
+        '\ufeff"Amount_Paid",Note, Debtor_ID ,Cost_To_Acquire,Original_Debt,Billing_Month,Debtor_Name,Debtor_ID\r\n'
         '\r\n+1.5,TRUE,+002,NA, 7000 ,2026-02-01," Cy, ""the\r\nsecond""\\ ",junk,surplus\r\n'
         "0,false,10\r\n"
         ',,,,,,"never closed, 1\n',

@@ -1,8 +1,9 @@
 """Building small inputs and comparing results."""
 
 import csv
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -114,6 +115,16 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def plan_of(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def input_rows(data_dir, name) -> list[tuple]:
+    return rows_of(pq.read_table(Path(data_dir) / f"{name}.parquet"))
+
+
 def run_sql(sql, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
