@@ -25,12 +25,18 @@ MAX_SALTS = 1024
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key; ``how`` is left, inner, semi or anti.
 
     Rows with a hot key are never shuffled: their few partners are broadcast to them. That reads ``rows`` more
-    than once, so checkpoint it first if it is costly to compute.
+    than once, so checkpoint it first if it is costly to compute. A stream cannot be sampled and needs
+    ``keys_like``, a table whose keys are distributed like its own.
     """
     partners = [f"_partner_{key}" for key in keys]
     equal = all_of(
@@ -44,10 +50,10 @@ def lookup_join(
 
     if fits_broadcast(table):
         return join(rows, table)
-    if fits_broadcast(rows):
+    if not rows.isStreaming and fits_broadcast(rows):
         # A micro-batch against a large table: cut the table down in its scan instead of shuffling all of it.
         return join(rows, table.join(rows.select(*keys), equal, "semi"))
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
         return join(rows, table)
     # At most MAX_HOT_KEYS values per key column, and one row per key.

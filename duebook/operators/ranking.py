@@ -1,4 +1,8 @@
-"""Ranks and running totals over a whole table, without sorting it in one task."""
+"""Ranks and running totals over a whole table, without sorting it in one task.
+
+The rows are cut into consecutive slices of the sort order, one per task. Each slice is ranked or summed on its
+own, and then learns from one broadcast row what the slices before it hold.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.logic import present
-from duebook.operators.joins import lookup_join
+from duebook.session import shuffle_partitions
 from duebook.sources.workspace import checkpoint
 
 
@@ -18,45 +22,76 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def with_rank(
+    rows: DataFrame, value: str, name: str, by: Sequence[str] = (), then: Sequence[Column] = ()
+) -> DataFrame:
+    """Add column ``name``: 1 plus the number of rows in the ``by`` group with a larger value; null for a null value.
+
+    The result is sorted by group, by value descending and by ``then``, so it can be written out in rank order as
+    it is. Any number of rows may tie: they are spread over as many slices as they fill. ``by`` must not be null.
+    """
+    largest_first, slice_key = F.desc_nulls_last(value), ["_slice", *by]
+    # The input partition tells exact copies apart and, unlike a random number, is the same when a task is retried.
+    sliced = _in_slices(rows.withColumn("_origin", F.spark_partition_id()), [*by, largest_first, *then, "_origin"])
+    local_rank = F.when(present(value), F.rank().over(Window.partitionBy(*slice_key).orderBy(largest_first)))
+    ranked = checkpoint(
+        sliced.select(*rows.columns, "_slice", local_rank.alias("_local_rank")).sortWithinPartitions(
+            *slice_key, largest_first, *then
+        )
+    )
+
+    slices = Window.partitionBy(*by).orderBy("_slice")
+    rows_ahead = F.sum("rows").over(slices.rowsBetween(Window.unboundedPreceding, -1))
+    # A slice's last value may have begun in an earlier slice, and takes its rank from the first that has it.
+    last_rank = F.min(F.zeroifnull("_rows_ahead") + F.col("last_local_rank")).over(Window.partitionBy(*by, "last"))
+    carried = (
+        ranked.groupBy(*slice_key)
+        .agg(F.count(value).alias("rows"), F.min(value).alias("last"), F.max("_local_rank").alias("last_local_rank"))
+        .withColumn("_rows_ahead", rows_ahead)
+        .withColumn("last_rank", last_rank)
+        .withColumns({"_open_value": F.lag("last").over(slices), "_open_rank": F.lag("last_rank").over(slices)})
+        .select(*slice_key, "_rows_ahead", "_open_value", "_open_rank")
+    )
+    rank = F.when(F.col(value) == F.col("_open_value"), F.col("_open_rank")).otherwise(
+        F.zeroifnull("_rows_ahead") + F.col("_local_rank")
+    )
+    return _with_carried(ranked, carried, slice_key).select(*rows.columns, rank.alias(name))
+
+
 def totals_ahead(rows: DataFrame, order: Sequence[Column], amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``<amount>_ahead``: each amount's sum over the earlier rows of the same ``by`` group.
 
-    Rows must be distinct in ``by`` and ``order``, and ``by`` must not be null: aggregate ties first, which also
-    removes their skew. The rows are cut into sorted slices, each slice sums on its own, and what the earlier
-    slices hold is added on top.
+    Rows must be distinct in ``by`` and ``order``, and ``by`` must not be null. Aggregate ties first, which also
+    removes their skew.
     """
-    # Range boundaries come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*by, "_slice"]
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slice_key = ["_slice", *by]
     earlier_rows = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    # Only a slice's first group can have begun in an earlier slice, so this has at most one row per slice.
+    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    local_sums = {f"_local_{name}": F.sum(name).over(earlier_rows) for name in amounts}
+    summed = checkpoint(_in_slices(rows, [*by, *order]).withColumns(local_sums))
     carried = (
-        sliced.groupBy(*slice_key)
+        summed.groupBy(*slice_key)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(*slice_key, *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in amounts))
-        .dropna(how="all", subset=[f"_carried_{name}" for name in amounts])
     )
+    ahead = {f"{name}_ahead": F.zeroifnull(f"_local_{name}") + F.zeroifnull(f"_carried_{name}") for name in amounts}
+    return _with_carried(summed, carried, slice_key).withColumns(ahead).select(*rows.columns, *ahead)
 
-    def ahead(name: str) -> Column:
-        within_slice = F.coalesce(F.sum(name).over(earlier_rows), F.lit(0))
-        return (within_slice + F.coalesce(f"_carried_{name}", F.lit(0))).alias(f"{name}_ahead")
 
-    return sliced.join(F.broadcast(carried), slice_key, "left").select(*rows.columns, *map(ahead, amounts))
+def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range-partition the rows and number the ranges in ``_slice``, so that a window per slice stays in place.
 
-
-def with_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add column ``name``: 1 plus the number of rows in the group with a larger value; null for a null value.
-
-    Only the distinct values are ranked. ``rows`` is read more than once.
+    The boundaries come from a sample and differ from run to run: checkpoint before reading the result twice.
     """
-    keys = [*by, value]
-    values = rows.where(present(value)).groupBy(*keys).agg(F.count("*").alias("rows"))
-    ranks = totals_ahead(values, [F.desc(value)], ["rows"], by).select(*keys, (F.col("rows_ahead") + 1).alias(name))
-    return lookup_join(rows, ranks, keys)
+    count = shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(count, *order).withColumn("_slice", F.spark_partition_id())
+    return ranges.repartitionById(count, "_slice")
 
 
-def sorted_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort the whole table, letting a long run of equal rows span several tasks."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+def _with_carried(sliced: DataFrame, carried: DataFrame, slice_key: list[str]) -> DataFrame:
+    """Attach what each group carries into a slice.
+
+    Only a slice's first group can have begun earlier, so at most one row per slice carries anything.
+    """
+    carrying = carried.dropna(how="all", subset=[name for name in carried.columns if name not in slice_key])
+    return sliced.join(F.broadcast(carrying), slice_key, "left")

@@ -16,7 +16,6 @@ from duebook.operators.ranking import with_rank
 from duebook.plans.ledger import UNIFIED_LEDGER, load_accounts, load_checked
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import load
-from duebook.sources.workspace import checkpoint
 
 VIEWS = {
     "all": "SELECT * FROM ledger",
@@ -117,7 +116,7 @@ def ledger_sql_large_alerts(
     rows = sql_access.query_ledger(spark, sql, parameters)
     if "remaining_balance" not in map(str.lower, rows.columns):
         return rows
-    return with_rank(checkpoint(rows), "remaining_balance", "balance_rank")
+    return with_rank(rows, "remaining_balance", "balance_rank")
 
 
 def saved_query_figures(

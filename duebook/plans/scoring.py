@@ -57,7 +57,7 @@ def stored_model_rankings(
     output = OutputFolder(spark, output_dir)
     accounts = unify(*load_checked(spark, data_dir), as_of)
     rankings = scoring.rank_accounts(accounts, model_on_record(output, model_dir))
-    output.write_csv(ACCOUNT_RANKINGS, scoring.best_first(rankings))
+    output.write_csv(ACCOUNT_RANKINGS, rankings)
     return rankings
 
 
@@ -122,7 +122,7 @@ def _train_and_rank(output: OutputFolder, data_dir: str, as_of: date, **training
         withdraw_earlier_model(output)
         return scoring.rank_accounts(accounts.limit(0), STANDARD_MODEL)
     rankings = scoring.rank_accounts(accounts, load_model(output.spark, output.path(PAYMENT_MODEL)))
-    output.write_csv(ACCOUNT_RANKINGS, scoring.best_first(rankings))
+    output.write_csv(ACCOUNT_RANKINGS, rankings)
     return rankings
 
 

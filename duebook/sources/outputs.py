@@ -92,9 +92,13 @@ class TableSeries:
         markers = find(self.spark, child(self.root, "[0-9]*", _COMPLETE))
         return [int(marker.split("/")[-2]) for marker in markers]
 
+    def has(self, number: int) -> bool:
+        """Whether the number has been written completely."""
+        return exists(self.spark, child(self._path(number), _COMPLETE))
+
     def write(self, number: int, rows: DataFrame) -> None:
         """Store the rows under the number, unless it is complete already."""
-        if not exists(self.spark, child(self._path(number), _COMPLETE)):
+        if not self.has(number):
             rows.write.options(**_MARK_COMPLETE).parquet(self._path(number), mode="overwrite")
 
     def write_next(self, rows: DataFrame) -> DataFrame:

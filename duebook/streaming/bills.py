@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import REPORTING_DATE
+from duebook.functions import risk
 from duebook.operators import charts, notices, reports
 from duebook.operators.frames import constant_table
+from duebook.operators.joins import lookup_join
 from duebook.operators.ledger import (
     alerted,
     join_fanout,
@@ -22,7 +24,7 @@ from duebook.operators.notices import Wording
 from duebook.schemas import LEDGER_COLUMNS, MASTER_LEDGER
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import load
-from duebook.streaming.runner import Pace, computed_once, read_stream, run_stream, state_on_disk
+from duebook.streaming.runner import Pace, read_so_far, read_stream, run_stream, state_on_disk, stateful_writer
 
 
 def stream_unified_ledger(
@@ -45,14 +47,8 @@ def stream_monthly_pnl(
     """Keep the monthly profit and loss current. There is no watermark, so a late bill always restates its month."""
     output = OutputFolder(spark, output_dir)
     versions = output.series("monthly_pnl")
-
-    def replace(months: DataFrame, number: int) -> None:
-        with computed_once(months):
-            # One row per billing date.
-            versions.write(number, months.coalesce(1))
-
     totals = charts.monthly_pnl(with_balance_and_profit(read_stream(spark, data_dir, "master_ledger", pace)))
-    run_stream(totals, replace, output, "monthly_pnl", pace, mode="complete")
+    run_stream(totals, stateful_writer(versions), output, "monthly_pnl", pace, mode="complete")
     return versions.read_latest(totals.schema)
 
 
@@ -66,23 +62,25 @@ def stream_notice_queue(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Queue an email and an SMS for each alerted bill, once, however long afterwards the bill is delivered again."""
-    output, accounts = OutputFolder(spark, output_dir), _Accounts(spark, data_dir, as_of)
+    output = OutputFolder(spark, output_dir)
     queue = output.series("notice_queue")
 
-    def drafts(unified: DataFrame) -> DataFrame:
-        return notices.with_drafts(alerted(unified), wording).select(
-            *LEDGER_COLUMNS, "remaining_balance", "days_past_due", "risk_tier", "email_draft", "sms_draft"
-        )
-
-    def append(bills: DataFrame, number: int) -> None:
-        with computed_once(bills):
-            queue.write(number, drafts(accounts.of(bills)))
-
-    # Settled bills never get a notice, so they need not be remembered.
-    open_bills = read_stream(spark, data_dir, "master_ledger", pace).where(F.col("original_debt") > F.col("amount_paid"))
+    # Filtering first means that only the alerted bills have to be remembered.
+    balance = F.col("remaining_balance")
+    open_bills = with_balance_and_profit(read_stream(spark, data_dir, "master_ledger", pace)).where(balance > 0)
+    flagged = load(spark, data_dir, "risk_registry").where(risk.flagged()).select("debtor_id")
+    so_far = read_so_far(spark, data_dir, "master_ledger")
+    alerts = lookup_join(open_bills, flagged, ["debtor_id"], "semi", keys_like=so_far).select(*LEDGER_COLUMNS)
+    new_alerts = with_balance_and_profit(_first_arrivals(alerts)).select(
+        *LEDGER_COLUMNS,
+        balance,
+        risk.days_past_due(F.col("billing_month"), as_of).alias("days_past_due"),
+        risk.risk_tier(balance, F.lit(True)).alias("risk_tier"),
+    )
+    drafts = notices.with_drafts(new_alerts, wording).drop("shortened", "sms_char_count")
     with state_on_disk(spark):
-        run_stream(_first_arrivals(open_bills), append, output, "notice_queue", pace, mode="update")
-    return queue.read_all(drafts(accounts.none).schema)
+        run_stream(drafts, stateful_writer(queue), output, "notice_queue", pace, mode="update")
+    return queue.read_all(drafts.schema)
 
 
 def stream_alert_feed(

@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.errors import UnreadableSourceError
 from duebook.schemas import INPUTS
 from duebook.sources.filesystem import child, exists
-from duebook.sources.outputs import OutputFolder
+from duebook.sources.outputs import OutputFolder, TableSeries
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the metrics costs a read for every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.parquet(child(data_dir, f"{name}.{{parquet}}"))
 
 
+def read_so_far(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows that the stream's table holds at present."""
+    return spark.read.schema(INPUTS[name]).parquet(child(data_dir, f"{name}.parquet"))
+
+
 def run_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -59,27 +69,25 @@ def run_stream(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block keep their state in RocksDB, unless the session names a store itself."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+    """Have streams started in this block keep their state in RocksDB. The session's own settings come first."""
+    added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in added:
+            spark.conf.unset(name)
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a stateful micro-batch in full and hold it.
+def stateful_writer(series: TableSeries) -> Callable[[DataFrame, int], None]:
+    """A batch handler that stores each micro-batch of a stateful stream under its number."""
 
-    Spark commits a partition's state only when its rows are read to the end, so this must happen even for a
-    replayed batch whose results are stored already.
-    """
-    batch.persist()
-    try:
-        batch.count()
-        yield batch
-    finally:
-        batch.unpersist()
+    def write(batch: DataFrame, number: int) -> None:
+        if series.has(number):
+            # A replay. Spark commits the state only when the batch is read to its end, so it is read all the same.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            series.write(number, batch)
+
+    return write

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators import sampling
 from duebook.operators.frames import constant_table
-from duebook.operators.ranking import sorted_evenly, with_rank
+from duebook.operators.ranking import with_rank
 from tests.support import assert_same_rows
 
 GROUPED_VALUES = st.lists(st.tuples(st.sampled_from("abc"), st.none() | st.integers(-9, 9)), max_size=80)
@@ -31,11 +31,14 @@ def test_ranks_are_right_when_one_value_holds_a_third_of_the_rows(spark, as_on_a
     assert_same_rows(with_rank(rows, "value", "rank"), expected)
 
 
-def test_sorting_spreads_equal_rows_over_tasks(spark, as_on_a_cluster):
-    rows = spark.range(8000, numPartitions=8).select(F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")).alias("value"))
-    ordered = sorted_evenly(rows, [F.desc("value")]).withColumn("task", F.spark_partition_id()).collect()
-    assert [row.value for row in ordered] == sorted((row.value for row in rows.collect()), reverse=True)
-    assert max(Counter(row.task for row in ordered).values()) < 2500
+def test_ranking_sorts_the_rows_and_spreads_ties_over_tasks(spark):
+    value = F.when(F.col("id") % 4 > 0, 3000).when(F.col("id") % 8 > 0, F.col("id"))
+    rows = spark.range(8000, numPartitions=8).select(value.alias("value"), (F.col("id") % 3).alias("next"))
+    ranked = with_rank(rows, "value", "rank", then=[F.asc("next")]).withColumn("task", F.spark_partition_id()).collect()
+    assert [row[:2] for row in ranked] == list(map(tuple, rows.orderBy(F.desc("value"), "next").collect()))
+    values = [row.value for row in ranked]
+    assert all(row.rank == (row.value and values.index(row.value) + 1) for row in ranked)
+    assert max(Counter(row.task for row in ranked).values()) < 2000
 
 
 @pytest.mark.parametrize("n, sizes", [(0, (0, 0, 0)), (1, (0, 0, 1)), (10, (7, 1, 2)), (90, (62, 14, 14)), (100, (70, 15, 15))])
