@@ -9,7 +9,7 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -40,11 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword arguments."""
-    topics = (
-        "\n".join([f"{topic}:", *(f"  {job.__name__:30}{_summary(job)}" for job in jobs)]) for topic, jobs in TOPICS.items()
-    )
     raw_text = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser(prog="duebook", epilog="\n\n".join(topics), formatter_class=raw_text)
+    parser = argparse.ArgumentParser(prog="duebook", epilog=_job_list(), formatter_class=raw_text)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
     for name, job in JOBS.items():
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=raw_text)
@@ -57,8 +54,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _summary(job: Callable) -> str:
-    return inspect.getdoc(job).partition("\n")[0]
+def _job_list() -> str:
+    lines = []
+    for topic, jobs in TOPICS.items():
+        lines += [f"{topic}:", *(f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in jobs), ""]
+    return "\n".join(lines)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -85,6 +85,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add(f"a JSON object with any of: {fields}", type=lambda text: dataclasses.replace(default, **json.loads(text)))
     elif parameter.name == "model":
         add("a function from prompt to reply", type=_text_model, metavar="MODULE:FUNCTION")
+    elif parameter.name == "view":
+        add("a query on the table ledger that narrows the accounts", metavar="SQL")
     elif parameter.name.endswith("_dir"):
         add("a folder", metavar="FOLDER")
 

@@ -48,7 +48,9 @@ class RecoveryMapping:
 
     @property
     def schema(self) -> StructType:
-        return StructType([text_field(self.record_id), StructField(self.expected, MONEY), StructField(self.actual, MONEY)])
+        return StructType(
+            [text_field(self.record_id), StructField(self.expected, MONEY), StructField(self.actual, MONEY)]
+        )
 
     def values(self, history: DataFrame) -> Mapping[str, Column]:
         return {

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import SEED
 from duebook.functions.logic import all_of, present
+from duebook.operators.sizing import fits_broadcast
 from duebook.session import shuffle_partitions
 
 KEY_SAMPLE = 0.01
@@ -85,12 +86,6 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The most frequent keys of a sample, null included; never more than ``MAX_HOT_KEYS``."""
     sampled = rows.select(F.struct(*keys).alias("key")).sample(KEY_SAMPLE, SEED)

@@ -7,7 +7,6 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from operator import truediv
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.functions import array_to_vector
@@ -25,6 +24,8 @@ LABEL = "outcome_repaid"
 INTERCEPT = "intercept"
 MAX_ITERATIONS = 50
 TOLERANCE = 1e-8
+# Later digits depend on the order in which tasks finish. Without them, the same rows give the same model.
+SIGNIFICANT_DIGITS = 11
 
 COEFFICIENT_TABLE = "term string, estimate double, std_error double, z_value double, p_value double, rows_used bigint"
 
@@ -76,7 +77,9 @@ class LogisticModel:
     @classmethod
     def from_json(cls, text: str) -> LogisticModel:
         saved = json.loads(text)
-        return cls(saved["intercept"], tuple(Feature(**each) for each in saved["features"]), tuple(saved["coefficients"]))
+        return cls(
+            saved["intercept"], tuple(Feature(**each) for each in saved["features"]), tuple(saved["coefficients"])
+        )
 
 
 # The model that scoring jobs use unless they are given a trained one.
@@ -128,7 +131,7 @@ def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES,
         seen = _describe(design, names)
         if not 0 < seen.repaid < seen.used:
             raise NoModelError(
-                f"cannot fit a model: {seen.repaid} of {seen.used} complete rows are repaid, and it needs both outcomes",
+                f"a model needs both outcomes, but {seen.repaid} of {seen.used} complete rows are repaid",
                 rows_used=seen.used,
                 rows_dropped=seen.dropped,
             )
@@ -137,7 +140,9 @@ def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES,
     finally:
         design.unpersist()
 
-    kept = tuple(replace(feature, fill=seen[name].mean) if fill_missing else feature for name, feature in varying.items())
+    kept = tuple(
+        replace(feature, fill=seen[name].mean) if fill_missing else feature for name, feature in varying.items()
+    )
     terms = (*(feature.name for feature in kept), INTERCEPT)
     model = LogisticModel(estimates[-1], kept, tuple(estimates[:-1]))
     fit = Fit(model, tuple(features), dict(zip(terms, std_errors)), seen.used, seen.dropped, seen.repaid)
@@ -156,7 +161,9 @@ def compare_fits(rows: DataFrame, candidates: dict[str, Sequence[Feature]]) -> D
         except NoModelError as refusal:
             return (refusal.rows_used, refusal.rows_dropped, None, None, None, None)
         deviance, terms = residual_deviance(rows, fit.model), len(fit.model.features) + 1
-        return (fit.rows_used, fit.rows_dropped, fit.null_deviance, deviance, fit.rows_used - terms, deviance + 2 * terms)
+        return (
+            fit.rows_used, fit.rows_dropped, fit.null_deviance, deviance, fit.rows_used - terms, deviance + 2 * terms
+        )
 
     return constant_table(
         rows.sparkSession,
@@ -225,5 +232,8 @@ def _maximum_likelihood(design: DataFrame, names: list[str], seen: Row) -> tuple
     except UnsupportedOperationException:
         log.warning("some features are linear combinations of others, so the fit has no standard errors")
         std_errors = []
-    estimates = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
-    return list(map(truediv, estimates, units)), list(map(truediv, std_errors, units))
+
+    def in_own_units(values: Sequence[float]) -> list[float]:
+        return [float(f"{value / unit:.{SIGNIFICANT_DIGITS}g}") for value, unit in zip(values, units)]
+
+    return in_own_units([*fitted.coefficients.toArray(), fitted.intercept]), in_own_units(std_errors)

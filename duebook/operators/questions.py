@@ -51,7 +51,9 @@ Question: {question}"""
 def intent(question: Column) -> Column:
     """The first intent with a keyword in the question, else ``help``."""
     text = F.lower(question)
-    return F.coalesce(*(F.when(contains_any(text, words), name) for name, words in INTENT_KEYWORDS.items()), F.lit("help"))
+    return F.coalesce(
+        *(F.when(contains_any(text, words), name) for name, words in INTENT_KEYWORDS.items()), F.lit("help")
+    )
 
 
 def named_debtor(question: Column) -> Column:

@@ -38,7 +38,9 @@ def distinct_reports(updates: DataFrame) -> DataFrame:
 def type_reports(reports: DataFrame) -> DataFrame:
     """``distinct_reports`` with boolean flags and a count of the flags whose text could not be read."""
     flags = {name: read_flag(F.col(name)) for name in FLAG_COLUMNS}
-    unreadable = sum((value_or_null(F.col(name)).isNotNull() & flag.isNull()).cast("int") for name, flag in flags.items())
+    unreadable = sum(
+        (value_or_null(F.col(name)).isNotNull() & flag.isNull()).cast("int") for name, flag in flags.items()
+    )
     return reports.select(
         "update_id",
         "debtor_id",
@@ -110,7 +112,7 @@ def newest_rows(versions: DataFrame) -> DataFrame:
 
 
 def describe_changes(stored: DataFrame) -> DataFrame:
-    """Each debtor's current flags, and whether they were ``inserted``, ``updated`` or ``unchanged`` since the snapshot."""
+    """Each debtor's current flags, marked ``inserted``, ``updated`` or ``unchanged`` since the snapshot."""
     same = all_of(F.col(name).eqNullSafe(F.col(f"snapshot.{name}")) for name in FLAG_COLUMNS)
     kind = F.when(F.isnull("snapshot"), "inserted").when(same, "unchanged").otherwise("updated")
     return stored.select("debtor_id", *FLAG_COLUMNS, "last_update_id", kind.alias("change_kind"))

@@ -1,7 +1,8 @@
 """Batch jobs.
 
-Every job is called as ``job(spark, data_dir, **options)`` and returns a DataFrame. Jobs that store something
-take ``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
+Every job is called as ``job(spark, inputs, **options)`` and returns a DataFrame. ``inputs`` is a folder that holds
+each table as ``<name>.parquet`` or ``<name>.csv``, or a mapping from table names to paths or DataFrames. Jobs that
+store something take ``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
 
 A ``*_sql`` module beside a job module states the same results in DuckDB SQL, for the tests to compare with.
 """

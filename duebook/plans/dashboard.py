@@ -1,4 +1,7 @@
-"""Jobs behind the dashboard: its figures, its accounts table and the SQL that its users run."""
+"""Jobs behind the dashboard: its figures, its accounts table and the SQL that its users run.
+
+``view`` is a query such as those in ``VIEWS``. A job that is given one works on that query's accounts only.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from duebook.operators.ledger import unify
 from duebook.operators.ranking import with_rank
 from duebook.plans.ledger import UNIFIED_LEDGER, load_accounts, load_checked
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import load
+from duebook.sources.tables import Inputs, load
 
 VIEWS = {
     "all": "SELECT * FROM ledger",
@@ -33,7 +36,7 @@ SEARCH_TERMS = ("ÉLVE", "sever", "2025-02-15", "77.7")
 
 def dashboard_refresh(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
@@ -41,7 +44,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the ledger as CSV, load it as the SQL table ``ledger``, and give the figures of each SQL view."""
     output = OutputFolder(spark, output_dir)
-    accounts = unify(*load_checked(spark, data_dir), as_of)
+    accounts = unify(*load_checked(spark, inputs), as_of)
     output.write_csv(UNIFIED_LEDGER, accounts)
     sql_access.register_ledger(output.read_csv(UNIFIED_LEDGER, accounts.schema))
     return reports.quick_insights({name: sql_access.query_ledger(spark, sql) for name, sql in views.items()})
@@ -49,7 +52,7 @@ def dashboard_refresh(
 
 def dashboard_rand_ledger(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     ledger_dir: str | None = None,
     as_of: date = REPORTING_DATE,
@@ -59,49 +62,56 @@ def dashboard_rand_ledger(
 
     ``ledger_dir`` is the output folder of ``unified_ledger_build``; without it the ledger is built and stored first.
     """
-    accounts = convert_ledger(_stored_ledger(spark, data_dir, ledger_dir, as_of), rate)
+    accounts = convert_ledger(_stored_ledger(spark, inputs, ledger_dir, as_of), rate)
     sql_access.register_ledger(accounts)
     return accounts
 
 
 def accounts_page(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = REPORTING_DATE,
+    view: str | None = None,
     sort_by: str = "remaining_balance",
     descending: bool = True,
     page: int = 3,
     page_size: int = 10,
 ) -> DataFrame:
     """Sort the accounts by any column and return one page of them."""
-    return browse.page_accounts(load_accounts(spark, data_dir, as_of), sort_by, descending, page, page_size)
+    return browse.page_accounts(load_accounts(spark, inputs, as_of, view), sort_by, descending, page, page_size)
 
 
 def account_search(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, terms: Sequence[str] = SEARCH_TERMS
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    as_of: date = REPORTING_DATE,
+    view: str | None = None,
+    terms: Sequence[str] = SEARCH_TERMS,
 ) -> DataFrame:
     """Find the accounts in which any column contains a search term, ignoring case."""
-    return browse.search_accounts(load_accounts(spark, data_dir, as_of), terms)
+    return browse.search_accounts(load_accounts(spark, inputs, as_of, view, spread=True), terms)
 
 
 def accounts_display_export(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
+    view: str | None = None,
     rate: Amount = FALLBACK_RATE,
 ) -> DataFrame:
     """Export the accounts as the dashboard shows them: Rand amounts, capitalised flags and highlighted rows."""
-    shown = browse.format_accounts(convert_ledger(load_accounts(spark, data_dir, as_of), rate))
+    shown = browse.format_accounts(convert_ledger(load_accounts(spark, inputs, as_of, view, spread=True), rate))
     OutputFolder(spark, output_dir).write_csv("accounts_display", shown)
     return shown
 
 
 def ledger_sql_large_alerts(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = REPORTING_DATE,
     sql: str = LARGE_ALERTS,
@@ -112,7 +122,7 @@ def ledger_sql_large_alerts(
     The rank is added here because ``RANK() OVER (ORDER BY ...)`` in the query would sort all rows in one task.
     A result without ``remaining_balance`` is returned as it is.
     """
-    sql_access.register_ledger(load_accounts(spark, data_dir, as_of))
+    sql_access.register_ledger(load_accounts(spark, inputs, as_of))
     rows = sql_access.query_ledger(spark, sql, parameters)
     if "remaining_balance" not in map(str.lower, rows.columns):
         return rows
@@ -120,20 +130,20 @@ def ledger_sql_large_alerts(
 
 
 def saved_query_figures(
-    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Run every saved query and give the headline figures of each result, refusing commands and broken SQL.
 
     The queries share one stored ledger: that in ``ledger_dir``, or else one built for this run.
     """
-    accounts = _stored_ledger(spark, data_dir, ledger_dir, as_of)
-    return sql_access.saved_query_figures(load(spark, data_dir, "saved_queries"), accounts)
+    accounts = _stored_ledger(spark, inputs, ledger_dir, as_of)
+    return sql_access.saved_query_figures(load(spark, inputs, "saved_queries"), accounts)
 
 
-def _stored_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None, as_of: date) -> DataFrame:
+def _stored_ledger(spark: SparkSession, inputs: Inputs, ledger_dir: str | None, as_of: date) -> DataFrame:
     if ledger_dir:
         return OutputFolder(spark, ledger_dir).read_table(UNIFIED_LEDGER)
-    return OutputFolder(spark).store(UNIFIED_LEDGER, unify(*load_checked(spark, data_dir), as_of))
+    return OutputFolder(spark).store(UNIFIED_LEDGER, unify(*load_checked(spark, inputs), as_of))
 
 
 JOBS = (

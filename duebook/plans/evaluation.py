@@ -11,46 +11,61 @@ from pyspark.sql import functions as F
 from duebook.operators import evaluation
 from duebook.operators.evaluation import DECISION_THRESHOLD
 from duebook.operators.frames import OVERALL, with_overall
-from duebook.operators.histories import TRAINING_SOURCES
-from duebook.plans.histories import load_labeled
+from duebook.operators.histories import MAPPINGS, TRAINING_SOURCES, LoanMapping
+from duebook.plans.histories import load_labeled, loan_source_mapping
 from duebook.plans.scoring import stored_model
+from duebook.sources.tables import Inputs
 
 
 def stored_model_evaluation(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, threshold: float = DECISION_THRESHOLD
+    spark: SparkSession, inputs: Inputs, *, model_dir: str | None = None, threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
     """Measure a model's accuracy and exact AUC on each history and on all together."""
-    scored = with_overall(_scored_histories(spark, data_dir, model_dir), "source")
+    scored = with_overall(_scored(load_labeled(spark, inputs), model_dir), "source")
     figures = evaluation.evaluate(scored, "source", (*TRAINING_SOURCES, OVERALL), threshold)
     return figures.select("source", "n_scored", (F.col("tp") + F.col("fn")).alias("n_repaid"), "accuracy", "auc")
 
 
 def model_auc_approx(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, max_gap: float = 0.005
+    spark: SparkSession, inputs: Inputs, *, model_dir: str | None = None, max_gap: float = 0.005
 ) -> DataFrame:
     """Estimate a model's AUC without sorting the histories, with limits that are sure to hold."""
-    return evaluation.auc_limits(_scored_histories(spark, data_dir, model_dir), "source", TRAINING_SOURCES, max_gap)
+    return evaluation.auc_limits(_scored(load_labeled(spark, inputs), model_dir), "source", TRAINING_SOURCES, max_gap)
 
 
 def stored_model_confusion(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, threshold: float = DECISION_THRESHOLD
+    spark: SparkSession, inputs: Inputs, *, model_dir: str | None = None, threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
     """Count a model's predicted against the actual outcomes."""
-    return evaluation.confusion_matrix(_scored_histories(spark, data_dir, model_dir), threshold)
+    return evaluation.confusion_matrix(_scored(load_labeled(spark, inputs), model_dir), threshold)
 
 
-def decision_threshold_sweep(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def decision_threshold_sweep(spark: SparkSession, inputs: Inputs, *, model_dir: str | None = None) -> DataFrame:
     """Evaluate a model at every decision threshold from 1% to 99%, to choose the priority cutoffs."""
-    return evaluation.threshold_sweep(_scored_histories(spark, data_dir, model_dir))
+    return evaluation.threshold_sweep(_scored(load_labeled(spark, inputs), model_dir))
 
 
-def stored_model_calibration(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def stored_model_calibration(spark: SparkSession, inputs: Inputs, *, model_dir: str | None = None) -> DataFrame:
     """Check per history whether probabilities match observed repayment, as expected recovery assumes."""
-    return evaluation.calibration(_scored_histories(spark, data_dir, model_dir), "source")
+    return evaluation.calibration(_scored(load_labeled(spark, inputs), model_dir), "source")
 
 
-def _scored_histories(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    return load_labeled(spark, data_dir).withColumn(evaluation.PROBABILITY, stored_model(spark, model_dir).probability())
+def loan_source_evaluation(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    model_dir: str | None = None,
+    name: str = "synthetic_banking",
+    mapping: LoanMapping = MAPPINGS["synthetic_banking"],
+    threshold: float = DECISION_THRESHOLD,
+) -> DataFrame:
+    """Measure a model on a further lender's loans, which it never saw, to learn whether it carries over."""
+    loans = loan_source_mapping(spark, inputs, name=name, mapping=mapping)
+    return evaluation.evaluate(_scored(loans, model_dir), "source", [name], threshold)
+
+
+def _scored(rows: DataFrame, model_dir: str | None) -> DataFrame:
+    return rows.withColumn(evaluation.PROBABILITY, stored_model(rows.sparkSession, model_dir).probability())
 
 
 JOBS = (
@@ -59,4 +74,5 @@ JOBS = (
     stored_model_confusion,
     decision_threshold_sweep,
     stored_model_calibration,
+    loan_source_evaluation,
 )

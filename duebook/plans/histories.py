@@ -17,7 +17,7 @@ from duebook.operators.frames import constant_table, union_all
 from duebook.operators.histories import MAPPINGS, TRAINING_SOURCES, HistoryMapping
 from duebook.operators.model import EXTENDED_FEATURES
 from duebook.schemas import MODELING_DATA
-from duebook.sources.tables import Source, locate, read_table, read_unchecked, try_table
+from duebook.sources.tables import Inputs, Source, load, locate, read_table, read_unchecked, try_table
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ class History:
     """A repayment history: the name that its rows will carry, where it lies, and how its columns map."""
 
     name: str
-    source: Source
+    source: Source | None
     mapping: HistoryMapping
 
 
@@ -41,65 +41,65 @@ class Combined:
     warnings: dict[str, str | None]
 
 
-def modeling_data_build(spark: SparkSession, data_dir: str, *, sources: Sequence[History] | None = None) -> DataFrame:
+def modeling_data_build(spark: SparkSession, inputs: Inputs, *, sources: Sequence[History] | None = None) -> DataFrame:
     """Map the repayment histories onto one modelling table, skipping a broken one and warning of doubtful rows."""
-    rows = union_sources(spark, histories_in(spark, data_dir) if sources is None else sources).rows
+    rows = union_sources(spark, histories_in(spark, inputs) if sources is None else sources).rows
     quality.warn_on_failures(quality.check_training_data(rows), "the modelling table")
     return rows
 
 
 def loan_source_mapping(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     name: str = "synthetic_banking",
     mapping: histories.LoanMapping = MAPPINGS["synthetic_banking"],
 ) -> DataFrame:
     """Bring a further lender's loans onto the modelling schema. The mapping names its columns and paid statuses."""
-    return histories.standardize(read_table(spark, locate(spark, data_dir, name), mapping.schema, name), name, mapping)
+    return histories.standardize(load(spark, inputs, name, mapping.schema), name, mapping)
 
 
-def history_profile(spark: SparkSession, data_dir: str, *, names: Sequence[str] = tuple(MAPPINGS)) -> DataFrame:
+def history_profile(spark: SparkSession, inputs: Inputs, *, names: Sequence[str] = tuple(MAPPINGS)) -> DataFrame:
     """Describe every column of the repayment histories, to write or check their column mappings."""
-    profiles = {name: quality.profile_columns(read_unchecked(spark, locate(spark, data_dir, name))) for name in names}
+    profiles = {name: quality.profile_columns(read_unchecked(spark, locate(spark, inputs, name))) for name in names}
     return union_all(profile.select(F.lit(name).alias("source"), "*") for name, profile in profiles.items())
 
 
-def training_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_data_checks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Warn about an empty modelling table, repeated record keys and negative balances, without stopping."""
-    checks = quality.check_training_data(load_modeling_data(spark, data_dir))
+    checks = quality.check_training_data(load_modeling_data(spark, inputs))
     return quality.warn_on_failures(checks, "the modelling table")
 
 
-def duplicate_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_record_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each record key that repeats within a history, with its count."""
-    return quality.duplicate_keys(load_modeling_data(spark, data_dir))
+    return quality.duplicate_keys(load_modeling_data(spark, inputs))
 
 
-def duplicate_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_record_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Return every modelling row whose record key repeats, for someone to look through."""
-    return quality.duplicate_rows(load_modeling_data(spark, data_dir))
+    return quality.duplicate_rows(load_modeling_data(spark, inputs))
 
 
-def feature_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_missing_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the labelled rows that lack each feature, which a fit on that feature would lose."""
     features = [feature.column for feature in EXTENDED_FEATURES]
-    return quality.missing_counts(load_labeled(spark, data_dir), features, TRAINING_SOURCES)
+    return quality.missing_counts(load_labeled(spark, inputs), features, TRAINING_SOURCES)
 
 
-def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_balance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show the share repaid in each history, exposing a label that never varies."""
-    return quality.label_balance(load_modeling_data(spark, data_dir))
+    return quality.label_balance(load_modeling_data(spark, inputs))
 
 
-def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count rows and sources before and after keeping the labelled training rows."""
-    return histories.source_counts(load_modeling_data(spark, data_dir))
+    return histories.source_counts(load_modeling_data(spark, inputs))
 
 
-def histories_in(spark: SparkSession, data_dir: str, names: Sequence[str] = STANDARD_SOURCES) -> list[History]:
+def histories_in(spark: SparkSession, inputs: Inputs, names: Sequence[str] = STANDARD_SOURCES) -> list[History]:
     """The named histories of a data folder, with their standard mappings."""
-    return [History(name, locate(spark, data_dir, name), MAPPINGS[name]) for name in names]
+    return [History(name, locate(spark, inputs, name), MAPPINGS[name]) for name in names]
 
 
 def union_sources(spark: SparkSession, sources: Sequence[History]) -> Combined:
@@ -138,17 +138,17 @@ def source_fates(combined: Combined) -> DataFrame:
     )
 
 
-def load_modeling_data(spark: SparkSession, data_dir: str, names: Sequence[str] = STANDARD_SOURCES) -> DataFrame:
+def load_modeling_data(spark: SparkSession, inputs: Inputs, names: Sequence[str] = STANDARD_SOURCES) -> DataFrame:
     """The modelling rows of the named histories, for jobs whose figures would mislead if one were left out."""
     return union_all(
         histories.standardize(read_table(spark, each.source, each.mapping.schema, each.name), each.name, each.mapping)
-        for each in histories_in(spark, data_dir, names)
+        for each in histories_in(spark, inputs, names)
     )
 
 
-def load_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_labeled(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The labelled rows of the training histories."""
-    return histories.labeled_rows(load_modeling_data(spark, data_dir, TRAINING_SOURCES))
+    return histories.labeled_rows(load_modeling_data(spark, inputs, TRAINING_SOURCES))
 
 
 JOBS = (

@@ -15,8 +15,10 @@ from duebook.functions.risk import SEVERE_ABOVE
 from duebook.operators import currency, quality
 from duebook.operators.currency import FALLBACK_RATE
 from duebook.operators.ledger import alerted, check_join_fanout, settled, unify
+from duebook.operators.sizing import use_all_cores
+from duebook.operators.sql_access import query_ledger, register_ledger
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import load
+from duebook.sources.tables import Inputs, load
 
 log = logging.getLogger(__name__)
 
@@ -26,20 +28,20 @@ RATE_USED = "exchange_rate_used"
 
 def unified_ledger_build(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     severe_above: Amount = SEVERE_ABOVE,
 ) -> DataFrame:
     """Validate and join ledger and registry, derive balances, alerts and tiers, and publish the result."""
-    ledger, registry = load_checked(spark, data_dir)
+    ledger, registry = load_checked(spark, inputs)
     return publish_ledger(OutputFolder(spark, output_dir), unify(ledger, registry, as_of, severe_above))
 
 
 def unified_ledger_in_rand(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
@@ -47,57 +49,65 @@ def unified_ledger_in_rand(
     fallback_rate: Amount = FALLBACK_RATE,
 ) -> DataFrame:
     """Publish the unified ledger in Rand at the reporting date's rate, with a record of the rate used."""
-    ledger, registry = load_checked(spark, data_dir)
+    ledger, registry = load_checked(spark, inputs)
     output = OutputFolder(spark, output_dir)
-    output.write_csv(RATE_USED, currency.resolve_rate(load(spark, data_dir, "rate_responses"), as_of, fallback_rate))
+    output.write_csv(RATE_USED, currency.resolve_rate(load(spark, inputs, "rate_responses"), as_of, fallback_rate))
     return publish_ledger(output, unify_in_rand(ledger, registry, as_of, recorded_rate(output), severe_above))
 
 
 def exchange_rate_audit(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, fallback_rate: Amount = FALLBACK_RATE
+    spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None, fallback_rate: Amount = FALLBACK_RATE
 ) -> DataFrame:
     """Show for every logged reply of the rate service which rate a run would have used, and why."""
-    audit = currency.resolve_replies(load(spark, data_dir, "rate_responses"), fallback_rate)
+    audit = currency.resolve_replies(load(spark, inputs, "rate_responses"), fallback_rate)
     OutputFolder(spark, output_dir).write_csv("exchange_rate_audit", audit)
     return audit
 
 
 def monthly_rand_revaluation(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, fallback_rate: Amount = FALLBACK_RATE
+    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, fallback_rate: Amount = FALLBACK_RATE
 ) -> DataFrame:
     """Show how much each billing month's open balances have gained or lost in Rand since they were billed."""
-    ledger, responses = load(spark, data_dir, "master_ledger"), load(spark, data_dir, "rate_responses")
+    ledger, responses = load(spark, inputs, "master_ledger"), load(spark, inputs, "rate_responses")
     return currency.revalue_months(ledger, responses, as_of, fallback_rate)
 
 
-def ledger_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_quality_checks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count repeated debtors, repeated rows and negative debts in the raw ledger, warning without stopping."""
-    return quality.warn_on_failures(quality.check_ledger(load(spark, data_dir, "master_ledger")), "master_ledger")
+    return quality.warn_on_failures(quality.check_ledger(load(spark, inputs, "master_ledger")), "master_ledger")
 
 
-def critical_accounts(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def critical_accounts(spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """List the alerted accounts in full: open balances of debtors that the registry flags."""
-    return alerted(load_accounts(spark, data_dir, as_of))
+    return alerted(load_accounts(spark, inputs, as_of))
 
 
-def settled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_accounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List paid-off and overpaid accounts, to confirm that none of them is alerted."""
-    return settled(load_accounts(spark, data_dir))
+    return settled(load_accounts(spark, inputs))
 
 
-def load_accounts(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def load_accounts(
+    spark: SparkSession, inputs: Inputs, as_of: date = REPORTING_DATE, view: str | None = None, spread: bool = False
+) -> DataFrame:
     """The unified dollar ledger as a lazy plan, so that a report reads only the columns and rows it needs.
 
-    This trusts the registry's key. Jobs that publish the ledger verify it through ``load_checked``.
+    ``view`` is a query on ``ledger`` that narrows the accounts. ``spread`` is for jobs that do much work per row.
+    This trusts the registry's key; jobs that publish the ledger verify it through ``load_checked``.
     """
-    return unify(load(spark, data_dir, "master_ledger"), load(spark, data_dir, "risk_registry"), as_of)
+    ledger = load(spark, inputs, "master_ledger")
+    accounts = unify(use_all_cores(ledger) if spread else ledger, load(spark, inputs, "risk_registry"), as_of)
+    if view is None:
+        return accounts
+    register_ledger(accounts)
+    return query_ledger(spark, view)
 
 
-def load_checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def load_checked(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The raw ledger and the registry, once their schemas hold and joining them is known to multiply no rows."""
-    ledger, registry = load(spark, data_dir, "master_ledger"), load(spark, data_dir, "risk_registry")
+    ledger, registry = load(spark, inputs, "master_ledger"), load(spark, inputs, "risk_registry")
     check_join_fanout(ledger, registry)
-    return ledger, registry
+    return use_all_cores(ledger), registry
 
 
 def unify_in_rand(

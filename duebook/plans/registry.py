@@ -11,41 +11,41 @@ from duebook.errors import FanOutError
 from duebook.operators import registry
 from duebook.operators.ledger import join_fanout, require_no_fanout
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import load
+from duebook.sources.tables import Inputs, load
 from duebook.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def registry_updates_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def registry_updates_load(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Turn raw reports into typed rows without redeliveries; store the usable ones and set the others aside."""
     output = OutputFolder(spark, output_dir)
-    reports = checkpoint(registry.distinct_reports(load(spark, data_dir, "registry_updates")))
+    reports = checkpoint(registry.distinct_reports(load(spark, inputs, "registry_updates")))
     typed = registry.type_reports(reports)
     output.write_table("registry_reports", typed.where(F.isnull("problem")).drop("problem"))
     output.write_table("rejected_reports", reports.where(F.isnotnull("problem")))
     return typed
 
 
-def registry_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def registry_upsert(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Merge late, repeated and conflicting reports into the stored registry.
 
     The first run stores a copy of ``risk_registry``. Every merge writes a new version beside the old one.
     """
     versions = OutputFolder(spark, output_dir).series("registry")
     if not versions.numbers():
-        versions.write(0, registry.with_history(load(spark, data_dir, "risk_registry")))
-    latest = registry.latest_reports(load(spark, data_dir, "registry_updates"))
+        versions.write(0, registry.with_history(load(spark, inputs, "risk_registry")))
+    latest = registry.latest_reports(load(spark, inputs, "registry_updates"))
     return registry.describe_changes(versions.write_next(registry.merge_reports(versions.read_latest(), latest)))
 
 
-def registry_fanout_check(spark: SparkSession, data_dir: str, *, stop_on_failure: bool = False) -> DataFrame:
+def registry_fanout_check(spark: SparkSession, inputs: Inputs, *, stop_on_failure: bool = False) -> DataFrame:
     """Find the debtors whose bills would be multiplied if raw reports were simply appended to the registry.
 
     The verdict is logged. With ``stop_on_failure``, a failed check raises ``FanOutError``.
     """
-    listed, reported = (load(spark, data_dir, name).select("debtor_id") for name in ("risk_registry", "registry_updates"))
-    fanout = checkpoint(join_fanout(load(spark, data_dir, "master_ledger"), listed.unionByName(reported)))
+    listed, reported = (load(spark, inputs, name).select("debtor_id") for name in ("risk_registry", "registry_updates"))
+    fanout = checkpoint(join_fanout(load(spark, inputs, "master_ledger"), listed.unionByName(reported)))
     try:
         require_no_fanout(fanout)
         log.info("fan-out check passed")
@@ -56,16 +56,16 @@ def registry_fanout_check(spark: SparkSession, data_dir: str, *, stop_on_failure
     return fanout
 
 
-def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reconcile ledger and registry: the debtors and exposure that both know, or only one."""
-    return registry.coverage(load(spark, data_dir, "master_ledger"), load(spark, data_dir, "risk_registry"))
+    return registry.coverage(load(spark, inputs, "master_ledger"), load(spark, inputs, "risk_registry"))
 
 
-def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_migration(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how accounts and exposure move between tiers once the new reports are applied."""
-    snapshot = registry.with_history(load(spark, data_dir, "risk_registry"))
-    merged = registry.merge_reports(snapshot, registry.latest_reports(load(spark, data_dir, "registry_updates")))
-    return registry.tier_migration(load(spark, data_dir, "master_ledger"), merged)
+    snapshot = registry.with_history(load(spark, inputs, "risk_registry"))
+    merged = registry.merge_reports(snapshot, registry.latest_reports(load(spark, inputs, "registry_updates")))
+    return registry.tier_migration(load(spark, inputs, "master_ledger"), merged)
 
 
 JOBS = (registry_updates_load, registry_upsert, registry_fanout_check, registry_coverage, tier_migration)

@@ -1,4 +1,8 @@
-"""Jobs that report on the dollar portfolio."""
+"""Jobs that report on the dollar portfolio.
+
+``view`` is a query such as ``SELECT * FROM ledger WHERE net_profit < 0``. A job that is given one reports on that
+query's accounts only.
+"""
 
 from __future__ import annotations
 
@@ -11,88 +15,104 @@ from duebook.operators import charts, reports
 from duebook.operators.ledger import with_balance_and_profit
 from duebook.plans.ledger import load_accounts
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import load
+from duebook.sources.tables import Inputs, load
 
 MONTHLY_PNL = "charts/monthly_pnl"
 BALANCE_HISTOGRAM = "charts/balance_histogram"
 RISK_MATRIX = "charts/risk_matrix_points"
 
 
-def tier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_exposure(
+    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, view: str | None = None
+) -> DataFrame:
     """Show which risk tier holds the most exposure."""
-    return reports.tier_exposure(load_accounts(spark, data_dir))
+    return reports.tier_exposure(load_accounts(spark, inputs, as_of, view))
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpis(
+    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, view: str | None = None
+) -> DataFrame:
     """Give the portfolio's size, alert exposure, blacklist count, average balance and profit verdict."""
-    return reports.portfolio_kpis(load_accounts(spark, data_dir))
+    return reports.portfolio_kpis(load_accounts(spark, inputs, as_of, view))
 
 
-def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_summary(
+    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, view: str | None = None
+) -> DataFrame:
     """Summarise all accounts and the alerted ones, each with a breakdown by tier."""
-    return reports.portfolio_summary(load_accounts(spark, data_dir))
+    return reports.portfolio_summary(load_accounts(spark, inputs, as_of, view))
 
 
-def top_balances(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def top_balances(spark: SparkSession, inputs: Inputs, *, count: int = 5) -> DataFrame:
     """List the accounts with the largest remaining balances."""
-    return reports.top_balances(_load_bills(spark, data_dir), count)
+    return reports.top_balances(_load_bills(spark, inputs), count)
 
 
-def alert_feed(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, count: int = 4) -> DataFrame:
+def alert_feed(
+    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, view: str | None = None, count: int = 4
+) -> DataFrame:
     """List the longest-overdue alerted accounts."""
-    return reports.alert_feed(load_accounts(spark, data_dir, as_of), count)
+    return reports.alert_feed(load_accounts(spark, inputs, as_of, view), count)
 
 
-def debtor_exposure(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def debtor_exposure(spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Total the bills of each debtor: what they owe, for how long, and in which worst tier."""
-    return reports.debtor_exposure(load(spark, data_dir, "master_ledger"), load(spark, data_dir, "risk_registry"), as_of)
+    return reports.debtor_exposure(load(spark, inputs, "master_ledger"), load(spark, inputs, "risk_registry"), as_of)
 
 
-def aging_by_tier(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def aging_by_tier(spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Break the open balances of each tier down by how long they are overdue."""
-    return reports.aging_by_tier(load_accounts(spark, data_dir, as_of))
+    return reports.aging_by_tier(load_accounts(spark, inputs, as_of))
 
 
-def balance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_quantiles_approx(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate balance percentiles per tier and overall, for instance to reconsider the Severe threshold."""
-    return reports.balance_quantiles(load_accounts(spark, data_dir))
+    return reports.balance_quantiles(load_accounts(spark, inputs))
 
 
-def distinct_debtors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_debtors_approx(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate how many different debtors stand behind each month's and each tier's accounts."""
-    return reports.distinct_debtors(load_accounts(spark, data_dir))
+    return reports.distinct_debtors(load_accounts(spark, inputs))
 
 
-def monthly_pnl(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def monthly_pnl(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Store the profit chart's data: net profit per billing month, marked as profit or loss."""
-    months = charts.monthly_pnl(_load_bills(spark, data_dir)).drop("accounts")
+    months = charts.monthly_pnl(_load_bills(spark, inputs)).drop("accounts")
     return OutputFolder(spark, output_dir).store(MONTHLY_PNL, months)
 
 
-def balance_histogram(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, bins: int = 30) -> DataFrame:
+def balance_histogram(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    view: str | None = None,
+    bins: int = 30,
+) -> DataFrame:
     """Store the balance chart's data: accounts per balance bin and alert status."""
-    # The range needs no registry, so the join is made only once.
-    span = charts.balance_range(_load_bills(spark, data_dir))
-    histogram = charts.balance_histogram(load_accounts(spark, data_dir), bins, span)
+    # The range of the whole ledger needs no registry, which saves making the join twice.
+    span = None if view else charts.balance_range(_load_bills(spark, inputs))
+    histogram = charts.balance_histogram(load_accounts(spark, inputs, as_of, view), bins, span)
     return OutputFolder(spark, output_dir).store(BALANCE_HISTOGRAM, histogram)
 
 
 def risk_matrix_points(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Store the risk matrix's data: every account's days past due, balance and tier."""
-    return OutputFolder(spark, output_dir).store(RISK_MATRIX, charts.risk_matrix(load_accounts(spark, data_dir, as_of)))
+    return OutputFolder(spark, output_dir).store(RISK_MATRIX, charts.risk_matrix(load_accounts(spark, inputs, as_of)))
 
 
 def risk_matrix_sample(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, per_tier: int = 500, seed: int = SEED
+    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, per_tier: int = 500, seed: int = SEED
 ) -> DataFrame:
     """Draw few enough risk matrix points from every tier to plot them, with weights."""
-    return charts.risk_matrix_sample(load_accounts(spark, data_dir, as_of), per_tier, seed)
+    return charts.risk_matrix_sample(load_accounts(spark, inputs, as_of), per_tier, seed)
 
 
-def _load_bills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_balance_and_profit(load(spark, data_dir, "master_ledger"))
+def _load_bills(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return with_balance_and_profit(load(spark, inputs, "master_ledger"))
 
 
 JOBS = (

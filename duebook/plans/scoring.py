@@ -23,6 +23,7 @@ from duebook.plans.training import PAYMENT_MODEL, report_evaluation, train
 from duebook.sources.filesystem import exists
 from duebook.sources.models import load_model, save_model, withdraw_model
 from duebook.sources.outputs import OutputFolder
+from duebook.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
@@ -30,24 +31,31 @@ ACCOUNT_RANKINGS = "account_rankings"
 LOAN_SOURCES = ("bank_debt", "collections", "synthetic_banking")
 
 
-def account_rankings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def account_rankings(
+    spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Train the repayment model and rank all accounts by expected recovery. Without a model, rank none."""
-    return _train_and_rank(OutputFolder(spark, output_dir), data_dir, REPORTING_DATE, seed=seed)
+    return _train_and_rank(OutputFolder(spark, output_dir), inputs, REPORTING_DATE, seed=seed)
 
 
 def extended_model_rankings(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = REPORTING_DATE, seed: int = SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Rank all accounts with a model that also knows days past due and the risk flag, trained on the loan histories."""
     output = OutputFolder(spark, output_dir)
     return _train_and_rank(
-        output, data_dir, as_of, sources=LOAN_SOURCES, learn_from=LOAN_SOURCES, features=EXTENDED_FEATURES, seed=seed
+        output, inputs, as_of, sources=LOAN_SOURCES, learn_from=LOAN_SOURCES, features=EXTENDED_FEATURES, seed=seed
     )
 
 
 def stored_model_rankings(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
@@ -55,41 +63,41 @@ def stored_model_rankings(
 ) -> DataFrame:
     """Rank all accounts by expected recovery under a stored model, and label each with its priority."""
     output = OutputFolder(spark, output_dir)
-    accounts = unify(*load_checked(spark, data_dir), as_of)
+    accounts = unify(*load_checked(spark, inputs), as_of)
     rankings = scoring.rank_accounts(accounts, model_on_record(output, model_dir))
     output.write_csv(ACCOUNT_RANKINGS, rankings)
     return rankings
 
 
 def priority_recovery_summary(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, inputs: Inputs, *, model_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Total the balance and expected recovery behind each priority and tier, to plan effort and write-offs."""
-    return scoring.priority_summary(load_accounts(spark, data_dir, as_of), stored_model(spark, model_dir))
+    return scoring.priority_summary(load_accounts(spark, inputs, as_of), stored_model(spark, model_dir))
 
 
 def recovery_worklist(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     model_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     share: Amount = 0.8,
 ) -> DataFrame:
     """List the most valuable alerted accounts that together bring most of the expected recovery."""
-    return scoring.recovery_worklist(load_accounts(spark, data_dir, as_of), stored_model(spark, model_dir), share)
+    return scoring.recovery_worklist(load_accounts(spark, inputs, as_of), stored_model(spark, model_dir), share)
 
 
 def rand_priority_shift(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     model_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     rate: Amount = FALLBACK_RATE,
 ) -> DataFrame:
     """Show how priorities fall when a model trained on unconverted amounts is fed Rand balances."""
-    return scoring.priority_shift(load_accounts(spark, data_dir, as_of), stored_model(spark, model_dir), rate)
+    return scoring.priority_shift(load_accounts(spark, inputs, as_of), stored_model(spark, model_dir), rate)
 
 
 def stored_model(spark: SparkSession, model_dir: str | None) -> LogisticModel:
@@ -113,10 +121,10 @@ def withdraw_earlier_model(output: OutputFolder) -> None:
             output.write_csv(name, constant_table(spark, [], output.read_csv(name).schema))
 
 
-def _train_and_rank(output: OutputFolder, data_dir: str, as_of: date, **training) -> DataFrame:
-    accounts = unify(*load_checked(output.spark, data_dir), as_of)
+def _train_and_rank(output: OutputFolder, inputs: Inputs, as_of: date, **training) -> DataFrame:
+    accounts = unify(*load_checked(output.spark, inputs), as_of)
     try:
-        report_evaluation(train(output, data_dir, **training), output, PAYMENT_MODEL)
+        report_evaluation(train(output, inputs, **training), output, PAYMENT_MODEL)
     except NoModelError as reason:
         log.warning("skipping the ranking: %s", reason)
         withdraw_earlier_model(output)

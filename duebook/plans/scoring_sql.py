@@ -30,7 +30,8 @@ FROM scored GROUP BY ALL
 RECOVERY_WORKLIST_SQL = f"""{_WITH_SCORED}
 SELECT debtor_id, billing_month, remaining_balance, expected_recovery_value,
        coalesce(sum(expected_recovery_value) OVER (ORDER BY expected_recovery_value DESC
-                                                   GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS value_ahead,
+                                                   GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS value_ahead,
        rank() OVER (ORDER BY expected_recovery_value DESC) AS recovery_rank
 FROM scored WHERE critical_alert
 QUALIFY value_ahead * 5 < 4 * sum(expected_recovery_value) OVER ()

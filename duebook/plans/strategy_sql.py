@@ -16,7 +16,8 @@ WITH bands AS (
 SELECT *, EXISTS (SELECT 1 FROM bands other
                   WHERE other.recovery_strategy IS NOT NULL
                     AND other.recovery_strategy IS DISTINCT FROM band.recovery_strategy
-                    AND other.min_balance <= band.max_balance AND band.min_balance <= other.max_balance) AS overlaps_other
+                    AND other.min_balance <= band.max_balance
+                    AND band.min_balance <= other.max_balance) AS overlaps_other
 FROM bands band
 """
 

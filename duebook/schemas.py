@@ -69,7 +69,7 @@ MODELING_DATA = columns(
     risk_flag=IntegerType(),
 )
 
-INPUTS = {
+INPUT_SCHEMAS = {
     "master_ledger": MASTER_LEDGER,
     "risk_registry": RISK_REGISTRY,
     "registry_updates": REGISTRY_UPDATES,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,12 +14,14 @@ from pyspark.sql.types import StructType
 
 from duebook.defaults import MISSING
 from duebook.errors import UnreadableSourceError
-from duebook.schemas import INPUTS
+from duebook.schemas import INPUT_SCHEMAS
 from duebook.sources.filesystem import child, exists
 from duebook.sources.validation import conform_table, conform_text
 
 # A path, or rows that the caller has already opened, such as ``spark.table("finance.ledger")``.
 Source = str | DataFrame
+# A folder of tables, or the source of each table by name.
+Inputs = str | Mapping[str, Source]
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
 CSV_FORMAT = {
@@ -29,7 +33,7 @@ CSV_FORMAT = {
 }
 
 # Spark's error conditions for a missing, empty or damaged input.
-_FILE_FAULTS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE")
+_FILE_FAULT = re.compile(r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE_FOOTER|FAILED_READ_FILE).*")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False) -> DataFrame:
@@ -42,50 +46,64 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, i
     return reader.csv(str(path), schema=schema)
 
 
-def read_table(spark: SparkSession, source: Source, schema: StructType, name: str) -> DataFrame:
-    """The schema's columns of a source, typed. Raises ``SchemaError`` if it does not have them."""
+def read_table(spark: SparkSession, source: Source | None, schema: StructType, name: str) -> DataFrame:
+    """The schema's columns of a source, typed. Raises ``SchemaError`` or ``UnreadableSourceError``."""
+    if source is None:
+        raise UnreadableSourceError(f"no source is given for {name}")
     if isinstance(source, DataFrame):
         return conform_table(source, schema, name)
-    if is_csv(source):
-        return conform_text(scan_csv(spark, source), schema, name)
-    return conform_table(spark.read.parquet(str(source)), schema, name)
+    with reporting_file_faults(source):
+        if is_csv(source):
+            return conform_text(scan_csv(spark, source), schema, name)
+        return conform_table(spark.read.parquet(str(source)), schema, name)
 
 
-def try_table(spark: SparkSession, source: Source, schema: StructType, name: str) -> tuple[DataFrame, int]:
-    """``read_table`` and its row count. Counting opens every file, so damage shows now and not in a later job.
+def try_table(spark: SparkSession, source: Source | None, schema: StructType, name: str) -> tuple[DataFrame, int]:
+    """``read_table`` and its row count. Counting opens every file, so damage shows now and not in a later job."""
+    rows = read_table(spark, source, schema, name)
+    with reporting_file_faults(source):
+        return rows, rows.count()
+
+
+def read_unchecked(spark: SparkSession, source: Source) -> DataFrame:
+    """All columns of a table whose shape is not known yet."""
+    if isinstance(source, DataFrame):
+        return source
+    with reporting_file_faults(source):
+        return scan_csv(spark, source, infer=True) if is_csv(source) else spark.read.parquet(str(source))
+
 
-    Raises ``UnreadableSourceError`` for faults of the files. Failures of the cluster pass through, so that a
-    caller does not go on without a source that is sound.
+@contextmanager
+def reporting_file_faults(source: Source) -> Iterator[None]:
+    """Raise ``UnreadableSourceError`` for missing or damaged files.
+
+    Failures of the cluster pass through, so that no caller goes on without a source that is sound.
     """
     try:
-        rows = read_table(spark, source, schema, name)
-        return rows, rows.count()
+        yield
     except (PySparkException, Py4JJavaError) as error:
-        fault = re.search(rf"\[(?:{'|'.join(_FILE_FAULTS)})[^\n]*", str(error))
+        fault = _FILE_FAULT.search(str(error))
         if fault is None:
             raise
         raise UnreadableSourceError(f"cannot read {source}: {fault[0]}") from error
 
 
-def read_unchecked(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of a table whose shape is not known yet."""
-    return scan_csv(spark, path, infer=True) if is_csv(path) else spark.read.parquet(str(path))
-
-
 def is_csv(path: str) -> bool:
     """Whether the path names a CSV file, or a folder of them. Any other path is taken for Parquet."""
     return str(path).rstrip("/").lower().endswith(CSV_SUFFIXES)
 
 
-def locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder: ``<name>.parquet`` unless only a CSV copy exists."""
-    paths = [child(data_dir, name + suffix) for suffix in (".parquet", *CSV_SUFFIXES)]
+def locate(spark: SparkSession, inputs: Inputs, name: str) -> Source | None:
+    """The source of a table. In a folder that is ``<name>.parquet``, unless only a CSV copy exists."""
+    if isinstance(inputs, Mapping):
+        return inputs.get(name)
+    paths = [child(inputs, name + suffix) for suffix in (".parquet", *CSV_SUFFIXES)]
     return next((path for path in paths if exists(spark, path)), paths[0])
 
 
-def load(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read and validate the named table of a data folder, by default against its schema in ``INPUTS``."""
-    return read_table(spark, locate(spark, data_dir, name), schema or INPUTS[name], name)
+def load(spark: SparkSession, inputs: Inputs, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read and validate the named table, by default against its schema in ``INPUT_SCHEMAS``."""
+    return read_table(spark, locate(spark, inputs, name), schema or INPUT_SCHEMAS[name], name)
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:

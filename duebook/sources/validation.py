@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,6 +24,8 @@ from pyspark.sql.types import (
 from duebook.errors import SchemaError
 from duebook.functions.text import named, value_or_null
 
+log = logging.getLogger(__name__)
+
 # Types within a family stand in for each other.
 _FAMILIES = (NumericType, (TimestampType, TimestampNTZType))
 
@@ -39,6 +43,7 @@ def conform_table(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     }
     if mistyped:
         raise SchemaError(name, mistyped=mistyped)
+    log.info("%s fits its schema (%d columns)", name, len(rows.columns))
     return rows.select(*(_cast(actual, wanted.dataType).alias(wanted.name) for wanted, actual in found))
 
 
@@ -46,21 +51,19 @@ def conform_text(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     """Like ``conform_table`` for all-text rows: a column is mistyped if any of its values cannot be converted."""
     found = _match_columns(rows, schema, name)
     typed = {wanted.name: _parse(named(actual.name), wanted.dataType) for wanted, actual in found}
-    converted = [(wanted, actual) for wanted, actual in found if wanted.dataType != StringType()]
-    if converted:
-        failures = rows.select(
-            *(
-                F.count_if(value_or_null(named(actual.name)).isNotNull() & typed[wanted.name].isNull())
-                for wanted, actual in converted
-            )
-        ).first()
-        mistyped = {
-            wanted.name: f"expected {wanted.dataType.simpleString()}, found {count} other value(s)"
-            for (wanted, _), count in zip(converted, failures)
-            if count
-        }
-        if mistyped:
-            raise SchemaError(name, mistyped=mistyped)
+    unreadable = (
+        F.count_if(value_or_null(named(actual.name)).isNotNull() & typed[wanted.name].isNull())
+        for wanted, actual in found
+    )
+    row_count, *failures = rows.agg(F.count("*"), *unreadable).first()
+    mistyped = {
+        wanted.name: f"expected {wanted.dataType.simpleString()}, found {count} other value(s)"
+        for (wanted, _), count in zip(found, failures)
+        if count
+    }
+    if mistyped:
+        raise SchemaError(name, mistyped=mistyped)
+    log.info("%s fits its schema (%d rows, %d columns)", name, row_count, len(rows.columns))
     return rows.select(*(value.alias(column) for column, value in typed.items()))
 
 

@@ -28,7 +28,12 @@ from duebook.streaming.runner import Pace, read_so_far, read_stream, run_stream,
 
 
 def stream_unified_ledger(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = REPORTING_DATE, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Give arriving bills their flags, alert and tier, and append them to the stored unified ledger."""
     output, accounts = OutputFolder(spark, output_dir), _Accounts(spark, data_dir, as_of)

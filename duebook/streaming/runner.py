@@ -8,10 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.errors import UnreadableSourceError
-from duebook.schemas import INPUTS
-from duebook.sources.filesystem import child, exists
+from duebook.operators.sizing import estimated_bytes
+from duebook.schemas import INPUT_SCHEMAS
+from duebook.sources.filesystem import child
 from duebook.sources.outputs import OutputFolder, TableSeries
+from duebook.sources.tables import load, reporting_file_faults
+
+# By default Spark ignores a new file that is dated over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -35,18 +39,20 @@ class Pace:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The named Parquet table as a stream with its declared schema."""
-    path = child(data_dir, f"{name}.parquet")
-    if not exists(spark, path):
-        raise UnreadableSourceError(f"cannot read {path}: it does not exist")
-    reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    """The named Parquet table as a stream with its declared schema. The folder must exist but may still be empty."""
+    # Under a declared schema a missing column would read as nulls, so the files already there are checked.
+    if estimated_bytes(read_so_far(spark, data_dir, name)):
+        load(spark, data_dir, name)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(child(data_dir, f"{name}.{{parquet}}"))
+    return reader.option("maxFileAge", _ANY_AGE).parquet(child(data_dir, f"{name}.{{parquet}}"))
 
 
 def read_so_far(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows that the stream's table holds at present."""
-    return spark.read.schema(INPUTS[name]).parquet(child(data_dir, f"{name}.parquet"))
+    path = child(data_dir, f"{name}.parquet")
+    with reporting_file_faults(path):
+        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def run_stream(

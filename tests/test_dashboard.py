@@ -59,7 +59,8 @@ def test_shallow_and_deep_pages_together_hold_every_account_once(spark, as_on_a_
 
 def test_a_deep_page_can_begin_and_end_among_copies(accounts):
     copies = accounts.where("debtor_id = 3").selectExpr("*", "explode(sequence(1, 5000)) AS copy").drop("copy")
-    assert [row.place for row in browse.page_accounts(copies, "debtor_id", True, 700, 3).collect()] == [2098, 2099, 2100]
+    page = browse.page_accounts(copies, "debtor_id", descending=True, page=700, page_size=3)
+    assert [row.place for row in page.collect()] == [2098, 2099, 2100]
 
 
 def test_search_terms_are_literal_and_stay_within_a_column(accounts):
@@ -132,4 +133,6 @@ def test_a_query_that_fails_while_running_is_refused_without_stopping_the_others
         (3, "SELECT 1.5 AS net_profit, 2 AS net_profit"),
     ]
     figures = sql_access.saved_query_figures(constant_table(spark, saved, "query_id long, sql_text string"), accounts)
-    assert [(row[1], row[5]) for row in rows_of(figures)] == [("refused", None), ("refused", None), ("ok", Decimal("1.5"))]
+    assert [(row[1], row[5]) for row in rows_of(figures)] == [
+        ("refused", None), ("refused", None), ("ok", Decimal("1.5"))
+    ]

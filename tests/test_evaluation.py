@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,8 +9,8 @@ from hypothesis import strategies as st
 from duebook.operators.evaluation import auc_limits, evaluate, threshold_sweep
 from duebook.operators.frames import constant_table
 from duebook.plans import evaluation, evaluation_sql
-from tests.brute_force import pairwise_auc
-from tests.support import assert_matches_sql, job_name, rows_of, run_sql
+from tests.brute_force import pairwise_auc, standard_probability
+from tests.support import assert_matches_sql, input_rows, job_name, rows_of, run_sql
 
 SCORES = st.lists(st.tuples(st.integers(0, 20).map(lambda k: k / 20), st.integers(0, 1)), max_size=60)
 
@@ -67,3 +69,15 @@ def test_the_auc_limits_stay_close_for_crowded_and_heavily_tied_scores(spark):
     rows = spark.createDataFrame(pd.DataFrame({"team": "a", "probability": probability, "outcome_repaid": repaid}))
     for _, _, _, low, high in auc_limits(rows, "team", ["a"]).collect():
         assert low <= pairwise_auc(probability, repaid) <= high <= low + 0.005
+
+
+def test_a_model_is_measured_on_another_lenders_loans(spark, any_data):
+    loans = input_rows(any_data, "synthetic_banking")
+    complete = [(owed, lent, status == "Closed") for _, owed, lent, _, status in loans if None not in (owed, lent)]
+    chances = [standard_probability(lent, lent - owed) for owed, lent, _ in complete]
+    repaid = [closed for *_, closed in complete]
+    cells = Counter((chance > 0.5, closed) for chance, closed in zip(chances, repaid))
+    found = evaluation.loan_source_evaluation(spark, any_data).first()
+    assert found[:3] == ("synthetic_banking", len(loans), len(complete))
+    assert (found.tp, found.fp, found.tn, found.fn) == (cells[1, 1], cells[1, 0], cells[0, 0], cells[0, 1])
+    assert found.auc == pytest.approx(pairwise_auc(chances, repaid))

@@ -91,7 +91,8 @@ def test_without_a_model_answers_pick_the_matching_figures(spark, odd_data):
     ],
 )
 def test_the_phrasebook(request_text, condition):
-    assert offline_replies.phrasebook().reply(f"Severe and critical instructions\n\nRequest: {request_text}") == condition
+    prompt = f"Instructions that mention Severe and critical.\n\nRequest: {request_text}"
+    assert offline_replies.phrasebook().reply(prompt) == condition
 
 
 def test_chat_results_are_the_rows_that_their_sql_selects(spark, any_data, tmp_path):

@@ -41,9 +41,13 @@ def test_ranking_sorts_the_rows_and_spreads_ties_over_tasks(spark):
     assert max(Counter(row.task for row in ranked).values()) < 2000
 
 
-@pytest.mark.parametrize("n, sizes", [(0, (0, 0, 0)), (1, (0, 0, 1)), (10, (7, 1, 2)), (90, (62, 14, 14)), (100, (70, 15, 15))])
+@pytest.mark.parametrize(
+    "n, sizes", [(0, (0, 0, 0)), (1, (0, 0, 1)), (10, (7, 1, 2)), (90, (62, 14, 14)), (100, (70, 15, 15))]
+)
 def test_splits_have_exact_sizes_and_hold_every_row(spark, n, sizes):
-    rows = spark.range(n).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("a"), F.nullif(F.col("id") % 2, F.lit(0)).alias("b"))
+    rows = spark.range(n).select(
+        F.nullif(F.col("id") % 3, F.lit(0)).alias("a"), F.nullif(F.col("id") % 2, F.lit(0)).alias("b")
+    )
     split = sampling.split_rows(rows)
     counts = Counter(row.split_name for row in split.collect())
     assert tuple(counts[name] for name in sampling.SPLITS) == sizes
@@ -60,7 +64,9 @@ def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark):
 def test_copies_of_one_row_are_split_like_any_other_rows(spark):
     n = 3 * sampling.COPIES_PER_BLOCK + 17
     rows = spark.range(n).select(F.when(F.col("id") % 4 > 0, -1).otherwise(F.col("id")).alias("value"))
-    splits = sampling.split_rows(rows).groupBy("split_name").agg(F.count("*"), F.avg((F.col("value") == -1).cast("int")))
+    splits = sampling.split_rows(rows).groupBy("split_name").agg(
+        F.count("*"), F.avg((F.col("value") == -1).cast("int"))
+    )
     found = {name: (size, share) for name, size, share in splits.collect()}
     assert found["train"][0] == math.floor(0.70 * n)
     assert found["test"][0] == n - math.floor(0.85 * n)

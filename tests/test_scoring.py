@@ -64,7 +64,9 @@ def test_a_saved_model_replaces_the_standard_one(spark, odd_data, tmp_path):
 
 def test_accounts_of_equal_value_join_the_worklist_together(spark, tmp_path):
     bills = [(1, "a", None, debt, 0, 0) for debt in (900, 100, 100, 100, 1)]
-    worklist = scoring.recovery_worklist(spark, write_tables(tmp_path, master_ledger=bills, risk_registry=[(1, True, None)]))
+    worklist = scoring.recovery_worklist(
+        spark, write_tables(tmp_path, master_ledger=bills, risk_registry=[(1, True, None)])
+    )
     assert sorted(row.recovery_rank for row in worklist.collect()) == [1, 2, 2, 2]
 
 
@@ -76,7 +78,9 @@ def test_the_feature_rate_undoes_a_conversion(spark, odd_data):
 
 def test_new_accounts_cannot_be_scored_with_the_risk_flag(spark):
     with pytest.raises(ValueError, match="risk_flag"):
-        score_new_accounts(table(spark, "master_ledger", []), LogisticModel(0, EXTENDED_FEATURES, (1,) * 4), REPORTING_DATE)
+        score_new_accounts(
+            table(spark, "master_ledger", []), LogisticModel(0, EXTENDED_FEATURES, (1,) * 4), REPORTING_DATE
+        )
 
 
 @pytest.mark.parametrize("job", [scoring.account_rankings, scoring.extended_model_rankings], ids=job_name)

@@ -5,14 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.errors import DuebookError, SchemaError
+from duebook.errors import DuebookError, SchemaError, UnreadableSourceError
+from duebook.operators.sizing import use_all_cores
 from duebook.plans import ledger, ledger_sql
 from duebook.schemas import MASTER_LEDGER
 from duebook.sources import workspace
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import read_table
 from tests import sample_tables
-from tests.support import assert_matches_sql, assert_same_rows, table, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, table, write_tables
 
 
 def write_csv(path, header, rows):
@@ -38,7 +39,9 @@ def test_all_mistyped_columns_are_named_unless_some_are_missing(spark):
 
 def test_numeric_types_stand_in_for_each_other_and_extra_columns_are_dropped(spark):
     changes = {"debtor_id": F.lit(7.0), "original_debt": F.lit(12), "amount_paid": F.lit(float("nan")), "x": F.lit(1)}
-    bills = read_table(spark, table(spark, "master_ledger", sample_tables.LEDGER).withColumns(changes), MASTER_LEDGER, "")
+    bills = read_table(
+        spark, table(spark, "master_ledger", sample_tables.LEDGER).withColumns(changes), MASTER_LEDGER, ""
+    )
     assert bills.schema.simpleString() == MASTER_LEDGER.simpleString()
     assert bills.select("debtor_id", "original_debt", "amount_paid").first() == (7, Decimal(12), None)
 
@@ -105,3 +108,21 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert workspace.shared_folder(session_on("local[2]"))
     with pytest.raises(DuebookError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_on("yarn"))
+
+
+def test_inputs_can_be_given_table_by_table(spark, odd_data):
+    inputs = {"master_ledger": table(spark, "master_ledger", sample_tables.LEDGER)}
+    with pytest.raises(UnreadableSourceError, match="no source is given for risk_registry"):
+        ledger.critical_accounts(spark, inputs)
+    inputs["risk_registry"] = f"{odd_data}/risk_registry.parquet"
+    assert_matches_sql(ledger.critical_accounts(spark, inputs), ledger_sql.CRITICAL_ACCOUNTS_SQL, odd_data)
+
+
+def test_only_a_sizeable_input_with_few_files_is_spread(spark, tmp_path):
+    def spread_from(rows, files):
+        path = str(tmp_path / f"{rows}-{files}")
+        spark.range(rows, numPartitions=files).select(F.xxhash64("id").alias("noise")).write.parquet(path)
+        return "Exchange" in plan_of(use_all_cores(spark.read.parquet(path)))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert [spread_from(300_000, 1), spread_from(300_000, cores), spread_from(10, 1)] == [cores > 2, False, False]
