@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Three-valued OR; false when there are no conditions."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """Three-valued OR of one or more conditions."""
+    return reduce(operator.or_, conditions)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """Three-valued AND; true when there are no conditions."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """Three-valued AND of one or more conditions."""
+    return reduce(operator.and_, conditions)
 
 
 def present(*names: str) -> Column:

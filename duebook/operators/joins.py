@@ -36,7 +36,7 @@ def lookup_join(
     """Join ``rows`` to a ``table`` with at most one row per key; ``how`` is left, inner, semi or anti.
 
     Rows with a hot key are never shuffled: their few partners are broadcast to them. That reads ``rows`` more
-    than once, so checkpoint it first if it is costly to compute. A stream cannot be sampled and needs
+    than once, so stage it first if it is costly to compute. A stream cannot be sampled and needs
     ``keys_like``, a table whose keys are distributed like its own.
     """
     partners = [f"_partner_{key}" for key in keys]

@@ -19,9 +19,8 @@ from duebook.schemas import FLAG_COLUMNS
 def unify(ledger: DataFrame, registry: DataFrame, as_of: date, severe_above: Amount = risk.SEVERE_ABOVE) -> DataFrame:
     """The unified ledger: every bill with its debtor's flags, balance, profit, age, alert and tier."""
     balance = F.col("remaining_balance")
-    return with_balance_and_profit(join_registry(ledger, registry)).withColumns(
+    return with_bill_figures(join_registry(ledger, registry), as_of).withColumns(
         {
-            "days_past_due": risk.days_past_due(F.col("billing_month"), as_of),
             "critical_alert": risk.critical_alert(balance, risk.flagged()),
             "risk_tier": risk.risk_tier(balance, risk.flagged(), severe_above),
         }
@@ -33,6 +32,12 @@ def join_registry(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup_join(ledger, registry.select("debtor_id", *FLAG_COLUMNS), ["debtor_id"])
 
 
+def with_bill_figures(ledger: DataFrame, as_of: date) -> DataFrame:
+    """Add all that can be derived without the registry: balance, profit and days past due."""
+    days = risk.days_past_due(F.col("billing_month"), as_of)
+    return with_balance_and_profit(ledger).withColumn("days_past_due", days)
+
+
 def with_balance_and_profit(ledger: DataFrame) -> DataFrame:
     """Add what is still owed and what the account has earned, to the cent. Both may be negative."""
     billed = ledger.schema["original_debt"].dataType

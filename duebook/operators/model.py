@@ -140,9 +140,8 @@ def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES,
     finally:
         design.unpersist()
 
-    kept = tuple(
-        replace(feature, fill=seen[name].mean) if fill_missing else feature for name, feature in varying.items()
-    )
+    fills = {name: _repeatable(seen[name].mean) if fill_missing else varying[name].fill for name in varying}
+    kept = tuple(replace(feature, fill=fills[name]) for name, feature in varying.items())
     terms = (*(feature.name for feature in kept), INTERCEPT)
     model = LogisticModel(estimates[-1], kept, tuple(estimates[:-1]))
     fit = Fit(model, tuple(features), dict(zip(terms, std_errors)), seen.used, seen.dropped, seen.repaid)
@@ -160,10 +159,8 @@ def compare_fits(rows: DataFrame, candidates: dict[str, Sequence[Feature]]) -> D
             fit = fit_repayment(rows, features)
         except NoModelError as refusal:
             return (refusal.rows_used, refusal.rows_dropped, None, None, None, None)
-        deviance, terms = residual_deviance(rows, fit.model), len(fit.model.features) + 1
-        return (
-            fit.rows_used, fit.rows_dropped, fit.null_deviance, deviance, fit.rows_used - terms, deviance + 2 * terms
-        )
+        used, deviance, terms = fit.rows_used, residual_deviance(rows, fit), len(fit.model.features) + 1
+        return (used, fit.rows_dropped, fit.null_deviance, deviance, used - terms, deviance + 2 * terms)
 
     return constant_table(
         rows.sparkSession,
@@ -173,11 +170,12 @@ def compare_fits(rows: DataFrame, candidates: dict[str, Sequence[Feature]]) -> D
     )
 
 
-def residual_deviance(rows: DataFrame, model: LogisticModel) -> float:
-    """-2 times the log-likelihood of the complete rows, in a form that cannot overflow."""
-    wrongness = F.when(F.col(LABEL) == 1, -model.log_odds()).when(F.col(LABEL) == 0, model.log_odds())
-    loss = F.greatest("wrongness", F.lit(0.0)) + F.log1p(F.exp(-F.abs("wrongness")))
-    return 2 * rows.select(wrongness.alias("wrongness")).agg(F.sum(loss)).first()[0]
+def residual_deviance(rows: DataFrame, fit: Fit) -> float:
+    """-2 times the log-likelihood of the rows that a fit used, in a form that cannot overflow."""
+    used = rows.where(all_of([present(LABEL), *(feature.value().isNotNull() for feature in fit.offered)]))
+    log_odds_against_outcome = (1 - 2 * F.col(LABEL)) * fit.model.log_odds()
+    loss = F.greatest(log_odds_against_outcome, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds_against_outcome)))
+    return 2 * used.agg(F.sum(loss)).first()[0]
 
 
 def category_features(rows: DataFrame, categories: Sequence[str], min_share: float = 0.002) -> list[Feature]:
@@ -194,13 +192,17 @@ def category_features(rows: DataFrame, categories: Sequence[str], min_share: flo
     return [Feature(name, level) for name, levels in zip(categories, by_category) for level in sorted(levels[1:])]
 
 
+def _repeatable(value: float) -> float:
+    return float(f"{value:.{SIGNIFICANT_DIGITS}g}")
+
+
 def _category(column: str) -> Column:
     return F.lower(F.trim(column))
 
 
 def _describe(design: DataFrame, names: Sequence[str]) -> Row:
     """Row counts and, per feature, its mean and spread among the complete rows."""
-    complete = present(*names)
+    complete = present("label", *names)
 
     def spread(name: str) -> Column:
         value = F.when(complete, F.col(name))
@@ -234,6 +236,6 @@ def _maximum_likelihood(design: DataFrame, names: list[str], seen: Row) -> tuple
         std_errors = []
 
     def in_own_units(values: Sequence[float]) -> list[float]:
-        return [float(f"{value / unit:.{SIGNIFICANT_DIGITS}g}") for value, unit in zip(values, units)]
+        return [_repeatable(value / unit) for value, unit in zip(values, units)]
 
     return in_own_units([*fitted.coefficients.toArray(), fitted.intercept]), in_own_units(std_errors)

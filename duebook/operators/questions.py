@@ -61,10 +61,10 @@ def named_debtor(question: Column) -> Column:
     return F.regexp_extract(question, DEBTOR_PATTERN, 1).try_cast("bigint")
 
 
-def answer_questions(questions: DataFrame, accounts: DataFrame, currency: str = "$") -> DataFrame:
-    """Answer every question by keyword, with the figures behind each answer."""
+def answer_questions(questions: DataFrame, kpis: DataFrame, top_balances: DataFrame, currency: str = "$") -> DataFrame:
+    """Answer every question by keyword from the reports ``portfolio_kpis`` and ``top_balances``."""
     # One row per intent.
-    answers = _figure_answers(accounts, currency).unionByName(_top_answer(accounts, currency), allowMissingColumns=True)
+    answers = _figure_answers(kpis, currency).unionByName(_top_answer(top_balances, currency), allowMissingColumns=True)
     asked = questions.select("question_id", intent(F.col("question")).alias("intent"))
     return asked.join(F.broadcast(answers), "intent", "left").select(
         "question_id", "intent", "accounts", "amount", "top_ids", "answer"
@@ -149,9 +149,8 @@ def _summary_text(subject: Column, currency: str) -> Column:
     )
 
 
-def _figure_answers(accounts: DataFrame, currency: str) -> DataFrame:
+def _figure_answers(kpis: DataFrame, currency: str) -> DataFrame:
     """The answers that come from the portfolio's headline figures, and the help text."""
-    kpis = reports.portfolio_kpis(accounts)
     amounts = ("critical_exposure", "verdict_amount", "average_balance")
     fields = {name: format_money(F.col(name), currency) if name in amounts else F.col(name) for name in kpis.columns}
 
@@ -180,7 +179,7 @@ def _figure_answers(accounts: DataFrame, currency: str) -> DataFrame:
     return stack(kpis, "intent", answers)
 
 
-def _top_answer(accounts: DataFrame, currency: str) -> DataFrame:
+def _top_answer(top_balances: DataFrame, currency: str) -> DataFrame:
     line = fill_template(
         "{place}. debtor {id} ({name}): {amount}",
         place=F.col("place"),
@@ -189,7 +188,7 @@ def _top_answer(accounts: DataFrame, currency: str) -> DataFrame:
         amount=format_money(F.col("remaining_balance"), currency),
     )
     entry = F.struct("place", shown(F.col("debtor_id")).alias("id"), line.alias("line"))
-    top = reports.top_balances(accounts).agg(F.sort_array(F.collect_list(entry)).alias("top"))
+    top = top_balances.agg(F.sort_array(F.collect_list(entry)).alias("top"))
     return top.select(
         F.lit("top").alias("intent"),
         F.array_join("top.id", ",").alias("top_ids"),

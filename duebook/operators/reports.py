@@ -169,8 +169,8 @@ def aging_by_tier(accounts: DataFrame, band_ends: Sequence[int] = AGE_BAND_ENDS)
 
 
 def balance_quantiles(accounts: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Balance percentiles per tier and for ``all``, from mergeable sketches with a rank error near 0.01%."""
-    estimates = F.percentile_approx("remaining_balance", [pct / 100 for pct in percentiles], 10_000)
+    """Balance percentiles per tier and for ``all``, from mergeable sketches with a rank error of at most 0.05%."""
+    estimates = F.percentile_approx("remaining_balance", [pct / 100 for pct in percentiles], 2_000)
     groups = (
         with_overall(accounts.where(present("remaining_balance")), "risk_tier")
         .groupBy("risk_tier")
@@ -190,7 +190,7 @@ def distinct_debtors(accounts: DataFrame) -> DataFrame:
     period = F.coalesce(F.date_format("billing_month", "yyyy-MM"), F.lit("unknown"))
     cells = (
         accounts.groupBy(F.trunc("billing_month", "month").alias("billing_month"), "risk_tier")
-        .agg(F.count("*").alias("accounts"), F.hll_sketch_agg("debtor_id", 15).alias("sketch"))
+        .agg(F.count("*").alias("accounts"), F.hll_sketch_agg("debtor_id", 14).alias("sketch"))
         .withColumn("billing_period", period)
     )
     return (

@@ -14,11 +14,13 @@ from duebook.defaults import REPORTING_DATE
 from duebook.functions.money import Amount
 from duebook.operators import browse, reports, sql_access
 from duebook.operators.currency import FALLBACK_RATE, convert_ledger
-from duebook.operators.ledger import unify
+from duebook.operators.ledger import unify, with_bill_figures
 from duebook.operators.ranking import with_rank
 from duebook.plans.ledger import UNIFIED_LEDGER, load_accounts, load_checked
+from duebook.schemas import LEDGER_COLUMNS
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Inputs, load
+from duebook.sources.workspace import staged
 
 VIEWS = {
     "all": "SELECT * FROM ledger",
@@ -79,7 +81,12 @@ def accounts_page(
     page_size: int = 10,
 ) -> DataFrame:
     """Sort the accounts by any column and return one page of them."""
-    return browse.page_accounts(load_accounts(spark, inputs, as_of, view), sort_by, descending, page, page_size)
+    bills = with_bill_figures(load(spark, inputs, "master_ledger"), as_of)
+    if view or sort_by not in bills.columns:
+        return browse.page_accounts(load_accounts(spark, inputs, as_of, view), sort_by, descending, page, page_size)
+    # This order does not depend on the registry, so only the page's own bills need joining.
+    on_page = browse.page_accounts(bills, sort_by, descending, page, page_size).select("place", *LEDGER_COLUMNS)
+    return unify(staged(on_page), load(spark, inputs, "risk_registry"), as_of).orderBy("place").limit(page_size)
 
 
 def account_search(

@@ -12,7 +12,7 @@ from duebook.operators import registry
 from duebook.operators.ledger import join_fanout, require_no_fanout
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Inputs, load
-from duebook.sources.workspace import checkpoint
+from duebook.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def registry_updates_load(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Turn raw reports into typed rows without redeliveries; store the usable ones and set the others aside."""
     output = OutputFolder(spark, output_dir)
-    reports = checkpoint(registry.distinct_reports(load(spark, inputs, "registry_updates")))
+    reports = staged(registry.distinct_reports(load(spark, inputs, "registry_updates")))
     typed = registry.type_reports(reports)
     output.write_table("registry_reports", typed.where(F.isnull("problem")).drop("problem"))
     output.write_table("rejected_reports", reports.where(F.isnotnull("problem")))
@@ -45,7 +45,7 @@ def registry_fanout_check(spark: SparkSession, inputs: Inputs, *, stop_on_failur
     The verdict is logged. With ``stop_on_failure``, a failed check raises ``FanOutError``.
     """
     listed, reported = (load(spark, inputs, name).select("debtor_id") for name in ("risk_registry", "registry_updates"))
-    fanout = checkpoint(join_fanout(load(spark, inputs, "master_ledger"), listed.unionByName(reported)))
+    fanout = staged(join_fanout(load(spark, inputs, "master_ledger"), listed.unionByName(reported)))
     try:
         require_no_fanout(fanout)
         log.info("fan-out check passed")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,19 +15,19 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, target = _open(spark, path)
+    filesystem, target = hadoop_path(spark, path)
     return filesystem.exists(target)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    filesystem, target = _open(spark, pattern)
+    filesystem, target = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(target) or [])
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    filesystem, target = _open(spark, path)
+    filesystem, target = hadoop_path(spark, path)
     stream = filesystem.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -36,7 +37,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing its earlier content."""
-    filesystem, target = _open(spark, path)
+    filesystem, target = hadoop_path(spark, path)
     stream = filesystem.create(target, True)
     try:
         stream.write(text.encode())
@@ -48,11 +49,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small file so that readers see all of it or none."""
     draft = f"{path}.{uuid4().hex}.draft"
     write_text(spark, draft, text)
-    filesystem, target = _open(spark, path)
-    if filesystem.exists(target) or not filesystem.rename(_open(spark, draft)[1], target):
+    filesystem, target = hadoop_path(spark, path)
+    if filesystem.exists(target) or not filesystem.rename(hadoop_path(spark, draft)[1], target):
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def _open(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

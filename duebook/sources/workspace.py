@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.errors import DuebookError
-from duebook.sources.filesystem import child
+from duebook.sources.filesystem import child, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,8 +35,21 @@ def new_folder(spark: SparkSession) -> str:
     return child(shared_folder(spark), f"duebook-{uuid4().hex}")
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table that lasts as long as the application.
+
+    Later passes read only the columns that they need, and Spark plans joins with the table's true size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder, mode="errorifexists")
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them, for results that are read repeatedly or must not be redrawn."""
+    """Compute the rows once into a reliable checkpoint. Unlike ``staged``, it keeps their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -19,6 +19,7 @@ from duebook.operators.ledger import (
     require_no_fanout,
     unify,
     with_balance_and_profit,
+    with_bill_figures,
 )
 from duebook.operators.notices import Wording
 from duebook.schemas import LEDGER_COLUMNS, MASTER_LEDGER
@@ -76,12 +77,8 @@ def stream_notice_queue(
     flagged = load(spark, data_dir, "risk_registry").where(risk.flagged()).select("debtor_id")
     so_far = read_so_far(spark, data_dir, "master_ledger")
     alerts = lookup_join(open_bills, flagged, ["debtor_id"], "semi", keys_like=so_far).select(*LEDGER_COLUMNS)
-    new_alerts = with_balance_and_profit(_first_arrivals(alerts)).select(
-        *LEDGER_COLUMNS,
-        balance,
-        risk.days_past_due(F.col("billing_month"), as_of).alias("days_past_due"),
-        risk.risk_tier(balance, F.lit(True)).alias("risk_tier"),
-    )
+    tier = risk.risk_tier(balance, is_flagged=F.lit(True))
+    new_alerts = with_bill_figures(_first_arrivals(alerts), as_of).drop("net_profit").withColumn("risk_tier", tier)
     drafts = notices.with_drafts(new_alerts, wording).drop("shortened", "sms_char_count")
     with state_on_disk(spark):
         run_stream(drafts, stateful_writer(queue), output, "notice_queue", pace, mode="update")
