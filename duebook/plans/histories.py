@@ -42,10 +42,11 @@ class Combined:
 
 
 def modeling_data_build(spark: SparkSession, inputs: Inputs, *, sources: Sequence[History] | None = None) -> DataFrame:
-    """Map the repayment histories onto one modelling table, skipping a broken one and warning of doubtful rows."""
-    rows = union_sources(spark, histories_in(spark, inputs) if sources is None else sources).rows
-    quality.warn_on_failures(quality.check_training_data(rows), "the modelling table")
-    return rows
+    """Map the repayment histories onto one modelling table, skipping a broken one and warning of doubtful rows.
+
+    ``sources`` replaces the standard histories, for other locations, other column names or further histories.
+    """
+    return combine_and_check(spark, histories_in(spark, inputs) if sources is None else sources)
 
 
 def loan_source_mapping(
@@ -119,6 +120,13 @@ def union_sources(spark: SparkSession, sources: Sequence[History]) -> Combined:
     return Combined(union_all(usable or [constant_table(spark, [], MODELING_DATA)]), warnings)
 
 
+def combine_and_check(spark: SparkSession, sources: Sequence[History]) -> DataFrame:
+    """The rows of ``union_sources``, after warning of every check that they fail."""
+    rows = union_sources(spark, sources).rows
+    quality.warn_on_failures(quality.check_training_data(rows), "the modelling table")
+    return rows
+
+
 def source_fates(combined: Combined) -> DataFrame:
     """One row per offered history: whether it was ``loaded`` or ``skipped``, what it contributed, and its warning."""
     per_source = combined.rows.groupBy("source").agg(

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from duebook.operators.currency import FALLBACK_RATE
 from duebook.operators.frames import constant_table
 from duebook.operators.ledger import unify
 from duebook.operators.model import EXTENDED_FEATURES, STANDARD_MODEL, LogisticModel
+from duebook.plans.histories import History, histories_in
 from duebook.plans.ledger import load_accounts, load_checked
 from duebook.plans.training import PAYMENT_MODEL, report_evaluation, train
 from duebook.sources.filesystem import exists
@@ -35,7 +37,8 @@ def account_rankings(
     spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Train the repayment model and rank all accounts by expected recovery. Without a model, rank none."""
-    return _train_and_rank(OutputFolder(spark, output_dir), inputs, REPORTING_DATE, seed=seed)
+    accounts = unify(*load_checked(spark, inputs), REPORTING_DATE)
+    return _train_and_rank(OutputFolder(spark, output_dir), accounts, histories_in(spark, inputs), seed=seed)
 
 
 def extended_model_rankings(
@@ -47,10 +50,9 @@ def extended_model_rankings(
     seed: int = SEED,
 ) -> DataFrame:
     """Rank all accounts with a model that also knows days past due and the risk flag, trained on the loan histories."""
-    output = OutputFolder(spark, output_dir)
-    return _train_and_rank(
-        output, inputs, as_of, sources=LOAN_SOURCES, learn_from=LOAN_SOURCES, features=EXTENDED_FEATURES, seed=seed
-    )
+    output, accounts = OutputFolder(spark, output_dir), unify(*load_checked(spark, inputs), as_of)
+    sources = histories_in(spark, inputs, LOAN_SOURCES)
+    return _train_and_rank(output, accounts, sources, learn_from=LOAN_SOURCES, features=EXTENDED_FEATURES, seed=seed)
 
 
 def stored_model_rankings(
@@ -121,10 +123,9 @@ def withdraw_earlier_model(output: OutputFolder) -> None:
             output.write_csv(name, constant_table(spark, [], output.read_csv(name).schema))
 
 
-def _train_and_rank(output: OutputFolder, inputs: Inputs, as_of: date, **training) -> DataFrame:
-    accounts = unify(*load_checked(output.spark, inputs), as_of)
+def _train_and_rank(output: OutputFolder, accounts: DataFrame, sources: Sequence[History], **training) -> DataFrame:
     try:
-        report_evaluation(train(output, inputs, **training), output, PAYMENT_MODEL)
+        report_evaluation(train(output, sources, **training), output, PAYMENT_MODEL)
     except NoModelError as reason:
         log.warning("skipping the ranking: %s", reason)
         withdraw_earlier_model(output)

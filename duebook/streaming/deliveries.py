@@ -14,7 +14,7 @@ from duebook.operators import ledger_files, scoring
 from duebook.plans.scoring import model_on_record
 from duebook.schemas import columns
 from duebook.sources.outputs import OutputFolder
-from duebook.streaming.runner import Pace, read_stream, run_stream
+from duebook.streaming.runner import Pace, batch_cache, read_stream, run_stream
 
 RECEIPTS = columns(
     file_name=StringType(),
@@ -41,12 +41,13 @@ def stream_new_account_scoring(
     records, rejected, receipts = map(output.series, ("scored_records", "rejected_files", "file_receipts"))
 
     def score(files: DataFrame, number: int) -> None:
-        intake = ledger_files.take_in(files)
-        scored = scoring.score_new_accounts(intake.records, model, as_of)
-        records.write(number, scored)
-        rejected.write(number, intake.rejected)
-        # Last, so that a receipt is proof that the file's records or its rejection are stored.
-        receipts.write(number, _receipts(intake.verdicts, records.read(number, scored.schema)))
+        with batch_cache() as keep:
+            intake = ledger_files.take_in(files, keep)
+            scored = scoring.score_new_accounts(intake.records, model, as_of)
+            records.write(number, scored)
+            rejected.write(number, intake.rejected)
+            # Last, so that a receipt is proof that the file's records or its rejection are stored.
+            receipts.write(number, _receipts(intake.verdicts, records.read(number, scored.schema)))
 
     run_stream(read_stream(spark, data_dir, "ledger_files", pace), score, output, "file_receipts", pace)
     return receipts.read_all(RECEIPTS)

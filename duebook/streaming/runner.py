@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,3 +97,15 @@ def stateful_writer(series: TableSeries) -> Callable[[DataFrame, int], None]:
             series.write(number, batch)
 
     return write
+
+
+@contextmanager
+def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that caches tables until the block ends. Staged tables would pile up in a stream that never stops."""
+    with ExitStack() as at_end:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            at_end.callback(rows.unpersist)
+            return rows.persist()
+
+        yield keep
