@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.errors import NoModelError
-from duebook.functions.logic import all_of, present
+from duebook.functions.logic import present
 from duebook.operators.frames import constant_table, stack
 
 log = logging.getLogger(__name__)
@@ -88,10 +88,10 @@ STANDARD_MODEL = LogisticModel(1.2, BASE_FEATURES, (-0.00015, -1.5))
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model and what the fit saw. ``offered`` includes the constant features that the model leaves out."""
+    """A fitted model and what the fit saw. ``estimates`` and ``std_errors`` have no entry for a constant feature."""
 
     model: LogisticModel
-    offered: tuple[Feature, ...]
+    estimates: dict[str, float]
     std_errors: dict[str, float]
     rows_used: int
     rows_dropped: int
@@ -99,14 +99,12 @@ class Fit:
 
     def coefficient_rows(self) -> list[tuple]:
         """One ``COEFFICIENT_TABLE`` row per term, with Wald statistics; all null for a constant feature."""
-        names = [feature.name for feature in self.model.features]
-        estimates = {INTERCEPT: self.model.intercept, **dict(zip(names, self.model.coefficients))}
         rows = []
-        for term in (INTERCEPT, *(feature.name for feature in self.offered)):
-            std_error = self.std_errors.get(term)
-            z_value = estimates[term] / std_error if std_error else None
+        for term in (INTERCEPT, *(feature.name for feature in self.model.features)):
+            estimate, std_error = self.estimates.get(term), self.std_errors.get(term)
+            z_value = estimate / std_error if std_error else None
             p_value = math.erfc(abs(z_value) / math.sqrt(2)) if std_error else None
-            rows.append((term, estimates.get(term), std_error, z_value, p_value, self.rows_used))
+            rows.append((term, estimate, std_error, z_value, p_value, self.rows_used))
         return rows
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
@@ -122,7 +120,8 @@ class Fit:
 def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES, fill_missing: bool = False) -> Fit:
     """Fit the complete labelled rows by maximum likelihood. Raises ``NoModelError`` unless both labels occur.
 
-    Constant features are left out. With ``fill_missing``, the model scores a missing value as the fitted mean.
+    Constant features are left out of the fit and get no weight. With ``fill_missing``, the model scores a missing
+    value as the mean of the fitted rows.
     """
     names = [f"x{position}" for position in range(len(features))]
     values = (feature.value().alias(name) for feature, name in zip(features, names))
@@ -135,16 +134,16 @@ def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES,
                 rows_used=seen.used,
                 rows_dropped=seen.dropped,
             )
-        varying = {name: feature for name, feature in zip(names, features) if seen[name].varies}
-        estimates, std_errors = _maximum_likelihood(design.dropna(), list(varying), seen)
+        varying = {name: feature.name for name, feature in zip(names, features) if seen[name].varies}
+        estimates, std_errors = _maximum_likelihood(design.dropna(), varying, seen)
     finally:
         design.unpersist()
 
-    fills = {name: _repeatable(seen[name].mean) if fill_missing else varying[name].fill for name in varying}
-    kept = tuple(replace(feature, fill=fills[name]) for name, feature in varying.items())
-    terms = (*(feature.name for feature in kept), INTERCEPT)
-    model = LogisticModel(estimates[-1], kept, tuple(estimates[:-1]))
-    fit = Fit(model, tuple(features), dict(zip(terms, std_errors)), seen.used, seen.dropped, seen.repaid)
+    if fill_missing:
+        features = [replace(feature, fill=_repeatable(seen[name].mean)) for name, feature in zip(names, features)]
+    weights = tuple(estimates.get(feature.name, 0.0) for feature in features)
+    model = LogisticModel(estimates[INTERCEPT], tuple(features), weights)
+    fit = Fit(model, estimates, std_errors, seen.used, seen.dropped, seen.repaid)
     log.info("fitted %d rows; dropped %d as incomplete", fit.rows_used, fit.rows_dropped)
     for row in fit.coefficient_rows():
         log.info("%s: estimate %s, standard error %s, z %s, p %s", *row[:5])
@@ -159,7 +158,7 @@ def compare_fits(rows: DataFrame, candidates: dict[str, Sequence[Feature]]) -> D
             fit = fit_repayment(rows, features)
         except NoModelError as refusal:
             return (refusal.rows_used, refusal.rows_dropped, None, None, None, None)
-        used, deviance, terms = fit.rows_used, residual_deviance(rows, fit), len(fit.model.features) + 1
+        used, deviance, terms = fit.rows_used, residual_deviance(rows, fit.model), len(fit.estimates)
         return (used, fit.rows_dropped, fit.null_deviance, deviance, used - terms, deviance + 2 * terms)
 
     return constant_table(
@@ -170,12 +169,11 @@ def compare_fits(rows: DataFrame, candidates: dict[str, Sequence[Feature]]) -> D
     )
 
 
-def residual_deviance(rows: DataFrame, fit: Fit) -> float:
-    """-2 times the log-likelihood of the rows that a fit used, in a form that cannot overflow."""
-    used = rows.where(all_of([present(LABEL), *(feature.value().isNotNull() for feature in fit.offered)]))
-    log_odds_against_outcome = (1 - 2 * F.col(LABEL)) * fit.model.log_odds()
+def residual_deviance(rows: DataFrame, model: LogisticModel) -> float:
+    """-2 times the log-likelihood of the complete rows, in a form that cannot overflow."""
+    log_odds_against_outcome = (1 - 2 * F.col(LABEL)) * model.log_odds()
     loss = F.greatest(log_odds_against_outcome, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds_against_outcome)))
-    return 2 * used.agg(F.sum(loss)).first()[0]
+    return 2 * rows.agg(F.sum(loss)).first()[0]
 
 
 def category_features(rows: DataFrame, categories: Sequence[str], min_share: float = 0.002) -> list[Feature]:
@@ -217,25 +215,26 @@ def _describe(design: DataFrame, names: Sequence[str]) -> Row:
     ).first()
 
 
-def _maximum_likelihood(design: DataFrame, names: list[str], seen: Row) -> tuple[list[float], list[float]]:
-    """Estimates and standard errors, intercept last. Features that duplicate each other leave no standard errors."""
-    if not names:
+def _maximum_likelihood(design: DataFrame, terms: dict[str, str], seen: Row) -> tuple[dict, dict]:
+    """Estimates and standard errors by term. ``terms`` maps the design's columns to the names of their terms."""
+    if not terms:
         unpaid = seen.used - seen.repaid
-        return [math.log(seen.repaid / unpaid)], [math.sqrt(1 / seen.repaid + 1 / unpaid)]
+        return {INTERCEPT: math.log(seen.repaid / unpaid)}, {INTERCEPT: math.sqrt(1 / seen.repaid + 1 / unpaid)}
+
     # MLlib stops once no coefficient moves by the tolerance, which is too soon for a feature with large values.
-    units = [*(seen[name].deviation for name in names), 1.0]
-    scaled = F.array(*(F.col(name) / unit for name, unit in zip(names, units)))
+    units = {term: seen[column].deviation for column, term in terms.items()} | {INTERCEPT: 1.0}
+    scaled = F.array(*(F.col(column) / units[term] for column, term in terms.items()))
     vectors = design.select("label", array_to_vector(scaled).alias("features"))
     fitted = GeneralizedLinearRegression(family="binomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
     if fitted.summary.numIterations >= MAX_ITERATIONS:
         log.warning("the fit did not converge; a feature may separate the two outcomes completely")
+
+    def in_own_units(values: Sequence[float]) -> dict[str, float]:
+        return {term: _repeatable(value / unit) for (term, unit), value in zip(units.items(), values, strict=True)}
+
+    estimates = in_own_units([*fitted.coefficients.toArray(), fitted.intercept])
     try:
-        std_errors = fitted.summary.coefficientStandardErrors
+        return estimates, in_own_units(fitted.summary.coefficientStandardErrors)
     except UnsupportedOperationException:
         log.warning("some features are linear combinations of others, so the fit has no standard errors")
-        std_errors = []
-
-    def in_own_units(values: Sequence[float]) -> list[float]:
-        return [_repeatable(value / unit) for value, unit in zip(values, units)]
-
-    return in_own_units([*fitted.coefficients.toArray(), fitted.intercept]), in_own_units(std_errors)
+        return estimates, {}

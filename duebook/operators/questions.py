@@ -93,10 +93,12 @@ def attach_figures(questions: DataFrame, by_debtor: DataFrame, by_scope: DataFra
     question = F.col("question")
     portfolio = F.when(contains_any(F.lower(question), ALERTED_KEYWORDS), reports.ALERTED_SCOPE).otherwise(OVERALL)
     asked = questions.withColumns({"debtor_id": named_debtor(question), "scope": portfolio})
+    # Two rows.
+    of_scope = F.broadcast(by_scope.select("scope", figures.alias("of_scope")))
     is_known = F.col("of_debtor").isNotNull()
     return (
         lookup_join(asked, by_debtor.select("debtor_id", figures.alias("of_debtor")), ["debtor_id"])
-        .join(F.broadcast(by_scope.select("scope", figures.alias("of_scope"))), "scope", "left")
+        .join(of_scope, "scope", "left")
         .withColumn("figures", F.coalesce("of_debtor", "of_scope"))
         .select(
             *questions.columns,

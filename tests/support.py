@@ -137,18 +137,23 @@ def run_sql(sql, data_dir) -> pa.Table:
 
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or Arrow table in a fixed order."""
+    return list(zip(*(column.to_pylist() for column in _sorted(result).columns)))
+
+
+def _sorted(result) -> pa.Table:
     arrow = result if isinstance(result, pa.Table) else result.toArrow()
     exact_first = sorted(arrow.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = arrow.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return arrow.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows. Only floating-point values may differ, and only in their last digits."""
-    actual, expected = rows_of(actual), rows_of(expected)
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got}\nexpected\n{wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    assert actual.shape == expected.shape, f"shape {actual.shape}, expected {expected.shape}"
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if not found.equals(wanted):
+            for row, values in enumerate(zip(found.to_pylist(), wanted.to_pylist())):
+                assert _close(*values), f"{name} differs: {rows_of(actual[row:][:1])}, {rows_of(expected[row:][:1])}"
 
 
 def _close(got, wanted):

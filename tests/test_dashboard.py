@@ -69,6 +69,7 @@ def test_search_terms_are_literal_and_stay_within_a_column(accounts):
     assert rows_of(found) == [("e\\c", 3), ("☕", 6)]
 
 
+# Harmful and broken statements, made up for the test.
 @pytest.mark.parametrize(
     "sql",
     [
