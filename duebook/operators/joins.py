@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import SEED
 from duebook.functions.logic import all_of, present
-from duebook.operators.sizing import fits_broadcast
-from duebook.session import shuffle_partitions
+from duebook.operators.sizing import fits_broadcast, shuffle_partitions
 
 KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 500

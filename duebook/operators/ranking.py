@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.logic import present
-from duebook.session import shuffle_partitions
+from duebook.operators.sizing import task_count
 from duebook.sources.workspace import checkpoint
 
 
@@ -83,7 +83,7 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The boundaries come from a sample and differ from run to run: checkpoint before reading the result twice.
     """
-    count = shuffle_partitions(rows.sparkSession)
+    count = task_count(rows)
     ranges = rows.repartitionByRange(count, *order).withColumn("_slice", F.spark_partition_id())
     return ranges.repartitionById(count, "_slice")
 

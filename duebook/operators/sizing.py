@@ -1,17 +1,20 @@
-"""Decisions that depend on how large a table is. They use Spark's own estimate and run no job."""
+"""Decisions that depend on how large a table is. They use Spark's own estimates and run no job."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 MEGABYTE = 1 << 20
 # A Parquet file can be split only between row groups, which are usually about this large.
 ROW_GROUP_BYTES = 128 * MEGABYTE
+# Compressed input that is worth a task of its own once every core has one.
+BYTES_PER_TASK = 8 * MEGABYTE
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: near the truth for files, far too high after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes_of(rows._jdf.queryExecution().optimizedPlan())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,11 +22,28 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over, before it merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Partitions for a shuffle that Spark must not merge: ``shuffle_partitions``, or fewer if the inputs are small."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(_bytes_of(leaves.apply(index)) for index in range(leaves.size()))
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, input_bytes // BYTES_PER_TASK))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Repartition an input whose files and row groups are too few to occupy the cluster. Others stay as they are.
+    """Repartition an input whose files and row groups would occupy under half the cores. Others stay as they are.
 
     This pays off only before work that costs more per row than the shuffle does, such as writing text.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     few_row_groups = MEGABYTE < estimated_bytes(rows) < ROW_GROUP_BYTES * cores / 2
     return rows.repartition(cores) if few_row_groups and len(rows.inputFiles()) < cores / 2 else rows
+
+
+def _bytes_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -1,6 +1,8 @@
 """Jobs behind the dashboard: its figures, its accounts table and the SQL that its users run.
 
 ``view`` is a query such as those in ``VIEWS``. A job that is given one works on that query's accounts only.
+``ledger_dir`` is a folder that holds a published ``unified_ledger``, as Parquet or CSV. A job that is given one
+starts from that ledger instead of building its own.
 """
 
 from __future__ import annotations
@@ -16,12 +18,14 @@ from duebook.operators import browse, reports, sql_access
 from duebook.operators.currency import FALLBACK_RATE, convert_ledger
 from duebook.operators.ledger import unify, with_bill_figures
 from duebook.operators.ranking import with_rank
-from duebook.plans.ledger import UNIFIED_LEDGER, load_accounts, load_checked
-from duebook.schemas import LEDGER_COLUMNS
+from duebook.plans.ledger import UNIFIED_LEDGER, build_accounts, load_accounts
+from duebook.schemas import ACCOUNTS, LEDGER_COLUMNS
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import Inputs, load
+from duebook.sources.tables import Inputs, is_csv, load, locate, read_table, read_unchecked
 from duebook.sources.workspace import staged
 
+DASHBOARD_LEDGER = f"dashboard/{UNIFIED_LEDGER}"
+
 VIEWS = {
     "all": "SELECT * FROM ledger",
     "large_alerts": "SELECT * FROM ledger WHERE critical_alert AND remaining_balance > 5000",
@@ -41,14 +45,18 @@ def dashboard_refresh(
     inputs: Inputs,
     *,
     output_dir: str | None = None,
+    ledger_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     views: Mapping[str, str] = VIEWS,
 ) -> DataFrame:
     """Publish the ledger as CSV, load it as the SQL table ``ledger``, and give the figures of each SQL view."""
-    output = OutputFolder(spark, output_dir)
-    accounts = unify(*load_checked(spark, inputs), as_of)
-    output.write_csv(UNIFIED_LEDGER, accounts)
-    sql_access.register_ledger(output.read_csv(UNIFIED_LEDGER, accounts.schema))
+    if ledger_dir:
+        accounts = _published_ledger(spark, ledger_dir)
+    else:
+        output = OutputFolder(spark, output_dir)
+        output.write_csv(DASHBOARD_LEDGER, build_accounts(spark, inputs, as_of))
+        accounts = output.read_csv(DASHBOARD_LEDGER, ACCOUNTS)
+    sql_access.register_ledger(accounts)
     return reports.quick_insights({name: sql_access.query_ledger(spark, sql) for name, sql in views.items()})
 
 
@@ -60,11 +68,9 @@ def dashboard_rand_ledger(
     as_of: date = REPORTING_DATE,
     rate: Amount = FALLBACK_RATE,
 ) -> DataFrame:
-    """Convert a stored dollar ledger to Rand at a fixed rate and expose it to SQL. Alerts and tiers stay as stored.
-
-    ``ledger_dir`` is the output folder of ``unified_ledger_build``; without it the ledger is built and stored first.
-    """
-    accounts = convert_ledger(_stored_ledger(spark, inputs, ledger_dir, as_of), rate)
+    """Convert a stored dollar ledger to Rand at a fixed rate and expose it to SQL. Alerts and tiers are kept."""
+    stored = _published_ledger(spark, ledger_dir) if ledger_dir else staged(build_accounts(spark, inputs, as_of))
+    accounts = convert_ledger(stored, rate)
     sql_access.register_ledger(accounts)
     return accounts
 
@@ -139,18 +145,15 @@ def ledger_sql_large_alerts(
 def saved_query_figures(
     spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Run every saved query and give the headline figures of each result, refusing commands and broken SQL.
-
-    The queries share one stored ledger: that in ``ledger_dir``, or else one built for this run.
-    """
-    accounts = _stored_ledger(spark, inputs, ledger_dir, as_of)
+    """Run every saved query and give the headline figures of each result, refusing commands and broken SQL."""
+    accounts = _published_ledger(spark, ledger_dir) if ledger_dir else staged(build_accounts(spark, inputs, as_of))
     return sql_access.saved_query_figures(load(spark, inputs, "saved_queries"), accounts)
 
 
-def _stored_ledger(spark: SparkSession, inputs: Inputs, ledger_dir: str | None, as_of: date) -> DataFrame:
-    if ledger_dir:
-        return OutputFolder(spark, ledger_dir).read_table(UNIFIED_LEDGER)
-    return OutputFolder(spark).store(UNIFIED_LEDGER, unify(*load_checked(spark, inputs), as_of))
+def _published_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """A Parquet ledger with the types that it has, which are wider in Rand, or a CSV one with the dollar types."""
+    path = locate(spark, ledger_dir, UNIFIED_LEDGER)
+    return read_table(spark, path, ACCOUNTS, UNIFIED_LEDGER) if is_csv(path) else read_unchecked(spark, path)
 
 
 JOBS = (

@@ -93,7 +93,7 @@ def load_accounts(
     """The unified dollar ledger as a lazy plan, so that a report reads only the columns and rows it needs.
 
     ``view`` is a query on ``ledger`` that narrows the accounts. ``spread`` is for jobs that do much work per row.
-    This trusts the registry's key; jobs that publish the ledger verify it through ``load_checked``.
+    This trusts the registry's key; ``build_accounts`` verifies it.
     """
     ledger = load(spark, inputs, "master_ledger")
     accounts = unify(use_all_cores(ledger) if spread else ledger, load(spark, inputs, "risk_registry"), as_of)
@@ -103,6 +103,11 @@ def load_accounts(
     return query_ledger(spark, view)
 
 
+def build_accounts(spark: SparkSession, inputs: Inputs, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The unified dollar ledger for a job that stores it, or something drawn from all its rows."""
+    return unify(*load_checked(spark, inputs), as_of)
+
+
 def load_checked(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The raw ledger and the registry, once their schemas hold and joining them is known to multiply no rows."""
     ledger, registry = load(spark, inputs, "master_ledger"), load(spark, inputs, "risk_registry")

@@ -17,10 +17,9 @@ from duebook.functions.money import Amount
 from duebook.operators import scoring
 from duebook.operators.currency import FALLBACK_RATE
 from duebook.operators.frames import constant_table
-from duebook.operators.ledger import unify
 from duebook.operators.model import EXTENDED_FEATURES, STANDARD_MODEL, LogisticModel
 from duebook.plans.histories import History, histories_in
-from duebook.plans.ledger import load_accounts, load_checked
+from duebook.plans.ledger import build_accounts, load_accounts
 from duebook.plans.training import PAYMENT_MODEL, report_evaluation, train
 from duebook.sources.filesystem import exists
 from duebook.sources.models import load_model, save_model, withdraw_model
@@ -37,7 +36,7 @@ def account_rankings(
     spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Train the repayment model and rank all accounts by expected recovery. Without a model, rank none."""
-    accounts = unify(*load_checked(spark, inputs), REPORTING_DATE)
+    accounts = build_accounts(spark, inputs)
     return _train_and_rank(OutputFolder(spark, output_dir), accounts, histories_in(spark, inputs), seed=seed)
 
 
@@ -50,7 +49,7 @@ def extended_model_rankings(
     seed: int = SEED,
 ) -> DataFrame:
     """Rank all accounts with a model that also knows days past due and the risk flag, trained on the loan histories."""
-    output, accounts = OutputFolder(spark, output_dir), unify(*load_checked(spark, inputs), as_of)
+    output, accounts = OutputFolder(spark, output_dir), build_accounts(spark, inputs, as_of)
     sources = histories_in(spark, inputs, LOAN_SOURCES)
     return _train_and_rank(output, accounts, sources, learn_from=LOAN_SOURCES, features=EXTENDED_FEATURES, seed=seed)
 
@@ -65,7 +64,7 @@ def stored_model_rankings(
 ) -> DataFrame:
     """Rank all accounts by expected recovery under a stored model, and label each with its priority."""
     output = OutputFolder(spark, output_dir)
-    accounts = unify(*load_checked(spark, inputs), as_of)
+    accounts = build_accounts(spark, inputs, as_of)
     rankings = scoring.rank_accounts(accounts, model_on_record(output, model_dir))
     output.write_csv(ACCOUNT_RANKINGS, rankings)
     return rankings

@@ -40,6 +40,21 @@ MASTER_LEDGER = columns(
 
 RISK_REGISTRY = columns(debtor_id=LongType(), is_blacklisted=BooleanType(), has_external_debts=BooleanType())
 
+# The unified ledger in dollars.
+ACCOUNTS = StructType(
+    [
+        *MASTER_LEDGER,
+        *RISK_REGISTRY[1:],
+        *columns(
+            remaining_balance=DecimalType(19, 2),
+            net_profit=DecimalType(19, 2),
+            days_past_due=IntegerType(),
+            critical_alert=BooleanType(),
+            risk_tier=StringType(),
+        ),
+    ]
+)
+
 REGISTRY_UPDATES = columns(
     update_id=LongType(),
     debtor_id=LongType(),
@@ -81,8 +96,7 @@ INPUT_SCHEMAS = {
 
 LEDGER_COLUMNS = tuple(MASTER_LEDGER.names)
 FLAG_COLUMNS = ("is_blacklisted", "has_external_debts")
-DERIVED_COLUMNS = ("remaining_balance", "net_profit", "days_past_due", "critical_alert", "risk_tier")
-ACCOUNT_COLUMNS = (*LEDGER_COLUMNS, *FLAG_COLUMNS, *DERIVED_COLUMNS)
+ACCOUNT_COLUMNS = tuple(ACCOUNTS.names)
 
 BILLED_AMOUNTS = ("original_debt", "amount_paid", "cost_to_acquire")
 ACCOUNT_AMOUNTS = (*BILLED_AMOUNTS, "remaining_balance", "net_profit")

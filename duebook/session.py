@@ -23,9 +23,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("duebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over, before it merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

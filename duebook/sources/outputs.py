@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,11 @@ class TableSeries:
         self.spark = spark
         self.root = root
 
-    def numbers(self) -> list[int]:
-        """The numbers written completely, ascending."""
+    def numbers(self, before: int | None = None) -> list[int]:
+        """The numbers written completely, ascending; with ``before``, only those below it."""
         markers = find(self.spark, child(self.root, "[0-9]*", _COMPLETE))
-        return [int(marker.split("/")[-2]) for marker in markers]
+        numbers = (int(marker.split("/")[-2]) for marker in markers)
+        return [number for number in numbers if before is None or number < before]
 
     def has(self, number: int) -> bool:
         """Whether the number has been written completely."""
@@ -105,25 +107,19 @@ class TableSeries:
         """Store the rows under the next number and return the stored rows."""
         number = max(self.numbers(), default=-1) + 1
         self.write(number, rows)
-        return self.read(number, rows.schema)
+        return self.read([number], rows.schema)
 
-    def read(self, number: int, schema: StructType | None = None) -> DataFrame:
-        """The rows stored under one number."""
-        return self._read([number], schema)
+    def read(self, numbers: Iterable[int], schema: StructType | None = None) -> DataFrame:
+        """The rows stored under the given numbers. If there may be none, the schema is needed."""
+        return self.spark.read.load([self._path(number) for number in numbers], "parquet", schema)
 
-    def read_all(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
-        """The rows of all numbers, or of those below ``before``. An empty series needs the schema."""
-        return self._read(self._numbers_before(before), schema)
+    def read_all(self, schema: StructType | None = None) -> DataFrame:
+        """The rows of all numbers."""
+        return self.read(self.numbers(), schema)
 
     def read_latest(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
-        """The rows of the highest number, or of the highest below ``before``. An empty series needs the schema."""
-        return self._read(self._numbers_before(before)[-1:], schema)
-
-    def _numbers_before(self, before: int | None) -> list[int]:
-        return [number for number in self.numbers() if before is None or number < before]
-
-    def _read(self, numbers: list[int], schema: StructType | None) -> DataFrame:
-        return self.spark.read.load([self._path(number) for number in numbers], "parquet", schema)
+        """The rows of the highest number, or of the highest below ``before``."""
+        return self.read(self.numbers(before)[-1:], schema)
 
     def _path(self, number: int) -> str:
         return child(self.root, f"{number:010d}")

@@ -69,7 +69,7 @@ def conform_text(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
 
 def _match_columns(rows: DataFrame, schema: StructType, name: str) -> list[tuple[StructField, StructField]]:
     """Pair wanted with actual fields. As elsewhere in Spark, the case of a column name does not matter."""
-    actual = {field.name.lower(): field for field in rows.schema}
+    actual = {field.name.strip().lower(): field for field in rows.schema}
     missing = [f.name for f in schema if f.name.lower() not in actual and not f.metadata.get("optional")]
     if missing:
         raise SchemaError(name, missing=missing)
@@ -98,5 +98,5 @@ def _parse(text: Column, wanted: DataType) -> Column:
         value = F.regexp_replace(value, r"\.0+\z", "")
     elif wanted == DateType():
         # A bare cast would take the amount "1250" for the first day of that year.
-        value = F.when(value.rlike(r"\A\d{4}-\d{1,2}-\d{1,2}"), value)
+        value = F.when(value.rlike(r"\A\d{4}[-/]\d{1,2}[-/]\d{1,2}"), F.translate(value, "/", "-"))
     return value.try_cast(wanted)

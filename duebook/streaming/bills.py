@@ -54,7 +54,9 @@ def stream_monthly_pnl(
     output = OutputFolder(spark, output_dir)
     versions = output.series("monthly_pnl")
     totals = charts.monthly_pnl(with_balance_and_profit(read_stream(spark, data_dir, "master_ledger", pace)))
-    run_stream(totals, stateful_writer(versions), output, "monthly_pnl", pace, mode="complete")
+    # The state is one row per billing date, and every partition of it is committed in every micro-batch.
+    small_state = {"spark.sql.shuffle.partitions": "4"}
+    run_stream(totals, stateful_writer(versions), output, "monthly_pnl", pace, "complete", small_state)
     return versions.read_latest(totals.schema)
 
 
@@ -80,8 +82,7 @@ def stream_notice_queue(
     tier = risk.risk_tier(balance, is_flagged=F.lit(True))
     new_alerts = with_bill_figures(_first_arrivals(alerts), as_of).drop("net_profit").withColumn("risk_tier", tier)
     drafts = notices.with_drafts(new_alerts, wording).drop("shortened", "sms_char_count")
-    with state_on_disk(spark):
-        run_stream(drafts, stateful_writer(queue), output, "notice_queue", pace, mode="update")
+    run_stream(drafts, stateful_writer(queue), output, "notice_queue", pace, "update", state_on_disk(spark))
     return queue.read_all(drafts.schema)
 
 

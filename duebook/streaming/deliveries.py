@@ -47,9 +47,12 @@ def stream_new_account_scoring(
             records.write(number, scored)
             rejected.write(number, intake.rejected)
             # Last, so that a receipt is proof that the file's records or its rejection are stored.
-            receipts.write(number, _receipts(intake.verdicts, records.read(number, scored.schema)))
+            receipts.write(number, _receipts(intake.verdicts, records.read([number], scored.schema)))
 
-    run_stream(read_stream(spark, data_dir, "ledger_files", pace), score, output, "file_receipts", pace)
+    # Otherwise a cached batch keeps all its shuffle partitions, and a few files are stored as thousands.
+    merge_small_tasks = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    arriving = read_stream(spark, data_dir, "ledger_files", pace)
+    run_stream(arriving, score, output, "file_receipts", pace, settings=merge_small_tasks)
     return receipts.read_all(RECEIPTS)
 
 

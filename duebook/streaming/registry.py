@@ -16,32 +16,36 @@ from duebook.sources.outputs import OutputFolder
 from duebook.streaming.runner import Pace, read_stream, run_stream
 
 _EXPOSURE = "debtor_tier_exposure"
-_FLAGS = "registry_flags"
+_REGISTRY = "registry"
+_CHANGES = "registry_changes"
 _TOTALS = "tier_exposure"
 
 
 def stream_tier_exposure(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rewrite_every: int = 100, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the exposure per tier current as reports arrive, moving a debtor's accounts when their flags change.
 
-    The ledger is read once, on the first start. After that a micro-batch writes only the debtors that it changes
-    and adjusts the totals by their exposure.
+    The ledger is read once, on the first start. After that a micro-batch stores only the debtors that it changes
+    and adjusts the totals by their exposure. The stored registry, see ``stored_registry``, is rewritten whole
+    only once in ``rewrite_every`` micro-batches.
     """
     output = OutputFolder(spark, output_dir)
-    flags, totals = output.series(_FLAGS), output.series(_TOTALS)
+    change_log, totals = output.series(_CHANGES), output.series(_TOTALS)
     if not totals.numbers():
         _store_starting_state(output, *load_checked(spark, data_dir))
-    exposure, flags_schema, totals_schema = output.read_table(_EXPOSURE), flags.read(0).schema, totals.read(0).schema
+    exposure, totals_schema = output.read_table(_EXPOSURE), totals.read_latest().schema
 
     def apply(reports: DataFrame, batch_number: int) -> None:
         number = batch_number + 1
         latest = registry.latest_reports(reports)
-        current = registry.newest_rows(flags.read_all(flags_schema, before=number).join(latest, "debtor_id", "semi"))
+        current = registry.newest_rows(_registry_rows(output, before=number).join(latest, "debtor_id", "semi"))
         changes = registry.registry_changes(current, latest)
-        flags.write(number, changes)
-        moves = _moves(flags.read(number, changes.schema), exposure)
+        change_log.write(number, changes)
+        moves = _moves(change_log.read([number], changes.schema), exposure)
         totals.write(number, _tier_totals(moves.unionByName(totals.read_latest(totals_schema, before=number))))
+        if number % rewrite_every == 0:
+            output.series(_REGISTRY).write(number, registry.newest_rows(_registry_rows(output)))
 
     run_stream(read_stream(spark, data_dir, "registry_updates", pace), apply, output, _TOTALS, pace)
     return totals.read_latest(totals_schema)
@@ -49,12 +53,20 @@ def stream_tier_exposure(
 
 def stored_registry(spark: SparkSession, output_dir: str) -> DataFrame:
     """The registry as ``stream_tier_exposure`` has it so far: one row per debtor with their current flags."""
-    flags = OutputFolder(spark, output_dir).series(_FLAGS)
-    return registry.describe_changes(registry.newest_rows(flags.read_all(flags.read(0).schema)))
+    return registry.describe_changes(registry.newest_rows(_registry_rows(OutputFolder(spark, output_dir))))
+
+
+def _registry_rows(output: OutputFolder, before: int | None = None) -> DataFrame:
+    """The last whole registry and the rows that have replaced some of its rows since."""
+    versions, change_log = output.series(_REGISTRY), output.series(_CHANGES)
+    last_rewrite = versions.numbers(before)[-1]
+    whole = versions.read([last_rewrite])
+    since = [number for number in change_log.numbers(before) if number > last_rewrite]
+    return whole.unionByName(change_log.read(since, whole.schema))
 
 
 def _store_starting_state(output: OutputFolder, ledger: DataFrame, snapshot: DataFrame) -> None:
-    """Store each debtor's exposure by the tier it has with and without a flag, and number 0 of flags and totals."""
+    """Store each debtor's exposure by the tier it has with and without a flag, and registry and totals number 0."""
     balance = F.col("remaining_balance")
     per_debtor = exposure_by(
         with_balance_and_profit(ledger),
@@ -64,7 +76,7 @@ def _store_starting_state(output: OutputFolder, ledger: DataFrame, snapshot: Dat
     )
     # Three rows per debtor at most, so joins with this table have no hot key.
     exposure = output.store(_EXPOSURE, per_debtor)
-    output.series(_FLAGS).write(0, registry.with_history(snapshot))
+    output.series(_REGISTRY).write(0, registry.with_history(snapshot))
     tiered = exposure.join(snapshot, "debtor_id", "left").withColumn("risk_tier", _tier(risk.flagged()))
     output.series(_TOTALS).write(0, _tier_totals(tiered))
 

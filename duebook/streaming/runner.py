@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -62,28 +62,25 @@ def run_stream(
     name: str,
     pace: Pace,
     mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Pass each micro-batch and its number to ``handle_batch`` until the input is used up or the query is stopped."""
+    """Pass each micro-batch and its number to ``handle_batch`` until the input is used up or the query is stopped.
+
+    ``settings`` are session settings that hold for this stream alone.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", output.path("checkpoints", name)).start()
+    with _temporarily(output.spark, settings or {}):
+        query = writer.option("checkpointLocation", output.path("checkpoints", name)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block keep their state in RocksDB. The session's own settings come first."""
-    added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    for name, value in added.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+def state_on_disk(spark: SparkSession) -> dict[str, str]:
+    """The settings that keep a large state in RocksDB, except those that the session has made itself."""
+    return {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
 
 
 def stateful_writer(series: TableSeries) -> Callable[[DataFrame, int], None]:
@@ -109,3 +106,19 @@ def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
             return rows.persist()
 
         yield keep
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of the block. A stream keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,6 +7,7 @@ from duebook.errors import RefusedQueryError
 from duebook.operators import browse, reports, sql_access
 from duebook.operators.frames import constant_table, union_all
 from duebook.plans import dashboard, dashboard_sql, ledger, ledger_sql
+from duebook.schemas import ACCOUNT_COLUMNS
 from tests.support import assert_matches_sql, assert_same_rows, input_rows, job_name, read_csv_output, rows_of, run_sql
 
 
@@ -33,10 +34,19 @@ def test_job_matches_its_sql(spark, any_data, job, sql):
 
 def test_the_rand_ledger_starts_from_a_published_one_and_replaces_the_sql_table(spark, odd_data, tmp_path):
     sql_access.register_ledger(ledger.unified_ledger_build(spark, odd_data, output_dir=tmp_path))
-    dashboard.dashboard_rand_ledger(spark, "unused", ledger_dir=tmp_path)
+    dashboard.dashboard_rand_ledger(spark, {}, ledger_dir=tmp_path)
     assert_matches_sql(spark.table("ledger"), dashboard_sql.RAND_LEDGER_SQL, odd_data)
 
 
+def test_the_dashboard_can_start_from_a_csv_ledger_published_elsewhere(spark, tmp_path):
+    header = ",".join(name.title() for name in ACCOUNT_COLUMNS)
+    record = "1,Ann,2025/03/01,7000,1000.5,40,TRUE,NA,5999.5,960.5,510,TRUE,Severe"
+    (tmp_path / "unified_ledger.csv").write_text(f"{header}\n{record}\n")
+    views = {"march": "SELECT * FROM ledger WHERE month(Billing_Month) = 3"}
+    figures = dashboard.dashboard_refresh(spark, {}, ledger_dir=tmp_path, views=views)
+    assert rows_of(figures) == [("march", 1, 1, 1, Decimal("5999.50"), Decimal("960.50"), "Severe")]
+
+
 def test_the_display_export_is_stored_with_halves_rounded_up(spark, odd_data, tmp_path):
     dashboard.accounts_display_export(spark, odd_data, output_dir=tmp_path)
     shown = {record["debtor_name"]: record for record in read_csv_output(tmp_path / "accounts_display.csv")}

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.errors import DuebookError, SchemaError, UnreadableSourceError
-from duebook.operators.sizing import use_all_cores
+from duebook.operators.sizing import task_count, use_all_cores
 from duebook.plans import ledger, ledger_sql
 from duebook.schemas import MASTER_LEDGER
 from duebook.sources import workspace
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import read_table
 from tests import sample_tables
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, table, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, settings, table, write_tables
 
 
 def write_csv(path, header, rows):
@@ -124,5 +124,10 @@ def test_only_a_sizeable_input_with_few_files_is_spread(spark, tmp_path):
         spark.range(rows, numPartitions=files).select(F.xxhash64("id").alias("noise")).write.parquet(path)
         return "Exchange" in plan_of(use_all_cores(spark.read.parquet(path)))
 
-    cores = spark.sparkContext.defaultParallelism
-    assert [spread_from(300_000, 1), spread_from(300_000, cores), spread_from(10, 1)] == [cores > 2, False, False]
+    assert [spread_from(300_000, 1), spread_from(300_000, 8), spread_from(10, 1)] == [True, False, False]
+
+
+def test_the_task_count_follows_the_inputs_and_not_the_estimate_of_their_join(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        counts = [task_count(spark.range(rows).join(spark.range(rows), "id")) for rows in (10**5, 2**26, 10**12)]
+    assert counts == [8, 128, 5000]
