@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, TimestampType
 
+from duebook.errors import DuebookError
 from duebook.functions.logic import present
 from duebook.functions.money import TOTAL, Amount, exact, total
 from duebook.operators.ledger import with_balance_and_profit
@@ -63,6 +64,8 @@ def convert_inputs(ledger: DataFrame, rate: Amount) -> DataFrame:
 
 def convert_ledger(accounts: DataFrame, rate: Amount = FALLBACK_RATE) -> DataFrame:
     """Convert the amounts of a unified ledger, unrounded, leaving its alerts and tiers as they are."""
+    if "exchange_rate_used" in accounts.columns:
+        raise DuebookError("this ledger is in Rand already")
     return _scale(accounts, ACCOUNT_AMOUNTS, F.lit(exact(rate)))
 
 

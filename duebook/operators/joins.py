@@ -25,18 +25,12 @@ MAX_SALTS = 1024
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    match_nulls: bool = False,
-    keys_like: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key; ``how`` is left, inner, semi or anti.
 
     Rows with a hot key are never shuffled: their few partners are broadcast to them. That reads ``rows`` more
-    than once, so stage it first if it is costly to compute. A stream cannot be sampled and needs
-    ``keys_like``, a table whose keys are distributed like its own.
+    than once, so stage it first if it is costly to compute, and use ``salted_join`` for a stream.
     """
     partners = [f"_partner_{key}" for key in keys]
     equal = all_of(
@@ -50,10 +44,10 @@ def lookup_join(
 
     if fits_broadcast(table):
         return join(rows, table)
-    if not rows.isStreaming and fits_broadcast(rows):
+    if fits_broadcast(rows):
         # A micro-batch against a large table: cut the table down in its scan instead of shuffling all of it.
         return join(rows, table.join(rows.select(*keys), equal, "semi"))
-    hot = hot_keys(rows if keys_like is None else keys_like, keys)
+    hot = hot_keys(rows, keys)
     if not hot:
         return join(rows, table)
     # At most MAX_HOT_KEYS values per key column, and one row per key.
@@ -62,16 +56,19 @@ def lookup_join(
     return join(rows.where(~is_hot), table).unionByName(join(rows.where(is_hot), hot_partners))
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, left_keys: DataFrame | None = None) -> DataFrame:
     """Inner join in which the key may repeat, and be hot, on both sides.
 
     The rows of a hot key are dealt over several salts, and its rows on the other side are copied to each.
+    ``left`` may be a stream, which cannot be sampled: then ``left_keys`` is a table with keys like its own.
     """
     left, right = left.where(present(key)), right.where(present(key))
-    if fits_broadcast(left) or fits_broadcast(right):
+    if any(fits_broadcast(side) for side in (left, right) if not side.isStreaming):
         return left.join(right, key)
     salts = min(shuffle_partitions(left.sparkSession), MAX_SALTS)
-    left_salts, right_salts = (F.when(_among([key], hot_keys(s, [key])), salts).otherwise(1) for s in (left, right))
+
+    def salts_of(side: DataFrame) -> Column:
+        return F.when(_among([key], hot_keys(side, [key])), salts).otherwise(1)
 
     def one_salt(side: DataFrame, count: Column) -> Column:
         # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
@@ -80,6 +77,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     def every_salt(count: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), count - 1))
 
+    left_salts, right_salts = salts_of(left if left_keys is None else left_keys), salts_of(right)
     left = left.withColumn("_left", one_salt(left, left_salts)).withColumn("_right", every_salt(right_salts))
     right = right.withColumn("_right", one_salt(right, right_salts)).withColumn("_left", every_salt(left_salts))
     return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")

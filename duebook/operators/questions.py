@@ -9,7 +9,7 @@ from duebook.functions.money import TOTAL, format_money
 from duebook.functions.text import contains_any, fill_template, shown
 from duebook.operators import reports
 from duebook.operators.frames import OVERALL, stack
-from duebook.operators.joins import lookup_join, many_to_many_join
+from duebook.operators.joins import lookup_join, salted_join
 from duebook.schemas import ACCOUNT_COLUMNS
 
 # Intents in order of precedence, with the words that select them anywhere in the lower-cased question.
@@ -80,7 +80,7 @@ def named_rows(ledger: DataFrame, questions: DataFrame) -> DataFrame:
 def lookup_accounts(questions: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per question and account of the debtor that it names."""
     named = questions.select("question_id", named_debtor(F.col("question")).alias("debtor_id"))
-    return many_to_many_join(named, accounts, "debtor_id").select("question_id", *accounts.columns)
+    return salted_join(named, accounts, "debtor_id").select("question_id", *accounts.columns)
 
 
 def attach_figures(questions: DataFrame, by_debtor: DataFrame, by_scope: DataFrame) -> DataFrame:

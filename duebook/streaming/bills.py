@@ -11,7 +11,7 @@ from duebook.defaults import REPORTING_DATE
 from duebook.functions import risk
 from duebook.operators import charts, notices, reports
 from duebook.operators.frames import constant_table
-from duebook.operators.joins import lookup_join
+from duebook.operators.joins import salted_join
 from duebook.operators.ledger import (
     alerted,
     join_fanout,
@@ -44,7 +44,7 @@ def stream_unified_ledger(
         ledger.write(number, accounts.of(bills))
 
     run_stream(read_stream(spark, data_dir, "master_ledger", pace), append, output, "unified_ledger", pace)
-    return ledger.read_all(accounts.none.schema)
+    return ledger.read_all(accounts.empty.schema)
 
 
 def stream_monthly_pnl(
@@ -69,7 +69,10 @@ def stream_notice_queue(
     wording: Wording = Wording(),
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Queue an email and an SMS for each alerted bill, once, however long afterwards the bill is delivered again."""
+    """Queue an email and an SMS for each alerted bill, once, however long afterwards the bill is delivered again.
+
+    Hot debtors are looked for among the bills present at the start, so restart the job if new ones emerge.
+    """
     output = OutputFolder(spark, output_dir)
     queue = output.series("notice_queue")
 
@@ -78,7 +81,7 @@ def stream_notice_queue(
     open_bills = with_balance_and_profit(read_stream(spark, data_dir, "master_ledger", pace)).where(balance > 0)
     flagged = load(spark, data_dir, "risk_registry").where(risk.flagged()).select("debtor_id")
     so_far = read_so_far(spark, data_dir, "master_ledger")
-    alerts = lookup_join(open_bills, flagged, ["debtor_id"], "semi", keys_like=so_far).select(*LEDGER_COLUMNS)
+    alerts = salted_join(open_bills, flagged, "debtor_id", left_keys=so_far).select(*LEDGER_COLUMNS)
     tier = risk.risk_tier(balance, is_flagged=F.lit(True))
     new_alerts = with_bill_figures(_first_arrivals(alerts), as_of).drop("net_profit").withColumn("risk_tier", tier)
     drafts = notices.with_drafts(new_alerts, wording).drop("shortened", "sms_char_count")
@@ -98,7 +101,7 @@ def stream_alert_feed(
     """Keep a feed of each alerted tier's longest-overdue accounts. The stored feed is all the state that it needs."""
     output, accounts = OutputFolder(spark, output_dir), _Accounts(spark, data_dir, as_of)
     versions = output.series("alert_feed")
-    schema = reports.alert_feed_by_tier(accounts.none).schema
+    schema = reports.alert_feed_by_tier(accounts.empty).schema
 
     def update(bills: DataFrame, number: int) -> None:
         shown = versions.read_latest(schema, before=number).drop("place")
@@ -116,7 +119,7 @@ class _Accounts:
         self._as_of = as_of
         self._registry = load(spark, data_dir, "risk_registry")
         self._has_repeats = not repeated_debtors(self._registry).isEmpty()
-        self.none = unify(constant_table(spark, [], MASTER_LEDGER), self._registry, as_of)
+        self.empty = unify(constant_table(spark, [], MASTER_LEDGER), self._registry, as_of)
 
     def of(self, bills: DataFrame) -> DataFrame:
         if self._has_repeats:

@@ -30,11 +30,11 @@ _STATE_ON_DISK = {
 class Pace:
     """How a stream takes its input.
 
-    ``files_per_batch`` bounds a micro-batch. With ``interval``, such as ``"1 minute"``, the job keeps running and
-    looks for new files that often.
+    A micro-batch takes all new files, or at most ``files_per_batch``. With ``interval``, such as ``"1 minute"``,
+    the job keeps running and looks for new files that often.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     interval: str | None = None
 
 
@@ -43,9 +43,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     # Under a declared schema a missing column would read as nulls, so the files already there are checked.
     if estimated_bytes(read_so_far(spark, data_dir, name)):
         load(spark, data_dir, name)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
-    return reader.option("maxFileAge", _ANY_AGE).parquet(child(data_dir, f"{name}.{{parquet}}"))
+    return reader.parquet(child(data_dir, f"{name}.{{parquet}}"))
 
 
 def read_so_far(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from duebook.errors import RefusedQueryError
+from duebook.errors import DuebookError, RefusedQueryError
 from duebook.operators import browse, reports, sql_access
 from duebook.operators.frames import constant_table, union_all
 from duebook.plans import dashboard, dashboard_sql, ledger, ledger_sql
@@ -38,6 +38,12 @@ def test_the_rand_ledger_starts_from_a_published_one_and_replaces_the_sql_table(
     assert_matches_sql(spark.table("ledger"), dashboard_sql.RAND_LEDGER_SQL, odd_data)
 
 
+def test_a_ledger_is_never_converted_twice(spark, odd_data, tmp_path):
+    ledger.unified_ledger_in_rand(spark, odd_data, output_dir=tmp_path)
+    with pytest.raises(DuebookError, match="in Rand already"):
+        dashboard.dashboard_rand_ledger(spark, {}, ledger_dir=tmp_path)
+
+
 def test_the_dashboard_can_start_from_a_csv_ledger_published_elsewhere(spark, tmp_path):
     header = ",".join(name.title() for name in ACCOUNT_COLUMNS)
     record = "1,Ann,2025/03/01,7000,1000.5,40,TRUE,NA,5999.5,960.5,510,TRUE,Severe"
