@@ -18,8 +18,8 @@ from duebook.operators.sizing import fits_broadcast, shuffle_partitions
 
 KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 500
-# A hot key has at least this share of the sample and this many rows in it.
-HOT_SHARE = 1e-4
+# A hot key would fill this much of an average task by itself, and has at least this many rows in the sample.
+HOT_TASK_SHARE = 0.25
 HOT_SAMPLED_ROWS = 20
 MAX_SALTS = 1024
 
@@ -89,7 +89,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     counts = sampled.rollup("key").agg(F.count("*").alias("n"))
     # The rollup's grand total has a null struct and sorts first.
     top = counts.orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS + 1)
-    return [row.key for row in top[1:] if row.n >= max(HOT_SAMPLED_ROWS, HOT_SHARE * top[0].n)]
+    hot_share = HOT_TASK_SHARE / shuffle_partitions(rows.sparkSession)
+    return [row.key for row in top[1:] if row.n >= max(HOT_SAMPLED_ROWS, hot_share * top[0].n)]
 
 
 def _among(names: Sequence[str], keys: Sequence[Row]) -> Column:

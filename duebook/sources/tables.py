@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,7 +116,8 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
     # Spark lists empty files but gives no row for them, and they need a verdict too.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string").select(_file_name("uri"))
+    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(uris).select(_file_name("uri"))
     return with_content.unionByName(listed.join(with_content, "file_name", "anti"), allowMissingColumns=True)
 
 

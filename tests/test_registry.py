@@ -1,9 +1,11 @@
 import pytest
 
 from duebook.errors import FanOutError
+from duebook.operators.registry import describe_changes
 from duebook.plans import registry, registry_sql
+from duebook.sources.outputs import OutputFolder
 from tests import sample_tables
-from tests.support import assert_matches_sql, input_rows, job_name, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, job_name, write_tables
 
 
 @pytest.mark.parametrize(
@@ -41,6 +43,16 @@ def test_merging_in_any_order_and_merging_again_give_the_same_registry(spark, od
     assert_matches_sql(again, registry_sql.MERGED_REGISTRY_SQL, odd_data)
 
 
+def test_a_merge_that_stops_half_way_leaves_the_old_registry(spark, odd_data, tmp_path):
+    before = registry.registry_upsert(spark, odd_data, output_dir=tmp_path)
+    # What a stopped write leaves behind, made up for the test: a data file but no completion marker.
+    half_written = tmp_path / "registry" / "0000000002"
+    half_written.mkdir()
+    (half_written / "part-00000.parquet").write_text("cut off")
+    assert_same_rows(describe_changes(OutputFolder(spark, tmp_path).series("registry").read_latest()), before)
+    assert_same_rows(registry.registry_upsert(spark, odd_data, output_dir=tmp_path), before)
+
+
 def test_a_calling_job_can_stop_on_the_fanout_verdict(spark, odd_data, empty_data):
     assert registry.registry_fanout_check(spark, empty_data, stop_on_failure=True).isEmpty()
     with pytest.raises(FanOutError):
