@@ -11,6 +11,7 @@ from duebook.operators.assistant import NO_CONDITION, TextModel
 
 _NUMBER = r"[r$]? ?(\d+(?:,\d{3})*(?:\.\d+)?)(?![\d,.]*\d)"
 _OVER = r"(?:over|above|more than) "
+_TOP_FIVE = "(SELECT remaining_balance FROM ledger ORDER BY remaining_balance DESC LIMIT 5)"
 
 # Phrases of a request and the conditions that they stand for.
 PHRASES = {
@@ -23,6 +24,7 @@ PHRASES = {
     r"profitable": "net_profit > 0",
     r"owe|owing|unpaid": "remaining_balance > 0",
     r"settled|paid off": "remaining_balance <= 0",
+    r"(?:top|largest|biggest)\b(?! loss)": f"remaining_balance >= (SELECT min(remaining_balance) FROM {_TOP_FIVE})",
     r"overdue": "days_past_due > 0",
     rf"{_OVER}(\d+) days": "days_past_due > {}",
     rf"{_OVER}{_NUMBER}(?! days)": "remaining_balance > {}",

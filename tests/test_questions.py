@@ -61,23 +61,31 @@ def test_a_model_is_asked_once_per_prompt_and_again_after_a_failure(spark, tmp_p
     assert Counter(call.name.split("-")[0] for call in tmp_path.iterdir()) == {"easy": 1, "flaky": 2, "broken": 3}
 
 
-def test_open_answers_come_from_the_model_or_else_from_the_context(spark, odd_data):
-    # A made-up model that fails on one question.
+def test_open_answers_come_from_the_model_or_else_from_keywords_or_the_context(spark, odd_data):
+    # A made-up model that fails on two questions.
     def reply(prompt):
-        if prompt.endswith("hello"):
+        if prompt.endswith(("hello", "Total accounts")):
             raise RuntimeError("over quota")
         return "Noted."
 
     answers = rows_of(questions.open_question_answers(spark, odd_data, model=TextModel("test", reply, attempts=1)))
-    assert len(answers) == len(sample_tables.QUESTIONS)
-    assert answers[10] == (10, "debtor", 2, "Noted.", "test", None)
-    assert "Accounts: 19" in answers[7][3] and answers[7][4:] == ("context", "RuntimeError: over quota")
+    assert answers[0] == (0, "alerted", None, "Noted.", "test", None)
+    assert answers[5][3:] == ("The portfolio holds 19 accounts.", "keywords", "RuntimeError: over quota")
+    assert "Accounts: 19" in answers[7][3] and answers[7][4] == "context"
+    assert answers[14][3] == "The ledger has no account of that debtor.\nNoted."
 
 
-def test_without_a_model_answers_pick_the_matching_figures(spark, odd_data):
+def test_without_a_model_keywords_answer_first_and_matching_figures_next(spark, odd_data):
     answers = rows_of(questions.open_question_answers(spark, odd_data))
-    assert {row[4:] for row in answers} == {("offline line picker", None)}
-    assert answers[2][3] == "Figures for all accounts:\nBlacklisted accounts: 8"
+    assert answers[2][3:] == ("8 of the 19 accounts belong to blacklisted debtors.", "keywords", None)
+    assert answers[17][3] == "Figures for debtor 5:\nCritical alerts (flagged and still owing): 2"
+    assert answers[17][4] == "offline line picker"
+
+
+def test_every_question_gets_one_open_answer(spark, any_data):
+    answers = rows_of(questions.open_question_answers(spark, any_data))
+    assert [row[0] for row in answers] == [row[0] for row in input_rows(any_data, "questions")]
+    assert all(answer and error is None for *_, answer, _, error in answers)
 
 
 # Made-up chat requests.
