@@ -19,6 +19,8 @@ from duebook.operators.assistant import TextModel
 from duebook.session import build_session
 from duebook.sources.outputs import OutputFolder
 
+log = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result. Returns the exit status."""
@@ -26,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, data_dir, show, save_to = (options.pop(key) for key in ("job", "data_dir", "show", "save_to"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duebook").setLevel(logging.INFO)
+    if "output_dir" in options and not options["output_dir"]:
+        log.warning("without --output-dir, what this job stores goes to a scratch folder and may not be kept")
     spark = build_session()
     try:
         result = JOBS[name](spark, data_dir, **options)

@@ -100,6 +100,6 @@ def _among(names: Sequence[str], keys: Sequence[Row]) -> Column:
 
     def holds(column: Column, values: Sequence) -> Column:
         listed = column.isin([value for value in dict.fromkeys(values) if value is not None])
-        return column.isNull() | listed if None in values else column.isNotNull() & listed
+        return (column.isNull() | listed) if None in values else (column.isNotNull() & listed)
 
     return all_of(holds(F.col(name), values) for name, values in zip(names, zip(*keys)))

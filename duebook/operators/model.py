@@ -26,6 +26,8 @@ MAX_ITERATIONS = 50
 TOLERANCE = 1e-8
 # Later digits depend on the order in which tasks finish. Without them, the same rows give the same model.
 SIGNIFICANT_DIGITS = 11
+# Losing a larger share of the rows usually means that a whole history lacks a feature.
+TOLERATED_LOSS = 0.1
 
 COEFFICIENT_TABLE = "term string, estimate double, std_error double, z_value double, p_value double, rows_used bigint"
 
@@ -144,7 +146,9 @@ def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES,
     weights = tuple(estimates.get(feature.name, 0.0) for feature in features)
     model = LogisticModel(estimates[INTERCEPT], tuple(features), weights)
     fit = Fit(model, estimates, std_errors, seen.used, seen.dropped, seen.repaid)
-    log.info("fitted %d rows; dropped %d as incomplete", fit.rows_used, fit.rows_dropped)
+    many_lost = seen.dropped > TOLERATED_LOSS * (seen.used + seen.dropped)
+    level = logging.WARNING if many_lost else logging.INFO
+    log.log(level, "fitted %d rows; dropped %d as incomplete", fit.rows_used, fit.rows_dropped)
     for row in fit.coefficient_rows():
         log.info("%s: estimate %s, standard error %s, z %s, p %s", *row[:5])
     return fit
