@@ -34,9 +34,10 @@ _FIGURES = (
     "total_outstanding decimal(38,2), total_net_profit decimal(38,2)"
 )
 
-# Spark SQL lets a query start a program (TRANSFORM ... USING 'script') or call Java by reflection.
 _TEXT_OR_COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+# Spark SQL lets a query start a program (TRANSFORM ... USING 'script') or call Java by reflection.
 _RUNS_CODE = re.compile(r"\busing\s*r?'|\b(?:try_reflect|reflect|java_method|identifier)`?\s*\(", re.IGNORECASE)
+_IN_SUBQUERY = re.compile(rf"{_TEXT_OR_COMMENT.pattern}|(?P<start>\bin\s*\(\s*select\s)", re.DOTALL | re.IGNORECASE)
 
 # SQLSTATE classes that blame the query: unsupported feature, cardinality, data, syntax or names, raised error.
 _QUERY_FAULTS = ("0A", "21", "22", "42", "P0")
@@ -54,7 +55,7 @@ def query_ledger(spark: SparkSession, sql: str | None, parameters: Mapping[str,
     with refusing_faults():
         # Spark's grammar admits exactly one query after these words, and describing it does not run it.
         spark.sql(f"DESCRIBE QUERY\n{sql}", arguments)
-        return spark.sql(sql, arguments)
+        return spark.sql(_with_skew_hints(sql), arguments)
 
 
 def require_no_code(sql: str | None) -> None:
@@ -104,6 +105,15 @@ def saved_query_figures(saved_queries: DataFrame, accounts: DataFrame) -> DataFr
     return saved_queries.join(figures, same_text).select("query_id", *figures.columns[1:])
 
 
+def _with_skew_hints(sql: str) -> str:
+    """Give each ``IN (SELECT ...)`` a shuffle of its own, which does not change the result.
+
+    Spark joins straight onto a subquery that is grouped by the join key. It then cannot see that the subquery is
+    small enough to broadcast, nor split a hot debtor's partition.
+    """
+    return _IN_SUBQUERY.sub(lambda found: f"{found[0]}/*+ REPARTITION */ " if found["start"] else found[0], sql)
+
+
 def _headline_figures(result: DataFrame, ledger: StructType) -> tuple:
     """Rows, alerts, balance and profit of a query result; None for each column that it lacks."""
     names = [name.lower() for name in result.columns]

@@ -1,14 +1,25 @@
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from duebook.errors import DuebookError, RefusedQueryError
 from duebook.operators import browse, reports, sql_access
 from duebook.operators.frames import constant_table, union_all
 from duebook.plans import dashboard, dashboard_sql, ledger, ledger_sql
 from duebook.schemas import ACCOUNT_COLUMNS
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, job_name, read_csv_output, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    input_rows,
+    job_name,
+    read_csv_output,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 @pytest.fixture
@@ -121,6 +132,39 @@ def test_parameters_are_values_and_never_sql(spark, odd_data):
     assert dashboard.ledger_sql_large_alerts(spark, odd_data, sql=sql, parameters={"name": "') OR ('1'='1"}).isEmpty()
 
 
+def test_spark_can_split_a_hot_debtor_in_a_join_with_a_grouped_subquery(spark, as_on_a_cluster):
+    debtor = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("debtor_id")
+    sql_access.register_ledger(spark.range(40_000, numPartitions=8).select(debtor, F.xxhash64("id").alias("noise")))
+    sql = "SELECT * FROM ledger WHERE debtor_id IN (SELECT debtor_id FROM ledger GROUP BY 1 HAVING count(*) > 1)"
+    small_skew = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+    }
+
+    def rows_per_task(rows):
+        return Counter(rows.select("noise", F.spark_partition_id()).toArrow()[1].to_pylist()).values()
+
+    with settings(spark, small_skew):
+        assert list(rows_per_task(spark.sql(sql))) == [20_001]
+        hinted = rows_per_task(sql_access.query_ledger(spark, sql))
+    assert sum(hinted) == 20_001 and max(hinted) < 6000
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT 'in (select x' AS text -- in (select y",
+        "SELECT * FROM ledger WHERE debtor_id NOT IN (select DISTINCT debtor_id FROM ledger WHERE critical_alert)",
+        "SELECT * FROM ledger a WHERE net_profit IN (SELECT max(net_profit) FROM ledger WHERE debtor_id = a.debtor_id)",
+        "SELECT debtor_id IN (SELECT\ndebtor_id FROM ledger ORDER BY 1 DESC LIMIT 2) AS late FROM ledger",
+    ],
+)
+def test_subqueries_and_text_that_looks_like_one_keep_their_meaning(spark, accounts, sql):
+    sql_access.register_ledger(accounts)
+    assert_same_rows(sql_access.query_ledger(spark, sql), spark.sql(sql))
+
+
 def figures_in_duckdb(sql, accounts):
     with duckdb.connect() as connection:
         connection.register("ledger", accounts)
