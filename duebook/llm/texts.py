@@ -24,7 +24,8 @@ _WIDE_PUNCTUATION = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 def filled(texts: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
     """The texts as one array in which null has become the empty text."""
     whole = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    return whole.cast(pa.large_string()).fill_null("")
+    # A slice is copied first: casting it would leave offsets that Arrow's ASCII kernels misread.
+    return (pa.concat_arrays([whole]) if whole.offset else whole).cast(pa.large_string()).fill_null("")
 
 
 def chunks(texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[pa.LargeStringArray]:
