@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import chat_format, exact_dedup, language_id, mixing, quality
+from duebook.llm import (
+    chat_format,
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    mixing,
+    quality,
+    secret_scan,
+    toxicity,
+)
 from duebook.llm.training import in_fold
 from duebook.operators.sizing import use_all_cores
 from duebook.sources.filesystem import child
@@ -25,6 +36,16 @@ def read_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return read_table(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
 
 
+def read_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``benchmark`` table as questions and answers."""
+    return decontamination.split_items(read_table(spark, folder, "benchmark"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
+    return jaccard_join.similarity_classes(use_all_cores(read_table(spark, folder, "documents")))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality, learning from the labels of two thirds of them."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
@@ -50,10 +71,56 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(read_table(spark, folder, "documents")).drop("text_hash")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a bigram model of nine tenths of them."""
+    docs, held_out = use_all_cores(read_table(spark, folder, "documents")), in_fold(10, 0)
+    model = lm_scoring.fit_ngram_model(docs.where(~held_out))
+    train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity by its nearest examples, which come from four fifths of the labels."""
+    docs, held_out = use_all_cores(read_table(spark, folder, "documents")), in_fold(5, 0)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, folder, "toxic").where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    evidence = F.to_json("evidence").alias("evidence")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", _predicted(), "vote", evidence)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the secrets of every document, by the fixed rules and by formats inferred from what those rules find."""
+    docs = use_all_cores(read_table(spark, folder, "documents"))
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_formats(docs, secret_scan.rule_credentials(docs)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(*kinds: str) -> Column:
+        written = F.transform(of_kind(*kinds), lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES),
+        F.sha2(listed(*secret_scan.RULES), 256).alias("base_sha256"),
+        listed(*secret_scan.KINDS).alias("spans"),
+        F.size(of_kind(secret_scan.INFERRED)).cast("long").alias("n_format"),
+    )
+
+
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Render every conversation from each participant's side, with the spans to train on."""
     return chat_format.rotate_perspectives(read_table(spark, folder, "conversations"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark the documents that hold a benchmark item, with the items and how much of each was found."""
+    docs = use_all_cores(read_table(spark, folder, "documents"))
+    return decontamination.mark_contaminated(docs, read_items(spark, folder)).withColumn("leaks", F.to_json("leaks"))
+
+
 def _predicted() -> Column:
     return (F.col("score") >= 0.5).cast("int").alias("predicted")
