@@ -66,11 +66,12 @@ def rotate_perspectives(
     views = dialogues.withColumn("participant", F.explode(participants)).select(
         *_PART, "participant", F.transform("dialogue", lambda said: _render(said, template)).alias("pieces")
     )
+    lines = F.transform("pieces", lambda piece: F.concat(piece.head, piece.body, F.lit("\n")))
     examples = views.select(
         *_PART,
         "participant",
         F.size("pieces").alias("n_turns"),
-        F.array_join(F.transform("pieces", lambda piece: F.concat(piece.head, piece.body, F.lit("\n"))), "").alias("text"),
+        F.array_join(lines, "").alias("text"),
         _loss_mask(F.col("pieces")).alias("loss_mask"),
     )
     trained = F.aggregate("loss_mask", F.lit(0), lambda total, span: total + span["end"] - span["start"])

@@ -98,7 +98,8 @@ def _with_poisson(rates: DataFrame) -> DataFrame:
 
     def add(state: Column, count: Column) -> Column:
         mass = state.mass * rate / count
-        return F.struct(mass.alias("mass"), F.array_append(state.sums, F.element_at(state.sums, -1) + mass).alias("sums"))
+        sums = F.array_append(state.sums, F.element_at(state.sums, -1) + mass)
+        return F.struct(mass.alias("mass"), sums.alias("sums"))
 
     cumulative = F.aggregate(
         F.sequence(F.col("fewest") + 1, F.ceil(rate + reach)),

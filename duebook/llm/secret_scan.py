@@ -6,6 +6,7 @@ the same make wherever they stand.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -173,9 +174,10 @@ def _spans(texts: pa.LargeStringArray, model: SecretModel) -> list[list[tuple]]:
 
 
 def _infer(name: str, values: list[str], tolerance: float) -> CredentialFormat:
-    automaton, lengths = infer_automaton(values), [len(value) for value in values]
-    least = min(automaton.log_likelihood(value) / len(value) for value in values)
-    return CredentialFormat(name, automaton, range(min(lengths), max(lengths) + 1), least - tolerance)
+    """An automaton flatters its own examples, so the threshold comes from one that has seen only half of them."""
+    of_half, lengths = infer_automaton(values[::2]), [len(value) for value in values]
+    least = min(filter(math.isfinite, (of_half.log_likelihood(value) / len(value) for value in values)))
+    return CredentialFormat(name, infer_automaton(values), range(min(lengths), max(lengths) + 1), least - tolerance)
 
 
 def _background(docs: DataFrame) -> np.ndarray:

@@ -20,10 +20,12 @@ def trained(example):
 
 
 def test_each_speaker_is_the_assistant_once(spark):
-    rows = [(1, 3, "Cy", "né"), (1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi 😀"), (1, 2, "Bo", "a\nb"), (1, 4, "Ann", "Bye")]
+    rows = [(1, 3, "Cy", "né"), (1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi 😀"), (1, 2, "Bo", "a\nb")]
+    rows += [(1, 4, "Ann", "Bye")]
     views = {row.participant: row for row in rotate_perspectives(turns(spark, rows), template=BRACKETS).collect()}
     assert views["Bo"].text == (
-        "<<system\nBe kind>>\n<<user name=Ann\nHi 😀>>\n<<assistant\na\nb>>\n<<user name=Cy\nné>>\n<<user name=Ann\nBye>>\n"
+        "<<system\nBe kind>>\n<<user name=Ann\nHi 😀>>\n<<assistant\na\nb>>\n"
+        "<<user name=Cy\nné>>\n<<user name=Ann\nBye>>\n"
     )
     assert {name: trained(view) for name, view in views.items()} == {
         "Ann": ["Hi 😀>>", "Bye>>"], "Bo": ["a\nb>>"], "Cy": ["né>>"]
@@ -56,8 +58,8 @@ def test_a_huge_conversation_is_cut_into_parts_that_hold_every_turn(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a", "last"), (1, 0, "b", "tie"), (1, 0, "a", None), (1, 0, "b", "tie"), (2, 0, "system", "alone")]
-    rows += [(None, -1, None, LONG_TEXT), (None, -2, " ", "")]
+    rows = [(1, None, "a", "last"), (1, 0, "b", "tie"), (1, 0, "a", None), (1, 0, "b", "tie")]
+    rows += [(2, 0, "system", "alone"), (None, -1, None, LONG_TEXT), (None, -2, " ", "")]
     examples = rotate_perspectives(with_clashing_columns(turns(spark, rows)), template=BRACKETS)
     found = {(row.conv_id, row.participant): row for row in examples.collect()}
     assert found.keys() == {(1, "a"), (1, "b"), (None, "unknown")}

@@ -23,7 +23,8 @@ def whole(number):
 
 def test_the_given_leaks_are_found_and_nothing_else(spark, as_on_a_cluster, medium_data):
     texts = [text.casefold() for text in given_table(medium_data, "benchmark").text]
-    expected = {row.doc_id: sum(text in row.text.casefold() for text in texts) for row in given_table(medium_data, "documents").itertuples()}
+    docs = given_table(medium_data, "documents").itertuples()
+    expected = {row.doc_id: sum(text in row.text.casefold() for text in texts) for row in docs}
     assert {row.doc_id: row.n_items for row in queries.benchmark_leaks(spark, medium_data).collect()} == expected
     assert sum(expected.values()) > 10
 
@@ -53,10 +54,11 @@ def test_the_score_is_bm25(spark):
     holders = Counter(word for number in range(13) for word in set(whole(number).split()))
     words = whole(1).split()
     expected = sum(
-        math.log(1 + (13.5 - holders[word]) / (holders[word] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / 32))
+        math.log(14 / (holders[word] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / 32))
         for word, n in Counter(words).items()
     )
-    assert decontamination.find_leaks(documents(spark, [whole(1)]), items(spark)).first().bm25 == pytest.approx(expected)
+    found = decontamination.find_leaks(documents(spark, [whole(1)]), items(spark))
+    assert found.first().bm25 == pytest.approx(expected)
 
 
 def test_a_benchmark_too_large_for_one_index_gives_the_same_leaks(spark):
@@ -73,7 +75,8 @@ def test_the_last_sentence_is_the_answer(spark):
 
 
 def test_odd_rows(spark, odd_docs):
-    rows = [(1, None, None), (2, "él", "él"), (None, prose(8, 20), None), (4, None, LONG_TEXT[-139:]), *[(5, prose(70), "")] * 2]
+    rows = [(1, None, None), (2, "él", "él"), (None, prose(8, 20), None), (4, None, LONG_TEXT[-139:])]
+    rows += [(5, prose(70), "")] * 2
     odd_items = with_clashing_columns(items(spark, rows))
     marked = decontamination.mark_contaminated(odd_docs, odd_items).collect()
     assert Counter(row.doc_id for row in marked) == Counter(ODD_IDS)

@@ -37,7 +37,8 @@ def test_backpropagation_agrees_with_finite_differences():
 
 def test_a_position_sees_both_sides_but_not_the_padding():
     tagger = ByteTagger.untrained(4, 3, np.random.default_rng(0), np.float64)
-    middle = [tagger.probabilities(np.array(lane)[:, None])[1] for lane in ([1, 2, 3], [1, 2, 3, PADDING], [9, 2, 3], [1, 2, 9])]
+    lanes = [1, 2, 3], [1, 2, 3, PADDING], [9, 2, 3], [1, 2, 9]
+    middle = [tagger.probabilities(np.array(lane)[:, None])[1] for lane in lanes]
     assert [np.allclose(middle[0], other) for other in middle[1:]] == [True, False, False]
 
 
@@ -57,7 +58,8 @@ def test_every_part_of_a_long_text_is_pooled(spark, model):
 def test_spans_follow_a_change_of_language(spark, model):
     first = prose(1, 64) + " "
     docs = documents(spark, [None, first + mirrored(prose(2, 64)), mirrored(prose(3, 64)), ""])
-    assert rows_of(language_id.language_spans(docs, model)) == [(1, "fwd", 0, 448), (1, "rev", 448, 895), (2, "rev", 0, 447)]
+    spans = rows_of(language_id.language_spans(docs, model))
+    assert spans == [(1, "fwd", 0, 448), (1, "rev", 448, 895), (2, "rev", 0, 447)]
 
 
 def test_odd_rows(spark, model, odd_docs):

@@ -17,7 +17,8 @@ def uneven(spark):
 
 def test_sources_reach_their_weights_with_poisson_counts(uneven):
     mixed = mixing.mix_sources(uneven, {"web": 2, "books": 1, None: 1, "absent": 9}, epochs=1.2).toPandas()
-    assert dict(mixed.source.value_counts(dropna=False)) == pytest.approx({"web": 12_000, "books": 6000, None: 6000}, 0.04)
+    sizes = dict(mixed.source.value_counts(dropna=False))
+    assert sizes == pytest.approx({"web": 12_000, "books": 6000, None: 6000}, 0.04)
     counts = mixed[mixed.source == "web"].groupby("doc_id").size().value_counts()
     for copies in range(1, 5):
         expected = 16_000 * math.exp(-0.75) * 0.75**copies / math.factorial(copies)
@@ -26,7 +27,7 @@ def test_sources_reach_their_weights_with_poisson_counts(uneven):
 
 
 def test_an_unlisted_source_is_left_out_and_weights_count_characters(spark):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', 1 + id % 3 * 2) AS text", "string(id % 3) AS source")
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('x', 1 + id % 3 * 2) text", "string(id % 3) source")
     rates = mixing.mix_sources(docs, {"0": 1, "1": 1}).select("source", "repetition_rate").distinct()
     assert dict(rates.collect()) == {"0": 4.5, "1": 1.5}
 
@@ -51,10 +52,10 @@ def test_the_texts_are_shuffled_once_and_without_python(spark, small_data):
     assert plan.count(") Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("options", [{"weights": {"web": -1}}, {"weights": {"absent": 1}}, {"weights": {}}, {"epochs": 0}])
-def test_impossible_targets_are_refused(uneven, options):
+@pytest.mark.parametrize("weights, epochs", [({"web": -1}, 1), ({"absent": 1}, 1), ({}, 1), (None, 0)])
+def test_impossible_targets_are_refused(uneven, weights, epochs):
     with pytest.raises(ValueError):
-        mixing.mix_sources(uneven, **options)
+        mixing.mix_sources(uneven, weights, epochs=epochs)
 
 
 def test_odd_rows_keep_their_columns(odd_docs):

@@ -34,7 +34,8 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
     text = f"{prose(1, 9)} {junk(prose(2, 6))}"
     rows = np.concatenate([kind.values for kind in model.subwords.of(filled(pa.array([text])))])
     expected = softmax(model.embeddings[rows].mean(0) @ model.output)[1]
-    assert by_id(quality.score_quality(documents(spark, ["x", text, "y"]), model))[1].score == pytest.approx(expected, 1e-4)
+    scores = by_id(quality.score_quality(documents(spark, ["x", text, "y"]), model))
+    assert scores[1].score == pytest.approx(expected, 1e-4)
 
 
 def test_character_grams_stay_within_their_word():

@@ -48,7 +48,8 @@ def model(spark):
 def base_spans(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    found = [(kind, *m.span(1)) for kind, pattern, least in rules for m in re.finditer(pattern, text) if len(m[1]) >= least]
+    matches = [(kind, match, least) for kind, pattern, least in rules for match in re.finditer(pattern, text)]
+    found = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -64,7 +65,7 @@ def test_merging_gives_a_small_automaton_that_generalises():
 
 def test_unseen_credentials_are_found_without_context_and_lookalikes_are_not(spark, model):
     secrets = [make(seed) for make in (demo_key, serial) for seed in range(1000, 1100)]
-    lookalikes = [text for seed in range(100) for text in (noise(seed, 33), noise(seed, 22), "item" + demo_key(seed)[4:])]
+    lookalikes = [text for n in range(100) for text in (noise(n, 33), noise(n, 22), "item" + demo_key(n)[4:])]
     found = by_id(secret_scan.find_secrets(documents(spark, [f"😀 ({each})." for each in secrets + lookalikes]), model))
     spans = [[span[:4] for span in found[number].spans] for number in range(len(found))]
     assert spans[:200] == [[("format", 3, 36, "demo_key")]] * 100 + [[("format", 3, 25, "serial")]] * 100

@@ -60,7 +60,8 @@ def test_abuse_is_found_at_the_end_of_a_long_text_and_in_capitals(spark, model):
 
 
 def test_odd_rows(spark, model, odd_docs):
-    from_odd_rows = toxicity.fit_toxicity(odd_docs, label_table(spark, [(1, 0), (4, 0), (5, 1), (7, 0), (6, None), (None, 1)]))
+    labels = label_table(spark, [(1, 0), (4, 0), (5, 1), (7, 0), (6, None), (None, 1)])
+    from_odd_rows = toxicity.fit_toxicity(odd_docs, labels)
     for fitted in (model, from_odd_rows):
         scores = toxicity.score_toxicity(odd_docs, fitted).collect()
         assert Counter(row.doc_id for row in scores) == Counter(ODD_IDS)
