@@ -1,14 +1,17 @@
-"""The repayment model: unpenalised logistic regression, fitted by MLlib and applied as a column expression."""
+"""The repayment model: logistic regression, fitted by MLlib and applied as a column expression."""
 
 from __future__ import annotations
 
 import json
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.errors import UnsupportedOperationException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,7 +25,9 @@ log = logging.getLogger(__name__)
 
 LABEL = "outcome_repaid"
 INTERCEPT = "intercept"
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 100
+# With categories, every effect is drawn towards zero as by a normal prior with this precision.
+RIDGE = 1.0
 TOLERANCE = 1e-8
 # Later digits depend on the order in which tasks finish. Without them, the same rows give the same model.
 SIGNIFICANT_DIGITS = 11
@@ -48,7 +53,8 @@ class Feature:
         return self.column if self.level is None else f"{self.column}={self.level}"
 
     def value(self) -> Column:
-        value = (F.col(self.column) if self.level is None else _category(self.column) == self.level).cast("double")
+        """The value of a numeric feature."""
+        value = F.col(self.column).cast("double")
         return value if self.fill is None else F.coalesce(value, F.lit(self.fill))
 
 
@@ -59,15 +65,21 @@ EXTENDED_FEATURES = (*BASE_FEATURES, Feature("days_past_due"), Feature("risk_fla
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept and one coefficient per feature."""
+    """An intercept and one coefficient per feature. ``converged`` is false if the fit ran out of iterations."""
 
     intercept: float
     features: tuple[Feature, ...]
     coefficients: tuple[float, ...]
+    converged: bool = True
 
     def log_odds(self) -> Column:
-        terms = (weight * feature.value() for feature, weight in zip(self.features, self.coefficients, strict=True))
-        return sum(terms, F.lit(float(self.intercept)))
+        terms, levels = [], defaultdict(dict)
+        for feature, weight in zip(self.features, self.coefficients, strict=True):
+            if feature.level is None:
+                terms.append(weight * feature.value())
+            else:
+                levels[feature.column][feature] = weight
+        return sum([*terms, *(_category_effect(*each) for each in levels.items())], F.lit(float(self.intercept)))
 
     def probability(self) -> Column:
         """The probability of repayment; null where a feature is missing."""
@@ -79,9 +91,8 @@ class LogisticModel:
     @classmethod
     def from_json(cls, text: str) -> LogisticModel:
         saved = json.loads(text)
-        return cls(
-            saved["intercept"], tuple(Feature(**each) for each in saved["features"]), tuple(saved["coefficients"])
-        )
+        features = tuple(Feature(**each) for each in saved["features"])
+        return cls(saved["intercept"], features, tuple(saved["coefficients"]), saved.get("converged", True))
 
 
 # The model that scoring jobs use unless they are given a trained one.
@@ -119,15 +130,23 @@ class Fit:
         return -2 * sum(rows * math.log(rows / self.rows_used) for rows in classes)
 
 
-def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES, fill_missing: bool = False) -> Fit:
+def fit_repayment(
+    rows: DataFrame,
+    features: Sequence[Feature] = BASE_FEATURES,
+    fill_missing: bool = False,
+    categories: Sequence[str] = (),
+    max_iterations: int = MAX_ITERATIONS,
+) -> Fit:
     """Fit the complete labelled rows by maximum likelihood. Raises ``NoModelError`` unless both labels occur.
 
-    Constant features are left out of the fit and get no weight. With ``fill_missing``, the model scores a missing
-    value as the mean of the fitted rows.
+    Constant features are left out of the fit and get no weight. Every value of the ``categories`` columns, however
+    rare, gets an effect of its own; a ridge penalty then keeps those finite, and there are no standard errors. With
+    ``fill_missing``, the model scores a missing value as the mean of the fitted rows.
     """
     names = [f"x{position}" for position in range(len(features))]
     values = (feature.value().alias(name) for feature, name in zip(features, names))
-    design = rows.select(F.col(LABEL).cast("double").alias("label"), *values).where(present("label")).persist()
+    label = F.col(LABEL).cast("double").alias("label")
+    design = rows.select(label, *values, *categories).where(present("label")).persist()
     try:
         seen = _describe(design, names)
         if not 0 < seen.repaid < seen.used:
@@ -137,14 +156,19 @@ def fit_repayment(rows: DataFrame, features: Sequence[Feature] = BASE_FEATURES,
                 rows_dropped=seen.dropped,
             )
         varying = {name: feature.name for name, feature in zip(names, features) if seen[name].varies}
-        estimates, std_errors = _maximum_likelihood(design.dropna(), varying, seen)
+        level_rows = _count_levels(design.dropna(), categories)
+        estimates, std_errors, converged = _estimate(design.dropna(), varying, list(level_rows), seen, max_iterations)
     finally:
         design.unpersist()
+    if not converged:
+        log.warning("the fit did not converge; a feature may separate the two outcomes completely")
 
+    means = [*(seen[name].mean for name in names), *(count / seen.used for count in level_rows.values())]
+    features = [*features, *level_rows]
     if fill_missing:
-        features = [replace(feature, fill=_repeatable(seen[name].mean)) for name, feature in zip(names, features)]
+        features = [replace(feature, fill=_repeatable(mean)) for feature, mean in zip(features, means)]
     weights = tuple(estimates.get(feature.name, 0.0) for feature in features)
-    model = LogisticModel(estimates[INTERCEPT], tuple(features), weights)
+    model = LogisticModel(estimates[INTERCEPT], tuple(features), weights, converged)
     fit = Fit(model, estimates, std_errors, seen.used, seen.dropped, seen.repaid)
     many_lost = seen.dropped > TOLERATED_LOSS * (seen.used + seen.dropped)
     level = logging.WARNING if many_lost else logging.INFO
@@ -180,18 +204,21 @@ def residual_deviance(rows: DataFrame, model: LogisticModel) -> float:
     return 2 * rows.agg(F.sum(loss)).first()[0]
 
 
-def category_features(rows: DataFrame, categories: Sequence[str], min_share: float = 0.002) -> list[Feature]:
-    """An indicator for each value of the category columns, except a column's commonest, which is its baseline.
-
-    Values rarer than ``min_share`` also count as the baseline, so a column gives at most 1/min_share features.
-    """
+def _count_levels(rows: DataFrame, categories: Sequence[str]) -> dict[Feature, int]:
+    """The rows that have each value of the category columns. There is one entry for each coefficient to be fitted."""
     if not categories:
-        return []
-    values = stack(rows, "category", {name: {"level": _category(name)} for name in categories}).dropna()
-    counts = values.groupBy("category", "level").agg(F.count("*").alias("n"))
-    common = sorted(counts.where(F.col("n") >= min_share * rows.count()).collect(), key=lambda row: (-row.n, row.level))
-    by_category = ([row.level for row in common if row.category == name] for name in categories)
-    return [Feature(name, level) for name, levels in zip(categories, by_category) for level in sorted(levels[1:])]
+        return {}
+    values = stack(rows, "category", {name: {"level": _category(name)} for name in categories})
+    return {Feature(*key): count for *key, count in sorted(values.groupBy("category", "level").count().collect())}
+
+
+def _category_effect(column: str, weights: dict[Feature, float]) -> Column:
+    """One lookup for all levels of a category. A value that the fit never saw has no effect."""
+    effects = json.dumps({each.level: weight for each, weight in weights.items()})
+    table = F.from_json(F.lit(effects), "map<string, double>")
+    filled = all(each.fill is not None for each in weights)
+    if_missing = sum(weight * each.fill for each, weight in weights.items()) if filled else None
+    return F.when(F.isnull(column), if_missing).otherwise(F.zeroifnull(F.try_element_at(table, _category(column))))
 
 
 def _repeatable(value: float) -> float:
@@ -204,7 +231,7 @@ def _category(column: str) -> Column:
 
 def _describe(design: DataFrame, names: Sequence[str]) -> Row:
     """Row counts and, per feature, its mean and spread among the complete rows."""
-    complete = present("label", *names)
+    complete = present(*design.columns)
 
     def spread(name: str) -> Column:
         value = F.when(complete, F.col(name))
@@ -219,26 +246,43 @@ def _describe(design: DataFrame, names: Sequence[str]) -> Row:
     ).first()
 
 
-def _maximum_likelihood(design: DataFrame, terms: dict[str, str], seen: Row) -> tuple[dict, dict]:
-    """Estimates and standard errors by term. ``terms`` maps the design's columns to the names of their terms."""
-    if not terms:
+def _estimate(
+    design: DataFrame, terms: dict[str, str], levels: Sequence[Feature], seen: Row, max_iterations: int
+) -> tuple[dict, dict, bool]:
+    """Estimates and standard errors by term, and whether they converged. ``terms`` names the design's columns."""
+    if not terms and not levels:
         unpaid = seen.used - seen.repaid
-        return {INTERCEPT: math.log(seen.repaid / unpaid)}, {INTERCEPT: math.sqrt(1 / seen.repaid + 1 / unpaid)}
+        return {INTERCEPT: math.log(seen.repaid / unpaid)}, {INTERCEPT: math.sqrt(1 / seen.repaid + 1 / unpaid)}, True
 
     # MLlib stops once no coefficient moves by the tolerance, which is too soon for a feature with large values.
-    units = {term: seen[column].deviation for column, term in terms.items()} | {INTERCEPT: 1.0}
-    scaled = F.array(*(F.col(column) / units[term] for column, term in terms.items()))
-    vectors = design.select("label", array_to_vector(scaled).alias("features"))
-    fitted = GeneralizedLinearRegression(family="binomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
-    if fitted.summary.numIterations >= MAX_ITERATIONS:
-        log.warning("the fit did not converge; a feature may separate the two outcomes completely")
+    units = {term: seen[column].deviation for column, term in terms.items()}
+    scaled = F.array(*(F.col(column) / units[term] for column, term in terms.items())).cast("array<double>")
+    vectors = design.withColumn("features", array_to_vector(scaled))
+    units |= dict.fromkeys([*(level.name for level in levels), INTERCEPT], 1.0)
 
     def in_own_units(values: Sequence[float]) -> dict[str, float]:
         return {term: _repeatable(value / unit) for (term, unit), value in zip(units.items(), values, strict=True)}
 
+    if levels:
+        ridge = LogisticRegression(regParam=RIDGE / seen.used, standardization=False, tol=TOLERANCE)
+        fitted = ridge.setMaxIter(max_iterations).fit(_with_indicators(vectors, levels))
+        converged = fitted.summary.totalIterations < max_iterations
+        return in_own_units([*fitted.coefficients.toArray(), fitted.intercept]), {}, converged
+
+    fitted = GeneralizedLinearRegression(family="binomial", maxIter=max_iterations, tol=TOLERANCE).fit(vectors)
     estimates = in_own_units([*fitted.coefficients.toArray(), fitted.intercept])
+    converged = fitted.summary.numIterations < max_iterations
     try:
-        return estimates, in_own_units(fitted.summary.coefficientStandardErrors)
+        return estimates, in_own_units(fitted.summary.coefficientStandardErrors), converged
     except UnsupportedOperationException:
         log.warning("some features are linear combinations of others, so the fit has no standard errors")
-        return estimates, {}
+        return estimates, {}, converged
+
+
+def _with_indicators(vectors: DataFrame, levels: Sequence[Feature]) -> DataFrame:
+    """Extend ``features`` by sparse indicators, so that a row's size does not grow with the number of levels."""
+    categories = dict.fromkeys(level.column for level in levels)
+    held = F.array(*(F.concat(F.lit(f"{name}="), _category(name)) for name in categories))
+    encoder = CountVectorizerModel.from_vocabulary([level.name for level in levels], "held", "indicators")
+    encoded = encoder.transform(vectors.select("label", F.col("features").alias("numbers"), held.alias("held")))
+    return VectorAssembler(inputCols=["numbers", "indicators"], outputCol="features").transform(encoded)
