@@ -30,7 +30,7 @@ def lookup_join(
     """Join ``rows`` to a ``table`` with at most one row per key; ``how`` is left, inner, semi or anti.
 
     Rows with a hot key are never shuffled: their few partners are broadcast to them. That reads ``rows`` more
-    than once, so stage it first if it is costly to compute, and use ``salted_join`` for a stream.
+    than once, so stage it first if it is costly to compute.
     """
     partners = [f"_partner_{key}" for key in keys]
     equal = all_of(
@@ -51,19 +51,18 @@ def lookup_join(
     if not hot:
         return join(rows, table)
     # At most MAX_HOT_KEYS values per key column, and one row per key.
-    hot_partners = F.broadcast(table.where(_among(partners, hot)).dropDuplicates(partners))
+    hot_partners = F.broadcast(table.where(_among(partners, hot)))
     is_hot = _among(keys, hot)
     return join(rows.where(~is_hot), table).unionByName(join(rows.where(is_hot), hot_partners))
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, left_keys: DataFrame | None = None) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join in which the key may repeat, and be hot, on both sides.
 
     The rows of a hot key are dealt over several salts, and its rows on the other side are copied to each.
-    ``left`` may be a stream, which cannot be sampled: then ``left_keys`` is a table with keys like its own.
     """
     left, right = left.where(present(key)), right.where(present(key))
-    if any(fits_broadcast(side) for side in (left, right) if not side.isStreaming):
+    if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, key)
     salts = min(shuffle_partitions(left.sparkSession), MAX_SALTS)
 
@@ -77,7 +76,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, left_keys: DataFram
     def every_salt(count: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), count - 1))
 
-    left_salts, right_salts = salts_of(left if left_keys is None else left_keys), salts_of(right)
+    left_salts, right_salts = salts_of(left), salts_of(right)
     left = left.withColumn("_left", one_salt(left, left_salts)).withColumn("_right", every_salt(right_salts))
     right = right.withColumn("_right", one_salt(right, right_salts)).withColumn("_left", every_salt(left_salts))
     return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")

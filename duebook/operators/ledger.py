@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,19 @@ from duebook.operators.joins import lookup_join
 from duebook.schemas import FLAG_COLUMNS
 
 
-def unify(ledger: DataFrame, registry: DataFrame, as_of: date, severe_above: Amount = risk.SEVERE_ABOVE) -> DataFrame:
-    """The unified ledger: every bill with its debtor's flags, balance, profit, age, alert and tier."""
+def unify(
+    ledger: DataFrame,
+    registry: DataFrame,
+    as_of: date,
+    severe_above: Amount = risk.SEVERE_ABOVE,
+    also: Sequence[str] = (),
+) -> DataFrame:
+    """The unified ledger: every bill with its debtor's flags, balance, profit, age, alert and tier.
+
+    ``also`` names further registry columns to bring along. ``check_join_fanout`` tells whether the registry is fit.
+    """
     balance = F.col("remaining_balance")
-    return with_bill_figures(join_registry(ledger, registry), as_of).withColumns(
+    return with_bill_figures(join_registry(ledger, registry, also), as_of).withColumns(
         {
             "critical_alert": risk.critical_alert(balance, risk.flagged()),
             "risk_tier": risk.risk_tier(balance, risk.flagged(), severe_above),
@@ -27,9 +37,14 @@ def unify(ledger: DataFrame, registry: DataFrame, as_of: date, severe_above: Amo
     )
 
 
-def join_registry(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+def join_registry(ledger: DataFrame, registry: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Attach the flags of a registry that lists each debtor once. They are null for an unknown or null id."""
-    return lookup_join(ledger, registry.select("debtor_id", *FLAG_COLUMNS), ["debtor_id"])
+    return lookup_join(ledger, registry.select("debtor_id", *FLAG_COLUMNS, *also), ["debtor_id"])
+
+
+def flagged_debtors(registry: DataFrame) -> DataFrame:
+    """The part of the registry that decides tiers and true alerts. Joined alone, it leaves all other flags null."""
+    return registry.where(risk.flagged())
 
 
 def with_bill_figures(ledger: DataFrame, as_of: date) -> DataFrame:

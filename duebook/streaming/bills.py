@@ -11,9 +11,10 @@ from duebook.defaults import REPORTING_DATE
 from duebook.functions import risk
 from duebook.operators import charts, notices, reports
 from duebook.operators.frames import constant_table
-from duebook.operators.joins import salted_join
+from duebook.operators.joins import lookup_join
 from duebook.operators.ledger import (
     alerted,
+    flagged_debtors,
     join_fanout,
     repeated_debtors,
     require_no_fanout,
@@ -25,7 +26,7 @@ from duebook.operators.notices import Wording
 from duebook.schemas import LEDGER_COLUMNS, MASTER_LEDGER
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import load
-from duebook.streaming.runner import Pace, read_so_far, read_stream, run_stream, state_on_disk, stateful_writer
+from duebook.streaming.runner import Pace, batch_cache, read_stream, run_stream, state_on_disk, stateful_writer
 
 
 def stream_unified_ledger(
@@ -71,22 +72,28 @@ def stream_notice_queue(
 ) -> DataFrame:
     """Queue an email and an SMS for each alerted bill, once, however long afterwards the bill is delivered again.
 
-    Hot debtors are looked for among the bills present at the start, so restart the job if new ones emerge.
+    Repeats are removed first, which spreads a hot debtor's bills over all tasks, and each micro-batch then finds its
+    own hot debtors for the registry lookup. The price is that every open bill is remembered, alerted or not.
     """
     output = OutputFolder(spark, output_dir)
-    queue = output.series("notice_queue")
+    queue, balance = output.series("notice_queue"), F.col("remaining_balance")
+    flagged = flagged_debtors(load(spark, data_dir, "risk_registry")).select("debtor_id")
+
+    def drafts(new_bills: DataFrame) -> DataFrame:
+        alerts = with_bill_figures(lookup_join(new_bills, flagged, ["debtor_id"], "semi"), as_of).drop("net_profit")
+        tiered = alerts.withColumn("risk_tier", risk.risk_tier(balance, is_flagged=F.lit(True)))
+        return notices.with_drafts(tiered, wording).drop("shortened", "sms_char_count")
+
+    def append(new_bills: DataFrame, number: int) -> None:
+        with batch_cache() as keep:
+            # Reading the batch to its end commits the state, also in a replay, and tells the lookup its size.
+            keep(new_bills).count()
+            queue.write(number, drafts(new_bills))
 
-    # Filtering first means that only the alerted bills have to be remembered.
-    balance = F.col("remaining_balance")
     open_bills = with_balance_and_profit(read_stream(spark, data_dir, "master_ledger", pace)).where(balance > 0)
-    flagged = load(spark, data_dir, "risk_registry").where(risk.flagged()).select("debtor_id")
-    so_far = read_so_far(spark, data_dir, "master_ledger")
-    alerts = salted_join(open_bills, flagged, "debtor_id", left_keys=so_far).select(*LEDGER_COLUMNS)
-    tier = risk.risk_tier(balance, is_flagged=F.lit(True))
-    new_alerts = with_bill_figures(_first_arrivals(alerts), as_of).drop("net_profit").withColumn("risk_tier", tier)
-    drafts = notices.with_drafts(new_alerts, wording).drop("shortened", "sms_char_count")
-    run_stream(drafts, stateful_writer(queue), output, "notice_queue", pace, "update", state_on_disk(spark))
-    return queue.read_all(drafts.schema)
+    first_arrivals = _first_arrivals(open_bills.select(*LEDGER_COLUMNS))
+    run_stream(first_arrivals, append, output, "notice_queue", pace, "update", state_on_disk(spark))
+    return queue.read_all(drafts(constant_table(spark, [], MASTER_LEDGER)).schema)
 
 
 def stream_alert_feed(
