@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 
 TOTAL = DecimalType(38, 2)
 WHOLE_NUMBER = DecimalType(38, 0)
+DOLLAR_FIGURE = DecimalType(19, 2)
 
 Amount = Decimal | int | float | str
 
@@ -39,18 +40,18 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, F.when(divisor != 0, divisor))
 
 
-def divide_cents(cents: Column, divisor: Column) -> Column:
+def divide_cents(cents: Column, divisor: Column, money: DecimalType = DOLLAR_FIGURE) -> Column:
     """Whole cents over a positive whole divisor, as money; null for a zero divisor.
 
     Decimal division would round once to its own scale and again to cents, which can be a cent off.
     """
-    half = F.when(cents < 0, -divisor).otherwise(divisor)
-    return (whole_quotient(2 * cents + half, 2 * divisor) * F.lit(Decimal("0.01"))).cast(DecimalType(19, 2))
+    nudged = 2 * cents + F.when(cents < 0, -divisor).otherwise(divisor)
+    return F.try_divide(nudged - F.try_mod(nudged, 2 * divisor), 200 * divisor).cast(money)
 
 
-def mean(amount: Column | str) -> Column:
+def mean(amount: Column | str, money: DecimalType = DOLLAR_FIGURE) -> Column:
     """Aggregate: the mean of the non-null amounts to the cent, null if there are none."""
-    return divide_cents(total_cents(amount), F.count(amount))
+    return divide_cents(total_cents(amount), F.count(amount), money)
 
 
 def format_money(amount: Column, prefix: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
@@ -11,37 +12,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, TimestampType
 
 from duebook.errors import DuebookError
-from duebook.functions.logic import present
+from duebook.functions.logic import all_of, present
 from duebook.functions.money import TOTAL, Amount, exact, total
 from duebook.operators.ledger import with_balance_and_profit
-from duebook.schemas import ACCOUNT_AMOUNTS, BILLED_AMOUNTS, columns
+from duebook.schemas import ACCOUNT_AMOUNTS, BILLED_AMOUNTS, RATE, columns
 
 # Rand per dollar when the service gives no rate, and where a reply holds the rate.
 FALLBACK_RATE = Decimal("16.5")
-RATE_PATH = "$.rates.ZAR"
+REPLY = "rates struct<ZAR: variant>"
 
-RATE = DecimalType(12, 6)
 LIVE = "live"
 RATE_RECORD = columns(exchange_rate_used=RATE, fetched_at=TimestampType(), outcome=StringType())
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+@dataclass(frozen=True)
+class Currency:
+    """A currency's ISO code, and what stands before its amounts in a text."""
+
+    code: str
+    prefix: str
+
+
+DOLLARS, RAND = Currency("USD", "$"), Currency("ZAR", "R")
+
+
+def currency_of(accounts: DataFrame) -> Currency:
+    """The currency of a published ledger. One in Rand carries the rate that it was converted at."""
+    return RAND if "exchange_rate_used" in (name.strip().lower() for name in accounts.columns) else DOLLARS
+
 
 def resolve_replies(responses: DataFrame, fallback: Amount = FALLBACK_RATE) -> DataFrame:
     """The rate that each reply yields. A faulty reply yields the fallback, never an earlier reply's rate.
 
     ``outcome`` is ``live``, ``request_failed``, ``bad_body`` (not JSON) or ``no_rate`` (no number that fits).
     """
-    body, quoted = F.col("_body"), F.try_variant_get("_body", RATE_PATH, "variant")
+    quoted = F.col("_reply.rates.ZAR")
     is_number = F.schema_of_variant(quoted).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     rate = F.when(is_number, quoted.try_cast(RATE))
     outcome = (
         F.when(~F.col("http_status").eqNullSafe(200), "request_failed")
-        .when(body.isNull(), "bad_body")
+        .when(~_is_json(F.col("response_body")), "bad_body")
         .when(rate.isNull(), "no_rate")
         .otherwise(LIVE)
     )
     used = F.when(F.col("outcome") == LIVE, rate).otherwise(rate_literal(fallback))
     return (
-        responses.withColumn("_body", _parse_json(F.col("response_body")))
+        responses.withColumn("_reply", F.from_json("response_body", REPLY, _STRICT_JSON))
         .withColumn("outcome", outcome)
         .select("fetch_id", "fetched_at", used.alias("exchange_rate_used"), "outcome")
     )
@@ -64,11 +82,16 @@ def convert_inputs(ledger: DataFrame, rate: Amount) -> DataFrame:
 
 def convert_ledger(accounts: DataFrame, rate: Amount = FALLBACK_RATE) -> DataFrame:
     """Convert the amounts of a unified ledger, unrounded, leaving its alerts and tiers as they are."""
-    if "exchange_rate_used" in accounts.columns:
+    if currency_of(accounts) == RAND:
         raise DuebookError("this ledger is in Rand already")
     return _scale(accounts, ACCOUNT_AMOUNTS, F.lit(exact(rate)))
 
 
+def in_rand(accounts: DataFrame, rate: Amount = FALLBACK_RATE) -> DataFrame:
+    """A unified ledger for showing in Rand: converted if it is in dollars, and otherwise as it is."""
+    return accounts.drop("exchange_rate_used") if currency_of(accounts) == RAND else convert_ledger(accounts, rate)
+
+
 def revalue_months(ledger: DataFrame, responses: DataFrame, as_of: date, fallback: Amount = FALLBACK_RATE) -> DataFrame:
     """Each billing date's open balances in Rand, at that date's rate and at the reporting date's."""
     billed = (
@@ -127,11 +150,11 @@ def _fetch_day() -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
 
 
-def _parse_json(text: Column) -> Column:
-    """The parsed text, or null unless it is exactly one JSON value.
+def _is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value. Keys may repeat, which Spark's variant parser would refuse.
 
-    Spark ignores whatever follows the first value. No such tail is valid both in an array and in an object.
+    The text is wrapped so that a field after it is reached only by reading past it. Spark ignores whatever follows
+    the wrapper, but nothing other than one value is valid both as a field and as the content of an array.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+    wrapped = (F.concat(F.lit(f'{{"body": {a}'), text, F.lit(f'{b}, "after": 1}}')) for a, b in (("", ""), "[]"))
+    return all_of(F.from_json(each, "after int", _STRICT_JSON)["after"].isNotNull() for each in wrapped)

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 MONEY = DecimalType(18, 2)
+RATE = DecimalType(12, 6)
 
 
 def columns(**types: DataType) -> StructType:
@@ -100,3 +101,7 @@ ACCOUNT_COLUMNS = tuple(ACCOUNTS.names)
 
 BILLED_AMOUNTS = ("original_debt", "amount_paid", "cost_to_acquire")
 ACCOUNT_AMOUNTS = (*BILLED_AMOUNTS, "remaining_balance", "net_profit")
+
+# The unified ledger in Rand. Converted amounts are not rounded, and the rate on every row marks the currency.
+_RAND_TYPES = dict.fromkeys(ACCOUNT_AMOUNTS, DecimalType(26, 2)) | dict.fromkeys(BILLED_AMOUNTS, DecimalType(31, 8))
+RAND_ACCOUNTS = columns(**{field.name: field.dataType for field in ACCOUNTS} | _RAND_TYPES, exchange_rate_used=RATE)
