@@ -3,30 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.logic import present
 from duebook.functions.money import format_money
 from duebook.functions.risk import CRITICAL, SEVERE
-from duebook.operators.ranking import top_rows, totals_ahead
+from duebook.functions.text import named
+from duebook.operators.ranking import SortKey, rows_at, top_rows
+from duebook.operators.sql_access import narrowed
 from duebook.schemas import ACCOUNT_AMOUNTS, FLAG_COLUMNS, LEDGER_COLUMNS
 
 # Up to this place a page is cut from a top-k; deeper pages would send too many rows through one task.
 LAST_SHALLOW_PLACE = 1000
 
 
+@dataclass(frozen=True)
+class TableRequest:
+    """What the accounts table shows: one page of the sorted rows of a SQL ``view`` that hold the ``search`` term."""
+
+    view: str | None = None
+    search: str = ""
+    sort_by: str = "remaining_balance"
+    descending: bool = True
+    page: int = 1
+    page_size: int = 10
+
+
+def serve_request(accounts: DataFrame, request: TableRequest) -> DataFrame:
+    """The page's rows with their ``place`` and the number of ``matching_rows``. It reads the accounts twice."""
+    found = matching(narrowed(accounts, request.view), request.search)
+    page = page_accounts(found, request.sort_by, request.descending, request.page, request.page_size)
+    return page.select("place", F.lit(found.count()).cast("long").alias("matching_rows"), *map(named, found.columns))
+
+
+def matching(accounts: DataFrame, term: str) -> DataFrame:
+    """The accounts that have the term in any column, ignoring case. All have the empty term."""
+    return accounts.where(_searchable_text(accounts, [term]).contains(F.lower(F.lit(term)))) if term else accounts
+
+
 def search_accounts(accounts: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per term and account that has the term in any column, ignoring case. All terms share one pass."""
     if isinstance(terms, str) or not terms:
         raise ValueError("give a list of one or more search terms")
-    # A control character that no term holds keeps a match from spanning two columns.
-    separator = next(mark for mark in map(chr, count(1)) if all(mark not in term for term in terms))
-    text = F.lower(F.concat_ws(separator, *(F.col(name).cast("string") for name in accounts.columns)))
     found = [F.when(F.col("_text").contains(F.lower(F.lit(term))), term) for term in dict.fromkeys(terms)]
-    searched = accounts.withColumn("_text", text).select(F.explode(F.array(*found)).alias("term"), *accounts.columns)
+    with_text = accounts.withColumn("_text", _searchable_text(accounts, terms))
+    searched = with_text.select(F.explode(F.array(*found)).alias("term"), *map(named, accounts.columns))
     return searched.where(present("term"))
 
 
@@ -38,17 +63,12 @@ def page_accounts(accounts: DataFrame, sort_by: str, descending: bool, page: int
     if page < 1 or page_size < 1:
         raise ValueError("pages are numbered from 1 and hold at least one row")
     first, last = (page - 1) * page_size + 1, page * page_size
-    leading = F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by)
-    order = [leading, *map(F.asc_nulls_last, LEDGER_COLUMNS)]
-    if last <= LAST_SHALLOW_PLACE:
-        placed = top_rows(accounts, order, last)
-        return placed.where(F.col("place") >= first).withColumn("place", F.col("place").cast("long"))
-
-    distinct = accounts.groupBy(*accounts.columns).agg(F.count("*").alias("copies"))
-    start = F.greatest(F.col("copies_ahead") + 1, F.lit(first))
-    end = F.least(F.col("copies_ahead") + F.col("copies"), F.lit(last))
-    on_page = totals_ahead(distinct, order, ["copies"]).where(start <= end)
-    return on_page.select(F.explode(F.sequence(start, end)).alias("place"), *accounts.columns).orderBy("place")
+    shown = [name.lower() for name in accounts.columns]
+    order = [SortKey(sort_by.lower(), descending), *(SortKey(name) for name in LEDGER_COLUMNS if name in shown)]
+    if last > LAST_SHALLOW_PLACE:
+        return rows_at(accounts, order, first, last).orderBy("place").limit(page_size)
+    placed = top_rows(accounts, [key.order for key in order], last)
+    return placed.where(F.col("place") >= first).withColumn("place", F.col("place").cast("long"))
 
 
 def format_accounts(accounts: DataFrame, prefix: str = "R ") -> DataFrame:
@@ -63,3 +83,9 @@ def format_accounts(accounts: DataFrame, prefix: str = "R ") -> DataFrame:
             "highlighted": tier.isin(SEVERE, CRITICAL),
         }
     )
+
+
+def _searchable_text(accounts: DataFrame, terms: Sequence[str]) -> Column:
+    # A control character that no term holds keeps a match from spanning two columns.
+    separator = next(mark for mark in map(chr, count(1)) if all(mark not in term for term in terms))
+    return F.lower(F.concat_ws(separator, *(named(name).cast("string") for name in accounts.columns)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import TOTAL, format_money
 from duebook.functions.text import contains_any, fill_template, shown
 from duebook.operators import reports
+from duebook.operators.currency import RAND
 from duebook.operators.frames import OVERALL, stack
 from duebook.operators.joins import lookup_join, salted_join
 from duebook.schemas import ACCOUNT_COLUMNS
@@ -62,12 +63,12 @@ def named_debtor(question: Column) -> Column:
 
 
 def answer_questions(questions: DataFrame, kpis: DataFrame, top_balances: DataFrame, currency: str = "$") -> DataFrame:
-    """Answer every question by keyword from the reports ``portfolio_kpis`` and ``top_balances``."""
+    """Add to every question its answer by keyword, from the reports ``portfolio_kpis`` and ``top_balances``."""
     # One row per intent.
     answers = _figure_answers(kpis, currency).unionByName(_top_answer(top_balances, currency), allowMissingColumns=True)
-    asked = questions.select("question_id", intent(F.col("question")).alias("intent"))
+    asked = questions.withColumn("intent", intent(F.col("question")))
     return asked.join(F.broadcast(answers), "intent", "left").select(
-        "question_id", "intent", "accounts", "amount", "top_ids", "answer"
+        *questions.columns, "intent", "accounts", "amount", "top_ids", "answer"
     )
 
 
@@ -119,7 +120,8 @@ def question_context(
     """
     only_account = F.first(F.struct(*ACCOUNT_COLUMNS)).alias("account")
     values = (fill_template(name + ": {value}", value=F.col(f"account.{name}")) for name in ACCOUNT_COLUMNS)
-    detail = F.concat_ws("\n", F.lit(f"The debtor's only account (amounts in {currency.strip()}):"), *values)
+    unit = "Rand" if currency.strip() == RAND.prefix else currency.strip()
+    detail = F.concat_ws("\n", F.lit(f"The debtor's only account (amounts in {unit}):"), *values)
     summary = _summary_text(fill_template("debtor {id}", id=F.col("debtor_id")), currency)
     by_debtor = (
         (accounts if named_accounts is None else named_accounts)

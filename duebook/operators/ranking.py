@@ -1,19 +1,43 @@
-"""Ranks and running totals over a whole table, without sorting it in one task.
+"""Ranks, running totals and pages of a whole table, without sorting it in one task.
 
-The rows are cut into consecutive slices of the sort order, one per task. Each slice is ranked or summed on its
-own, and then learns from one broadcast row what the slices before it hold.
+The rows are staged, and a sample of their sort keys cuts the order into slices, one per task. Each slice is ranked or
+summed on its own after a single shuffle, and learns from one broadcast row what the slices before it hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from duebook.functions.logic import present
+from duebook.defaults import SEED
+from duebook.functions.logic import all_of, present
+from duebook.operators.frames import constant_table
 from duebook.operators.sizing import task_count
-from duebook.sources.workspace import checkpoint
+from duebook.sources.workspace import staged_with_count
+
+# Sort keys sampled for each slice, and at most in all.
+SAMPLED_PER_SLICE = 200
+MAX_SAMPLED = 1_000_000
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """A column to sort by. Nulls come last in either direction."""
+
+    name: str
+    descending: bool = False
+
+    @property
+    def order(self) -> Column:
+        return F.desc_nulls_last(self.name) if self.descending else F.asc_nulls_last(self.name)
+
+    def follows(self, other: Column) -> Column:
+        value = F.col(self.name)
+        return F.coalesce(value < other if self.descending else value > other, value.isNull() & other.isNotNull())
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
@@ -22,70 +46,112 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def with_rank(
-    rows: DataFrame, value: str, name: str, by: Sequence[str] = (), then: Sequence[Column] = ()
-) -> DataFrame:
+def with_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = (), then: Sequence[str] = ()) -> DataFrame:
     """Add column ``name``: 1 plus the number of rows in the ``by`` group with a larger value; null for a null value.
 
     The result is sorted by group, by value descending and by ``then``, so it can be written out in rank order as
     it is. Any number of rows may tie: they are spread over as many slices as they fill. ``by`` must not be null.
     """
-    largest_first, slice_key = F.desc_nulls_last(value), ["_slice", *by]
-    # The input partition tells exact copies apart and, unlike a random number, is the same when a task is retried.
-    sliced = _in_slices(rows.withColumn("_origin", F.spark_partition_id()), [*by, largest_first, *then, "_origin"])
-    local_rank = F.when(present(value), F.rank().over(Window.partitionBy(*slice_key).orderBy(largest_first)))
-    ranked = checkpoint(
-        sliced.select(*rows.columns, "_slice", local_rank.alias("_local_rank")).sortWithinPartitions(
-            *slice_key, largest_first, *then
-        )
-    )
+    largest_first, slice_key = SortKey(value, descending=True), ["_slice", *by]
+    cut = _Slices(rows, [*map(SortKey, by), largest_first, *map(SortKey, then)])
 
+    # Only the value at a slice's end can go on into later slices.
+    goes_on = all_of(F.col(column) == cut.end()[column] for column in (*by, value))
     slices = Window.partitionBy(*by).orderBy("_slice")
-    rows_ahead = F.sum("rows").over(slices.rowsBetween(Window.unboundedPreceding, -1))
-    # A slice's last value may have begun in an earlier slice, and takes its rank from the first that has it.
-    last_rank = F.min(F.zeroifnull("_rows_ahead") + F.col("last_local_rank")).over(Window.partitionBy(*by, "last"))
     carried = (
-        ranked.groupBy(*slice_key)
-        .agg(F.count(value).alias("rows"), F.min(value).alias("last"), F.max("_local_rank").alias("last_local_rank"))
-        .withColumn("_rows_ahead", rows_ahead)
-        .withColumn("last_rank", last_rank)
-        .withColumns({"_open_value": F.lag("last").over(slices), "_open_rank": F.lag("last_rank").over(slices)})
-        .select(*slice_key, "_rows_ahead", "_open_value", "_open_rank")
-    )
-    rank = F.when(F.col(value) == F.col("_open_value"), F.col("_open_rank")).otherwise(
-        F.zeroifnull("_rows_ahead") + F.col("_local_rank")
+        cut.rows.groupBy(*slice_key)
+        .agg(F.count(value).alias("rows"), F.min(value).alias("last"), F.count_if(goes_on).alias("tied"))
+        .withColumn("tied", F.sum("tied").over(Window.partitionBy(*by, "last").orderBy("_slice")))
+        .select(
+            *slice_key,
+            F.sum("rows").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_rows_ahead"),
+            F.lag("last").over(slices).alias("_open_value"),
+            F.lag("tied").over(slices).alias("_open_rows"),
+        )
     )
-    return _with_carried(ranked, carried, slice_key).select(*rows.columns, rank.alias(name))
+    local_rank = F.when(present(value), F.rank().over(Window.partitionBy(*slice_key).orderBy(largest_first.order)))
+    tied_ahead = F.when(F.col(value) == F.col("_open_value"), F.col("_open_rows")).otherwise(0)
+    ranked = _with_carried(cut.in_order().withColumn("_local_rank", local_rank), carried, slice_key)
+    rank = F.zeroifnull("_rows_ahead") - tied_ahead + F.col("_local_rank")
+    return ranked.withColumn(name, rank).drop("_row", "_slice", "_local_rank", *carried.columns[len(slice_key) :])
 
 
-def totals_ahead(rows: DataFrame, order: Sequence[Column], amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def totals_ahead(
+    rows: DataFrame, order: Sequence[SortKey], amounts: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``<amount>_ahead``: each amount's sum over the earlier rows of the same ``by`` group.
 
-    Rows must be distinct in ``by`` and ``order``, and ``by`` must not be null. Aggregate ties first, which also
-    removes their skew.
+    Rows that tie follow each other in any order, so aggregate them first if they must agree. ``by`` must not be null.
     """
-    slice_key = ["_slice", *by]
-    earlier_rows = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    slice_key, cut = ["_slice", *by], _Slices(rows, [*map(SortKey, by), *order])
+    within_slice = Window.partitionBy(*slice_key).orderBy(*(key.order for key in order))
+    earlier_rows = within_slice.rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    local_sums = {f"_local_{name}": F.sum(name).over(earlier_rows) for name in amounts}
-    summed = checkpoint(_in_slices(rows, [*by, *order]).withColumns(local_sums))
     carried = (
-        summed.groupBy(*slice_key)
+        cut.rows.groupBy(*slice_key)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(*slice_key, *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in amounts))
     )
+    summed = cut.in_order().withColumns({f"_local_{name}": F.sum(name).over(earlier_rows) for name in amounts})
     ahead = {f"{name}_ahead": F.zeroifnull(f"_local_{name}") + F.zeroifnull(f"_carried_{name}") for name in amounts}
     return _with_carried(summed, carried, slice_key).withColumns(ahead).select(*rows.columns, *ahead)
 
 
-def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range-partition the rows and number the ranges in ``_slice``, so that a window per slice stays in place.
+def rows_at(rows: DataFrame, order: Sequence[SortKey], first: int, last: int) -> DataFrame:
+    """The rows from ``place`` ``first`` to ``last``. The slices are counted, and only those with such rows sorted."""
+    cut, wanted, ahead = _Slices(rows, order), [], 0
+    for number, count in sorted(cut.rows.groupBy("_slice").count().collect()):
+        if ahead < last and first <= ahead + count:
+            wanted.append((number, ahead))
+        ahead += count
+    # At most one row per slice.
+    offsets = F.broadcast(constant_table(rows.sparkSession, wanted, "_slice int, _ahead long"))
+    within_slice = Window.partitionBy("_slice").orderBy(*(key.order for key in cut.keys))
+    place = (F.col("_ahead") + F.row_number().over(within_slice)).alias("place")
+    return cut.rows.join(offsets, "_slice").select(place, *rows.columns).where(F.col("place").between(first, last))
 
-    The boundaries come from a sample and differ from run to run: checkpoint before reading the result twice.
+
+class _Slices:
+    """Staged rows with ``_slice``, the number of their stretch of the order.
+
+    It is a function of the row alone, so separate passes and retried tasks agree on it. ``_row`` tells copies apart.
     """
-    count = task_count(rows)
-    ranges = rows.repartitionByRange(count, *order).withColumn("_slice", F.spark_partition_id())
-    return ranges.repartitionById(count, "_slice")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[SortKey]):
+        self.keys = [*keys, SortKey("_row")]
+        stored, count = staged_with_count(rows.withColumn("_row", F.monotonically_increasing_id()))
+        sort_keys = stored.select(*dict.fromkeys(key.name for key in self.keys))
+        self._key_type = sort_keys.schema
+
+        slices = task_count(stored)
+        wanted = min(slices * SAMPLED_PER_SLICE, MAX_SAMPLED)
+        drawn = sort_keys.sample(wanted / max(count, wanted), SEED).orderBy(*(key.order for key in self.keys))
+        sample = [row[0] for row in drawn.limit(2 * wanted).select(F.to_json(F.struct("*"))).collect()]
+        self._ends = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
+        self.rows = self._numbered(stored)
+
+    def end(self) -> Column:
+        """The sort keys at which a row's slice ends; null in the last slice."""
+        return self._one_of(self._ends)
+
+    def in_order(self) -> DataFrame:
+        """The rows sorted, with each slice in the partition of its number."""
+        dealt = self.rows.repartitionById(len(self._ends) + 1, "_slice")
+        return dealt.sortWithinPartitions("_slice", *(key.order for key in self.keys))
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """A binary search among the slices' ends, which finds one bit of the slice number in each step."""
+        rows = rows.withColumn("_slice", F.lit(0))
+        for bit in reversed(range(len(self._ends).bit_length())):
+            middle, beyond = F.col("_middle"), F.lit(False)
+            for key in reversed(self.keys):
+                beyond = key.follows(middle[key.name]) | (F.col(key.name).eqNullSafe(middle[key.name]) & beyond)
+            rows = rows.withColumn("_middle", self._one_of(self._ends[2**bit - 1 :: 2 ** (bit + 1)]))
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + (middle.isNotNull() & beyond).cast("int"))
+        return rows.drop("_middle")
+
+    def _one_of(self, ends: Sequence[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(ends)}]"), ArrayType(self._key_type)), "_slice")
 
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, slice_key: list[str]) -> DataFrame:
@@ -93,5 +159,7 @@ def _with_carried(sliced: DataFrame, carried: DataFrame, slice_key: list[str]) -
 
     Only a slice's first group can have begun earlier, so at most one row per slice carries anything.
     """
-    carrying = carried.dropna(how="all", subset=[name for name in carried.columns if name not in slice_key])
-    return sliced.join(F.broadcast(carrying), slice_key, "left")
+    figures = carried.columns[len(slice_key) :]
+    carrying = F.broadcast(carried.dropna(how="all", subset=figures)).alias("carried")
+    same_slice = all_of(F.col(f"sliced.{name}") == F.col(f"carried.{name}") for name in slice_key)
+    return sliced.alias("sliced").join(carrying, same_slice, "left").select("sliced.*", *figures)

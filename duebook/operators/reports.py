@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from duebook.functions import risk
 from duebook.functions.logic import present
-from duebook.functions.money import Amount, mean, tally, total
-from duebook.functions.text import fill_template
-from duebook.operators.frames import OVERALL, union_all, with_overall, with_placeholders
-from duebook.operators.ledger import alerted, with_balance_and_profit
+from duebook.functions.money import TOTAL, Amount, divide_cents, mean, tally, total, total_cents
+from duebook.functions.text import fill_template, shown
+from duebook.operators.frames import OVERALL, constant_table, union_all, with_overall, with_placeholders
+from duebook.operators.ledger import alerted, flagged_debtors, with_bill_figures
 from duebook.operators.ranking import top_rows
 
 ALERTED_SCOPE = "alerted"
@@ -21,6 +23,8 @@ ALERTED_SCOPE = "alerted"
 # The last day past due of each ageing band.
 AGE_BAND_ENDS = (30, 60, 90, 180, 365)
 PERCENTILES = (25, 50, 75, 90, 99)
+# Sketches hold doubles, which keep every cent of an amount up to here.
+_EXACT_AS_DOUBLE = 10**13
 
 
 def tier_exposure(accounts: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def portfolio_kpis(accounts: DataFrame) -> DataFrame:
         total(F.when(F.col("critical_alert"), F.col("remaining_balance"))).alias("critical_exposure"),
         F.count_if("is_blacklisted").alias("blacklisted_accounts"),
         total("remaining_balance").alias("total_outstanding"),
-        mean("remaining_balance").alias("average_balance"),
+        mean("remaining_balance", _in_cents(accounts)).alias("average_balance"),
         profit.alias("total_net_profit"),
         F.when(profit >= 0, "net profit").otherwise("net loss").alias("profit_verdict"),
         F.abs(profit).alias("verdict_amount"),
@@ -75,6 +79,43 @@ def summary_figures() -> list[Column]:
     ]
 
 
+def report_pack(accounts: DataFrame, top: int = 5) -> DataFrame:
+    """The same figures for each ``item`` of four ``report``s: scopes, tiers, billing months and the top balances.
+
+    One pass totals the accounts by month, tier and flags, and the first three reports are sums of those cells.
+    """
+    figures = {
+        "accounts": F.lit(1),
+        "alerts": F.col("critical_alert").cast("int"),
+        "balances": F.isnotnull("remaining_balance").cast("int"),
+        "balance": F.col("remaining_balance"),
+        "profit": F.col("net_profit"),
+    }
+    scopes = {ALERTED_SCOPE: "critical_alert", "blacklisted": "is_blacklisted", "external_debts": "has_external_debts"}
+    items = [("scope", F.lit(OVERALL)), ("tier", shown(F.col("risk_tier"))), ("month", shown(F.col("billing_month")))]
+    items += [("scope", F.when(F.col(flag), scope)) for scope, flag in scopes.items()]
+    labels = F.array(*(F.struct(F.lit(report).alias("report"), item.alias("item")) for report, item in items))
+    cells = accounts.groupBy("billing_month", "risk_tier", *scopes.values())
+    parts = cells.agg(*(F.sum(value).alias(name) for name, value in figures.items())).select(F.inline(labels), *figures)
+
+    order = [F.desc_nulls_last("remaining_balance"), F.asc_nulls_last("debtor_id"), F.asc_nulls_last("net_profit")]
+    largest = top_rows(accounts, order, top).withColumns({"report": F.lit("top"), "item": shown(F.col("place"))})
+    largest = largest.withColumns(figures).select("report", "item", "debtor_id", *figures)
+    covered = parts.where(present("item")).unionByName(largest, allowMissingColumns=True)
+    return (
+        with_placeholders(covered, ["report", "item"], [("scope", scope) for scope in (OVERALL, *scopes)])
+        .groupBy("report", "item", "debtor_id")
+        .agg(
+            tally("accounts").alias("accounts"),
+            tally("alerts").alias("critical_alerts"),
+            total("balance").alias("total_outstanding"),
+            total("profit").alias("total_net_profit"),
+            divide_cents(total_cents("balance"), F.sum("balances"), _in_cents(accounts)).alias("average_balance"),
+            F.when(total("profit") >= 0, "Profit").otherwise("Loss").alias("result"),
+        )
+    )
+
+
 def quick_insights(views: Mapping[str, DataFrame]) -> DataFrame:
     """The dashboard's figures, one row per named view. ``commonest_tier`` is ``none`` for an empty view."""
     labelled = union_all(
@@ -131,22 +172,18 @@ def debtor_exposure(
     ledger: DataFrame, registry: DataFrame, as_of: date, severe_above: Amount = risk.SEVERE_ABOVE
 ) -> DataFrame:
     """One row per debtor of the raw ledger. Bills are totalled before the join, which then has no repeated key."""
-    balance = F.col("remaining_balance")
-    debtors = (
-        with_balance_and_profit(ledger.where(present("debtor_id")))
-        .groupBy("debtor_id")
-        .agg(
-            F.count("*").alias("accounts"),
-            F.count_if(balance > 0).alias("open_accounts"),
-            total(balance).alias("total_outstanding"),
-            total("net_profit").alias("total_net_profit"),
-            F.max(F.when(balance > 0, risk.days_past_due(F.col("billing_month"), as_of))).alias("max_days_past_due"),
-            F.max(balance).alias("largest_balance"),
-        )
-    )
+    debtors = _per_debtor(with_bill_figures(ledger, as_of), F.max("remaining_balance").alias("largest_balance"))
     # A debtor's accounts share their flags, so the largest balance has the worst tier.
     worst_tier = risk.risk_tier(F.col("largest_balance"), risk.flagged(), severe_above).alias("worst_tier")
-    return debtors.join(registry, "debtor_id", "left").select(*debtors.columns, worst_tier).drop("largest_balance")
+    tiered = debtors.join(flagged_debtors(registry), "debtor_id", "left").select(*debtors.columns, worst_tier)
+    return tiered.drop("largest_balance")
+
+
+def debtor_totals(accounts: DataFrame) -> DataFrame:
+    """``debtor_exposure`` from accounts that have their tiers already."""
+    tiers = F.lit(list(risk.TIERS))
+    worst_place = F.min(F.array_position(tiers, F.col("risk_tier"))).cast("int")
+    return _per_debtor(accounts, F.get(tiers, worst_place - 1).alias("worst_tier"))
 
 
 def aging_by_tier(accounts: DataFrame, band_ends: Sequence[int] = AGE_BAND_ENDS) -> DataFrame:
@@ -177,9 +214,15 @@ def balance_quantiles(accounts: DataFrame, percentiles: Sequence[int] = PERCENTI
         .agg(F.count("*").alias("accounts"), estimates.alias("balance"))
         .withColumn("pct", F.lit(list(percentiles)))
     )
-    return groups.select("risk_tier", "accounts", F.inline(F.arrays_zip("pct", "balance"))).select(
+    table = groups.select("risk_tier", "accounts", F.inline(F.arrays_zip("pct", "balance"))).select(
         "risk_tier", "pct", "accounts", "balance"
     )
+    # One row per tier and percentile.
+    found = table.collect()
+    if any(abs(row.balance) >= _EXACT_AS_DOUBLE for row in found):
+        real = accounts.agg(*(_nearest_balance(row.risk_tier, row.balance) for row in found)).first()
+        found = [(*row[:-1], balance) for row, balance in zip(found, real)]
+    return constant_table(accounts.sparkSession, found, table.schema)
 
 
 def distinct_debtors(accounts: DataFrame) -> DataFrame:
@@ -200,6 +243,33 @@ def distinct_debtors(accounts: DataFrame) -> DataFrame:
     )
 
 
+def _per_debtor(bills: DataFrame, further: Column) -> DataFrame:
+    balance = F.col("remaining_balance")
+    return (
+        bills.where(present("debtor_id"))
+        .groupBy("debtor_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(balance > 0).alias("open_accounts"),
+            total(balance).alias("total_outstanding"),
+            total("net_profit").alias("total_net_profit"),
+            F.max(F.when(balance > 0, F.col("days_past_due"))).alias("max_days_past_due"),
+            further,
+        )
+    )
+
+
+def _in_cents(accounts: DataFrame) -> DecimalType:
+    """A type with two places that holds any of these balances."""
+    balance = accounts.schema["remaining_balance"].dataType
+    return DecimalType(balance.precision - balance.scale + 2, 2) if isinstance(balance, DecimalType) else TOTAL
+
+
+def _nearest_balance(tier: str, estimate: Decimal) -> Column:
+    balance = F.when((F.col("risk_tier") == tier) | F.lit(tier == OVERALL), F.col("remaining_balance"))
+    return F.min_by(balance, F.when(balance.isNotNull(), F.struct(F.abs(balance - F.lit(estimate)), balance)))
+
+
 def _largest_first() -> list[Column]:
     return [F.desc_nulls_last("remaining_balance"), F.asc_nulls_last("debtor_id"), F.asc_nulls_last("debtor_name")]
 

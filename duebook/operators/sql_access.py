@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,6 @@ from pyspark import SparkContext, inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from duebook.errors import RefusedQueryError
 from duebook.functions.money import total
@@ -30,14 +30,15 @@ LEDGER_VIEW = "ledger"
 CONCURRENT_QUERIES = 4
 
 _FIGURES = (
-    "sql_text string, status string, result_rows bigint, critical_alerts bigint, "
+    "status string, result_rows bigint, critical_alerts bigint, "
     "total_outstanding decimal(38,2), total_net_profit decimal(38,2)"
 )
 
-_TEXT_OR_COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|--[^\n]*|/\*.*?\*/""", re.DOTALL)
-# Spark SQL lets a query start a program (TRANSFORM ... USING 'script') or call Java by reflection.
-_RUNS_CODE = re.compile(r"\busing\s*r?'|\b(?:try_reflect|reflect|java_method|identifier)`?\s*\(", re.IGNORECASE)
-_IN_SUBQUERY = re.compile(rf"{_TEXT_OR_COMMENT.pattern}|(?P<start>\bin\s*\(\s*select\s)", re.DOTALL | re.IGNORECASE)
+_QUOTED_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_IN_SUBQUERY = re.compile(rf"{_QUOTED_OR_COMMENT}|(?P<start>\bin\s*\(\s*select\s)", re.DOTALL | re.IGNORECASE)
+
+# The plan nodes with which a query starts a program (TRANSFORM ... USING 'script') or calls Java by reflection.
+_RUNS_CODE = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
 
 # SQLSTATE classes that blame the query: unsupported feature, cardinality, data, syntax or names, raised error.
 _QUERY_FAULTS = ("0A", "21", "22", "42", "P0")
@@ -50,20 +51,33 @@ def register_ledger(accounts: DataFrame) -> None:
 
 def query_ledger(spark: SparkSession, sql: str | None, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """The lazy result of one query, with ``:name`` markers bound. Raises ``RefusedQueryError`` for anything else."""
-    require_no_code(sql)
+    if not sql or not sql.strip():
+        raise RefusedQueryError("there is no SQL")
     arguments = dict(parameters or {})
     with refusing_faults():
         # Spark's grammar admits exactly one query after these words, and describing it does not run it.
         spark.sql(f"DESCRIBE QUERY\n{sql}", arguments)
-        return spark.sql(_with_skew_hints(sql), arguments)
+        result = spark.sql(_with_skew_hints(sql), arguments)
+    if _RUNS_CODE & _node_kinds(result):
+        raise RefusedQueryError("queries may not run scripts or Java methods")
+    return result
 
 
-def require_no_code(sql: str | None) -> None:
-    """Raise ``RefusedQueryError`` if there is no SQL, or if it asks to run a script or Java method."""
-    if not sql or not sql.strip():
-        raise RefusedQueryError("there is no SQL")
-    if _RUNS_CODE.search(_TEXT_OR_COMMENT.sub(lambda found: "''" if found[1] else " ", sql)):
-        raise RefusedQueryError("queries may not run scripts, Java methods or functions named at run time")
+def narrowed(accounts: DataFrame, view: str | None) -> DataFrame:
+    """The result of the query ``view`` on these accounts as ``ledger``, or all of them if there is none."""
+    if view is None:
+        return accounts
+    register_ledger(accounts)
+    return query_ledger(accounts.sparkSession, view)
+
+
+def by_position(result: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """A query's result with plain column names, and which of them is the first of each original name in lower case.
+
+    A caller's columns may repeat a name, or have any characters in it.
+    """
+    plain = [f"c{position}" for position in range(len(result.columns))]
+    return result.toDF(*plain), {name.lower(): column for name, column in reversed(list(zip(result.columns, plain)))}
 
 
 @contextmanager
@@ -82,27 +96,60 @@ def refusing_faults() -> Iterator[None]:
 
 
 def saved_query_figures(saved_queries: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Run each saved query on the accounts and give its status and headline figures.
+    """Run each saved query on the accounts and give its status and headline figures."""
 
-    Only SQL texts and one row of figures per text leave the cluster. Equal texts run once.
+    def figures(result: DataFrame) -> list[tuple]:
+        aggregates = {
+            "critical_alert": lambda alert: F.count_if(F.col(alert).try_cast("boolean")),
+            "remaining_balance": total,
+            "net_profit": total,
+        }
+        return [("ok", *run_for_figures(result, aggregates))]
+
+    return per_saved_query(saved_queries, accounts, figures, _FIGURES, [("refused", None, None, None, None)])
+
+
+def per_saved_query(
+    saved_queries: DataFrame,
+    accounts: DataFrame,
+    summarise: Callable[[DataFrame], Sequence[tuple]],
+    schema: str,
+    if_refused: Sequence[tuple] = (),
+) -> DataFrame:
+    """For each ``query_id``, the few rows that ``summarise`` makes of its result. A faulty query stops no other.
+
+    Only SQL texts and these rows leave the cluster. Equal texts run once.
     """
     spark = accounts.sparkSession
     register_ledger(accounts)
 
     @inheritable_thread_target(spark)
-    def outcome(sql: str | None) -> tuple:
+    def outcome(sql: str | None) -> list[tuple]:
         try:
             with refusing_faults():
-                return (sql, "ok", *_headline_figures(query_ledger(spark, sql), accounts.schema))
+                rows = summarise(query_ledger(spark, sql))
         except RefusedQueryError as reason:
             log.warning("refused saved query %r: %s", sql, reason)
-            return (sql, "refused", None, None, None, None)
+            rows = if_refused
+        return [(sql, *row) for row in rows]
 
     texts = [row.sql_text for row in saved_queries.select("sql_text").distinct().collect()]
     with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
-        figures = constant_table(spark, pool.map(outcome, texts), _FIGURES)
-    same_text = saved_queries["sql_text"].eqNullSafe(figures["sql_text"])
-    return saved_queries.join(figures, same_text).select("query_id", *figures.columns[1:])
+        summaries = constant_table(spark, chain(*pool.map(outcome, texts)), f"sql_text string, {schema}")
+    same_text = saved_queries["sql_text"].eqNullSafe(summaries["sql_text"])
+    return saved_queries.join(summaries, same_text).select("query_id", *summaries.columns[1:])
+
+
+def run_for_figures(result: DataFrame, aggregates: Mapping[str, Callable[[str], Column]]) -> tuple:
+    """The row count of a query's result, then an aggregate of each named column, or None if it lacks that one.
+
+    Spark skips columns that nobody uses, so every computed column is evaluated too, to bring out the errors in it.
+    """
+    rows, columns = by_position(result)
+    figures = [aggregate(columns[name]) if name in columns else F.lit(None) for name, aggregate in aggregates.items()]
+    computed = [column for column, is_stored in zip(rows.columns, _read_as_stored(result)) if not is_stored]
+    evaluated = [F.max(F.octet_length(F.col(column).cast("string"))) for column in computed]
+    return rows.agg(F.count("*"), *figures, *evaluated).first()[: 1 + len(figures)]
 
 
 def _with_skew_hints(sql: str) -> str:
@@ -114,25 +161,15 @@ def _with_skew_hints(sql: str) -> str:
     return _IN_SUBQUERY.sub(lambda found: f"{found[0]}/*+ REPARTITION */ " if found["start"] else found[0], sql)
 
 
-def _headline_figures(result: DataFrame, ledger: StructType) -> tuple:
-    """Rows, alerts, balance and profit of a query result; None for each column that it lacks."""
-    names = [name.lower() for name in result.columns]
-    numbered = result.toDF(*(f"c{position}" for position in range(len(names))))
-
-    def figure(name: str, aggregate) -> Column:
-        return aggregate(numbered.columns[names.index(name)]) if name in names else F.lit(None)
-
-    # Spark skips columns that nobody uses. Counting the computed ones brings out the errors in them.
-    stored = {(field.name, field.dataType) for field in ledger}
-    computed = [
-        column
-        for column, name, field in zip(numbered.columns, names, result.schema)
-        if (name, field.dataType) not in stored
-    ]
-    figures = [
-        F.count("*"),
-        figure("critical_alert", lambda alert: F.count_if(F.col(alert).try_cast("boolean"))),
-        figure("remaining_balance", total),
-        figure("net_profit", total),
-    ]
-    return numbered.agg(*figures, *map(F.count, computed)).first()[: len(figures)]
+def _node_kinds(result: DataFrame) -> set[str]:
+    """The kinds of operator and expression in the resolved plan, subqueries included, however the SQL spelled them."""
+    return set(re.findall(r'"class":"[\w.]*\.(\w+)"', result._jdf.queryExecution().analyzed().toJSON()))
+
+
+def _read_as_stored(result: DataFrame) -> list[bool]:
+    """For each column, whether it is a table's own. Those of a union are not: they only look like its first part's."""
+    plan = result._jdf.queryExecution().analyzed()
+    leaves, output, united = plan.collectLeaves(), plan.output(), "Union" in _node_kinds(result)
+    tables = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    columns = map(output.apply, range(output.size()))
+    return [not united and any(table.outputSet().contains(column) for table in tables) for column in columns]

@@ -11,17 +11,27 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.defaults import REPORTING_DATE
 from duebook.functions.money import Amount
-from duebook.operators import browse, reports, sql_access
-from duebook.operators.currency import FALLBACK_RATE, convert_ledger
+from duebook.operators import browse, panels, reports, sql_access
+from duebook.operators.browse import TableRequest
+from duebook.operators.currency import FALLBACK_RATE, convert_ledger, in_rand
+from duebook.operators.frames import union_all
 from duebook.operators.ledger import unify, with_bill_figures
 from duebook.operators.ranking import with_rank
-from duebook.plans.ledger import UNIFIED_LEDGER, build_accounts, load_accounts
+from duebook.plans.ledger import (
+    UNIFIED_LEDGER,
+    build_accounts,
+    load_accounts,
+    load_checked,
+    published_ledger,
+    stored_accounts,
+)
 from duebook.schemas import ACCOUNTS, LEDGER_COLUMNS
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import Inputs, is_csv, load, locate, read_table, read_unchecked
+from duebook.sources.tables import Inputs, load
 from duebook.sources.workspace import staged
 
 DASHBOARD_LEDGER = f"dashboard/{UNIFIED_LEDGER}"
@@ -39,6 +49,15 @@ LARGE_ALERTS_PARAMETERS = {"min_balance": 5000}
 # Part of a name, a tier, a date and an amount.
 SEARCH_TERMS = ("ÉLVE", "sever", "2025-02-15", "77.7")
 
+TABLE_REQUESTS = {
+    "large_alerts": {"view": VIEWS["large_alerts"], "search": "CRIT", "sort_by": "days_past_due", "page": 2},
+    "watch": {"search": "watch", "sort_by": "debtor_name", "descending": False, "page": 101},
+    "amount": {"search": "77.7"},
+    "losses": {"view": VIEWS["loss_making"], "sort_by": "net_profit", "descending": False, "page": 3},
+}
+
+_KNOWN_WITHOUT_REGISTRY = (*LEDGER_COLUMNS, "remaining_balance", "net_profit", "days_past_due")
+
 
 def dashboard_refresh(
     spark: SparkSession,
@@ -51,11 +70,11 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the ledger as CSV, load it as the SQL table ``ledger``, and give the figures of each SQL view."""
     if ledger_dir:
-        accounts = _published_ledger(spark, ledger_dir)
+        accounts = published_ledger(spark, ledger_dir)
     else:
         output = OutputFolder(spark, output_dir)
         output.write_csv(DASHBOARD_LEDGER, build_accounts(spark, inputs, as_of))
-        accounts = output.read_csv(DASHBOARD_LEDGER, ACCOUNTS)
+        accounts = staged(output.read_csv(DASHBOARD_LEDGER, ACCOUNTS))
     sql_access.register_ledger(accounts)
     return reports.quick_insights({name: sql_access.query_ledger(spark, sql) for name, sql in views.items()})
 
@@ -69,42 +88,65 @@ def dashboard_rand_ledger(
     rate: Amount = FALLBACK_RATE,
 ) -> DataFrame:
     """Convert a stored dollar ledger to Rand at a fixed rate and expose it to SQL. Alerts and tiers are kept."""
-    stored = _published_ledger(spark, ledger_dir) if ledger_dir else staged(build_accounts(spark, inputs, as_of))
-    accounts = convert_ledger(stored, rate)
+    accounts = convert_ledger(stored_accounts(spark, inputs, ledger_dir, as_of), rate)
     sql_access.register_ledger(accounts)
     return accounts
 
 
+def dashboard_table_requests(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    ledger_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    rate: Amount = FALLBACK_RATE,
+    requests: Mapping[str, Mapping[str, object]] = TABLE_REQUESTS,
+) -> DataFrame:
+    """Serve pages of the accounts table from the Rand ledger, each filtered by SQL, searched and sorted in Rand.
+
+    Each named request has the fields of a ``TableRequest``. A ledger that is in Rand already is used as it is.
+    """
+    accounts = in_rand(stored_accounts(spark, inputs, ledger_dir, as_of), rate)
+    pages = {name: browse.serve_request(accounts, TableRequest(**fields)) for name, fields in requests.items()}
+    return union_all(page.select(F.lit(name).alias("request"), "*") for name, page in pages.items())
+
+
 def accounts_page(
     spark: SparkSession,
     inputs: Inputs,
     *,
+    ledger_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     view: str | None = None,
+    search: str = "",
     sort_by: str = "remaining_balance",
     descending: bool = True,
     page: int = 3,
     page_size: int = 10,
 ) -> DataFrame:
-    """Sort the accounts by any column and return one page of them."""
-    bills = with_bill_figures(load(spark, inputs, "master_ledger"), as_of)
-    if view or sort_by not in bills.columns:
-        return browse.page_accounts(load_accounts(spark, inputs, as_of, view), sort_by, descending, page, page_size)
+    """Sort the accounts, or those that hold a search term, by any column and return one page of them."""
+    paging = sort_by, descending, page, page_size
+    if ledger_dir or view or search or sort_by not in _KNOWN_WITHOUT_REGISTRY:
+        accounts = load_accounts(spark, inputs, as_of, view, ledger_dir=ledger_dir).drop("exchange_rate_used")
+        return browse.page_accounts(browse.matching(accounts, search), *paging)
     # This order does not depend on the registry, so only the page's own bills need joining.
-    on_page = browse.page_accounts(bills, sort_by, descending, page, page_size).select("place", *LEDGER_COLUMNS)
-    return unify(staged(on_page), load(spark, inputs, "risk_registry"), as_of).orderBy("place").limit(page_size)
+    ledger, registry = load_checked(spark, inputs, spread=False)
+    on_page = browse.page_accounts(with_bill_figures(ledger, as_of), *paging).select("place", *LEDGER_COLUMNS)
+    return unify(staged(on_page), registry, as_of).orderBy("place").limit(page_size)
 
 
 def account_search(
     spark: SparkSession,
     inputs: Inputs,
     *,
+    ledger_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     view: str | None = None,
     terms: Sequence[str] = SEARCH_TERMS,
 ) -> DataFrame:
     """Find the accounts in which any column contains a search term, ignoring case."""
-    return browse.search_accounts(load_accounts(spark, inputs, as_of, view, spread=True), terms)
+    accounts = load_accounts(spark, inputs, as_of, view, ledger_dir=ledger_dir, spread=True)
+    return browse.search_accounts(accounts.drop("exchange_rate_used"), terms)
 
 
 def accounts_display_export(
@@ -112,12 +154,17 @@ def accounts_display_export(
     inputs: Inputs,
     *,
     output_dir: str | None = None,
+    ledger_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     view: str | None = None,
     rate: Amount = FALLBACK_RATE,
 ) -> DataFrame:
-    """Export the accounts as the dashboard shows them: Rand amounts, capitalised flags and highlighted rows."""
-    shown = browse.format_accounts(convert_ledger(load_accounts(spark, inputs, as_of, view, spread=True), rate))
+    """Export the accounts as the dashboard shows them: Rand amounts, capitalised flags and highlighted rows.
+
+    ``view`` sees the Rand amounts too.
+    """
+    accounts = in_rand(load_accounts(spark, inputs, as_of, ledger_dir=ledger_dir, spread=True), rate)
+    shown = browse.format_accounts(sql_access.narrowed(accounts, view))
     OutputFolder(spark, output_dir).write_csv("accounts_display", shown)
     return shown
 
@@ -126,6 +173,7 @@ def ledger_sql_large_alerts(
     spark: SparkSession,
     inputs: Inputs,
     *,
+    ledger_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     sql: str = LARGE_ALERTS,
     parameters: Mapping[str, object] = LARGE_ALERTS_PARAMETERS,
@@ -133,35 +181,40 @@ def ledger_sql_large_alerts(
     """Run the caller's query on ``ledger``, by default for the large alerts, and rank its rows by balance.
 
     The rank is added here because ``RANK() OVER (ORDER BY ...)`` in the query would sort all rows in one task.
-    A result without ``remaining_balance`` is returned as it is.
+    A result without ``remaining_balance``, or with a ``balance_rank`` of its own, is returned as it is.
     """
-    sql_access.register_ledger(load_accounts(spark, inputs, as_of))
-    rows = sql_access.query_ledger(spark, sql, parameters)
-    if "remaining_balance" not in map(str.lower, rows.columns):
-        return rows
-    return with_rank(rows, "remaining_balance", "balance_rank")
+    sql_access.register_ledger(load_accounts(spark, inputs, as_of, ledger_dir=ledger_dir))
+    result = sql_access.query_ledger(spark, sql, parameters)
+    rows, columns = sql_access.by_position(result)
+    if "remaining_balance" not in columns or "balance_rank" in columns:
+        return result
+    return with_rank(rows, columns["remaining_balance"], "balance_rank").toDF(*result.columns, "balance_rank")
 
 
 def saved_query_figures(
     spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Run every saved query and give the headline figures of each result, refusing commands and broken SQL."""
-    accounts = _published_ledger(spark, ledger_dir) if ledger_dir else staged(build_accounts(spark, inputs, as_of))
-    return sql_access.saved_query_figures(load(spark, inputs, "saved_queries"), accounts)
+    saved = load(spark, inputs, "saved_queries")
+    return sql_access.saved_query_figures(saved, stored_accounts(spark, inputs, ledger_dir, as_of))
 
 
-def _published_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """A Parquet ledger with the types that it has, which are wider in Rand, or a CSV one with the dollar types."""
-    path = locate(spark, ledger_dir, UNIFIED_LEDGER)
-    return read_table(spark, path, ACCOUNTS, UNIFIED_LEDGER) if is_csv(path) else read_unchecked(spark, path)
+def filtered_view_histogram(
+    spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Give the balance histogram and the alert feed of every saved query whose result has the columns for them."""
+    saved = load(spark, inputs, "saved_queries")
+    return panels.saved_query_panels(saved, stored_accounts(spark, inputs, ledger_dir, as_of))
 
 
 JOBS = (
     dashboard_refresh,
     dashboard_rand_ledger,
+    dashboard_table_requests,
     accounts_page,
     account_search,
     accounts_display_export,
     ledger_sql_large_alerts,
     saved_query_figures,
+    filtered_view_histogram,
 )

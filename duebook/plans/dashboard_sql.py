@@ -1,7 +1,7 @@
 """What the jobs in ``dashboard`` return with their default options, in DuckDB SQL."""
 
 from duebook.plans.ledger_sql import WITH_LEDGER
-from duebook.schemas import ACCOUNT_AMOUNTS, ACCOUNT_COLUMNS
+from duebook.schemas import ACCOUNT_AMOUNTS, ACCOUNT_COLUMNS, LEDGER_COLUMNS
 
 DASHBOARD_FIGURES_SQL = f"""{WITH_LEDGER}, viewed AS (
     SELECT 'all' AS view_name, * FROM ledger
@@ -52,3 +52,22 @@ LARGE_ALERTS_SQL = f"""{WITH_LEDGER}
 SELECT *, rank() OVER (ORDER BY remaining_balance DESC) AS balance_rank
 FROM ledger WHERE critical_alert AND remaining_balance > 5000
 """
+
+
+def _table_page(request: str, view: str, term: str, order: str, page: int) -> str:
+    return f"""
+SELECT '{request}' AS request, row_number() OVER (ORDER BY {order}, {", ".join(LEDGER_COLUMNS)}) AS place,
+       count(*) OVER () AS matching_rows, * EXCLUDE (term)
+FROM (SELECT *, '{term}' AS term FROM ({RAND_LEDGER_SQL})) WHERE ({view}) AND ({_HAS_TERM})
+QUALIFY place BETWEEN {10 * page - 9} AND {10 * page}
+"""
+
+
+TABLE_PAGES_SQL = "UNION ALL".join(
+    [
+        _table_page("large_alerts", "critical_alert AND remaining_balance > 5000", "CRIT", "days_past_due DESC", 2),
+        _table_page("watch", "true", "watch", "debtor_name", 101),
+        _table_page("amount", "true", "77.7", "remaining_balance DESC", 1),
+        _table_page("losses", "net_profit < 0", "", "net_profit", 3),
+    ]
+)

@@ -14,11 +14,20 @@ from duebook.functions.money import Amount, exact
 from duebook.functions.risk import SEVERE_ABOVE
 from duebook.operators import currency, quality
 from duebook.operators.currency import FALLBACK_RATE
-from duebook.operators.ledger import alerted, check_join_fanout, settled, unify
+from duebook.operators.ledger import (
+    alerted,
+    check_join_fanout,
+    flagged_debtors,
+    settled,
+    unify,
+    with_balance_and_profit,
+)
 from duebook.operators.sizing import use_all_cores
-from duebook.operators.sql_access import query_ledger, register_ledger
+from duebook.operators.sql_access import narrowed
+from duebook.schemas import ACCOUNTS, RAND_ACCOUNTS
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import Inputs, load
+from duebook.sources.tables import Inputs, is_csv, load, locate, read_table, reporting_file_faults, scan_csv
+from duebook.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -77,30 +86,45 @@ def ledger_quality_checks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return quality.warn_on_failures(quality.check_ledger(load(spark, inputs, "master_ledger")), "master_ledger")
 
 
-def critical_accounts(spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def critical_accounts(
+    spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """List the alerted accounts in full: open balances of debtors that the registry flags."""
-    return alerted(load_accounts(spark, inputs, as_of))
+    return alerted(load_accounts(spark, inputs, as_of, ledger_dir=ledger_dir, only_true_flags=True))
 
 
-def settled_accounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def settled_accounts(spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None) -> DataFrame:
     """List paid-off and overpaid accounts, to confirm that none of them is alerted."""
-    return settled(load_accounts(spark, inputs))
+    return settled(load_accounts(spark, inputs, ledger_dir=ledger_dir))
 
 
 def load_accounts(
-    spark: SparkSession, inputs: Inputs, as_of: date = REPORTING_DATE, view: str | None = None, spread: bool = False
+    spark: SparkSession,
+    inputs: Inputs,
+    as_of: date = REPORTING_DATE,
+    view: str | None = None,
+    *,
+    ledger_dir: str | None = None,
+    spread: bool = False,
+    only_true_flags: bool = False,
 ) -> DataFrame:
-    """The unified dollar ledger as a lazy plan, so that a report reads only the columns and rows it needs.
+    """The ledger published in ``ledger_dir``, or else the dollar ledger as a lazy plan over the raw tables.
 
     ``view`` is a query on ``ledger`` that narrows the accounts. ``spread`` is for jobs that do much work per row.
-    This trusts the registry's key; ``build_accounts`` verifies it.
+    ``only_true_flags`` is for those that treat false and unknown flags alike, and lets just the flagged debtors join.
     """
-    ledger = load(spark, inputs, "master_ledger")
-    accounts = unify(use_all_cores(ledger) if spread else ledger, load(spark, inputs, "risk_registry"), as_of)
-    if view is None:
-        return accounts
-    register_ledger(accounts)
-    return query_ledger(spark, view)
+    if ledger_dir:
+        return narrowed(published_ledger(spark, ledger_dir), view)
+    ledger, registry = load_checked(spark, inputs, spread)
+    needed = flagged_debtors(registry) if only_true_flags and view is None else registry
+    return narrowed(unify(ledger, needed, as_of), view)
+
+
+def load_bills(spark: SparkSession, inputs: Inputs, ledger_dir: str | None = None) -> DataFrame:
+    """The accounts with their balance and profit, for jobs that need nothing of the registry."""
+    if ledger_dir:
+        return published_ledger(spark, ledger_dir)
+    return with_balance_and_profit(load(spark, inputs, "master_ledger"))
 
 
 def build_accounts(spark: SparkSession, inputs: Inputs, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -108,11 +132,26 @@ def build_accounts(spark: SparkSession, inputs: Inputs, as_of: date = REPORTING_
     return unify(*load_checked(spark, inputs), as_of)
 
 
-def load_checked(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+def stored_accounts(spark: SparkSession, inputs: Inputs, ledger_dir: str | None, as_of: date) -> DataFrame:
+    """A unified ledger that is cheap to read many times: the published one, or else one built and staged now."""
+    return published_ledger(spark, ledger_dir) if ledger_dir else staged(build_accounts(spark, inputs, as_of))
+
+
+def published_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The ``unified_ledger`` of a folder, with the types of its currency. If there is only CSV, that is staged."""
+    path = locate(spark, ledger_dir, UNIFIED_LEDGER)
+    with reporting_file_faults(path):
+        stored = scan_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
+    schema = RAND_ACCOUNTS if currency.currency_of(stored) == currency.RAND else ACCOUNTS
+    accounts = read_table(spark, path if is_csv(path) else stored, schema, UNIFIED_LEDGER)
+    return staged(accounts) if is_csv(path) else accounts
+
+
+def load_checked(spark: SparkSession, inputs: Inputs, spread: bool = True) -> tuple[DataFrame, DataFrame]:
     """The raw ledger and the registry, once their schemas hold and joining them is known to multiply no rows."""
     ledger, registry = load(spark, inputs, "master_ledger"), load(spark, inputs, "risk_registry")
     check_join_fanout(ledger, registry)
-    return use_all_cores(ledger), registry
+    return use_all_cores(ledger) if spread else ledger, registry
 
 
 def unify_in_rand(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.errors import FanOutError
 from duebook.operators import registry
 from duebook.operators.ledger import join_fanout, require_no_fanout
+from duebook.plans.ledger import load_checked
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Inputs, load
 from duebook.sources.workspace import staged
@@ -58,14 +59,14 @@ def registry_fanout_check(spark: SparkSession, inputs: Inputs, *, stop_on_failur
 
 def registry_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reconcile ledger and registry: the debtors and exposure that both know, or only one."""
-    return registry.coverage(load(spark, inputs, "master_ledger"), load(spark, inputs, "risk_registry"))
+    return registry.coverage(*load_checked(spark, inputs, spread=False))
 
 
 def tier_migration(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how accounts and exposure move between tiers once the new reports are applied."""
-    snapshot = registry.with_history(load(spark, inputs, "risk_registry"))
-    merged = registry.merge_reports(snapshot, registry.latest_reports(load(spark, inputs, "registry_updates")))
-    return registry.tier_migration(load(spark, inputs, "master_ledger"), merged)
+    ledger, snapshot = load_checked(spark, inputs, spread=False)
+    latest = registry.latest_reports(load(spark, inputs, "registry_updates"))
+    return registry.tier_migration(ledger, registry.merge_reports(registry.with_history(snapshot), latest))
 
 
 JOBS = (registry_updates_load, registry_upsert, registry_fanout_check, registry_coverage, tier_migration)

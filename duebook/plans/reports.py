@@ -1,7 +1,8 @@
-"""Jobs that report on the dollar portfolio.
+"""Jobs that report on the portfolio.
 
-``view`` is a query such as ``SELECT * FROM ledger WHERE net_profit < 0``. A job that is given one reports on that
-query's accounts only.
+They work on the raw dollar tables or, with ``ledger_dir``, on the ledger published there, in its currency and without
+a join. ``view`` is a query such as ``SELECT * FROM ledger WHERE net_profit < 0``. A job that is given one reports on
+that query's accounts only.
 """
 
 from __future__ import annotations
@@ -9,75 +10,126 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.defaults import REPORTING_DATE, SEED
 from duebook.operators import charts, reports
-from duebook.operators.ledger import with_balance_and_profit
-from duebook.plans.ledger import load_accounts
+from duebook.operators.currency import currency_of
+from duebook.operators.ledger import flagged_debtors, unify
+from duebook.operators.sampling import with_row_draw
+from duebook.plans.ledger import load_accounts, load_bills, load_checked, published_ledger, unified_ledger_in_rand
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import Inputs, load
+from duebook.sources.tables import Inputs
 
 MONTHLY_PNL = "charts/monthly_pnl"
 BALANCE_HISTOGRAM = "charts/balance_histogram"
 RISK_MATRIX = "charts/risk_matrix_points"
 
 
+def published_ledger_reports(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output_dir: str | None = None,
+    ledger_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Give the headline figures, tiers, months and largest balances of the published ledger, in its currency.
+
+    Without ``ledger_dir`` the Rand ledger is published first.
+    """
+    if ledger_dir:
+        accounts = published_ledger(spark, ledger_dir)
+    else:
+        accounts = unified_ledger_in_rand(spark, inputs, output_dir=output_dir, as_of=as_of)
+    return reports.report_pack(accounts).withColumn("currency", F.lit(currency_of(accounts).code))
+
+
 def tier_exposure(
-    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, view: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    ledger_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    view: str | None = None,
 ) -> DataFrame:
     """Show which risk tier holds the most exposure."""
-    return reports.tier_exposure(load_accounts(spark, inputs, as_of, view))
+    return reports.tier_exposure(_tiered(spark, inputs, ledger_dir, as_of, view))
 
 
 def portfolio_kpis(
-    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, view: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    ledger_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    view: str | None = None,
 ) -> DataFrame:
     """Give the portfolio's size, alert exposure, blacklist count, average balance and profit verdict."""
-    return reports.portfolio_kpis(load_accounts(spark, inputs, as_of, view))
+    return reports.portfolio_kpis(_tiered(spark, inputs, ledger_dir, as_of, view))
 
 
 def portfolio_summary(
-    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, view: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    ledger_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    view: str | None = None,
 ) -> DataFrame:
     """Summarise all accounts and the alerted ones, each with a breakdown by tier."""
-    return reports.portfolio_summary(load_accounts(spark, inputs, as_of, view))
+    return reports.portfolio_summary(_tiered(spark, inputs, ledger_dir, as_of, view))
 
 
-def top_balances(spark: SparkSession, inputs: Inputs, *, count: int = 5) -> DataFrame:
+def top_balances(spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None, count: int = 5) -> DataFrame:
     """List the accounts with the largest remaining balances."""
-    return reports.top_balances(_load_bills(spark, inputs), count)
+    return reports.top_balances(load_bills(spark, inputs, ledger_dir), count)
 
 
 def alert_feed(
-    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, view: str | None = None, count: int = 4
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    ledger_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    view: str | None = None,
+    count: int = 4,
 ) -> DataFrame:
     """List the longest-overdue alerted accounts."""
-    return reports.alert_feed(load_accounts(spark, inputs, as_of, view), count)
+    return reports.alert_feed(_tiered(spark, inputs, ledger_dir, as_of, view), count)
 
 
-def debtor_exposure(spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def debtor_exposure(
+    spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Total the bills of each debtor: what they owe, for how long, and in which worst tier."""
-    return reports.debtor_exposure(load(spark, inputs, "master_ledger"), load(spark, inputs, "risk_registry"), as_of)
+    if ledger_dir:
+        return reports.debtor_totals(published_ledger(spark, ledger_dir))
+    return reports.debtor_exposure(*load_checked(spark, inputs, spread=False), as_of)
 
 
-def aging_by_tier(spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def aging_by_tier(
+    spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Break the open balances of each tier down by how long they are overdue."""
-    return reports.aging_by_tier(load_accounts(spark, inputs, as_of))
+    return reports.aging_by_tier(_tiered(spark, inputs, ledger_dir, as_of))
 
 
-def balance_quantiles_approx(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def balance_quantiles_approx(spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None) -> DataFrame:
     """Estimate balance percentiles per tier and overall, for instance to reconsider the Severe threshold."""
-    return reports.balance_quantiles(load_accounts(spark, inputs))
+    return reports.balance_quantiles(_tiered(spark, inputs, ledger_dir))
 
 
-def distinct_debtors_approx(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def distinct_debtors_approx(spark: SparkSession, inputs: Inputs, *, ledger_dir: str | None = None) -> DataFrame:
     """Estimate how many different debtors stand behind each month's and each tier's accounts."""
-    return reports.distinct_debtors(load_accounts(spark, inputs))
+    return reports.distinct_debtors(_tiered(spark, inputs, ledger_dir))
 
 
-def monthly_pnl(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
+def monthly_pnl(
+    spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None, ledger_dir: str | None = None
+) -> DataFrame:
     """Store the profit chart's data: net profit per billing month, marked as profit or loss."""
-    months = charts.monthly_pnl(_load_bills(spark, inputs)).drop("accounts")
+    months = charts.monthly_pnl(load_bills(spark, inputs, ledger_dir)).drop("accounts")
     return OutputFolder(spark, output_dir).store(MONTHLY_PNL, months)
 
 
@@ -86,36 +138,58 @@ def balance_histogram(
     inputs: Inputs,
     *,
     output_dir: str | None = None,
+    ledger_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     view: str | None = None,
     bins: int = 30,
 ) -> DataFrame:
     """Store the balance chart's data: accounts per balance bin and alert status."""
     # The range of the whole ledger needs no registry, which saves making the join twice.
-    span = None if view else charts.balance_range(_load_bills(spark, inputs))
-    histogram = charts.balance_histogram(load_accounts(spark, inputs, as_of, view), bins, span)
+    span = None if view or ledger_dir else charts.balance_range(load_bills(spark, inputs))
+    histogram = charts.balance_histogram(load_accounts(spark, inputs, as_of, view, ledger_dir=ledger_dir), bins, span)
     return OutputFolder(spark, output_dir).store(BALANCE_HISTOGRAM, histogram)
 
 
 def risk_matrix_points(
-    spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output_dir: str | None = None,
+    ledger_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Store the risk matrix's data: every account's days past due, balance and tier."""
-    return OutputFolder(spark, output_dir).store(RISK_MATRIX, charts.risk_matrix(load_accounts(spark, inputs, as_of)))
+    points = charts.risk_matrix(_tiered(spark, inputs, ledger_dir, as_of))
+    return OutputFolder(spark, output_dir).store(RISK_MATRIX, points)
 
 
 def risk_matrix_sample(
-    spark: SparkSession, inputs: Inputs, *, as_of: date = REPORTING_DATE, per_tier: int = 500, seed: int = SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    ledger_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    per_tier: int = 500,
+    seed: int = SEED,
 ) -> DataFrame:
     """Draw few enough risk matrix points from every tier to plot them, with weights."""
-    return charts.risk_matrix_sample(load_accounts(spark, inputs, as_of), per_tier, seed)
+    if ledger_dir:
+        accounts = with_row_draw(published_ledger(spark, ledger_dir), seed)
+    else:
+        ledger, registry = load_checked(spark, inputs, spread=False)
+        accounts = unify(with_row_draw(ledger, seed), flagged_debtors(registry), as_of)
+    return charts.risk_matrix_sample(accounts, per_tier)
 
 
-def _load_bills(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return with_balance_and_profit(load(spark, inputs, "master_ledger"))
+def _tiered(
+    spark: SparkSession, inputs: Inputs, ledger_dir: str | None, as_of: date = REPORTING_DATE, view: str | None = None
+) -> DataFrame:
+    """The accounts for a report that looks at tiers and at true flags and alerts, but not at false ones."""
+    return load_accounts(spark, inputs, as_of, view, ledger_dir=ledger_dir, only_true_flags=True)
 
 
 JOBS = (
+    published_ledger_reports,
     tier_exposure,
     portfolio_kpis,
     portfolio_summary,

@@ -1,6 +1,6 @@
 """What the jobs in ``reports`` return with their default options, in DuckDB SQL."""
 
-from duebook.plans.ledger_sql import WITH_LEDGER
+from duebook.plans.ledger_sql import UNIFIED_LEDGER_IN_RAND_SQL, WITH_LEDGER
 
 TIER_EXPOSURE_SQL = f"""{WITH_LEDGER}
 SELECT risk_tier, count(*) AS accounts, coalesce(sum(remaining_balance), 0) AS total_outstanding,
@@ -94,3 +94,29 @@ FROM binned GROUP BY ALL
 """
 
 RISK_MATRIX_POINTS_SQL = f"{WITH_LEDGER} SELECT debtor_id, days_past_due, remaining_balance, risk_tier FROM ledger"
+
+RAND_REPORTS_SQL = f"""
+WITH ledger AS ({UNIFIED_LEDGER_IN_RAND_SQL}), covered AS (
+    SELECT 'scope' AS report, 'all' AS item, * FROM ledger
+    UNION ALL SELECT 'scope', 'alerted', * FROM ledger WHERE critical_alert
+    UNION ALL SELECT 'scope', 'blacklisted', * FROM ledger WHERE is_blacklisted
+    UNION ALL SELECT 'scope', 'external_debts', * FROM ledger WHERE has_external_debts
+    UNION ALL SELECT 'tier', risk_tier, * FROM ledger
+    UNION ALL SELECT 'month', coalesce(billing_month::VARCHAR, 'NA'), * FROM ledger
+    UNION ALL SELECT 'top', place::VARCHAR, * EXCLUDE (place)
+              FROM (SELECT row_number() OVER (ORDER BY remaining_balance DESC, debtor_id, net_profit) AS place, *
+                    FROM ledger QUALIFY place <= 5)
+    UNION ALL BY NAME SELECT 'scope' AS report, unnest(['all', 'alerted', 'blacklisted', 'external_debts']) AS item
+), totals AS (
+    SELECT report, item, max(debtor_id) FILTER (report = 'top') AS debtor_id, count(risk_tier) AS accounts,
+           count(*) FILTER (critical_alert) AS critical_alerts,
+           coalesce(sum(remaining_balance), 0) AS total_outstanding, coalesce(sum(net_profit), 0) AS total_net_profit,
+           (sum(remaining_balance) * 100)::HUGEINT AS cents, nullif(count(remaining_balance), 0) AS balances
+    FROM covered GROUP BY report, item
+)
+SELECT * EXCLUDE (cents, balances),
+       ((sign(cents) * ((2 * abs(cents) + balances) // (2 * balances)))::DECIMAL(30,0) * 0.01)::DECIMAL(26,2)
+           AS average_balance,
+       if(total_net_profit >= 0, 'Profit', 'Loss') AS result, 'ZAR' AS currency
+FROM totals
+"""

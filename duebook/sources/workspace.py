@@ -7,7 +7,8 @@ from functools import cache
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.errors import DuebookError
 from duebook.sources.filesystem import child, hadoop_path
@@ -48,10 +49,11 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a reliable checkpoint. Unlike ``staged``, it keeps their partitions and order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def staged_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``staged``, with the rows counted on the way."""
+    seen = Observation()
+    stored = staged(rows.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
 
 
 @cache

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from duebook.errors import DuebookError, RefusedQueryError
 from duebook.operators import browse, reports, sql_access
 from duebook.operators.frames import constant_table, union_all
-from duebook.plans import dashboard, dashboard_sql, ledger, ledger_sql
+from duebook.plans import dashboard, dashboard_sql, ledger, ledger_sql, reports_sql
 from duebook.schemas import ACCOUNT_COLUMNS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     input_rows,
     job_name,
+    plan_of,
     read_csv_output,
     rows_of,
     run_sql,
@@ -32,6 +33,7 @@ def accounts(spark, odd_data):
     [
         (dashboard.dashboard_refresh, dashboard_sql.DASHBOARD_FIGURES_SQL),
         (dashboard.dashboard_rand_ledger, dashboard_sql.RAND_LEDGER_SQL),
+        (dashboard.dashboard_table_requests, dashboard_sql.TABLE_PAGES_SQL),
         (dashboard.accounts_page, dashboard_sql.ACCOUNTS_PAGE_SQL),
         (dashboard.account_search, dashboard_sql.ACCOUNT_SEARCH_SQL),
         (dashboard.accounts_display_export, dashboard_sql.ACCOUNTS_DISPLAY_SQL),
@@ -115,6 +117,10 @@ def test_search_terms_are_literal_and_stay_within_a_column(accounts):
         "BEGIN DROP VIEW ledger; END",
         "SELECT TRANSFORM(debtor_id) USING /* a */ 'mkdir {folder}' FROM ledger",
         "SELECT java_method('java.lang.System', 'getProperty', 'user.name')",
+        "SELECT 1 AS `'`, reflect('java.lang.System', 'getProperty', 'user.name'), 2 AS `'`",
+        "SELECT IDENTIFIER('try_' || 'reflect')('java.lang.System', 'getProperty', 'user.name')",
+        "WITH x AS (SELECT reflect('java.lang.Math', 'random') AS r) SELECT * FROM ledger WHERE '1' IN (FROM x)",
+        "SELECT (SELECT max(reflect('java.lang.Math', 'random')) FROM ledger)",
         "SELECT credit_score FROM ledger",
     ],
 )
@@ -192,8 +198,58 @@ def test_a_query_that_fails_while_running_is_refused_without_stopping_the_others
         (1, "SELECT (SELECT net_profit FROM ledger) AS net_profit"),
         (2, "SELECT remaining_balance / 0 AS remaining_balance FROM ledger"),
         (3, "SELECT 1.5 AS net_profit, 2 AS net_profit"),
+        (4, "SELECT CAST(debtor_name AS BIGINT) AS debtor_id FROM ledger"),
+        (5, "SELECT debtor_id FROM ledger UNION ALL SELECT CAST(debtor_name AS BIGINT) FROM ledger"),
+        (6, "SELECT coalesce(CAST(debtor_name AS BIGINT), 0) FROM ledger"),
+        (7, "SELECT map(1, net_profit), 2 AS net_profit FROM IDENTIFIER('ledger') WHERE debtor_id = 3"),
     ]
     figures = sql_access.saved_query_figures(constant_table(spark, saved, "query_id long, sql_text string"), accounts)
     assert [(row[1], row[5]) for row in rows_of(figures)] == [
-        ("refused", None), ("refused", None), ("ok", Decimal("1.5"))
+        ("refused", None), ("refused", None), ("ok", Decimal("1.5")), *[("refused", None)] * 3, ("ok", 2)
     ]
+
+
+def test_a_callers_columns_may_have_any_names(spark, odd_data):
+    def result(columns):
+        sql = f"SELECT {columns} FROM ledger WHERE debtor_id = 4"
+        return dashboard.ledger_sql_large_alerts(spark, odd_data, sql=sql)
+
+    ranked = result("remaining_balance, remaining_balance * 16.5, Remaining_Balance")
+    assert [tuple(row) for row in ranked.collect()] == [(9000, 148_500, 9000, 1), (0, 0, 0, 2)]
+    assert result("remaining_balance, 7 AS Balance_Rank").columns == ["remaining_balance", "Balance_Rank"]
+
+
+def test_a_page_can_be_searched_and_the_export_filters_in_rand(spark, odd_data):
+    page = dashboard.accounts_page(spark, odd_data, search="SEVER", page=2, page_size=3)
+    assert [(row.place, row.debtor_id, row.debtor_name) for row in page.collect()] == [(4, 2, None)]
+    view = "SELECT * FROM ledger WHERE remaining_balance = 3300"
+    assert dashboard.accounts_display_export(spark, odd_data, view=view).first().remaining_balance == "R 3,300.00"
+
+
+def test_the_dashboards_views_do_not_parse_the_csv_again(spark, odd_data):
+    assert "Scan csv" not in plan_of(dashboard.dashboard_refresh(spark, odd_data))
+
+
+def test_the_panels_of_saved_queries_are_the_reports_over_their_rows(spark, any_data):
+    accounts, expected = run_sql(ledger_sql.UNIFIED_LEDGER_SQL, any_data), []
+    for number, sql in input_rows(any_data, "saved_queries"):
+        if figures_in_duckdb(sql, accounts)[0] == "ok":
+            expected += [(number, *row) for row in panels_in_duckdb(sql, accounts)]
+    found = rows_of(dashboard.filtered_view_histogram(spark, any_data))
+    assert found == [(*row[:4], *map(pytest.approx, row[4:6]), *row[6:]) for row in sorted(expected)]
+
+
+def panels_in_duckdb(sql, accounts):
+    with duckdb.connect() as connection:
+        view = connection.register("ledger", accounts).sql(sql).arrow().read_all()
+        connection.register("ledger", view)
+
+        def report(sql, *needed):
+            has_columns = {"remaining_balance", "critical_alert", *needed} <= set(map(str.lower, view.column_names))
+            over_view = sql.replace(ledger_sql.WITH_LEDGER, "WITH _ AS (SELECT 1)")
+            return connection.sql(over_view).fetchall() if has_columns else []
+
+        bins = report(reports_sql.BALANCE_HISTOGRAM_SQL)
+        alerts = report(reports_sql.ALERT_FEED_SQL, "debtor_id", "debtor_name", "days_past_due")
+    feed = [("alert_feed", place, "Critical Alert", None, None, None, *account) for place, *account in alerts]
+    return [("histogram", *each, *[None] * 6) for each in bins] + feed

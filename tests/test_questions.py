@@ -1,15 +1,14 @@
 import uuid
 from collections import Counter
 
-import duckdb
 import pytest
 
-from duebook.operators import offline_replies
+from duebook.errors import DuebookError
 from duebook.operators.assistant import TextModel, ask_model
 from duebook.operators.frames import constant_table
-from duebook.plans import ledger_sql, questions, questions_sql
+from duebook.plans import questions, questions_sql
 from tests import sample_tables
-from tests.support import assert_matches_sql, input_rows, job_name, rows_of, run_sql, write_tables
+from tests.support import assert_matches_sql, job_name, rows_of
 
 
 @pytest.mark.parametrize(
@@ -61,77 +60,28 @@ def test_a_model_is_asked_once_per_prompt_and_again_after_a_failure(spark, tmp_p
     assert Counter(call.name.split("-")[0] for call in tmp_path.iterdir()) == {"easy": 1, "flaky": 2, "broken": 3}
 
 
-def test_open_answers_come_from_the_model_or_else_from_keywords_or_the_context(spark, odd_data):
+def test_open_answers_come_from_the_model_or_else_from_the_questions_own_figures(spark, odd_data):
     # A made-up model that fails on two questions.
     def reply(prompt):
-        if prompt.endswith(("hello", "Total accounts")):
+        if prompt.endswith(("hello", "please stop")):
             raise RuntimeError("over quota")
         return "Noted."
 
     answers = rows_of(questions.open_question_answers(spark, odd_data, model=TextModel("test", reply, attempts=1)))
     assert answers[0] == (0, "alerted", None, "Noted.", "test", None)
-    assert answers[5][3:] == ("The portfolio holds 19 accounts.", "keywords", "RuntimeError: over quota")
-    assert "Accounts: 19" in answers[7][3] and answers[7][4] == "context"
+    for *_, answer, source, error in answers[6:8]:
+        assert "Accounts: 19" in answer and "Huge" not in answer
+        assert (source, error) == ("context", "RuntimeError: over quota")
     assert answers[14][3] == "The ledger has no account of that debtor.\nNoted."
 
 
-def test_without_a_model_keywords_answer_first_and_matching_figures_next(spark, odd_data):
-    answers = rows_of(questions.open_question_answers(spark, odd_data))
-    assert answers[2][3:] == ("8 of the 19 accounts belong to blacklisted debtors.", "keywords", None)
-    assert answers[17][3] == "Figures for debtor 5:\nCritical alerts (flagged and still owing): 2"
-    assert answers[17][4] == "offline line picker"
+def test_every_question_is_answered_from_its_own_prompt(spark, any_data):
+    answers = rows_of(questions.open_question_answers(spark, any_data, model=TextModel("echo", str)))
+    prompts = rows_of(questions.question_prompts(spark, any_data))
+    assert [row[:3] for row in answers] == [row[:3] for row in prompts]
+    assert all(answer[3].endswith(prompt[-1]) for answer, prompt in zip(answers, prompts))
 
 
-def test_every_question_gets_one_open_answer(spark, any_data):
-    answers = rows_of(questions.open_question_answers(spark, any_data))
-    assert [row[0] for row in answers] == [row[0] for row in input_rows(any_data, "questions")]
-    assert all(answer and error is None for *_, answer, _, error in answers)
-
-
-# Made-up chat requests.
-@pytest.mark.parametrize(
-    "request_text, condition",
-    [
-        ("Show alerts with a balance over R5,000.50", "critical_alert AND remaining_balance > 5000.50"),
-        ("who is more than 90 days late and not on the blacklist?", "NOT (is_blacklisted) AND days_past_due > 90"),
-        ("Severe, under 100.", "risk_tier = 'Severe' AND remaining_balance < 100"),
-        ("Is there a glossary?", "NONE"),
-    ],
-)
-def test_the_phrasebook(request_text, condition):
-    prompt = f"Instructions that mention Severe and critical.\n\nRequest: {request_text}"
-    assert offline_replies.phrasebook().reply(prompt) == condition
-
-
-def test_chat_results_are_the_rows_that_their_sql_selects(spark, any_data, tmp_path):
-    accounts = questions.chat_filtered_ledger(spark, any_data, output_dir=tmp_path)
-    requests = input_rows(tmp_path, "chat_requests")
-    assert [row[0] for row in requests] == [row[0] for row in input_rows(any_data, "questions")]
-    asked = Counter(sql for _, status, sql, _ in requests if status == "ok")
-    found = {sql: [] for sql in asked}
-    for _, times, sql, *account in rows_of(accounts):
-        assert times == asked[sql]
-        found[sql].append(tuple(account))
-    with duckdb.connect() as connection:
-        connection.from_arrow(run_sql(ledger_sql.UNIFIED_LEDGER_SQL, any_data)).create("ledger")
-        for sql, rows in found.items():
-            assert Counter(rows) == Counter(connection.sql(sql).fetchall())
-
-
-def test_a_faulty_translation_refuses_only_its_own_request(spark, tmp_path):
-    # Made-up requests, and a model that echoes them as their own translation.
-    texts = [
-        "```sql\nledger.net_profit < 0;\n```",
-        "debtor_id IN (SELECT max(debtor_id) FROM ledger)",
-        "1 = 1; DROP VIEW ledger",
-        "credit_score < 500",
-        "CAST(debtor_name AS INT) = 1",
-        "reflect('java.lang.System', 'getProperty', 'user.name') = ''",
-        "NONE",
-    ]
-    data = write_tables(tmp_path, **sample_tables.ODD_ROWS | {"questions": list(enumerate(texts))})
-    echo = TextModel("echo", lambda prompt: prompt.partition("Request: ")[2])
-    accounts = questions.chat_filtered_ledger(spark, data, output_dir=tmp_path / "out", model=echo)
-    assert Counter(row.first_question_id for row in accounts.collect()) == {0: 8, 1: 1}
-    statuses = [row[1] for row in input_rows(tmp_path / "out", "chat_requests")]
-    assert statuses == ["ok", "ok", "refused", "refused", "refused", "refused", "no_filter"]
+def test_open_answers_need_a_model(spark, odd_data):
+    with pytest.raises(DuebookError, match="need a language model"):
+        questions.open_question_answers(spark, odd_data)

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook.operators import sampling
 from duebook.operators.frames import constant_table
-from duebook.operators.ranking import with_rank
-from tests.support import assert_same_rows
+from duebook.operators.ranking import SortKey, rows_at, totals_ahead, with_rank
+from duebook.plans import reports
+from tests.support import assert_same_rows, plan_of, rows_of
 
 GROUPED_VALUES = st.lists(st.tuples(st.sampled_from("abc"), st.none() | st.integers(-9, 9)), max_size=80)
 
@@ -34,13 +36,35 @@ def test_ranks_are_right_when_one_value_holds_a_third_of_the_rows(spark, as_on_a
 def test_ranking_sorts_the_rows_and_spreads_ties_over_tasks(spark):
     value = F.when(F.col("id") % 4 > 0, 3000).when(F.col("id") % 8 > 0, F.col("id"))
     rows = spark.range(8000, numPartitions=8).select(value.alias("value"), (F.col("id") % 3).alias("next"))
-    ranked = with_rank(rows, "value", "rank", then=[F.asc("next")]).withColumn("task", F.spark_partition_id()).collect()
+    ranked = with_rank(rows, "value", "rank", then=["next"]).withColumn("task", F.spark_partition_id()).collect()
     assert [row[:2] for row in ranked] == list(map(tuple, rows.orderBy(F.desc("value"), "next").collect()))
     values = [row.value for row in ranked]
     assert all(row.rank == (row.value and values.index(row.value) + 1) for row in ranked)
     assert max(Counter(row.task for row in ranked).values()) < 2000
 
 
+def exchanges_carrying(rows, column):
+    """How many shuffles of the plan move the column."""
+    return sum(f"{column}#" in columns for columns in re.findall(r"\) Exchange\nInput \S+ (.*)", plan_of(rows)))
+
+
+def test_ranks_totals_and_deep_pages_shuffle_their_rows_once(spark, as_on_a_cluster):
+    rows = spark.range(5000).select("id", F.hex("id").alias("payload"))
+    largest_first = [SortKey("id", descending=True)]
+    assert exchanges_carrying(with_rank(rows, "id", "rank"), "payload") == 1
+    totals, page = totals_ahead(rows, largest_first, ["id"]), rows_at(rows, largest_first, 2001, 2002)
+    assert exchanges_carrying(totals, "payload") == exchanges_carrying(page, "payload") == 1
+    assert [row[2] for row in rows_of(totals)] == [sum(range(number + 1, 5000)) for number in range(5000)]
+    assert rows_of(page) == [(2001, 2999, "BB7"), (2002, 2998, "BB6")]
+
+
+def test_slices_can_end_on_any_text_or_number(spark, as_on_a_cluster):
+    texts, numbers = [None, "", '"', "\\", "\n", "é", "😀"], [None, math.nan, math.inf, -math.inf, 0.1, 1e-300]
+    rows = constant_table(spark, [(text, number) for text in texts for number in numbers] * 3, "text string, x double")
+    expected = rows.withColumn("rank", F.expr("if(x IS NULL, NULL, bigint(rank() OVER (ORDER BY x DESC)))"))
+    assert_same_rows(with_rank(rows, "x", "rank", then=["text"]).drop("x"), expected.drop("x"))
+
+
 @pytest.mark.parametrize(
     "n, sizes", [(0, (0, 0, 0)), (1, (0, 0, 1)), (10, (7, 1, 2)), (90, (62, 14, 14)), (100, (70, 15, 15))]
 )
@@ -80,8 +104,17 @@ def test_impossible_shares_are_refused(spark):
 
 def test_a_stratum_sample_has_the_exact_size_and_is_spread_evenly(spark):
     rows = spark.range(50_030).withColumn("kind", F.when(F.col("id") < 50_000, "large").otherwise("small"))
-    drawn = sampling.sample_strata(rows, "kind", ["large", "small", "absent"], 500).collect()
+    drawn = sampling.sample_strata(sampling.with_row_draw(rows), "kind", ["large", "small", "absent"], 500).collect()
     assert Counter((row.kind, row.stratum_rows) for row in drawn) == {("large", 50_000): 500, ("small", 30): 30}
     ids = sorted({row.id for row in drawn if row.kind == "large"})
     assert len(ids) == 500
     assert max(abs(value / 50_000 - place / 500) for place, value in enumerate(ids)) < 0.08
+
+
+def test_the_risk_matrix_is_sampled_straight_from_the_raw_tables_on_either_route(spark, medium_data, request):
+    broadcast = reports.risk_matrix_sample(spark, medium_data, per_tier=20).toArrow()
+    request.getfixturevalue("as_on_a_cluster")
+    shuffled = reports.risk_matrix_sample(spark, medium_data, per_tier=20)
+    files_read = {path.rpartition("/")[2] for path in shuffled.inputFiles()}
+    assert files_read == {"master_ledger.parquet", "risk_registry.parquet"}
+    assert_same_rows(shuffled, broadcast)
