@@ -40,11 +40,15 @@ class HistoryMapping(Protocol):
 
 @dataclass(frozen=True)
 class RecoveryMapping:
-    """Debts with a forecast and an actual recovery. Any recovery counts as repayment."""
+    """Debts with a forecast and an actual recovery. Any recovery counts as repayment.
+
+    Only the threshold study reads the ``strategy`` column.
+    """
 
     record_id: str = "id"
     expected: str = "expected_recovery_amount"
     actual: str = "actual_recovery_amount"
+    strategy: str = "recovery_strategy"
 
     @property
     def schema(self) -> StructType:
@@ -52,6 +56,10 @@ class RecoveryMapping:
             [text_field(self.record_id), StructField(self.expected, MONEY), StructField(self.actual, MONEY)]
         )
 
+    @property
+    def study_schema(self) -> StructType:
+        return StructType([*self.schema, text_field(self.strategy)])
+
     def values(self, history: DataFrame) -> Mapping[str, Column]:
         return {
             "record_id": named(self.record_id),

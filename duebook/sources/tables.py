@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 
 from duebook.defaults import MISSING
 from duebook.errors import UnreadableSourceError
+from duebook.functions.text import named
 from duebook.schemas import INPUT_SCHEMAS
 from duebook.sources.filesystem import child, exists
 from duebook.sources.validation import conform_table, conform_text
+from duebook.sources.workspace import staged_with_count
 
 # A path, or rows that the caller has already opened, such as ``spark.table("finance.ledger")``.
 Source = str | DataFrame
@@ -60,10 +62,15 @@ def read_table(spark: SparkSession, source: Source | None, schema: StructType, n
 
 
 def try_table(spark: SparkSession, source: Source | None, schema: StructType, name: str) -> tuple[DataFrame, int]:
-    """``read_table`` and its row count. Counting opens every file, so damage shows now and not in a later job."""
+    """``read_table`` and its row count. Every value is decoded, so damage shows now and not in a later job.
+
+    CSV is staged on the way, so that later passes need not parse it again.
+    """
     rows = read_table(spark, source, schema, name)
     with reporting_file_faults(source):
-        return rows, rows.count()
+        if not isinstance(source, DataFrame) and is_csv(source):
+            return staged_with_count(rows)
+        return rows, rows.agg(F.count("*"), F.max(F.hash(*map(named, rows.columns)))).first()[0]
 
 
 def read_unchecked(spark: SparkSession, source: Source) -> DataFrame:

@@ -177,3 +177,12 @@ def _kind(arrow_type):
 def job_name(value):
     """Names a parametrised case after its job and leaves the SQL text out."""
     return getattr(value, "__name__", "sql")
+
+
+def with_damaged_table(folder, source_dir, name) -> str:
+    """A data folder in which one table is deliberately corrupted: its footer is sound, but its first page is not."""
+    link_tables(folder, source_dir, *(other for other in TABLE_TYPES if other != name))
+    content = bytearray((Path(source_dir) / f"{name}.parquet").read_bytes())
+    content[4:400] = b"\xff" * 396
+    (Path(folder) / f"{name}.parquet").write_bytes(content)
+    return str(folder)

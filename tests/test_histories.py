@@ -7,7 +7,7 @@ from duebook.plans import histories, histories_sql
 from duebook.plans.histories import History, source_fates, union_sources
 from duebook.schemas import MODELING_DATA
 from tests import sample_tables
-from tests.support import assert_matches_sql, job_name, rows_of, table
+from tests.support import assert_matches_sql, job_name, rows_of, table, with_damaged_table
 
 
 @pytest.mark.parametrize(
@@ -64,6 +64,12 @@ def test_broken_histories_are_skipped_with_a_warning_that_says_why(spark, tmp_pa
         assert source in warning and cause in warning and warning in caplog.text
 
 
+def test_a_history_with_a_damaged_page_is_skipped(spark, small_data, tmp_path, caplog):
+    rows = histories.modeling_data_build(spark, with_damaged_table(tmp_path, small_data, "invoice_delay"))
+    assert {row.source for row in rows.collect()} == {"bank_debt", "collections"}
+    assert "skipped history invoice_delay" in caplog.text
+
+
 def test_without_a_usable_history_the_table_is_empty_but_typed(spark, tmp_path):
     rows = histories.modeling_data_build(spark, tmp_path)
     assert rows.schema == MODELING_DATA and rows.isEmpty()
