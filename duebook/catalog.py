@@ -14,6 +14,7 @@ from duebook.plans import (
     scoring,
     strategy,
     training,
+    updates,
 )
 from duebook.streaming import bills as bill_streams
 from duebook.streaming import deliveries as delivery_streams
@@ -22,6 +23,7 @@ from duebook.streaming import registry as registry_streams
 
 TOPICS = {
     "Whole batch": batch.JOBS,
+    "Scheduled updates": updates.JOBS,
     "Ledger and currency": ledger.JOBS,
     "Delivered files": deliveries.JOBS,
     "Registry": registry.JOBS,

@@ -81,7 +81,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, Decimal):
         add(type=float)
     elif isinstance(default, tuple):
-        add(type=type(default[0]), nargs="+")
+        add(type=_day if isinstance(default[0], date) else type(default[0]), nargs="+")
     elif isinstance(default, Mapping):
         add("a JSON object", type=json.loads, metavar="JSON")
     elif dataclasses.is_dataclass(default):
