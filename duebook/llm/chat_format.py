@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import lookup_join
 from duebook.sources.workspace import staged
 
 SYSTEM = "system"
@@ -41,9 +42,10 @@ def rotate_perspectives(
     ``loss_mask`` and ``n_loss_chars``. The mask lists the participant's own texts with their end markers, as spans of
     code points from 0 with the end excluded.
 
-    No conversation is gathered whole: each ``part`` covers ``turns_per_part`` turn numbers and is rendered for those
-    who speak in it. If repeated turn numbers crowd a part with more rows than that, they are spread by hash over
-    ``overflow`` 0, 1 and so on. No turn is left out and no text is cut.
+    A conversation of up to ``turns_per_part`` rows is one example, however its turns are numbered. A longer one is cut
+    by turn number into ``part``s of about that many, each rendered for those who speak in it. If repeated numbers
+    crowd a part with over twice as many, they are spread by hash over ``overflow`` 0, 1 and so on. No turn is left out
+    and no text is cut.
 
     Repeated rows are rendered once, and ties are ordered by speaker and text. Turns without a number come last in
     part 0, and those without a conversation form one together. A null text is empty, and a null or blank speaker is
@@ -52,7 +54,6 @@ def rotate_perspectives(
     name = F.nullif(F.trim(F.regexp_replace(speaker, r"\s+", " ")), F.lit(""))
     rows = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
         F.struct(
             F.col("turn").isNull().alias("unnumbered"),
             "turn",
@@ -60,7 +61,7 @@ def rotate_perspectives(
             template.defused(F.coalesce("text", F.lit(""))).alias("text"),
         ).alias("said"),
     )
-    parts = _with_overflow(rows, turns_per_part).repartition(*_PART).groupBy(*_PART)
+    parts = _with_parts(rows, turns_per_part).repartition(*_PART).groupBy(*_PART)
     dialogues = parts.agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
     participants = F.array_remove(F.array_distinct("dialogue.speaker"), SYSTEM)
     views = dialogues.withColumn("participant", F.explode(participants)).select(
@@ -78,13 +79,19 @@ def rotate_perspectives(
     return examples.withColumn("n_loss_chars", trained)
 
 
-def _with_overflow(rows: DataFrame, limit: int) -> DataFrame:
-    """Crowded parts are counted without reading any text, and staged so that Spark joins them by their true size."""
-    sizes = rows.groupBy(F.col("conv_id").alias("crowded_id"), F.col("part").alias("crowded_part")).count()
-    crowded = staged(sizes.where(F.col("count") > limit))
-    marked = rows.join(crowded, F.expr("conv_id <=> crowded_id AND part = crowded_part"), "left")
-    overflow = F.pmod(F.xxhash64("said"), F.coalesce(F.ceil(F.col("count") / limit), F.lit(1)))
-    return marked.select("conv_id", "part", overflow.alias("overflow"), "said")
+def _with_parts(rows: DataFrame, limit: int) -> DataFrame:
+    """Add ``part`` and ``overflow``. Only the few groups that must be cut are staged, and no text is read for that."""
+    turn, count = F.col("said.turn").cast("double"), F.col("count")
+
+    def with_large_groups(grouped: DataFrame, keys: list[str], most: int, *figures: Column) -> DataFrame:
+        large = staged(grouped.groupBy(keys).agg(F.count("*").alias("count"), *figures).where(count > most))
+        return lookup_join(grouped, large, keys, match_nulls=True)
+
+    extents = with_large_groups(rows, ["conv_id"], limit, F.min(turn).alias("first"), F.max(turn).alias("last"))
+    place = (turn - F.col("first")) * (count / (F.col("last") - F.col("first") + 1))
+    parts = extents.select("conv_id", F.zeroifnull(F.floor(place / limit)).alias("part"), "said")
+    overflow = F.zeroifnull(F.pmod(F.xxhash64("said"), F.ceil(count / limit))).alias("overflow")
+    return with_large_groups(parts, ["conv_id", "part"], 2 * limit).select("conv_id", "part", overflow, "said")
 
 
 def _render(said: Column, template: ChatTemplate) -> Column:

@@ -57,6 +57,18 @@ def test_a_huge_conversation_is_cut_into_parts_that_hold_every_turn(spark):
     assert sorted(int(text[:-2], 2) for row in examples for text in trained(row)) == list(range(6000))
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    rows = [(1, turn, "ab"[place % 2], str(place)) for place, turn in enumerate([-1, 0, 511, 512, 2**62])]
+    examples = rotate_perspectives(turns(spark, rows), template=BRACKETS).collect()
+    assert {row.participant: trained(row) for row in examples} == {"a": ["0>>", "2>>", "4>>"], "b": ["1>>", "3>>"]}
+
+
+def test_a_long_conversation_with_gaps_in_its_numbers_is_cut_in_order(spark):
+    rows = [(1, 7 + 1000 * place, "a", str(place)) for place in range(30)]
+    examples = rotate_perspectives(turns(spark, rows), template=BRACKETS, turns_per_part=10).orderBy("part").collect()
+    assert [trained(row) for row in examples] == [[f"{10 * part + n}>>" for n in range(10)] for part in range(3)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a", "last"), (1, 0, "b", "tie"), (1, 0, "a", None), (1, 0, "b", "tie")]
     rows += [(2, 0, "system", "alone"), (None, -1, None, LONG_TEXT), (None, -2, " ", "")]
