@@ -8,9 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from duebook.llm.frames import counted
+from duebook.operators.joins import lookup_join
 from duebook.operators.sizing import shuffle_partitions
-from duebook.sources.workspace import staged
+from duebook.sources.workspace import staged, staged_with_count
 
 ADDED_COLUMNS = ("repetition_rate", "copies", "copy", "shuffle_key")
 # One task writes at most this many copies of a document; further ones are dealt out to other tasks.
@@ -45,9 +45,9 @@ def mix_sources(
     rates, highest = _rate_table(docs, weights, exponent, epochs)
 
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
-    packed = docs.select(F.struct("*").alias("doc"), identity.alias("identity"))
+    packed = docs.select(F.struct("*").alias("doc"), "source", identity.alias("identity"))
     uniform = (F.shiftrightunsigned("identity", 12) + 0.5) / 2.0**52
-    drawn = packed.join(rates, F.col("doc.source").eqNullSafe(F.col("source"))).select(
+    drawn = lookup_join(packed, rates, ["source"], "inner", match_nulls=True).select(
         "doc",
         "identity",
         "repetition_rate",
@@ -69,7 +69,7 @@ def _rate_table(
     sizes = docs.groupBy("source").agg(F.sum(F.greatest(F.length("text"), F.lit(1))).alias("size"))
     weight = F.pow("size", exponent) if weights is None else _listed_weight(weights)
     totals, extremes = Observation(), Observation()
-    weighted, sources = counted(
+    weighted, sources = staged_with_count(
         sizes.withColumn("weight", weight).observe(totals, F.sum("size").alias("size"), F.sum("weight").alias("weight"))
     )
     if sources and not totals.get["weight"]:

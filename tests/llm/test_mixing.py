@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import mixing, queries
 from tests.llm.corpus import documents
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,12 @@ def test_the_order_is_one_shuffle_that_depends_on_the_seed_but_not_on_the_layout
     assert mixed.equals(order(uneven.repartition(3))) and not mixed.equals(order(uneven, seed=1))
 
 
+def test_rates_that_cannot_be_broadcast_give_the_same_mixture(spark, uneven):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_shuffle = mixing.mix_sources(uneven).toArrow()
+    assert_same_rows(by_shuffle, mixing.mix_sources(uneven))
+
+
 def test_a_very_high_rate_neither_underflows_nor_loses_copies(spark):
     mixed = mixing.mix_sources(documents(spark, ["a", "b"]), epochs=5000).toPandas()
     for _, copies in mixed.groupby("doc_id")["copy"]:
