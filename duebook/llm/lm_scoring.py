@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ MAX_BROADCAST_BYTES = 192 * MEGABYTE
 PSEUDO_COUNT = 0.1
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+_SHARD_CONTENTS = ("filter", "words", "word_counts")
 # The lowest bit of a key tells single words from longer n-grams.
 _WORD_BIT = np.uint64(1)
 # Keys in order -> their counts from the filter, and the exact counts of those that are words.
@@ -160,11 +163,13 @@ def _by_shard(keys: np.ndarray, shards: int, **beside: np.ndarray) -> dict[str,
     """Sorted keys, and values that go with them, as one packed row per shard."""
     shard = _shard_of(keys, shards)
     starts = run_starts(shard)
-    columns = {"shard": pa.array(shard[starts])}
-    for name, values in {"keys": keys, **beside}.items():
-        offsets = (np.append(starts, len(keys)) * values.itemsize).astype(np.int32)
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, values))])
-    return columns
+    packed = {name: _pack(values, np.append(starts, len(keys))) for name, values in {"keys": keys, **beside}.items()}
+    return {"shard": pa.array(shard[starts]), **packed}
+
+
+def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = map(pa.py_buffer, ((offsets * values.itemsize).astype(np.int32), values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
 def _unpack(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -250,19 +255,19 @@ def _ask(batches: Iterable[pa.RecordBatch], totals: CorpusTotals) -> Iterator[pa
 
 
 def _answer(batches: Iterable[pa.RecordBatch], totals: CorpusTotals) -> Iterator[pa.RecordBatch]:
+    """Probe a shard for all its requests of a batch at once, since in a large model each has only a few keys."""
     held = None
     for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if held is None or held.first != row["shard"]:
-                stored = (row[name] or b"" for name in ("filter", "words", "word_counts"))
-                bits, words, counts = (np.frombuffer(content, np.uint64) for content in stored)
-                held = _Shards(totals, row["shard"], Ragged(bits, offsets_of([len(bits)])), words, counts)
-            if row["block"] is not None:
-                estimates, exact = (found.tobytes() for found in held.look_up(np.frombuffer(row["keys"], np.uint64)))
-                answers.append({"block": row["block"], "shard": row["shard"], "estimates": estimates, "exact": exact})
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
+        shards = batch["shard"].to_numpy()
+        for start, end in pairwise([*run_starts(shards), len(shards)]):
+            rows = batch[start:end]
+            if held is None or held.first != shards[start]:
+                bits, words, counts = (_unpack(rows[name].drop_null(), np.uint64) for name in _SHARD_CONTENTS)
+                held = _Shards(totals, shards[start], Ragged(bits, offsets_of([len(bits)])), words, counts)
+            block, shard, keys = rows.select(["block", "shard", "keys"]).drop_null().columns
+            offsets = offsets_of(pc.binary_length(keys).to_numpy() // 8)
+            estimates, exact = (_pack(found, offsets) for found in held.look_up(_unpack(keys, np.uint64)))
+            yield pa.record_batch({"block": block, "shard": shard, "estimates": estimates, "exact": exact})
 
 
 def _score_blocks(batches: Iterable[pa.RecordBatch], totals: CorpusTotals) -> Iterator[pa.RecordBatch]:
