@@ -18,7 +18,7 @@ from duebook.llm.block_max import BlockMaxIndex, Sparse
 from duebook.llm.frames import lookup_side, text_hash, without
 from duebook.llm.tasks import per_text
 from duebook.llm.texts import filled, ngrams, terms
-from duebook.llm.vocabulary import Vocabulary
+from duebook.llm.vocabulary import Vocabulary, document_frequencies
 from duebook.operators.frames import union_all
 from duebook.operators.sizing import MEGABYTE
 from duebook.sources.workspace import staged
@@ -177,7 +177,7 @@ def _index(own: pa.Table, all_items: DataFrame, n_items: int, rule: LeakRule) ->
     """Index some items. Term statistics come from all of them, so a score does not depend on the split into parts."""
     words, question_lengths = terms(filled(own["text"])), terms(filled(own["question"])).lengths
     vocabulary = Vocabulary(np.unique(words.values))
-    holders = vocabulary.document_frequencies(all_items)
+    holders = document_frequencies(all_items, len(vocabulary), lambda texts: vocabulary.frequencies(terms(texts)))
     idf = np.log1p((n_items - holders + 0.5) / (holders + 0.5))
 
     piece_items, pieces = _pieces(words, question_lengths, rule)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from duebook.llm.arrays import GOLDEN, Ragged, mix, ranges, run_starts
+from duebook.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_starts
 
 # Texts are worked on in chunks of about this size, which bounds a task's memory whatever Spark's batch size is.
 CHUNK_BYTES = 1 << 20
@@ -56,9 +56,16 @@ def lowered_words(texts: pa.LargeStringArray) -> Ragged:
 
 def terms(texts: pa.LargeStringArray) -> Ragged:
     """Words for searching: runs of letters and digits of any script, without regard to case or punctuation."""
-    folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    text = utf8(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "))
-    return _hash_runs(text, np.frombuffer(text.values.tobytes().translate(_TERM_BYTES), bool))
+    return _hash_runs(*_folded(texts))
+
+
+def spelled_terms(texts: pa.LargeStringArray) -> tuple[pa.StringArray, Ragged]:
+    """The distinct ``terms`` as strings, and each text's terms as places among those."""
+    text, inside = _folded(texts)
+    starts, lengths = _runs(text, inside)
+    buffers = map(pa.py_buffer, (offsets_of(lengths).astype(np.int32), text.values[inside]))
+    spelled = pa.StringArray.from_buffers(len(starts), *buffers).dictionary_encode()
+    return spelled.dictionary, Ragged(spelled.indices.to_numpy(), np.searchsorted(starts, text.offsets))
 
 
 def ngrams(tokens: Ragged, longest: int) -> list[np.ndarray]:
@@ -76,15 +83,26 @@ def preceding(rows: Ragged, at_start: float | np.generic) -> np.ndarray:
     return before
 
 
-def _hash_runs(text: Ragged, inside: np.ndarray) -> Ragged:
-    """Hash each run of bytes marked ``inside``, eight bytes at a time."""
+def _folded(texts: pa.LargeStringArray) -> tuple[Ragged, np.ndarray]:
+    """The bytes of the texts in lower case, and which of them belong to a letter or digit."""
+    folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+    text = utf8(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "))
+    return text, np.frombuffer(text.values.tobytes().translate(_TERM_BYTES), bool)
+
+
+def _runs(text: Ragged, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of bytes marked ``inside``. No run goes on into the next text."""
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
     opens[text.firsts], closes[text.lasts] = inside[text.firsts], inside[text.lasts]
     starts = np.flatnonzero(opens)
-    lengths = np.flatnonzero(closes) + 1 - starts
+    return starts, np.flatnonzero(closes) + 1 - starts
 
+
+def _hash_runs(text: Ragged, inside: np.ndarray) -> Ragged:
+    """Hash each run of bytes marked ``inside``, eight bytes at a time."""
+    starts, lengths = _runs(text, inside)
     padded = np.concatenate((text.values, np.zeros(8, np.uint8)))
     eight_bytes_at = np.ndarray(len(text.values), "<u8", padded, strides=(1,))
     hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)])

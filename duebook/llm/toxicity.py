@@ -1,11 +1,14 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A few abusive words hardly move the cosine of two long texts. The vectors therefore have only the terms that the
-labels tie to toxicity, as in Yang and Pedersen (1997). The search among them is exact.
+A few abusive words hardly move the cosine of two long texts. So only the stems that the labels tie to toxicity are
+terms of their own, as in Yang and Pedersen (1997), and all other words count as one further term. A cosine then says
+whether two texts have the same abuse, and as much of it. The search among these vectors is exact.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,28 +18,29 @@ from pyspark.sql import functions as F
 
 from duebook.llm.arrays import Ragged, list_column, struct_column
 from duebook.llm.block_max import BlockMaxIndex, Sparse
-from duebook.llm.tasks import per_text
-from duebook.llm.texts import terms
+from duebook.llm.stems import WORD_END, StemCounts, count_stems
+from duebook.llm.tasks import per_text, ship_library
+from duebook.llm.texts import chunks
 from duebook.llm.training import labelled_sample
-from duebook.llm.vocabulary import Vocabulary, distinct_terms
+from duebook.llm.vocabulary import document_frequencies
 from duebook.sources.workspace import staged
 
 BLOCK_SIZE = 64
-# The likelihood-ratio statistic that a term needs. Chance gives it about once in ten thousand times.
-SIGNIFICANCE = 15.0
-# An example that has this many chosen terms is explained, and no longer speaks for further ones.
+# An example speaks for a stem if it has it once in so many words. A long text has almost any stem by chance.
+WORDS_PER_USE = 500
+# An example that has this many chosen stems is explained, and no longer speaks for further ones.
 EXPLAINED_AT = 4
-# A vote weighs 1 / (cosine distance + this), so that an identical example does not outvote all others.
-_NEAREST_DISTANCE = 0.25
+# A vote weighs 1 / (cosine distance + this).
+_NEAREST_DISTANCE = 0.005
 # The calibration before any example is seen: the majority is right, and a text without neighbours is clean.
-_BELIEF = np.array([-2.0, 0.0, 4.0, 0.0])
+_BELIEF = np.array([-2.0, 0.0, 4.0])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The indexed examples. ``calibration`` turns the votes into a probability."""
 
-    vocabulary: Vocabulary
+    stems: pa.StringArray
     idf: np.ndarray
     index: BlockMaxIndex
     example_ids: pa.Array
@@ -44,20 +48,24 @@ class ToxicityModel:
     neighbours: int
     calibration: np.ndarray
 
-    def vectors(self, texts: pa.LargeStringArray) -> Sparse:
-        return unit_vectors(self.vocabulary.frequencies(terms(texts)), self.idf)
-
-    def ballots(self, vectors: Sparse, nearest: Sparse, height: int) -> np.ndarray:
-        """What the calibration sees of each text.
-
-        That is a constant, whether it has neighbours, the toxic share of their weighted votes, and that share scaled
-        by the number of terms behind it: a cosine that rests on one stray word says little.
-        """
+    def ballots(self, nearest: Sparse, height: int) -> np.ndarray:
+        """For each text a constant, whether it has neighbours, and the toxic share of their weighted votes."""
         weights = 1 / (1 - nearest.values + _NEAREST_DISTANCE)
         cast = np.bincount(nearest.rows, weights, height)
         vote = np.bincount(nearest.rows, weights * self.labels[nearest.columns], height) / np.where(cast > 0, cast, 1)
-        breadth = np.log(np.maximum(np.bincount(vectors.rows, minlength=height), 1))
-        return np.column_stack((np.ones(height), cast > 0, vote, vote * breadth))
+        return np.column_stack((np.ones(height), cast > 0, vote))
+
+    def judge(self, texts: pa.LargeStringArray) -> pa.StructArray:
+        counts = count_stems(texts, self.stems)
+        nearest = self.index.nearest(unit_vectors(counts, self.idf), self.neighbours)
+        ballots, examples = self.ballots(nearest, len(texts)), nearest.columns
+        evidence = {"example_id": self.example_ids.take(examples), "label": self.labels[examples]}
+        return struct_column(
+            score=_logistic((ballots * self.calibration).sum(1)),
+            vote=ballots[:, 2],
+            stems=list_column(counts.cells.offsets(len(texts)), self.stems.take(counts.cells.columns)),
+            evidence=list_column(nearest.offsets(len(texts)), struct_column(**evidence, cosine=nearest.values)),
+        )
 
 
 def fit_toxicity(
@@ -68,7 +76,7 @@ def fit_toxicity(
     neighbours: int = 15,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` documents by ``labels.label`` (1 toxic, 0 clean) under ``max_terms`` terms.
+    """Index at most ``max_examples`` documents by ``labels.label`` (1 toxic, 0 clean) under ``max_terms`` stems.
 
     These two bound the model's size. Inverse document frequencies are counted over all of ``docs``. The votes are
     calibrated by a logistic fit in which no example votes for itself.
@@ -80,113 +88,133 @@ def fit_toxicity(
     firsts = drawn.groupBy(F.xxhash64("text"), "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     sample = drawn.join(F.broadcast(staged(firsts)), "doc_id").withColumn("label", F.col("label").cast("int"))
 
-    candidates = Vocabulary(_associated_terms(sample, max_terms))
-    cells = per_text(lambda texts: _frequency_lists(texts, candidates), "struct<terms: array<int>, counts: array<int>>")
-    examples = sample.select("doc_id", "label", cells.alias("cells")).select("doc_id", "label", "cells.*").toArrow()
-    ids, targets, held, counts = (column.combine_chunks() for column in examples.sort_by("doc_id").columns)
-    held, targets = Ragged.from_arrow(held), targets.to_numpy()
-    frequencies = Sparse(held.owners(), held.values, counts.flatten().to_numpy())
-
-    chosen = _explaining_terms(frequencies, targets, len(candidates))
-    vocabulary = Vocabulary(candidates.hashes.to_numpy()[chosen])
-    idf = 1 + np.log((1 + docs.count()) / (1 + vocabulary.document_frequencies(docs)))
-    rows, columns, values = frequencies.pick(chosen[frequencies.columns])
-    vectors = unit_vectors(Sparse(rows, (np.cumsum(chosen) - 1)[columns], values), idf)
+    ids, targets, candidates = _example_counts(sample, _associated_stems(sample, max_terms))
+    counts = candidates.only(_explaining_stems(candidates, targets))
+    stems = counts.stems
+    holders = document_frequencies(docs, len(stems), lambda texts: count_stems(texts, stems).cells)
+    idf = 1 + np.log((1 + docs.count()) / (1 + holders))
+    vectors = unit_vectors(counts, idf)
 
-    # Examples with the same leading term lie side by side, which makes the block maxima tight.
+    # Examples of like length with the same leading stem lie side by side, which makes the block maxima tight.
     indexed, leading = np.unique(vectors.rows, return_index=True)
-    indexed = indexed[np.argsort(vectors.columns[leading], kind="stable")]
-    index = BlockMaxIndex(vectors.take_rows(indexed), len(indexed), len(vocabulary), BLOCK_SIZE)
-    model = ToxicityModel(vocabulary, idf, index, ids.take(indexed), targets[indexed], neighbours, _BELIEF)
+    indexed = indexed[np.lexsort((counts.words[indexed], vectors.columns[leading]))]
+    index = BlockMaxIndex(vectors.take_rows(indexed), len(indexed), len(stems) + 1, BLOCK_SIZE)
+    model = ToxicityModel(stems, idf, index, ids.take(indexed), targets[indexed], neighbours, _BELIEF)
 
     nearest = index.nearest(vectors, neighbours + 1)
     others = nearest.pick(indexed[nearest.columns] != nearest.rows)
     others = others.pick(np.arange(len(others.rows)) - np.searchsorted(others.rows, others.rows) < neighbours)
-    return replace(model, calibration=_calibrate(model.ballots(vectors, others, len(targets)), targets))
+    return replace(model, calibration=_calibrate(model.ballots(others, len(targets)), targets))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row ``doc_id``, the calibrated probability ``score``, the raw ``vote`` and the ``evidence``.
+    """For each row ``doc_id``, the calibrated probability ``score``, the raw ``vote``, its ``stems`` and ``evidence``.
 
     The evidence lists the nearest examples, closest first, as ``example_id``, ``label`` and ``cosine``. Ties among
-    them are broken in a fixed order. A text with none of the model's terms, such as a null or empty one, has no
+    them are broken in a fixed order. A text with none of the model's stems, such as a null or empty one, has no
     neighbours and gets the rate of toxicity among such examples. Long texts count whole. Null ids and repeated rows
     pass through, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def judge(texts: pa.LargeStringArray) -> pa.Array:
-        fitted = shared.value
-        vectors = fitted.vectors(texts)
-        nearest = fitted.index.nearest(vectors, fitted.neighbours)
-        ballots = fitted.ballots(vectors, nearest, len(texts))
-        evidence = struct_column(
-            example_id=fitted.example_ids.take(nearest.columns),
-            label=fitted.labels[nearest.columns],
-            cosine=nearest.values,
-        )
-        return struct_column(
-            score=_logistic((ballots * fitted.calibration).sum(1)),
-            vote=ballots[:, 2],
-            evidence=list_column(nearest.offsets(len(texts)), evidence),
-        )
-
     example = f"struct<example_id: {docs.schema['doc_id'].dataType.simpleString()}, label: int, cosine: double>"
-    verdict = per_text(judge, f"score double, vote double, evidence array<{example}>")
+    fields = f"score double, vote double, stems array<string>, evidence array<{example}>"
+    verdict = per_text(lambda texts: shared.value.judge(texts), fields)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def unit_vectors(frequencies: Sparse, idf: np.ndarray) -> Sparse:
-    """TF-IDF rows of length one, with logarithmic term frequencies."""
-    weights = (1 + np.log(frequencies.values)) * idf[frequencies.columns]
-    lengths = np.sqrt(np.bincount(frequencies.rows, weights**2))
-    return Sparse(frequencies.rows, frequencies.columns, weights / lengths[frequencies.rows])
+def unit_vectors(counts: StemCounts, idf: np.ndarray) -> Sparse:
+    """TF-IDF rows of length one, with logarithmic term frequencies, for the texts that have a stem.
 
-
-def _associated_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The terms that are significantly more common in toxic examples, strongest first."""
+    The last term stands for all other words. Practically every text has it, so its inverse document frequency is 1.
+    """
+    cells = counts.cells
+    matched = np.bincount(cells.rows, cells.values, len(counts.words))
+    mixed = np.flatnonzero((matched > 0) & (matched < counts.words))
+    cells = Sparse.stacked([cells, Sparse(mixed, np.full(len(mixed), len(idf)), (counts.words - matched)[mixed])])
+    rows, terms, frequencies = cells.pick(np.argsort(cells.rows, kind="stable"))
+    weights = (1 + np.log(frequencies)) * np.append(idf, 1)[terms]
+    return Sparse(rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
+
+
+def _associated_stems(sample: DataFrame, limit: int) -> pa.StringArray:
+    """The stems that significantly more toxic examples use, strongest first, and of equally strong ones the longest."""
+    ship_library(sample.sparkSession)
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     @F.arrow_udf("double")
-    def strength(holders: pa.Array, toxic_holders: pa.Array) -> pa.Array:
-        return pa.array(_association(holders.to_numpy(), toxic_holders.to_numpy(), total, toxic))
+    def strength(users: pa.Array, toxic_users: pa.Array) -> pa.Array:
+        return pa.array(_association(users.to_numpy(), toxic_users.to_numpy(), total, toxic))
+
+    tallies = sample.select("text", "label").mapInArrow(_tally_users, "stem string, users long, toxic long")
+    counts = tallies.groupBy("stem").agg(F.sum("users").alias("users"), F.sum("toxic").alias("toxic"))
+    rated = counts.where("toxic > 1").select("stem", strength("users", "toxic").alias("strength"))
+    letters = F.length(F.replace("stem", F.lit(WORD_END)))
+    best = rated.orderBy(F.desc("strength"), F.desc(letters), "stem").limit(limit).toArrow()
+    return best["stem"].combine_chunks().filter(best["strength"].to_numpy() > 1)
+
+
+def _tally_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for texts in chunks(batch["text"]):
+            counts = count_stems(texts)
+            rows, stems, _ = _uses(counts)
+            users, toxic = (np.bincount(of, minlength=len(counts.stems)) for of in (stems, stems[labels[rows] == 1]))
+            yield pa.record_batch({"stem": counts.stems, "users": users, "toxic": toxic}).filter(users > 0)
+            labels = labels[len(texts) :]
+
 
-    held = sample.select("label", F.explode(distinct_terms()).alias("term")).groupBy("term")
-    counts = held.agg(F.count("*").alias("holders"), F.sum("label").alias("toxic")).where("toxic > 1")
-    ranked = counts.select("term", strength("holders", "toxic").alias("strength")).orderBy(F.desc("strength"), "term")
-    best = ranked.limit(limit).toArrow()
-    return best["term"].to_numpy()[best["strength"].to_numpy() >= SIGNIFICANCE]
+def _uses(counts: StemCounts) -> Sparse:
+    return counts.cells.pick(counts.cells.values * WORDS_PER_USE >= counts.words[counts.cells.rows])
 
 
-def _association(holders: np.ndarray, toxic_holders: np.ndarray, total: int, toxic: int) -> np.ndarray:
-    """The likelihood-ratio statistic of a term against the label, or 0 if the term leans to clean examples."""
+def _association(users: np.ndarray, toxic_users: np.ndarray, total: int, toxic: int) -> np.ndarray:
+    """How much likelier the labels are given a stem, as a power of ``total``; 0 if it leans to clean examples.
+
+    More examples have more stems that could stand out by chance, so a stem is significant only above 1.
+    """
 
     def log_likelihood(hits, tries):
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(tries, 1)) for n in (hits, tries - hits))
 
-    apart = log_likelihood(toxic_holders, holders) + log_likelihood(toxic - toxic_holders, total - holders)
-    return 2 * (apart - log_likelihood(toxic, total)) * (toxic_holders * total > toxic * holders)
+    apart = log_likelihood(toxic_users, users) + log_likelihood(toxic - toxic_users, total - users)
+    return (apart - log_likelihood(toxic, total)) / math.log(max(total, 2)) * (toxic_users * total > toxic * users)
+
+
+def _example_counts(sample: DataFrame, stems: pa.StringArray) -> tuple[pa.Array, np.ndarray, StemCounts]:
+    """The ids, labels and stem counts of the examples. Their texts stay on the executors."""
+
+    def count(texts: pa.LargeStringArray) -> pa.Array:
+        _, cells, words = count_stems(texts, stems)
+        numbers, counts = (Ragged(field, cells.offsets(len(texts))).to_arrow() for field in cells[1:])
+        return struct_column(numbers=numbers, counts=counts, words=words)
+
+    counted = sample.withColumn("cells", per_text(count, "numbers array<long>, counts array<long>, words long"))
+    examples = counted.select("doc_id", "label", "cells.*").toArrow().sort_by("doc_id")
+    ids, labels, numbers, counts, words = (column.combine_chunks() for column in examples.columns)
+    held = Ragged.from_arrow(numbers)
+    cells = Sparse(held.owners(), held.values, counts.flatten().to_numpy())
+    return ids, labels.to_numpy(), StemCounts(stems, cells, words.to_numpy())
 
 
-def _explaining_terms(frequencies: Sparse, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """Go through the terms, strongest first, and keep those that mark mostly toxic examples not yet explained.
+def _explaining_stems(counts: StemCounts, labels: np.ndarray) -> np.ndarray:
+    """Go through the stems, strongest first, and keep those that mark toxic examples among the ones not yet explained.
 
-    Otherwise every ordinary word of a much-copied toxic text would count as toxic.
+    Otherwise every ordinary word of a much-copied toxic text would count as toxic. No word has two of the kept stems.
     """
-    by_term = np.argsort(frequencies.columns, kind="stable")
-    holders = Ragged(frequencies.rows[by_term], np.searchsorted(frequencies.columns[by_term], np.arange(n_terms + 1)))
-    explained, chosen = np.zeros(len(labels), np.int64), np.zeros(n_terms, bool)
-    for term, examples in enumerate(holders):
-        speaking = labels[examples[explained[examples] < EXPLAINED_AT]]
-        chosen[term] = 2 * speaking.sum() > len(speaking)
-        explained[examples] += chosen[term]
-    return chosen
-
-
-def _frequency_lists(texts: pa.LargeStringArray, vocabulary: Vocabulary) -> pa.Array:
-    cells = vocabulary.frequencies(terms(texts))
-    numbers, counts = (list_column(cells.offsets(len(texts)), pa.array(field, pa.int32())) for field in cells[1:])
-    return struct_column(terms=numbers, counts=counts)
+    uses, stems = _uses(counts), counts.stems.to_pylist()
+    by_stem = np.argsort(uses.columns, kind="stable")
+    users = Ragged(uses.rows[by_stem], np.searchsorted(uses.columns[by_stem], np.arange(len(stems) + 1)))
+    reasons, kept = np.zeros(len(labels), np.int64), []
+    for stem, examples in zip(stems, users):
+        is_open = reasons < EXPLAINED_AT
+        speaking = labels[examples[is_open[examples]]]
+        if 2 * speaking.sum() <= len(speaking) or any(stem.startswith(old) or old.startswith(stem) for old in kept):
+            continue
+        if _association(len(speaking), speaking.sum(), is_open.sum(), labels[is_open].sum()) > 1:
+            kept.append(stem)
+            reasons[examples] += 1
+    return np.isin(stems, kept)
 
 
 def _calibrate(ballots: np.ndarray, labels: np.ndarray) -> np.ndarray:

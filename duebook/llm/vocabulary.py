@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from duebook.llm.arrays import Ragged
 from duebook.llm.block_max import Sparse
-from duebook.llm.tasks import per_text, ship_library
-from duebook.llm.texts import chunks, terms
+from duebook.llm.tasks import ship_library
+from duebook.llm.texts import chunks
 
 
 class Vocabulary:
@@ -33,23 +34,19 @@ class Vocabulary:
         known = texts.with_values(numbers).where(numbers >= 0)
         return Sparse.counting(known.owners(), known.values)
 
-    def document_frequencies(self, docs: DataFrame) -> np.ndarray:
-        """How many rows of the whole table hold each term. Every partition adds up its own before the shuffle."""
-        ship_library(docs.sparkSession)
-
-        def count(batches):
-            totals = np.zeros(len(self), np.int64)
-            for batch in batches:
-                for texts in chunks(batch["text"]):
-                    totals += np.bincount(self.frequencies(terms(texts)).columns, minlength=len(self))
-            yield pa.record_batch({"term": np.flatnonzero(totals), "texts": totals[totals > 0]})
 
-        counted = docs.select("text").mapInArrow(count, "term long, texts long").groupBy("term").sum("texts").toArrow()
-        frequencies = np.zeros(len(self), np.int64)
-        frequencies[counted[0].to_numpy()] = counted[1].to_numpy()
-        return frequencies
+def document_frequencies(docs: DataFrame, n_terms: int, count: Callable[[pa.LargeStringArray], Sparse]) -> np.ndarray:
+    """How many rows of the whole table hold each counted term. Every partition adds up its own before the shuffle."""
+    ship_library(docs.sparkSession)
 
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(n_terms, np.int64)
+        for batch in batches:
+            for texts in chunks(batch["text"]):
+                totals += np.bincount(count(texts).columns, minlength=n_terms)
+        yield pa.record_batch({"term": np.flatnonzero(totals), "texts": totals[totals > 0]})
 
-def distinct_terms() -> Column:
-    """The hashes of the distinct search terms in ``text``."""
-    return F.array_distinct(per_text(lambda texts: terms(texts).to_arrow(), "array<long>"))
+    counted = docs.select("text").mapInArrow(add_up, "term long, texts long").groupBy("term").sum("texts").toArrow()
+    frequencies = np.zeros(n_terms, np.int64)
+    frequencies[counted[0].to_numpy()] = counted[1].to_numpy()
+    return frequencies

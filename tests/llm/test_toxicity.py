@@ -1,12 +1,10 @@
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from duebook.llm import queries, toxicity
-from duebook.llm.texts import filled, terms
-from tests.llm.corpus import LONG_TEXT, ODD_IDS, by_id, documents, edited, given_table, label_table, prose
+from tests.llm.corpus import LONG_TEXT, ODD_IDS, WORDS, by_id, documents, edited, given_table, label_table, prose
 
 # Made-up words that stand for abuse in these tests.
 INSULTS = ["grob", "snarf", "zilk", "vrat", "plonk"]
@@ -35,15 +33,28 @@ def test_held_out_accuracy_on_the_given_documents(spark, data_root):
 
 
 def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, model):
-    assert set(model.vocabulary.hashes) == set(terms(filled(pa.array(INSULTS))).values)
+    assert sorted(model.stems.to_pylist()) == sorted(INSULTS)
     counts = np.array([[text.split().count(word) for word in INSULTS] for text in TEXTS])
     vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (1 + np.log(401 / (1 + (counts > 0).sum(0))))
+    vectors = np.column_stack((vectors, counts.any(1) * (1 + np.log(len(prose(0).split())))))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for number, row in by_id(toxicity.score_toxicity(documents(spark, TEXTS).where("doc_id >= 300"), model)).items():
         cosines = vectors[:300] @ vectors[number]
         assert [each.cosine for each in row.evidence] == pytest.approx(sorted(cosines[cosines > 0], reverse=True)[:15])
         assert all(each.cosine == pytest.approx(cosines[each.example_id]) for each in row.evidence)
-        assert (row.score >= 0.5) == (number % 5 == 0)
+        assert (row.score >= 0.5) == (number % 5 == 0) and set(row.stems) == set(TEXTS[number].split()) & {*INSULTS}
+
+
+def test_unseen_inflections_are_caught_and_a_stray_one_in_a_long_text_is_not(spark):
+    def text(seed):
+        length, forms = [(60, 4), (900, 1), (60, 0), (200, 0)][seed % 4]
+        return " ".join([prose(seed, length), *(f"grüb{WORDS[4 * seed + form]}" for form in range(forms))])
+
+    docs = documents(spark, [text(seed) for seed in range(240)])
+    model = toxicity.fit_toxicity(docs, label_table(spark, [(seed, int(seed % 4 == 0)) for seed in range(200)]))
+    scores = by_id(toxicity.score_toxicity(docs, model))
+    assert [number for number in range(200, 240) if scores[number].score >= 0.5] == list(range(200, 240, 4))
+    assert scores[200].stems == ["grüb"]
 
 
 def test_the_ordinary_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark):
