@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.sources.workspace import staged
+from duebook.operators.joins import lookup_join
+from duebook.sources.workspace import staged, staged_with_count
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -14,6 +15,21 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def draw_sample(rows: DataFrame, key: str, size: int, seed: int, even_by: str | None = None) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of their distinct ``key``, with a ``draw`` that orders them at random.
+
+    Every value of ``even_by`` gets about the same number of rows, as far as it has them.
+    """
+    stored, count = staged_with_count(rows)
+    if even_by:
+        sized = lookup_join(stored, staged(stored.groupBy(even_by).count()), [even_by])
+    else:
+        sized = stored.withColumn("count", F.lit(count))
+    drawn = sized.select(*rows.columns, ((F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5) * F.col("count")).alias("draw"))
+    # A draw is about its row's rank. The odds that a wanted row lies beyond this limit are under 1e-80.
+    return drawn.where(F.col("draw") <= 2 * size + 400).orderBy("draw", *rows.columns).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int, even: bool = False) -> DataFrame:
     """At most ``max_examples`` rows of ``doc_id``, ``label``, ``draw`` and whole ``text``, chosen by a hash of the id.
 
@@ -28,12 +44,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed:
         .agg(F.min("label").alias("label"), F.max("label").alias("other"))
         .where("label = other")
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .select("doc_id", "label", (F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5).alias("draw"))
+        .select("doc_id", "label")
     )
-    if even:
-        sizes = staged(known.groupBy("label").count())
-        known = known.join(sizes, "label").select("doc_id", "label", (F.col("draw") * F.col("count")).alias("draw"))
-    chosen = F.broadcast(known.orderBy("draw", "doc_id").limit(max_examples))
+    chosen = F.broadcast(draw_sample(known, "doc_id", max_examples, seed, "label" if even else None))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
     return staged(rows.groupBy("doc_id", "label", "draw").agg(F.max("text").alias("text")))
 
