@@ -21,6 +21,7 @@ from duebook.llm import (
     secret_scan,
     toxicity,
 )
+from duebook.llm.specimens import specimen_credentials
 from duebook.llm.training import in_fold
 from duebook.operators.sizing import use_all_cores
 from duebook.sources.filesystem import child
@@ -86,14 +87,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = use_all_cores(read_table(spark, folder, "documents")), in_fold(5, 0)
     model = toxicity.fit_toxicity(docs, read_labels(spark, folder, "toxic").where(~held_out))
     scores = toxicity.score_toxicity(docs, model)
-    evidence = F.to_json("evidence").alias("evidence")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", _predicted(), "vote", evidence)
+    evidence = F.array_join("stems", " ").alias("stems"), F.to_json("evidence").alias("evidence")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", _predicted(), "vote", *evidence)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the secrets of every document, by the fixed rules and by formats inferred from what those rules find."""
+    """Find the secrets of every document, by fixed rules and by formats inferred from their finds and specimens."""
     docs = use_all_cores(read_table(spark, folder, "documents"))
-    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_formats(docs, secret_scan.rule_credentials(docs)))
+    credentials = secret_scan.rule_credentials(docs).union(specimen_credentials(spark))
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_formats(docs, credentials))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 
 from duebook.llm.automata import Automaton, infer_automaton
 from duebook.llm.tasks import per_text, ship_library
-from duebook.llm.texts import chunks
+from duebook.llm.texts import chunks, preceding, utf8
+from duebook.llm.training import draw_sample
 
 # The fixed rules: a value assigned to a telling name, a cloud access key id, and a long hexadecimal string. The secret
 # is the last group, and a match counts if that has the given length.
@@ -38,8 +38,9 @@ CANDIDATE = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}"
 
 _SPAN = pa.struct(dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), format=pa.string(), bits=pa.float64()))
 _SPANS = "array<struct<kind: string, start: int, end: int, format: string, bits: double>>"
-# Stands for a candidate's start and end among the ASCII codes.
-_EDGE = "\0"
+# Key characters keep their ASCII code. Every other byte stands for the start or end of a word.
+_EDGE = 0
+_CODES = np.array([byte if re.match(rb"[\w+/.=-]", bytes([byte])) else _EDGE for byte in range(256)], np.int16)
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class CredentialFormat:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The formats, and the log2 probability of each character after another in the corpus's ordinary long words."""
+    """The formats, and the log2 probability of each character after another in the corpus's ordinary words."""
 
     formats: tuple[CredentialFormat, ...]
     background: np.ndarray
@@ -68,7 +69,7 @@ class SecretModel:
         if not typical:
             return None
         bits, name = max(typical)
-        codes = np.frombuffer(f"{_EDGE}{candidate}{_EDGE}".encode(), np.uint8)
+        codes = [_EDGE, *candidate.encode(), _EDGE]
         lead = bits - self.background[codes[:-1], codes[1:]].sum()
         return (name, float(lead)) if lead >= self.min_bits else None
 
@@ -94,22 +95,21 @@ def fit_secret_formats(
     min_examples: int = 5,
     min_bits: float = 10.0,
     tolerance: float = 0.25,
+    seed: int = 0,
 ) -> SecretModel:
     """Infer one automaton for each ``format`` of the labelled ``credentials`` from its ``value``s.
 
     At most ``max_examples`` distinct values of up to ``max_length`` characters are used, drawn evenly across formats.
     Null rows, values that could not be candidates and formats with fewer than ``min_examples`` teach nothing. The
-    background is counted over every candidate of ``docs`` that no rule has found.
+    background is counted over all words of ``docs`` that are no candidates.
 
     A candidate will be accepted if it is at most ``tolerance`` bits per character less likely than the format's least
     likely example, and ``min_bits`` likelier than under the background.
     """
     usable = credentials.select("format", "value").dropna().where(F.length("value") <= max_length)
     distinct = usable.where(F.col("value").rlike(rf"\A{CANDIDATE}\z")).distinct()
-    sizes = distinct.groupBy("format").count().where(F.col("count") >= min_examples)
-    draw = (F.xxhash64("value") / 2.0**64 + 0.5) * F.col("count")
     examples = defaultdict(list)
-    for row in distinct.join(sizes, "format").orderBy(draw, "format", "value").limit(max_examples).collect():
+    for row in draw_sample(distinct, "value", max_examples, seed, "format").collect():
         examples[row["format"]].append(row["value"])
     attested = sorted(name for name, values in examples.items() if len(values) >= min_examples)
     return SecretModel(tuple(_infer(name, examples[name], tolerance) for name in attested), _background(docs), min_bits)
@@ -190,12 +190,13 @@ def _background(docs: DataFrame) -> np.ndarray:
 
 
 def _count_ordinary_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = Counter()
+    """The candidates are left out, or a corpus full of secrets would make them look ordinary."""
+    pairs = np.zeros((128, 128), np.int64)
     for batch in batches:
         for texts in chunks(batch["text"]):
-            secret = {(row, at) for row, _, match in _rule_matches(texts) for at in range(*match.span(match.lastindex))}
-            ordinary = [match[0] for row, match in _matches(texts, CANDIDATE) if (row, match.end() - 1) not in secret]
-            if ordinary:
-                pairs.update(pairwise(_EDGE.join(["", *ordinary, ""]).encode()))
-    if pairs:
-        yield pa.RecordBatch.from_pylist([{"before": a, "after": b, "count": n} for (a, b), n in pairs.items()])
+            ordinary = utf8(pc.replace_substring_regex(texts, CANDIDATE, " "))
+            codes = ordinary.with_values(_CODES[ordinary.values])
+            pairs += np.bincount(preceding(codes, _EDGE) * 128 + codes.values, minlength=pairs.size).reshape(128, 128)
+    pairs[_EDGE, _EDGE] = 0
+    before, after = np.nonzero(pairs)
+    yield pa.record_batch({"before": before, "after": after, "count": pairs[before, after]})

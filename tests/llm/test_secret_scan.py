@@ -11,6 +11,7 @@ import pytest
 
 from duebook.llm import queries, secret_scan
 from duebook.llm.automata import infer_automaton
+from duebook.llm.specimens import specimen_credentials
 from duebook.operators.frames import constant_table
 from tests.llm.corpus import LONG_TEXT, ODD_IDS, by_id, documents, prose
 from tests.support import assert_same_rows, rows_of
@@ -89,6 +90,21 @@ def test_the_fixed_rules_and_what_is_learned_from_them(spark, tmp_path):
     assert found[-1][5] == "format:7:40"
 
 
+def test_well_known_tokens_are_found_in_a_corpus_without_examples(spark, tmp_path):
+    tokens = [row.value for row in specimen_credentials(spark, 5, seed=1).collect()]
+    lookalikes = [noise(token, len(token)) for token in tokens]
+    documents(spark, [f"see {each}, or" for each in tokens + lookalikes]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = [row[5] for row in rows_of(queries.secret_spans(spark, str(tmp_path)))]
+    assert spans == [f"format:4:{4 + len(token)}" for token in tokens] + [""] * len(lookalikes)
+
+
+def test_passwords_made_of_words_do_not_turn_long_words_into_secrets(spark):
+    passwords = credentials(spark, [("password", prose(seed, 3).replace(" ", "")) for seed in range(50)])
+    docs = documents(spark, [f"{prose(seed)} {prose(-seed, 3).replace(' ', '')}" for seed in range(100, 300)])
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_formats(docs, passwords))
+    assert not any(row.spans for row in found.collect())
+
+
 def test_redaction_joins_overlapping_spans_and_reaches_the_end(spark, model):
     docs = documents(spark, [f"é token={hex_key(1)}XY, {serial(5)}", f"{LONG_TEXT} {demo_key(500)}", None])
     redacted = [row[1] for row in rows_of(secret_scan.redact_secrets(docs, model, "#"))]
