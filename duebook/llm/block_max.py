@@ -15,11 +15,15 @@ from duebook.llm.arrays import find_sorted, ranges, run_starts, sum_by_key
 
 # Queries are searched in groups whose table of bounds has at most this many cells.
 _CELLS = 1 << 19
-# So many of the longest posting lists may be skipped through instead of being walked.
+# Cursors are open in at most so many pairs of a query and a block at a time.
+_VISITS = 4096
+# The block maxima of so many of the longest posting lists are also kept as a full matrix.
 _LONG_LISTS = 256
 # Scores are rounded to so many places, so that ties do not depend on the order of summing.
 _PLACES = 9
 _SLACK = 10.0**-_PLACES
+# A running sum over a whole batch is less exact, so pivots are taken slightly early.
+_LENIENCE = 0.9999
 
 
 class Sparse(NamedTuple):
@@ -60,14 +64,14 @@ class BlockMaxIndex:
         self.n_entries, self.block_size = n_entries, block_size
         self.n_blocks = max(1, -(-n_entries // block_size))
         self.entry, term, self.weight = entries.pick(np.lexsort((entries.rows, entries.columns)))
-        self.list_offsets = np.searchsorted(term, np.arange(n_terms + 1))
+        self.posting_keys = term << 32 | self.entry
 
         keys = term * self.n_blocks + self.entry // block_size
         starts = run_starts(keys)
         self.block_keys, self.block_offsets = keys[starts], np.append(starts, len(keys))
         self.maxima = Sparse(term[starts], self.entry[starts] // block_size, np.maximum.reduceat(self.weight, starts))
 
-        lengths = np.diff(self.list_offsets)
+        lengths = np.bincount(term, minlength=n_terms)
         longest = np.argsort(-lengths, kind="stable")[: min(_LONG_LISTS, np.count_nonzero(lengths > 1))]
         self.long_rank = np.full(n_terms, -1)
         self.long_rank[longest] = np.arange(len(longest))
@@ -76,24 +80,15 @@ class BlockMaxIndex:
     def at_least(self, queries: Sparse, threshold: float) -> Sparse:
         """The score of every query and entry that reaches a positive threshold, by block-max WAND.
 
-        Only the short posting lists are walked. An entry becomes a *pivot* if its weights in them, and the maxima of
-        its block in the query's long lists, add up to the threshold. The long lists are read in the pivots' blocks
-        only. All pivots of a query are found at once rather than by moving cursors, which selects the same results.
+        The block maxima are checked for all blocks at once (Dimopoulos, Nepomnyachiy and Suel, 2013), and cursors are
+        opened only in the blocks that pass.
         """
         found = []
         for first, height, group in self._groups(queries):
-            rank = self.long_rank[group.columns]
-            short, long = group.pick(rank < 0), group.pick(rank >= 0)
-            weights = _dense(Sparse(long.rows, rank[rank >= 0], long.values), height, len(self.long_maxima))
-            bounds = weights @ self.long_maxima + _SLACK
-
-            walked = self._walk(short, *np.nonzero(bounds >= threshold))
-            pivots = walked.pick(walked.values + bounds[walked.rows, walked.columns // self.block_size] >= threshold)
-            block, place = np.divmod(pivots.columns, self.block_size)
-            visits, visit = np.unique(pivots.rows * self.n_blocks + block, return_inverse=True)
-            rest = self._score_blocks(long, *np.divmod(visits, self.n_blocks))
-            scores = np.round(pivots.values + rest[visit, place], _PLACES)
-            found.append(Sparse(pivots.rows + first, pivots.columns, scores).pick(scores >= threshold))
+            live = np.stack(np.nonzero(self._bounds(group, height) + _SLACK >= threshold))
+            for rows, blocks in np.array_split(live, 1 + live.shape[1] // _VISITS, axis=1):
+                hits = self._wand(self._open(group, rows, blocks), len(rows), threshold)
+                found.append(Sparse(rows[hits.rows] + first, hits.columns, hits.values))
         return Sparse.stacked(found)
 
     def nearest(self, queries: Sparse, k: int) -> Sparse:
@@ -103,9 +98,7 @@ class BlockMaxIndex:
         """
         found = []
         for first, height, group in self._groups(queries):
-            maxima = self.maxima.take_rows(group.columns)
-            parts = Sparse(group.rows[maxima.rows], maxima.columns, maxima.values * group.values[maxima.rows])
-            bounds = _dense(parts, height, self.n_blocks)
+            bounds = self._bounds(group, height)
             scores, entries = np.zeros((height, k)), np.zeros((height, k), np.int64)
             searching = np.arange(height)
             for blocks in np.argsort(-bounds, axis=1).T:
@@ -133,24 +126,56 @@ class BlockMaxIndex:
     def _entries_of(self, blocks: np.ndarray) -> np.ndarray:
         return blocks[:, None] * self.block_size + np.arange(self.block_size)
 
-    def _walk(self, queries: Sparse, open_rows: np.ndarray, open_blocks: np.ndarray) -> Sparse:
-        """Scores from whole posting lists. Every entry of the open blocks gets a cell too, if only a zero."""
-        starts = self.list_offsets[queries.columns]
-        postings = ranges(starts, self.list_offsets[queries.columns + 1] - starts)
-        cell = postings.owners()
-        met = queries.rows[cell] << 32 | self.entry[postings.values]
-        opened = (open_rows[:, None] << 32 | self._entries_of(open_blocks)).ravel()
-        values = np.concatenate((queries.values[cell] * self.weight[postings.values], np.zeros(len(opened))))
-        cells, scores = sum_by_key(np.concatenate((met, opened)), values)
-        return Sparse(cells >> 32, cells & 0xFFFFFFFF, scores)
+    def _bounds(self, queries: Sparse, height: int) -> np.ndarray:
+        """By query and block, the sum of the block maxima, which no entry of the block can exceed."""
+        rank = self.long_rank[queries.columns]
+        long, short = Sparse(queries.rows, rank, queries.values).pick(rank >= 0), queries.pick(rank < 0)
+        maxima = self.maxima.take_rows(short.columns)
+        parts = Sparse(short.rows[maxima.rows], maxima.columns, maxima.values * short.values[maxima.rows])
+        return _dense(long, height, len(self.long_maxima)) @ self.long_maxima + _dense(parts, height, self.n_blocks)
 
-    def _score_blocks(self, queries: Sparse, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """For each pair of a query and a block, the scores of the block's entries."""
+    def _open(self, queries: Sparse, rows: np.ndarray, blocks: np.ndarray) -> Sparse:
+        """For each *visit* of a query to a block: its terms' stored blocks of postings there, with its weights."""
         asked = queries.take_rows(rows)
         stored = find_sorted(self.block_keys, asked.columns * self.n_blocks + blocks[asked.rows])
-        asked, stored = asked.pick(stored >= 0), stored[stored >= 0]
-        postings = ranges(self.block_offsets[stored], self.block_offsets[stored + 1] - self.block_offsets[stored])
-        pair, _, values = asked.pick(postings.owners())
+        return Sparse(asked.rows, stored, asked.values).pick(stored >= 0)
+
+    def _wand(self, opened: Sparse, n_visits: int, threshold: float) -> Sparse:
+        """The scores that reach the threshold, by visit and entry. Each term has a cursor, and all visits move in step.
+
+        A visit's cursors are sorted by their entries. The *pivot* is the first at which their maxima add up to the
+        threshold. No earlier entry can reach it, so the cursors skip there, and only the pivot is scored.
+        """
+        (visit, stored, weight), found = opened, []
+        at = self.block_offsets[stored]
+        while len(visit):
+            order = np.argsort(visit << 32 | self.entry[at], kind="stable")
+            stored, weight, at = stored[order], weight[order], at[order]
+            most = weight * self.maxima.values[stored]
+            so_far = np.cumsum(most)
+            so_far -= (so_far - most)[np.searchsorted(visit, visit)]
+            enough = np.flatnonzero(so_far >= threshold * _LENIENCE)
+            first = enough[run_starts(visit[enough])]
+            pivots = np.full(n_visits, -1)
+            pivots[visit[first]] = self.entry[at[first]]
+
+            visit, stored, weight, at = (field[pivots[visit] >= 0] for field in (visit, stored, weight, at))
+            wanted = self.maxima.rows[stored] << 32 | pivots[visit]
+            at = np.searchsorted(self.posting_keys, wanted, side="right")
+            scores = np.bincount(visit, weight * self.weight[at - 1] * (self.posting_keys[at - 1] == wanted), n_visits)
+            scored = Sparse(np.arange(n_visits), pivots, np.round(scores, _PLACES))
+            found.append(scored.pick(scored.values >= threshold))
+            inside = at < self.block_offsets[stored + 1]
+            visit, stored, weight, at = (field[inside] for field in (visit, stored, weight, at))
+        hits = Sparse.stacked(found)
+        return hits.pick(np.argsort(hits.rows, kind="stable"))
+
+    def _score_blocks(self, queries: Sparse, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """For each pair of a query and a block, the scores of the block's entries."""
+        opened = self._open(queries, rows, blocks)
+        starts = self.block_offsets[opened.columns]
+        postings = ranges(starts, self.block_offsets[opened.columns + 1] - starts)
+        pair, _, values = opened.pick(postings.owners())
         products = Sparse(pair, self.entry[postings.values] % self.block_size, values * self.weight[postings.values])
         return _dense(products, len(rows), self.block_size)
 

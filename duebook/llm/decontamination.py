@@ -25,7 +25,7 @@ from duebook.sources.workspace import staged
 
 # BM25's customary saturation and length normalisation.
 K1, B = 1.2, 0.75
-BLOCK_SIZE = 8
+BLOCK_SIZE = 4
 # A benchmark with more text than this is indexed in several parts, each broadcast for one pass over the corpus.
 MAX_INDEX_TEXT_BYTES = 8 * MEGABYTE
 

@@ -19,6 +19,7 @@ def sparse(matrix):
 def search(request, monkeypatch):
     monkeypatch.setattr(block_max, "_CELLS", 2000)
     monkeypatch.setattr(block_max, "_LONG_LISTS", 12)
+    monkeypatch.setattr(block_max, "_VISITS", 300)
     n_entries, block_size = request.param
     entries, queries = weights(1, n_entries), weights(2, 150)
     return BlockMaxIndex(sparse(entries), n_entries, 400, block_size), sparse(queries), queries @ entries.T
@@ -40,13 +41,13 @@ def test_the_nearest_entries_are_those_of_a_full_scan(search, k):
 
 def test_most_blocks_are_never_read(monkeypatch):
     index, read = BlockMaxIndex(sparse(weights(1, 800)), 800, 400, 4), []
-    score = index._score_blocks
+    open_blocks = index._open
 
     def counting(queries, rows, blocks):
         read.append(len(blocks))
-        return score(queries, rows, blocks)
+        return open_blocks(queries, rows, blocks)
 
-    monkeypatch.setattr(index, "_score_blocks", counting)
+    monkeypatch.setattr(index, "_open", counting)
     index.at_least(sparse(weights(2, 100)), 2.5)
     index.nearest(sparse(weights(2, 100)), 1)
     assert sum(read) < 0.1 * 2 * 100 * index.n_blocks
