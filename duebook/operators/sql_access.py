@@ -9,13 +9,12 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import chain
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from duebook.errors import RefusedQueryError
 from duebook.functions.money import total
 from duebook.operators.frames import constant_table
+from duebook.threads import SparkThreads
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +123,6 @@ def per_saved_query(
     spark = accounts.sparkSession
     register_ledger(accounts)
 
-    @inheritable_thread_target(spark)
     def outcome(sql: str | None) -> list[tuple]:
         try:
             with refusing_faults():
@@ -134,7 +133,7 @@ def per_saved_query(
         return [(sql, *row) for row in rows]
 
     texts = [row.sql_text for row in saved_queries.select("sql_text").distinct().collect()]
-    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+    with SparkThreads(spark, CONCURRENT_QUERIES) as pool:
         summaries = constant_table(spark, chain(*pool.map(outcome, texts)), f"sql_text string, {schema}")
     same_text = saved_queries["sql_text"].eqNullSafe(summaries["sql_text"])
     return saved_queries.join(summaries, same_text).select("query_id", *summaries.columns[1:])
