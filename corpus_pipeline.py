@@ -1,26 +1,30 @@
 """From raw documents to a training mixture: filter by quality, drop copies, near copies and benchmark leaks, and mix.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and ``benchmark``
-tables. All but the last return rows of ``docs`` unchanged, with every column that they came with. No text is cut, and
-no rows give no rows.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``, ``labels`` and
+``benchmark`` tables. All but the last return rows of ``docs`` unchanged, with every column that they came with. No text
+is cut, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.llm import decontamination, exact_dedup, jaccard_join, mixing, quality
 from duebook.llm.queries import read_items, read_labels, read_table
+from duebook.session import build_session
 from duebook.sources.workspace import staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop those that it rejects.
+    """Train the quality classifier on the folder's labelled documents, and drop the rows that it rejects.
 
     A null text is judged as the empty one, and repeated rows share their verdict. Without examples of both labels
     every document stays.
     """
-    return quality.keep_good(docs, quality.fit_quality(docs, read_labels(spark, sf_dir, "quality")))
+    model = quality.fit_quality(read_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "quality"))
+    return quality.keep_good(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("result_dir", help="a new folder for the mixture, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).orderBy("shuffle_key").write.parquet(options.result_dir)

@@ -126,3 +126,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _predicted() -> Column:
     return (F.col("score") >= 0.5).cast("int").alias("predicted")
+
+
+JOBS = (
+    exact_copies,
+    near_copy_classes,
+    quality_scores,
+    document_languages,
+    language_model_scores,
+    toxicity_scores,
+    secret_spans,
+    benchmark_leaks,
+    chat_perspectives,
+    source_mixture,
+)

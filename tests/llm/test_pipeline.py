@@ -3,9 +3,10 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from duebook.llm import mixing
+from duebook.llm.__main__ import main
 from duebook.operators.frames import constant_table
 from duebook.sources.workspace import staged
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import by_id, documents, edited, prose
 from tests.support import assert_same_rows
 
 # A corpus made up for the test: clean texts, then what each stage should drop.
@@ -57,6 +58,11 @@ def test_the_run_mixes_the_clean_documents(spark, as_on_a_cluster, folder):
     assert_same_rows(corpus_pipeline.run(spark, folder), mixing.mix_sources(clean))
 
 
+def test_a_single_job_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["benchmark_leaks", folder, str(tmp_path / "leaks")])
+    assert by_id(spark.read.parquet(str(tmp_path / "leaks")).where("contaminated")).keys() == {400}
+
+
 @STAGES
 def test_a_stage_passes_odd_rows_on_unchanged(spark, folder, odd_docs, stage):
     result = stage(spark, odd_docs, folder).drop(*mixing.ADDED_COLUMNS)
