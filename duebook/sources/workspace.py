@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.errors import DuebookError
+from duebook.session import temporarily
 from duebook.sources.filesystem import child, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark otherwise keeps shuffle files on the executors until it happens to collect garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +42,13 @@ def new_folder(spark: SparkSession) -> str:
 def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table that lasts as long as the application.
 
-    Later passes read only the columns that they need, and Spark plans joins with the table's true size.
+    Later passes read only the columns that they need, and Spark plans joins with the table's true size. Nothing
+    needs the shuffles that led to the table any more, so their disk space is given back at once.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder, mode="errorifexists")
+    with temporarily(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder, mode="errorifexists")
     filesystem, path = hadoop_path(spark, folder)
     filesystem.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

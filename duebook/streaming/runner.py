@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators.sizing import estimated_bytes
 from duebook.schemas import INPUT_SCHEMAS
+from duebook.session import temporarily
 from duebook.sources.filesystem import child
 from duebook.sources.outputs import OutputFolder, TableSeries
 from duebook.sources.tables import load, reporting_file_faults
@@ -72,7 +73,7 @@ def run_stream(
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(mode).trigger(**trigger)
-    with _temporarily(output.spark, settings or {}):
+    with temporarily(output.spark, settings or {}):
         query = writer.option("checkpointLocation", output.path("checkpoints", name)).start()
     try:
         query.awaitTermination()
@@ -108,19 +109,3 @@ def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
             return rows.persist()
 
         yield keep
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of the block. A stream keeps those that it was started with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

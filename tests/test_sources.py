@@ -104,6 +104,12 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert workspace.shared_folder(session_on("yarn", "hdfs:///shared/work")) == "hdfs:///shared/work"
 
 
+def test_a_staged_table_outlives_its_shuffles_and_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    stored = workspace.staged(spark.range(100).selectExpr("id % 7").distinct())
+    assert stored.count() == stored.count() == 7 and spark.conf.getAll == before
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert workspace.shared_folder(session_on("local[2]"))
     with pytest.raises(DuebookError, match="spark.checkpoint.dir"):
