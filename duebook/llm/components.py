@@ -1,11 +1,14 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating small-star and large-star steps (Kiveris et al., 2014)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import cycle
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from duebook.llm.frames import counted
+from duebook.llm.frames import look_up
+from duebook.sources.workspace import staged, staged_with_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,10 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots have no row of their own. No step gathers a node's neighbours: each takes a minimum and joins it back. The
     number of steps grows with the logarithm of a component's size, and each one is staged in the shared folder.
     """
-    edges, count = counted(_downhill(links.dropna(subset=["a", "b"]), "a", "b"))
-    while count and not _all_stars(edges):
-        edges, count = counted(_small_star(_large_star(edges)))
-    return edges
+    downhill = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    edges, count = staged_with_count(links.where("a != b").select(*downhill))
+    steps, idle_steps = cycle((_small_star, _large_star)), 0
+    while count and idle_steps < 2:
+        seen = Observation()
+        edges = staged(next(steps)(edges, count).observe(seen, F.count_if("moved").alias("moved")).drop("moved"))
+        idle_steps = 0 if seen.get["moved"] else idle_steps + 1
+    return edges.distinct()
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -26,26 +33,20 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
     return joined.withColumn(name, F.coalesce("root", node)).drop("node", "root")
 
 
-def _downhill(links: DataFrame, a: str, b: str) -> DataFrame:
-    ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
-    return links.where(F.col(a) != F.col(b)).select(*ends).distinct()
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return degrees.where("points = 1 AND degree > 1").isEmpty()
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
+    """Point each node, and its smaller neighbours, to the smallest of them."""
+    moved = F.col("root") != F.col("lowest")
+    node = F.when(moved, F.col("root")).otherwise(F.col("node"))
+    return _with_lowest(edges, count, "node").select(node, "lowest", moved).toDF("node", "root", "moved")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Point each node's larger neighbours to the smallest node of its neighbourhood."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    root, moved = F.coalesce("lowest", "root"), F.isnotnull("lowest")
+    return _with_lowest(edges, count, "root").select("node", root, moved).toDF("node", "root", "moved")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node, and its smaller neighbours, to the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("lowest")), "node")
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return _downhill(joined.select(moved.alias("moved"), "lowest"), "moved", "lowest")
+def _with_lowest(edges: DataFrame, count: int, end: str) -> DataFrame:
+    """Add the ``lowest`` node that this end of the edge points to, if any."""
+    lowest = edges.groupBy("node").agg(F.min("root")).toDF(end, "lowest")
+    return look_up(edges, lowest, count, [end])

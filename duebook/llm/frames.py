@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.workspace import staged
+from duebook.operators.joins import lookup_join
+from duebook.sources.workspace import staged_with_count
 
 # Tables of ids, hashes and counts are broadcast up to this many rows, some tens of megabytes, and shuffled beyond.
 BROADCAST_ROWS = 500_000
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Stage the rows in the shared folder and count them on the way."""
-    seen = Observation()
-    stored = staged(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+def look_up(rows: DataFrame, table: DataFrame, at_most: int, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join to a table of ``at_most`` narrow rows, one per key. If they are too many to broadcast, only hot keys are."""
+    if _few(table, at_most):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how)
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Stage narrow rows of fixed width for a join, and mark them for broadcast if they are few enough."""
-    stored, count = counted(rows)
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(stored) if allowed and count <= BROADCAST_ROWS else stored
+    stored, count = staged_with_count(rows)
+    return F.broadcast(stored) if _few(stored, count) else stored
 
 
 def text_hash() -> Column:
@@ -51,3 +52,8 @@ def _match(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     keys = {"doc_id": F.col("doc.doc_id"), "text_hash": F.xxhash64("doc.text")}
     same = [key.eqNullSafe(F.col(f"listed.{name}")) for name, key in keys.items() if name in listed.columns]
     return docs.alias("doc").join(listed.alias("listed"), reduce(and_, same), how)
+
+
+def _few(rows: DataFrame, count: int) -> bool:
+    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return count <= BROADCAST_ROWS and not forbidden

@@ -1,97 +1,57 @@
 """An exact self-join on the Jaccard similarity of word shingles, filtered under several global token orders.
 
 Sort all sets by one order of the tokens. Two similar sets must then share a token in their short *prefixes*, and
-this holds for every order (Rong et al., 2013). A pair is verified only if it passes under all three of these:
+this holds for every order (Rong et al., 2013). The join intersects such filters in three steps:
 
-- ascending hash, which also screens out, without forming any pair, the documents that share too little with anyone;
-- rarest first, which pushes boilerplate out of the prefixes and so proposes the pairs;
-- descending hash.
+1. Prefixes by hash screen out, without forming any pair, the documents that share too little with anyone.
+2. The shingles of the others are counted. Rarest first, boilerplate stays out of the prefixes, so this order decides
+   which sets have to meet. They are brought together in *batches* of bounded size.
+3. Within a batch, a pair is verified only if it shares a prefix token in each of ``shingles.ORDERS``.
 
-Shingles stand as 64-bit hashes. Nothing is capped or sampled.
+Sets travel and links come back; pairs are never shuffled. Shingles stand as 64-bit hashes. Nothing is capped.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from duebook.llm.arrays import Ragged, struct_column
+from duebook.llm.arrays import struct_column
 from duebook.llm.components import connected_components, with_root
-from duebook.llm.frames import keep_one_per_group, lookup_side
+from duebook.llm.frames import BROADCAST_ROWS, keep_one_per_group, look_up
+from duebook.llm.shingles import ShingleSet, Similarity, all_links, spanning_links
 from duebook.llm.tasks import per_text
-from duebook.llm.texts import lowered_words, ngrams
-from duebook.sources.workspace import staged
+from duebook.operators.sizing import shuffle_partitions
+from duebook.sources.workspace import staged, staged_with_count
 
-# Shingles in fewer sets than this count as equally rare, and keep their order by hash.
-COMMON_FROM = 8
-# The sets that have one token in their prefix are compared in tiles of about this many.
-SETS_PER_TILE = 512
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link when their sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
-
-    Words lie between ASCII white space, with A to Z lower-cased. A shorter text is one shingle.
-    """
-
-    words: int = 5
-    percent: int = 80
-
-    def __post_init__(self):
-        if self.words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("a shingle needs a word, and percent must be from 1 to 100")
-
-    def sets(self, texts: pa.LargeStringArray) -> Ragged:
-        """The distinct shingles of each text, ascending."""
-        tokens = lowered_words(texts)
-        whole = tokens.positions() >= self.words - 1
-        whole[tokens.lasts] = True
-        shingles = tokens.with_values(ngrams(tokens, self.words)[-1].view(np.int64)).where(whole)
-        for row in shingles:
-            row.sort()
-        new = shingles.values != np.roll(shingles.values, 1)
-        new[shingles.firsts] = True
-        return shingles.where(new)
-
-    def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
-        """What a set shares at least with any set that it links to, which is also that set's least size."""
-        return -(-sizes * self.percent // 100)
-
-    def screen(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The length of a lengthened prefix, and how many of its tokens may be in no other such prefix.
-
-        Prefixes that are ``k - 1`` tokens longer than needed share ``k`` tokens (Wang, Li and Feng, 2012). Letting
-        ``k`` grow with the set means that a shared line or two no longer gets a document through.
-        """
-        overlap = self.least_overlap(sizes)
-        own, partner = -(-overlap // 16), -(-self.least_overlap(overlap) // 16)
-        return sizes - overlap + own, sizes - overlap + own - partner
-
-    def prefix_length(self, size: Column) -> Column:
-        return (size - F.ceil(size.cast("long") * self.percent / 100) + 1).cast("int")
+# A batch holds about this many sets, or fewer if they are long.
+SETS_PER_BATCH = 256
+SHINGLES_PER_BATCH = 500_000
+# This share of the sets is looked at to guess which tokens are hot. A wrong guess changes no count.
+SCOUTED = 1 / 32
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that it can reach by links.
 
-    Each set is first compared with just one central set of its neighbourhood. After that only pairs that are not yet
-    connected are formed, so a large group of near copies costs about its size and not the square of it.
+    Sets that crowd under one token are first compared in random batches. Those that this connects need not meet again,
+    so a large group of near copies costs about its size and not the square of it.
 
     A null text, or one without words, has no shingles and links to nothing. Long texts are used whole. Rows that
     share an id are one document with the links of all its texts. A row without an id links to nothing and has a null
     component. Other columns are ignored, and no rows give no rows.
     """
-    profiles, copies, sets, index = _prepare(docs, similarity)
-    near_hubs = connected_components(_verified(_hub_pairs(index), sets, similarity))
-    remaining = _crossing_pairs(staged(with_root(index, near_hubs, "doc_id", "group")))
-    links = _verified(remaining, sets, similarity).select("a", "b").union(near_hubs).union(copies)
+    profiles, copies, sets = _prepare(docs, similarity)
+    cells, count = staged_with_count(_cells(sets, similarity))
+    crowds = connected_components(_compare(_random_batches(cells), sets, similarity, spanning_links))
+    grouped = staged(with_root(cells, crowds, "group", "group"))
+    links = _compare(_meetings(grouped, count), sets, similarity, spanning_links).union(crowds).union(copies)
     return with_root(profiles.select("doc_id", "n_shingles"), connected_components(links), "doc_id", "component_id")
 
 
@@ -101,9 +61,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     Documents with equal sets are paired only with the smallest id among them, which stands for them in all other
     pairs. A group of distinct near copies has as many rows as it has links.
     """
-    _, copies, sets, index = _prepare(docs, similarity)
-    links = _verified(_crossing_pairs(index.withColumn("group", F.col("doc_id"))), sets, similarity)
-    return links.union(copies.select("original", "doc_id", F.lit(1.0)))
+    _, copies, sets = _prepare(docs, similarity)
+    batches = _meetings(*staged_with_count(_cells(sets, similarity)))
+    links = _compare(batches, sets, similarity, all_links, F.lit(1.0).alias("jaccard"))
+    return links.union(copies.withColumn("jaccard", F.lit(1.0))).distinct()
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -113,21 +74,21 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return keep_one_per_group(docs, affected.select("doc_id", F.expr("doc_id = component_id AS kept")))
 
 
-def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Every row's profile, the ids that have an earlier equal set, the other sets that may link, and their prefixes."""
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's profile, the links between equal sets, and one of each distinct set that may link to another."""
     texts = docs.select("doc_id", "text")
     profile = per_text(lambda batch: _profiles(batch, similarity), "n_shingles long, digest binary, spare long")
     profiles = staged(texts.select("doc_id", profile.alias("profile")).select("doc_id", "profile.*"))
 
-    contenders = profiles.where("n_shingles > 0").join(_pass_screen(texts, profiles, similarity), "doc_id", "semi")
-    originals = staged(contenders.groupBy("digest").agg(F.min("doc_id").alias("original")))
-    copies = profiles.join(originals, "digest").where("doc_id != original").select("doc_id", "original").distinct()
+    passed = profiles.where("n_shingles > 0").join(_pass_screen(texts, profiles, similarity), "doc_id", "semi")
+    originals, count = staged_with_count(passed.groupBy("digest").agg(F.min("doc_id").alias("original")))
+    copies = look_up(profiles, originals, count, ["digest"], "inner").where("original != doc_id")
 
-    wanted = lookup_side(originals.select(F.col("original").alias("doc_id")))
-    distinct = texts.join(wanted, "doc_id", "semi").distinct()
-    shingles = per_text(lambda batch: similarity.sets(batch).to_arrow(), "array<long>")
-    sets = staged(distinct.select("doc_id", shingles.alias("shingles")))
-    return profiles, copies, sets, _prefix_index(sets, similarity)
+    contenders = look_up(texts, originals.select(F.col("original").alias("doc_id")), count, ["doc_id"], "semi")
+    tokens = per_text(lambda batch: similarity.sets(batch).to_arrow(), "array<long>")
+    numbered = contenders.select(F.monotonically_increasing_id(), "doc_id", tokens).toDF("set", "group", "tokens")
+    sets = staged(numbered.withColumn("size", F.size("tokens").cast("long")))
+    return profiles, copies.select("original", "doc_id"), staged(_rarest_first(sets, similarity))
 
 
 def _profiles(texts: pa.LargeStringArray, similarity: Similarity) -> pa.Array:
@@ -151,74 +112,123 @@ def _pass_screen(texts: DataFrame, profiles: DataFrame, similarity: Similarity)
     return balances.agg(passed.alias("passed")).where("passed").select("doc_id")
 
 
-def _prefix_index(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per set and token of its rarest-first prefix.
+def _rarest_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's ``size`` and the ``tokens`` that it shares, rarest first, if they are enough for a link."""
+    shared = _shared_tokens(sets).groupBy("set").agg(F.collect_list(F.struct("holders", "token")).alias("tokens"))
+    enough = shared.join(sets.drop("tokens"), "set").where(F.size("tokens") >= _least_overlap(similarity))
+    return enough.withColumn("tokens", F.sort_array("tokens")["token"])
+
+
+def _shared_tokens(sets: DataFrame) -> DataFrame:
+    """A row for each ``token`` that a set shares, with its ``place`` there and its number of ``holders`` in all sets.
+
+    The rows of a token are counted where they meet, after one shuffle. Those of a hot token must not meet, so they are
+    counted beforehand. A hot token has over one in ``BROADCAST_ROWS`` of the scouted rows, which bounds their number.
+    """
+    entries = F.posexplode("tokens").alias("place", "token")
+    rows, scouted = sets.select("*", entries).drop("tokens"), sets.sample(SCOUTED, seed=0).select(entries)
+    often = F.greatest(scouted.agg(F.count("*") / BROADCAST_ROWS).scalar(), F.lit(SETS_PER_BATCH * SCOUTED))
+    hot = scouted.groupBy("token").count().where(F.col("count") > often)
+    counts = rows.join(F.broadcast(hot), "token", "semi").groupBy("token").agg(F.count("*").alias("holders"))
+    meeting = Window.partitionBy("token", F.when(F.isnotnull("holders"), F.col("set")))
+    marked = rows.join(F.broadcast(counts), "token", "left")
+    return marked.withColumn("holders", F.coalesce("holders", F.count("*").over(meeting))).where("holders > 1")
+
+
+def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's ``prefix`` as far as other prefixes have its tokens, and the most popular of these, its ``cell``.
 
     ``reach`` is the size of the largest set that it could link to if this were the first token they share.
-    ``centrality`` is high for a set made of much-shared shingles, such as the original of many edited copies.
     """
-    tokens = sets.select("doc_id", F.explode("shingles").alias("token"))
-    common = staged(tokens.groupBy("token").count().where(F.col("count") >= COMMON_FROM))
-    ranked = tokens.join(common, "token").groupBy("doc_id")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    by_rarity = ranked.agg(rarest_first.alias("common"), F.sum("count").alias("shared"))
-    own_common = F.array_intersect(F.coalesce("common", F.array()), "shingles")
-    ordered, size = F.concat(F.array_except("shingles", own_common), own_common), F.size("shingles").cast("long")
-    prefixes = sets.join(by_rarity, "doc_id", "left").select(
-        "doc_id",
-        size.alias("size"),
-        F.try_divide(F.coalesce("shared", F.lit(0)), F.sqrt(size)).cast("long").alias("centrality"),
-        F.slice(ordered, 1, similarity.prefix_length(size)).alias("prefix"),
+    shared = F.size("tokens").cast("long")
+    prefix = F.slice("tokens", 1, (shared - _least_overlap(similarity) + 1).cast("int"))
+    entries = _shared_tokens(sets.withColumns({"shared": shared, "tokens": prefix}))
+    both = F.floor((F.col("shared") - F.col("place")) * (100 + similarity.percent) / similarity.percent)
+    return entries.groupBy("set", "group", "size").agg(
+        F.max(F.struct("holders", "token")).alias("cell"),
+        F.collect_list(F.struct("token", "holders", (both - F.col("size")).alias("reach"))).alias("prefix"),
     )
-    entries = prefixes.select("doc_id", "size", "centrality", F.posexplode_outer("prefix").alias("place", "token"))
-    reach = F.floor((F.col("size") - F.col("place")) * (100 + similarity.percent) / similarity.percent) - F.col("size")
-    return staged(entries.select("token", "doc_id", "size", "centrality", reach.alias("reach")))
 
 
-def _hub_pairs(index: DataFrame) -> DataFrame:
-    """At most one pair per set: with the most central set that shares a prefix token and is within reach."""
-    member = F.struct("centrality", F.bitwise_not("doc_id").alias("seniority"), "doc_id", "size", "reach")
-    hubs = index.where("reach >= size").groupBy("token").agg(F.max(member).alias("hub"))
-    offers = index.join(hubs, "token").where("doc_id != hub.doc_id AND size <= hub.reach AND hub.size <= reach")
-    return offers.groupBy(F.col("doc_id").alias("a")).agg(F.max("hub")["doc_id"].alias("b"))
+def _random_batches(cells: DataFrame) -> DataFrame:
+    """Deal the sets of crowded cells into batches twice, so that the batches overlap and their links join up.
 
+    The first deal stays within the cell. The second crosses cells: in each lot, a set goes by the first token of its
+    prefix under an order of that lot's own.
+    """
+    lots = F.ceil(F.col("cell.holders") * _batch_share())
+    dealt = cells.where(lots > 1).withColumn("deal", F.explode(F.lit([0, 1])))
+    lot = F.pmod(F.xxhash64("set", "deal"), lots)
+    scrambled = F.array_min(F.transform("prefix.token", lambda token: F.xxhash64(token, lot)))
+    batch = F.array(F.when(F.col("deal") == 0, F.col("cell.token")).otherwise(scrambled), lot)
+    return dealt.select(batch.alias("batch"), "set", "group", F.lit(None).cast("long").alias("tile"))
 
-def _crossing_pairs(index: DataFrame) -> DataFrame:
-    """All pairs from different ``group``s that share a prefix token and are within each other's reach.
 
-    The smaller set of a pair must reach its own size, so only such entries are searched. A set first meets one summary
-    of each other group under its token, and then only the members of those groups that it may link to.
+def _meetings(cells: DataFrame, n_sets: int) -> DataFrame:
+    """Batches in which all sets meet that share a prefix token, are within reach and are not of one ``group``.
+
+    A set belongs to a *party*: its group if that is large, or else its cell. Where two parties meet, or one meets
+    itself, the visitors from either side are cut into tiles of half a batch, and every two tiles make a batch.
+    """
+    large = cells.groupBy("group").count().where(F.col("count") > SETS_PER_BATCH // 4)
+    marked = look_up(cells, large, n_sets, ["group"]).withColumn("large", F.isnotnull("count"))
+    party = F.when(F.col("large"), F.xxhash64("group")).otherwise(F.col("cell.token"))
+    visits, count = staged_with_count(_visits(marked.withColumn("party", party)))
+
+    def tiles(side: str) -> Column:
+        return F.ceil(2 * F.sum(F.when(F.col("side") == F.col(side), _batch_share()))).alias(f"{side}_tiles")
+
+    attended = visits.groupBy("low", "high").agg(tiles("low"), tiles("high")).dropna()
+    is_low, within = F.col("side") == F.col("low"), F.col("low") == F.col("high")
+    own = F.pmod(F.xxhash64("set"), F.when(is_low, F.col("low_tiles")).otherwise(F.col("high_tiles")))
+    others = F.when(is_low, F.col("high_tiles")).otherwise(F.col("low_tiles"))
+    seated = look_up(visits, attended, count, ["low", "high"], "inner").withColumn("own", own)
+    seated = seated.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+    comes_first = F.when(within, F.col("own") <= F.col("other")).otherwise(is_low)
+    pair = F.when(comes_first, F.array("own", "other")).otherwise(F.array("other", "own"))
+    tile = F.when(~within | (F.col("own") != F.col("other")), comes_first.cast("long"))
+    return seated.select(F.concat(F.array("low", "high"), pair).alias("batch"), "set", "group", tile.alias("tile"))
+
+
+def _visits(sets: DataFrame) -> DataFrame:
+    """The meetings of two sides, ``low`` and ``high``, that each set has to attend, and its own ``side`` in them.
+
+    Under each of its prefix tokens a set sees one summary of every party, and not the party's members. All cells form
+    one side against a large group, whose members thus travel once and not once for each cell.
     """
-    searched = index.where("reach >= size").select("token", *(F.col(c).alias(f"other_{c}") for c in index.columns[1:]))
-    summaries = searched.groupBy("token", "other_group").agg(
-        F.min("other_size").alias("other_size"),
-        F.max("other_reach").alias("other_reach"),
-        F.ceil(F.count("*") / SETS_PER_TILE).alias("tiles"),
+    salts = F.least(F.ceil(F.col("holders") / SETS_PER_BATCH), F.lit(shuffle_partitions(sets.sparkSession)))
+    index = sets.select("set", "group", "party", "large", "size", F.inline("prefix")).withColumn("salts", salts)
+    summaries = index.groupBy("token", "salts", F.col("party").alias("host"), F.col("large").alias("large_host")).agg(
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("widest_reach"),
+        F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
     )
-    within_reach = "other_size <= size AND other_size <= reach AND size <= other_reach"
-    met = index.join(summaries, "token").where(f"group != other_group AND {within_reach}")
-    probes = staged(met.select("token", "other_group", "tiles", "doc_id", "size", "reach"))
-
-    visited = probes.select("token", "other_group", "tiles").distinct()
-    tile = F.pmod(F.xxhash64("other_doc_id"), "tiles")
-    members = searched.join(visited, ["token", "other_group"]).withColumn("tile", tile)
-    tiled = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    pairs = tiled.join(members, ["token", "other_group", "tile"]).where(within_reach)
-    ends = "doc_id", "other_doc_id"
-    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link, with their ``jaccard``. Only those that pass under both hash orders are intersected."""
-    first, second = F.col("first"), F.col("second")
-
-    def share_a_token(start: Callable[[Column], Column]) -> Column:
-        lengths = [similarity.prefix_length(F.size(side)) for side in (first, second)]
-        return F.arrays_overlap(*(F.slice(side, start(n), n) for side, n in zip((first, second), lengths)))
-
-    ascending, descending = share_a_token(lambda _: F.lit(1)), share_a_token(lambda length: -length)
-    overlap = F.when(ascending & descending, F.size(F.array_intersect(first, second))).cast("long")
-    union = F.size(first) + F.size(second) - overlap
-    both = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
-    linked = overlap * (100 + similarity.percent) >= (F.size(first).cast("long") + F.size(second)) * similarity.percent
-    return both.where(linked).select("a", "b", (overlap / union).alias("jaccard"))
+    everywhere = summaries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    met = index.withColumn("salt", F.pmod(F.xxhash64("set"), "salts")).join(everywhere, ["token", "salt"])
+    promising = met.where("least_size <= reach AND size <= widest_reach AND group IS DISTINCT FROM only_group")
+    own, other = F.expr("if(large_host > large, ~host, party)"), F.expr("if(large > large_host, ~party, host)")
+    sides = own.alias("side"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    return promising.select("set", "group", "size", *sides).distinct()
+
+
+def _compare(
+    batches: DataFrame, sets: DataFrame, similarity: Similarity, find: Callable[..., Iterable[tuple]], *figures: Column
+) -> DataFrame:
+    """What ``find`` gives for each batch: two groups ``a`` and ``b``, and values like ``figures``."""
+    schema = batches.select(F.col("group").alias("a"), F.col("group").alias("b"), *figures).schema
+    columns = to_arrow_schema(schema)
+
+    def compare(batch: pa.Table) -> pa.Table:
+        links = find([ShingleSet(**row) for row in batch.drop_columns("batch").to_pylist()], similarity)
+        return pa.Table.from_pylist([dict(zip(columns.names, link)) for link in links], columns)
+
+    return batches.join(sets.drop("group"), "set").drop("set").groupBy("batch").applyInArrow(compare, schema)
+
+
+def _least_overlap(similarity: Similarity) -> Column:
+    return F.ceil(F.col("size") * similarity.percent / 100)
+
+
+def _batch_share() -> Column:
+    """How much of a batch a set takes up."""
+    return F.least(F.greatest(F.col("size") / SHINGLES_PER_BATCH, F.lit(1 / SETS_PER_BATCH)), F.lit(0.5))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import jaccard_join, queries, queries_sql
 from duebook.llm.components import connected_components
-from duebook.llm.jaccard_join import Similarity
+from duebook.llm.shingles import ShingleSet, Similarity, candidate_bits
 from duebook.operators.frames import constant_table
 from tests.llm.corpus import documents, edited, lowered_words, prose, run_corpus_sql
 from tests.support import assert_same_rows, rows_of
@@ -49,15 +49,17 @@ def hard_texts():
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(words=3, percent=55)], ids=["default", "loose"])
-def test_classes_equal_those_from_all_pairs(spark, similarity):
+@pytest.mark.parametrize("similarity, batch", [(Similarity(), 256), (Similarity(), 6), (Similarity(3, 55), 16)])
+def test_classes_equal_those_from_all_pairs(spark, monkeypatch, similarity, batch):
+    monkeypatch.setattr(jaccard_join, "SETS_PER_BATCH", batch)
     texts = hard_texts()
     roots = smallest_reachable(range(len(texts)), all_links(texts, similarity))
     expected = [(number, len(shingles(text, similarity.words)), roots[number]) for number, text in enumerate(texts)]
     assert rows_of(jaccard_join.similarity_classes(documents(spark, texts), similarity)) == expected
 
 
-def test_no_link_between_different_sets_is_lost(spark):
+def test_no_link_between_different_sets_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BATCH", 700)
     texts = hard_texts()
     links = all_links(texts, Similarity())
     copies = {b for (_, b), jaccard in links.items() if jaccard == 1}
@@ -71,18 +73,37 @@ def test_the_given_documents_match_their_sql(spark, as_on_a_cluster, medium_data
     assert_same_rows(queries.near_copy_classes(spark, medium_data), expected)
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    verify, verified = jaccard_join._verified, []
+def test_a_candidate_must_share_a_prefix_token_in_every_order():
+    rarest_first = {
+        "base": [5, 1, 9, 4, 6],
+        "all orders": [5, 1, 9, 3, 7],
+        "not when rarest come first": [3, 7, 5, 1, 9],
+        "not ascending": [5, 9, -1, -2, 1],
+        "not descending": [5, 1, 9, 20, 21],
+    }
+    sets = [ShingleSet(name, None, 5, tokens) for name, tokens in rarest_first.items()]
+    assert [bits & 1 for bits in candidate_bits(sets, Similarity())] == [0, 1, 0, 0, 0]
+
+
+def test_a_large_group_without_its_original_is_compared_in_few_small_batches(spark, monkeypatch):
+    compare, batch_sizes = jaccard_join._compare, []
 
-    def counting(pairs, *rest):
-        verified.append(pairs.count())
-        return verify(pairs, *rest)
+    def measuring(batches, *rest):
+        batch_sizes.extend(row["count"] for row in batches.groupBy("batch").count().collect())
+        return compare(batches, *rest)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
-    texts = [edited(prose("popular", 150), seed, seed % 3) for seed in range(900)]
+    monkeypatch.setattr(jaccard_join, "_compare", measuring)
+    texts = [edited(prose("popular", 150), seed, 1 + seed % 2) for seed in range(3000)]
     classes = jaccard_join.similarity_classes(documents(spark, texts))
     assert {row.component_id for row in classes.collect()} == {0}
-    assert sum(verified) < len(texts)
+    assert max(batch_sizes) < 1.5 * jaccard_join.SETS_PER_BATCH and sum(batch_sizes) < 3 * len(texts)
+
+
+def test_a_hot_token_is_counted_exactly_without_meeting_in_one_task(spark, as_on_a_cluster):
+    sets = spark.range(4000).selectExpr("id AS set", "array(-1, id DIV 2, id + 5000) AS tokens")
+    shared = jaccard_join._shared_tokens(sets).withColumn("task", F.spark_partition_id()).toPandas()
+    assert Counter(shared.holders) == {4000: 4000, 2: 4000}
+    assert shared[shared.token == -1].task.value_counts().max() < 1000
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
