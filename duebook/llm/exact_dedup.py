@@ -2,13 +2,14 @@
 
 Each partition counts its fingerprints in one small filter per shard of the fingerprint space. A shard's filters are
 merged in one task, which a million copies cost no more than two. Only the texts whose fingerprint was counted more
-than once are then shuffled and compared.
+than once are then compared.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import run_starts, sum_by_key
-from duebook.llm.frames import keep_one_per_group, lookup_side, text_hash
+from duebook.llm.arrays import run_starts, struct_column, sum_by_key
+from duebook.llm.frames import BROADCAST_ROWS, keep_one_per_group, lookup_side, text_hash
 from duebook.llm.quotient_filter import FINGERPRINT_BITS, QuotientFilter
 from duebook.llm.tasks import per_text
-from duebook.llm.texts import utf8
+from duebook.llm.texts import chunks, utf8
 from duebook.sources.workspace import staged
 
 ROWS_PER_SHARD = 1_000_000
@@ -42,15 +43,17 @@ def find_copies(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS) -> Da
     """
     if not 0 < fingerprint_bits <= FINGERPRINT_BITS:
         raise ValueError(f"fingerprint_bits must be from 1 to {FINGERPRINT_BITS}")
-    shards = max(docs.sparkSession.sparkContext.defaultParallelism, -(-docs.count() // ROWS_PER_SHARD))
-    rows = _fingerprinted(docs, shards, fingerprint_bits)
-    filters = rows.select("fingerprint").mapInArrow(_partition_filters, "shard long, filter binary")
+    n_rows = docs.count()
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_SHARD))
+    identify = partial(_identify, shards=shards, bits=fingerprint_bits)
+    identified = docs.select("doc_id", "text", per_text(identify, "text_sha256 string, fingerprint long").alias("ids"))
+    filters = docs.select("text").mapInArrow(partial(_partition_filters, identify), "shard long, filter binary")
     repeated = filters.groupBy("shard").applyInArrow(_repeated_fingerprints, "fingerprint long, sightings long")
 
     suspect = F.col("sightings").isNotNull()
     lowered = F.translate(F.coalesce("text", F.lit("")), _UPPER_CASE, _UPPER_CASE.lower())
     routed = staged(
-        rows.join(lookup_side(repeated), "fingerprint", "left").select(
+        _with_sightings(identified.select("doc_id", "text", "ids.*"), lookup_side(repeated), n_rows).select(
             "doc_id",
             "text_sha256",
             text_hash(),
@@ -69,22 +72,21 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return keep_one_per_group(docs, members)
 
 
-def _fingerprinted(docs: DataFrame, shards: int, bits: int) -> DataFrame:
-    """Add the digest, and from it a fingerprint: a shard number followed by the 32 bits that the filter holds."""
-    rows = docs.select("doc_id", "text", per_text(_digests, "string").alias("text_sha256"))
-    shard, low = (F.conv(F.substring("text_sha256", start, 15), 16, 10).cast("long") for start in (1, 16))
-    return rows.withColumn("fingerprint", F.shiftleft(shard % shards, FINGERPRINT_BITS) + low % (1 << bits))
-
-
-def _digests(texts: pa.LargeStringArray) -> pa.Array:
-    return pa.array([hashlib.sha256(text).hexdigest() for text in utf8(pc.ascii_lower(texts))], pa.string())
+def _identify(texts: pa.LargeStringArray, shards: int, bits: int) -> pa.StructArray:
+    """The digest, and from it a fingerprint: a shard number followed by the 32 bits that the filter holds."""
+    digests = [hashlib.sha256(text).digest() for text in utf8(pc.ascii_lower(texts))]
+    shard, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 4).T[:2]
+    return struct_column(
+        text_sha256=pa.array([digest.hex() for digest in digests], pa.string()),
+        fingerprint=(shard % shards) << FINGERPRINT_BITS | low % (1 << bits),
+    )
 
 
-def _partition_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partition_filters(identify: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One filter per shard, or several where a partition has more rows than a shard."""
     pending: list[np.ndarray] = []
     for batch in batches:
-        pending.append(batch["fingerprint"].to_numpy())
+        pending += [identify(texts).field("fingerprint").to_numpy() for texts in chunks(batch["text"])]
         if sum(map(len, pending)) >= ROWS_PER_SHARD:
             yield _shard_filters(np.concatenate(pending))
             pending = []
@@ -107,6 +109,19 @@ def _repeated_fingerprints(shard: pa.Table) -> pa.Table:
     return pa.table({"fingerprint": base + fingerprints[counts > 1], "sightings": counts[counts > 1]})
 
 
+def _with_sightings(rows: DataFrame, repeated: DataFrame, n_rows: int) -> DataFrame:
+    """Add the count of each row's fingerprint if it is repeated.
+
+    Under ``BROADCAST_ROWS`` fingerprints can be hot. Their rows learn the count first and then take a key that matches
+    nothing, so that they do not meet in one task if the other join has to shuffle.
+    """
+    hot = repeated.where(F.col("sightings") > max(ROWS_PER_SLICE, n_rows / BROADCAST_ROWS))
+    marked = rows.join(F.broadcast(hot.withColumnRenamed("sightings", "many")), "fingerprint", "left")
+    key = F.when(F.isnull("many"), F.col("fingerprint")).otherwise(-1 - F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
+    counted = marked.withColumn("fingerprint", key).join(repeated, "fingerprint", "left")
+    return counted.withColumn("sightings", F.coalesce("many", "sightings"))
+
+
 def _verify(suspects: DataFrame) -> DataFrame:
     """Group by the bytes themselves. The filter's count says in how many slices a group meets its verdict."""
     groups = suspects.groupBy("text_sha256", "content", "slices").agg(
