@@ -22,7 +22,7 @@ from duebook.llm.arrays import Ragged, find_sorted, list_column, offsets_of, run
 from duebook.llm.bloom_filter import LogFrequencyCode
 from duebook.llm.tasks import per_text, ship_library
 from duebook.llm.texts import BOUNDARY, chunks, filled, lowered_words, ngrams, preceding
-from duebook.operators.sizing import MEGABYTE
+from duebook.operators.sizing import MEGABYTE, shuffle_partitions
 from duebook.sources.workspace import staged
 
 TEXT_BYTES_PER_SHARD = 12 * MEGABYTE
@@ -90,7 +90,10 @@ def fit_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings())
         row = {name: values.tobytes() for name, values in packed.items()}
         return pa.Table.from_pylist([{"shard": shard["shard"][0].as_py(), **row, "tokens": int(counts[is_word].sum())}])
 
-    built = pieces.groupBy("shard").applyInArrow(
+    # Dealt out in turn, since a hash would give some tasks several shards and others none.
+    tasks = min(shards, shuffle_partitions(spark))
+    dealt = pieces.withColumn("shard", F.col("shard").cast("int")).repartitionById(tasks, "shard")
+    built = dealt.groupBy("shard").applyInArrow(
         build, "shard long, filter binary, words binary, word_counts binary, tokens long"
     )
     seen = Observation()
