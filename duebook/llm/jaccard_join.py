@@ -14,7 +14,7 @@ Sets travel and links come back; pairs are never shuffled. Shingles stand as 64-
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from duebook.llm.arrays import struct_column
+from duebook.llm.arrays import find_sorted, struct_column
 from duebook.llm.components import connected_components, with_root
 from duebook.llm.frames import BROADCAST_ROWS, keep_one_per_group, look_up
 from duebook.llm.shingles import ShingleSet, Similarity, all_links, spanning_links
-from duebook.llm.tasks import per_text
+from duebook.llm.tasks import per_text, ship_library
 from duebook.operators.sizing import shuffle_partitions
 from duebook.sources.workspace import staged, staged_with_count
 
@@ -122,19 +122,36 @@ def _rarest_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _shared_tokens(sets: DataFrame) -> DataFrame:
     """A row for each ``token`` that a set shares, with its ``place`` there and its number of ``holders`` in all sets.
 
-    The rows of a token are counted where they meet, after one shuffle. Those of a hot token must not meet, so they are
-    counted beforehand. A hot token has over one in ``BROADCAST_ROWS`` of the scouted rows, which bounds their number.
+    The rows of a token are counted where they meet, after one shuffle. Those of a hot token know their count already,
+    and are kept apart.
     """
-    entries = F.posexplode("tokens").alias("place", "token")
-    rows, scouted = sets.select("*", entries).drop("tokens"), sets.sample(SCOUTED, seed=0).select(entries)
-    often = F.greatest(scouted.agg(F.count("*") / BROADCAST_ROWS).scalar(), F.lit(SETS_PER_BATCH * SCOUTED))
-    hot = scouted.groupBy("token").count().where(F.col("count") > often)
-    counts = rows.join(F.broadcast(hot), "token", "semi").groupBy("token").agg(F.count("*").alias("holders"))
+    rows = sets.select("*", F.posexplode("tokens").alias("place", "token")).drop("tokens")
+    marked = rows.join(F.broadcast(_hot_tokens(sets)), "token", "left")
     meeting = Window.partitionBy("token", F.when(F.isnotnull("holders"), F.col("set")))
-    marked = rows.join(F.broadcast(counts), "token", "left")
     return marked.withColumn("holders", F.coalesce("holders", F.count("*").over(meeting))).where("holders > 1")
 
 
+def _hot_tokens(sets: DataFrame) -> DataFrame:
+    """Each hot ``token`` with its ``holders`` in all sets, which every partition adds up for itself first.
+
+    A hot token has over one in ``BROADCAST_ROWS`` of the scouted occurrences, which bounds their number.
+    """
+    ship_library(sets.sparkSession)
+    scouted = sets.sample(SCOUTED, seed=0).select(F.explode("tokens").alias("token"))
+    often = F.greatest(scouted.agg(F.count("*") / BROADCAST_ROWS).scalar(), F.lit(SETS_PER_BATCH * SCOUTED))
+    hot = np.sort(scouted.groupBy("token").count().where(F.col("count") > often).toArrow()["token"].to_numpy())
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(len(hot), np.int64)
+        for batch in batches:
+            places = find_sorted(hot, batch["tokens"].flatten().to_numpy())
+            holders += np.bincount(places[places >= 0], minlength=len(hot))
+        yield pa.record_batch({"token": hot, "holders": holders}).filter(holders > 0)
+
+    partial_counts = sets.select("tokens").mapInArrow(add_up, "token long, holders long")
+    return partial_counts.groupBy("token").agg(F.sum("holders").alias("holders"))
+
+
 def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's ``prefix`` as far as other prefixes have its tokens, and the most popular of these, its ``cell``.
 
