@@ -170,13 +170,14 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _random_batches(cells: DataFrame) -> DataFrame:
     """Deal the sets of crowded cells into batches twice, so that the batches overlap and their links join up.
 
-    The first deal stays within the cell. The second crosses cells: in each lot, a set goes by the first token of its
-    prefix under an order of that lot's own.
+    The first deal stays within the cell. The second crosses cells: in each lot, a set goes by the first of its popular
+    prefix tokens under an order of that lot's own.
     """
     lots = F.ceil(F.col("cell.holders") * _batch_share())
     dealt = cells.where(lots > 1).withColumn("deal", F.explode(F.lit([0, 1])))
     lot = F.pmod(F.xxhash64("set", "deal"), lots)
-    scrambled = F.array_min(F.transform("prefix.token", lambda token: F.xxhash64(token, lot)))
+    popular = F.filter("prefix", lambda entry: 2 * entry.holders >= F.col("cell.holders"))
+    scrambled = F.array_min(F.transform(popular, lambda entry: F.xxhash64(entry.token, lot)))
     batch = F.array(F.when(F.col("deal") == 0, F.col("cell.token")).otherwise(scrambled), lot)
     return dealt.select(batch.alias("batch"), "set", "group", F.lit(None).cast("long").alias("tile"))
 
