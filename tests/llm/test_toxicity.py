@@ -1,9 +1,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from duebook.llm import queries, toxicity
+from duebook.llm.stems import count_stems
+from duebook.llm.texts import filled
 from tests.llm.corpus import LONG_TEXT, ODD_IDS, WORDS, by_id, documents, edited, given_table, label_table, prose
 
 # Made-up words that stand for abuse in these tests.
@@ -28,10 +31,17 @@ def test_held_out_accuracy_on_the_given_documents(spark, data_root):
     scores = queries.toxicity_scores(spark, folder).toPandas()
     unseen = scores[scores.held_out].merge(given_table(folder, "labels"))
     flagged = unseen.predicted.groupby(unseen.toxic).mean()
-    assert len(scores) == 10_000 and flagged[1] > 0.85 and flagged[0] < 0.01
+    assert len(scores) == 10_000 and flagged[1] > 0.9 and flagged[0] < 0.01
     assert unseen.score.mean() == pytest.approx(unseen.toxic.mean(), abs=0.015)
 
 
+def test_stems_are_the_beginnings_of_words_and_the_whole_words():
+    stems, cells, words = count_stems(filled(pa.array(["Étés, ÉTÉ—ab", None, "ab"])))
+    counted = {(row, stems[stem].as_py()): count for row, stem, count in zip(*cells)}
+    assert counted == {(0, "été"): 2, (0, "étés"): 1, (0, "été$"): 1, (0, "étés$"): 1, (0, "ab$"): 1, (2, "ab$"): 1}
+    assert words.tolist() == [3, 0, 1]
+
+
 def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, model):
     assert sorted(model.stems.to_pylist()) == sorted(INSULTS)
     counts = np.array([[text.split().count(word) for word in INSULTS] for text in TEXTS])
