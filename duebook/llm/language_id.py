@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(texts: pa.LargeStringArray) -> pa.Array:
+    def classify(texts: pa.LargeStringArray) -> pa.Array:
         pooled = shared.value.pooled(texts)
         names = np.where(_has_letter(texts), np.array(shared.value.languages)[pooled.argmax(1)], UNDETERMINED)
         return struct_column(
@@ -115,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             pooled=list_column(np.arange(len(texts) + 1) * pooled.shape[1], pa.array(pooled.ravel())),
         )
 
-    verdict = per_text(judge, "struct<lang_pred: string, score: double, pooled: array<double>>")
+    verdict = per_text(classify, "struct<lang_pred: string, score: double, pooled: array<double>>")
     by_language = F.map_from_arrays(F.lit(list(model.languages)), "verdict.pooled").alias("probabilities")
     judged = docs.select("doc_id", verdict.alias("verdict"))
     return judged.select("doc_id", "verdict.lang_pred", "verdict.score", by_language)

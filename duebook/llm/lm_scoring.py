@@ -212,7 +212,7 @@ def _score(texts: pa.LargeStringArray, totals: CorpusTotals, look_up: _Lookup) -
 
 
 def _gather(model: NgramModel) -> _Shards:
-    """Copy the shards to the driver one partition at a time, so that it never holds the model twice."""
+    """Fetch the shards one partition at a time, so that the model is never held twice."""
     sizes = np.zeros((2, model.totals.shards), np.int64)
     for shard, *lengths in model.table.select("shard", F.length("filter"), F.length("words")).collect():
         sizes[:, shard] = np.array(lengths) // 8

@@ -55,7 +55,8 @@ class ToxicityModel:
         vote = np.bincount(nearest.rows, weights * self.labels[nearest.columns], height) / np.where(cast > 0, cast, 1)
         return np.column_stack((np.ones(height), cast > 0, vote))
 
-    def judge(self, texts: pa.LargeStringArray) -> pa.StructArray:
+    def classify(self, texts: pa.LargeStringArray) -> pa.StructArray:
+        """The columns of ``score_toxicity`` for a batch of texts."""
         counts = count_stems(texts, self.stems)
         nearest = self.index.nearest(unit_vectors(counts, self.idf), self.neighbours)
         ballots, examples = self.ballots(nearest, len(texts)), nearest.columns
@@ -118,7 +119,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     example = f"struct<example_id: {docs.schema['doc_id'].dataType.simpleString()}, label: int, cosine: double>"
     fields = f"score double, vote double, stems array<string>, evidence array<{example}>"
-    verdict = per_text(lambda texts: shared.value.judge(texts), fields)
+    verdict = per_text(lambda texts: shared.value.classify(texts), fields)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
