@@ -17,6 +17,7 @@ from duebook.llm.training import collect_sample, labelled_sample
 
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_TRAINING_CHUNK_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -85,13 +86,13 @@ def fit_quality(
     text then scores 0.5, which rejects none.
     """
     usable = labels.where(F.col("label").isin(0, 1))
-    sample = collect_sample(labelled_sample(docs, usable, max_examples, seed), max_bytes)
-    targets = sample["label"].to_numpy().astype(int)
+    targets, bags = _examples(collect_sample(labelled_sample(docs, usable, max_examples, seed), max_bytes), subwords)
+    # Arrow would otherwise hold on to the texts' memory for the life of the application.
+    pa.default_memory_pool().release_unused()
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 << subwords.bits, dimensions), np.float32)
     model = QualityModel(subwords, embeddings, random.normal(0, 1, (dimensions, 2)).astype(np.float32))
     if len(set(targets)) == 2:
-        bags = [bag for chunk in chunks(sample["text"]) for bag in _bags(chunk, subwords)]
         epochs = [random.permutation(len(bags)) for _ in range(min(100, -(-updates // len(bags))))]
         order = np.concatenate(epochs)[:updates]
         for step, example in enumerate(order):
@@ -129,14 +130,20 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
     return per_text(probability, "double")
 
 
+def _examples(sample: pa.Table, subwords: Subwords) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    bags = [bag for chunk in chunks(sample["text"], _TRAINING_CHUNK_BYTES) for bag in _bags(chunk, subwords)]
+    return sample["label"].to_numpy().astype(int), bags
+
+
 def _bags(texts: pa.LargeStringArray, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct embedding rows, and the share of its features that each has."""
+    """The gaps between each text's distinct embedding rows, and their counts, in the narrowest types that fit."""
     for kinds in zip(*subwords.of(texts)):
         rows, counts = np.unique(np.concatenate(kinds), return_counts=True)
-        yield rows, (counts / counts.sum()).astype(np.float32)
+        yield tuple(values.astype(np.min_scalar_type(values.max())) for values in (np.diff(rows, prepend=0), counts))
 
 
-def _descend(model: QualityModel, rows: np.ndarray, shares: np.ndarray, target: int, rate: float) -> None:
+def _descend(model: QualityModel, gaps: np.ndarray, counts: np.ndarray, target: int, rate: float) -> None:
+    rows, shares = np.cumsum(gaps, dtype=np.intp), (counts / counts.sum()).astype(np.float32)
     vectors = model.embeddings.take(rows, axis=0)
     mean = shares @ vectors
     error = softmax(mean @ model.output)
