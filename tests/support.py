@@ -128,10 +128,9 @@ def input_rows(data_dir, name) -> list[tuple]:
 def run_sql(sql, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in TABLE_TYPES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 
