@@ -22,6 +22,7 @@ from duebook.llm.arrays import Ragged, find_sorted, list_column, offsets_of, run
 from duebook.llm.bloom_filter import LogFrequencyCode
 from duebook.llm.tasks import per_text, ship_library
 from duebook.llm.texts import BOUNDARY, chunks, filled, lowered_words, ngrams, preceding
+from duebook.operators.frames import union_all
 from duebook.operators.sizing import MEGABYTE, shuffle_partitions
 from duebook.sources.workspace import staged
 
@@ -29,6 +30,8 @@ TEXT_BYTES_PER_SHARD = 12 * MEGABYTE
 # Texts are counted in pieces of this size before the shuffle, so a frequent n-gram travels once per piece.
 COMBINE_BYTES = 8 * MEGABYTE
 MAX_BROADCAST_BYTES = 192 * MEGABYTE
+# With a larger model, the texts are scored in so many parts, one after the other.
+WAVES = 4
 # What the baseline adds to every word's count.
 PSEUDO_COUNT = 0.1
 
@@ -224,10 +227,17 @@ def _gather(model: NgramModel) -> _Shards:
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Blocks of texts send their distinct keys to the shards, and are scored when the answers have come back."""
-    totals, id_type = model.totals, docs.schema["doc_id"].dataType.simpleString()
+    """The probes take several times the room of the texts, so only one wave of them is on the disks at a time."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     packed = docs.select("doc_id", "text").mapInArrow(_pack_blocks, f"ids array<{id_type}>, texts array<string>")
-    blocks = staged(packed.withColumn("block", F.monotonically_increasing_id()))
+    numbers = {"block": F.monotonically_increasing_id(), "wave": F.spark_partition_id() % WAVES}
+    blocks = staged(packed.withColumns(numbers))
+    return union_all(staged(_score_wave(blocks.where(F.col("wave") == wave), model, id_type)) for wave in range(WAVES))
+
+
+def _score_wave(blocks: DataFrame, model: NgramModel, id_type: str) -> DataFrame:
+    """Blocks of texts send their distinct keys to the shards, and are scored when the answers have come back."""
+    totals = model.totals
     requests = blocks.mapInArrow(partial(_ask, totals=totals), "shard long, keys binary, block long")
     # A shard's own row has no block, so it sorts ahead of the requests, which then stream past it.
     queue = requests.unionByName(model.table, allowMissingColumns=True).repartition("shard")
