@@ -223,7 +223,9 @@ def _gather(model: NgramModel) -> _Shards:
     for shard, *contents in model.table.toLocalIterator():
         for target, content in zip((filters, words, counts), contents):
             target[shard][:] = np.frombuffer(content, np.uint64)
-    return _Shards(model.totals, 0, filters, words.values, counts.values)
+    # Every worker holds a copy, so the counts get the narrowest type that fits.
+    narrow = counts.values.astype(np.min_scalar_type(counts.values.max(initial=0)))
+    return _Shards(model.totals, 0, filters, words.values, narrow)
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
