@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from duebook.llm.arrays import find_sorted, ranges, run_starts, sum_by_key
+from duebook.llm.arrays import find_sorted, ranges, run_starts
 
 # Queries are searched in groups whose table of bounds has at most this many cells.
 _CELLS = 1 << 19
