@@ -42,8 +42,8 @@ def rotate_perspectives(
     ``loss_mask`` and ``n_loss_chars``. The mask lists the participant's own texts with their end markers, as spans of
     code points from 0 with the end excluded.
 
-    A conversation of up to ``turns_per_part`` rows is one example, however its turns are numbered. A longer one is cut
-    by turn number into ``part``s of about that many, each rendered for those who speak in it. If repeated numbers
+    A conversation of up to ``turns_per_part`` distinct turns is one example, however they are numbered. A longer one is
+    cut by turn number into ``part``s of about that many, each rendered for those who speak in it. If repeated numbers
     crowd a part with over twice as many, they are spread by hash over ``overflow`` 0, 1 and so on. No turn is left out
     and no text is cut.
 
@@ -61,7 +61,11 @@ def rotate_perspectives(
             template.defused(F.coalesce("text", F.lit(""))).alias("text"),
         ).alias("said"),
     )
-    parts = _with_parts(rows, turns_per_part).repartition(*_PART).groupBy(*_PART)
+    # Few rows cannot be many turns, so only conversations of many rows need their copies removed before the count.
+    crowded = staged(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    few, many = (lookup_join(rows, crowded, ["conv_id"], how, match_nulls=True) for how in ("anti", "semi"))
+    whole = few.withColumns(dict.fromkeys(("part", "overflow"), F.lit(0).cast("long")))
+    parts = whole.unionByName(_with_parts(staged(many.distinct()), turns_per_part)).repartition(*_PART).groupBy(*_PART)
     dialogues = parts.agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
     participants = F.array_remove(F.array_distinct("dialogue.speaker"), SYSTEM)
     views = dialogues.withColumn("participant", F.explode(participants)).select(

@@ -81,3 +81,18 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert rotate_perspectives(turns(spark, [])).isEmpty()
+
+
+def test_copies_of_its_rows_do_not_cut_a_conversation(spark):
+    six = [(1, turn, "ab"[turn % 2], str(turn)) for turn in range(6)]
+    once = sorted(rotate_perspectives(turns(spark, six)).collect())
+    assert [row.n_turns for row in once] == [6, 6]
+    for copied in (six * 1000, six + six[:1] * 3594):
+        examples = sorted(rotate_perspectives(turns(spark, copied)).collect())
+        assert len(examples) == 2 and examples == once
+
+
+def test_copies_do_not_move_the_cuts_of_a_long_conversation(spark, as_on_a_cluster):
+    rows = [(None, turn, "ab"[turn % 2], str(turn)) for turn in range(30)]
+    once, copied = (rotate_perspectives(turns(spark, each), turns_per_part=10) for each in (rows, rows + rows[:4] * 50))
+    assert sorted(copied.collect()) == sorted(once.collect())
