@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import lookup_join
-from duebook.sources.workspace import staged
+from duebook.operators.joins import lookup_join, salted_join
+from duebook.sources.workspace import staged, staged_with_count
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -33,19 +33,26 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), turns_per_part: int = 512
+    turns: DataFrame,
+    speaker: str = "role",
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = 512,
+    context_turns: int = 8,
 ) -> DataFrame:
     """Render each conversation once per participant, who is the assistant while the others are named users.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column. The speaker ``system`` keeps that role
-    and is no participant. Returns ``conv_id``, ``part``, ``overflow``, ``participant``, ``n_turns``, ``text``,
-    ``loss_mask`` and ``n_loss_chars``. The mask lists the participant's own texts with their end markers, as spans of
-    code points from 0 with the end excluded.
+    and is no participant. Returns ``conv_id``, ``part``, ``overflow``, ``participant``, ``n_turns``, ``n_context``,
+    ``text``, ``loss_mask`` and ``n_loss_chars``. The mask lists the participant's own texts with their end markers, as
+    spans of code points from 0 with the end excluded.
 
     A conversation of up to ``turns_per_part`` distinct turns is one example, however they are numbered. A longer one is
-    cut by turn number into ``part``s of about that many, each rendered for those who speak in it. If repeated numbers
-    crowd a part with over twice as many, they are spread by hash over ``overflow`` 0, 1 and so on. No turn is left out
-    and no text is cut.
+    cut by turn number into ``part``s of about that many. Each is rendered for every participant of the conversation,
+    with an empty mask for those who are silent in it. If repeated numbers crowd a part with over twice as many, they
+    are spread by hash over ``overflow`` 0, 1 and so on. No perspective leaves out a turn, and no text is cut.
+
+    An example also repeats all system turns up to its part's end, and the last ``context_turns`` numbered turns of the
+    part before. These are ``n_context`` of its ``n_turns``, and never in the mask, so each turn is trained on once.
 
     Repeated rows are rendered once, and ties are ordered by speaker and text. Turns without a number come last in
     part 0, and those without a conversation form one together. A null text is empty, and a null or blank speaker is
@@ -62,20 +69,25 @@ def rotate_perspectives(
         ).alias("said"),
     )
     # Few rows cannot be many turns, so only conversations of many rows need their copies removed before the count.
-    crowded = staged(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    sizes = rows.groupBy("conv_id").count()
+    crowded, n_crowded = staged_with_count(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
     few, many = (lookup_join(rows, crowded, ["conv_id"], how, match_nulls=True) for how in ("anti", "semi"))
-    whole = few.withColumns(dict.fromkeys(("part", "overflow"), F.lit(0).cast("long")))
-    parts = whole.unionByName(_with_parts(staged(many.distinct()), turns_per_part)).repartition(*_PART).groupBy(*_PART)
-    dialogues = parts.agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
-    participants = F.array_remove(F.array_distinct("dialogue.speaker"), SYSTEM)
-    views = dialogues.withColumn("participant", F.explode(participants)).select(
-        *_PART, "participant", F.transform("dialogue", lambda said: _render(said, template)).alias("pieces")
+    dialogues = _whole_dialogues(few)
+    if n_crowded:
+        parts = _with_parts(staged(many.distinct()), turns_per_part)
+        dialogues = dialogues.unionByName(_cut_dialogues(parts, context_turns))
+    views = dialogues.select(
+        *_PART,
+        "participant",
+        F.size(F.filter("dialogue", lambda line: line.context)).alias("n_context"),
+        F.transform("dialogue", lambda line: _render(line.said, line.context, template)).alias("pieces"),
     )
     lines = F.transform("pieces", lambda piece: F.concat(piece.head, piece.body, F.lit("\n")))
     examples = views.select(
         *_PART,
         "participant",
         F.size("pieces").alias("n_turns"),
+        "n_context",
         F.array_join(lines, "").alias("text"),
         _loss_mask(F.col("pieces")).alias("loss_mask"),
     )
@@ -83,6 +95,52 @@ def rotate_perspectives(
     return examples.withColumn("n_loss_chars", trained)
 
 
+def _whole_dialogues(rows: DataFrame) -> DataFrame:
+    """Each conversation as one part, once for every ``participant``."""
+    only_part = dict.fromkeys(("part", "overflow"), F.lit(0).cast("long"))
+    dialogues = _gather(_own_lines(rows.withColumns(only_part)), "conv_id").withColumns(only_part)
+    participants = F.array_remove(F.array_distinct("dialogue.said.speaker"), SYSTEM)
+    return dialogues.withColumn("participant", F.explode(participants))
+
+
+def _cut_dialogues(parts: DataFrame, context_turns: int) -> DataFrame:
+    """Each part with its context, once for every ``participant`` of its conversation."""
+    dialogues = staged(_gather(_own_lines(parts).unionByName(_context_lines(parts, context_turns)), *_PART))
+    speakers = parts.select("conv_id", F.col("said.speaker").alias("participant"))
+    return _pair_up(dialogues, staged(speakers.where(F.col("participant") != SYSTEM).distinct()), "conv_id")
+
+
+def _own_lines(parts: DataFrame) -> DataFrame:
+    return parts.select(*_PART, F.col("part").alias("origin"), "said", F.lit(False).alias("context"))
+
+
+def _context_lines(parts: DataFrame, context_turns: int) -> DataFrame:
+    """The turns that each example repeats from others, with the part that they come from as ``origin``."""
+    before = Window.partitionBy("conv_id").orderBy("part").rangeBetween(Window.unboundedPreceding, -1)
+    targets = staged(parts.select(*_PART).distinct().withColumn("origin", F.max("part").over(before)))
+    sources = parts.withColumnsRenamed({"part": "origin", "overflow": "origin_overflow"})
+
+    from_end = F.row_number().over(Window.partitionBy("conv_id", "origin").orderBy(F.desc("said")))
+    last = sources.where(~F.col("said.unnumbered")).withColumn("from_end", from_end)
+    recent = _pair_up(targets, last.where(F.col("from_end") <= context_turns), "conv_id", "origin")
+
+    system = _pair_up(targets.drop("origin"), sources.where(F.col("said.speaker") == SYSTEM), "conv_id")
+    standing = system.where("origin < part OR origin = part AND origin_overflow != overflow")
+    line = (*_PART, "origin", "said")
+    return recent.select(*line).union(standing.select(*line)).withColumn("context", F.lit(True))
+
+
+def _pair_up(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Join on keys that may be null, and may be hot on both sides."""
+    key = F.to_json(F.struct(*keys))
+    return salted_join(left.withColumn("key", key), right.withColumn("key", key).drop(*keys), "key").drop("key")
+
+
+def _gather(lines: DataFrame, *keys: str) -> DataFrame:
+    dialogue = F.sort_array(F.collect_set(F.struct("origin", "said", "context")))
+    return lines.repartition(*keys).groupBy(*keys).agg(dialogue.alias("dialogue"))
+
+
 def _with_parts(rows: DataFrame, limit: int) -> DataFrame:
     """Add ``part`` and ``overflow``. Only the few groups that must be cut are staged, and no text is read for that."""
     turn, count = F.col("said.turn").cast("double"), F.col("count")
@@ -98,7 +156,7 @@ def _with_parts(rows: DataFrame, limit: int) -> DataFrame:
     return with_large_groups(parts, ["conv_id", "part"], 2 * limit).select("conv_id", "part", overflow, "said")
 
 
-def _render(said: Column, template: ChatTemplate) -> Column:
+def _render(said: Column, context: Column, template: ChatTemplate) -> Column:
     own = said.speaker == F.col("participant")
     role = (
         F.when(own, "assistant")
@@ -108,7 +166,7 @@ def _render(said: Column, template: ChatTemplate) -> Column:
     return F.struct(
         F.concat(F.lit(template.start), role, F.lit("\n")).alias("head"),
         F.concat(said.text, F.lit(template.end)).alias("body"),
-        own.alias("own"),
+        (own & ~context).alias("trained"),
     )
 
 
@@ -116,7 +174,7 @@ def _loss_mask(pieces: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         start = state.offset + F.length(piece.head)
         end = start + F.length(piece.body)
-        spans = F.when(piece.own, F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end"))))
+        spans = F.when(piece.trained, F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end"))))
         return F.struct((end + 1).alias("offset"), spans.otherwise(state.spans).alias("spans"))
 
     nothing = F.struct(F.lit(0), F.array()).cast("struct<offset: int, spans: array<struct<start: int, end: int>>>")

@@ -96,3 +96,31 @@ def test_copies_do_not_move_the_cuts_of_a_long_conversation(spark, as_on_a_clust
     rows = [(None, turn, "ab"[turn % 2], str(turn)) for turn in range(30)]
     once, copied = (rotate_perspectives(turns(spark, each), turns_per_part=10) for each in (rows, rows + rows[:4] * 50))
     assert sorted(copied.collect()) == sorted(once.collect())
+
+
+def test_a_late_speaker_sees_the_whole_dialogue_and_the_question_before_the_cut(spark):
+    rows = [(1, 0, "system", "Be kind"), *((1, turn, "ab"[turn % 2], str(turn)) for turn in range(1, 512))]
+    examples = rotate_perspectives(turns(spark, [*rows, (1, 512, "late", "reply")]), template=BRACKETS)
+    first, second = sorted(row for row in examples.collect() if row.participant == "late")
+    assert (first.n_turns, trained(first), trained(second)) == (512, [], ["reply>>"])
+    recent = "".join(f"<<user name={name}\n{text}>>\n" for _, _, name, text in rows[-8:])
+    assert second.text == f"<<system\nBe kind>>\n{recent}<<assistant\nreply>>\n"
+    assert (first.n_context, second.n_turns, second.n_context) == (0, 10, 9)
+
+
+def test_context_crosses_empty_parts_and_is_shown_once_without_loss(spark, as_on_a_cluster):
+    said = [(0, "system"), (1, "b"), (2, "a"), (3, "system"), (None, "b"), (98, "a"), (99, "system")]
+    rows = turns(spark, [(None, turn, name, str(turn)) for turn, name in said])
+    examples = rotate_perspectives(rows, template=BRACKETS, turns_per_part=3, context_turns=2)
+    found = {(row.part, row.participant): row for row in examples.collect()}
+    assert {key: trained(row) for key, row in found.items()} == {
+        (0, "a"): ["2>>"], (0, "b"): ["1>>", "None>>"], (2, "a"): ["98>>"], (2, "b"): []
+    }
+    assert found[2, "a"].text == "<<system\n0>>\n<<assistant\n2>>\n<<system\n3>>\n<<assistant\n98>>\n<<system\n99>>\n"
+
+
+def test_the_system_turn_opens_every_overflow(spark):
+    rows = turns(spark, [(1, 0, "system", "Be kind"), (1, 999, "a", "end"), *((1, 1, "a", str(n)) for n in range(40))])
+    examples = rotate_perspectives(rows, template=BRACKETS, turns_per_part=10).collect()
+    assert max(row.overflow for row in examples) > 0
+    assert all(row.text.rfind("<<system\nBe kind>>") == 0 for row in examples)
