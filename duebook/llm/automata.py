@@ -11,8 +11,13 @@ import string
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
+
+import numpy as np
 
 END = ""
+# A batch of strings is followed in step for so many characters, by when few still have a path.
+_BATCH_STEPS = 32
 _CLASS_OF = {char: chars for chars in (string.digits, string.ascii_lowercase, string.ascii_uppercase) for char in chars}
 
 
@@ -39,6 +44,34 @@ class Automaton:
             total += bits
         return total
 
+    def trace(self, text: str) -> np.ndarray:
+        """The log2 probability of each character and of the end, and the mean of each one's state. Needs a path."""
+        state, steps = 0, []
+        for char in (*text, END):
+            expected, (bits, state) = self._mean_bits[state], self.states[state][char]
+            steps.append((bits, expected))
+        return np.array(steps).T
+
+    def ceilings(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each non-empty stretch of the ASCII codes, a bound that its ``log_likelihood`` cannot exceed."""
+        bits, targets = self._tables
+        totals, live, states = np.zeros(len(starts)), np.arange(len(starts)), np.zeros(len(starts), np.int64)
+        for step in range(_BATCH_STEPS):
+            cells = states * 128 + chars[starts[live] + step]
+            totals[live] += bits[cells]
+            going = np.isfinite(bits[cells]) & (starts[live] + step + 1 < ends[live])
+            live, states = live[going], targets[cells[going]]
+        return totals
+
+    @cached_property
+    def _mean_bits(self) -> list[float]:
+        return [sum(bits * 2**bits for bits, _ in moves.values()) for moves in self.states]
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
+        cells = [moves.get(chr(code), (-math.inf, 0)) for moves in self.states for code in range(128)]
+        return tuple(map(np.array, zip(*cells)))
+
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Automaton:
     """Build the prefix tree of the examples, and merge states that a Hoeffding test cannot tell apart.

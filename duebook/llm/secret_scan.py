@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.automata import Automaton, infer_automaton
@@ -33,9 +33,13 @@ RULES = {
 INFERRED = "format"
 KINDS = (*RULES, INFERRED)
 
-# What is tested against the inferred formats: a run of 16 or more key characters, without dots at either end.
-CANDIDATE = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}"
+# What is tested against the inferred formats: any run of key characters, without dots at either end.
+CANDIDATE = r"[A-Za-z0-9+/_-](?:[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])?={0,2}"
 
+# Runs of 16 or more key characters do not count as ordinary words.
+_LONG_RUN = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}"
+# What the values of one make often begin with.
+_PREFIX = re.compile(r"(?:[A-Za-z0-9]+[_.-])?")
 _SPAN = pa.struct(dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), format=pa.string(), bits=pa.float64()))
 _SPANS = "array<struct<kind: string, start: int, end: int, format: string, bits: double>>"
 # Key characters keep their ASCII code. Every other byte stands for the start or end of a word.
@@ -45,12 +49,24 @@ _CODES = np.array([byte if re.match(rb"[\w+/.=-]", bytes([byte])) else _EDGE for
 
 @dataclass(frozen=True)
 class CredentialFormat:
-    """An inferred format, with the lengths of its examples and the likelihood per character that a string needs."""
+    """An inferred format, with how long its examples are and how far a string may fall short of its expectation."""
 
     name: str
     automaton: Automaton
-    lengths: range
-    least_bits_per_char: float
+    shortest: int
+    length_spread: float
+    slack_per_char: float
+
+    def is_typical(self, candidate: str, ordinary: np.ndarray) -> bool:
+        """Judge a string that has a path, given what the background scores for each of its steps.
+
+        A name such as ``npm_config`` owes its lead to the prefix. So the characters that vary have to make up for those
+        that are missing, which weigh more the less the examples differ in length.
+        """
+        bits, expected = self.automaton.trace(candidate)
+        missing_bits = (self.shortest - len(candidate)) * math.log2(math.e) / (0.5 + self.length_spread)
+        long_enough = missing_bits <= 0 or (bits - ordinary)[:-1][expected[:-1] < -1].sum() >= missing_bits
+        return long_enough and (expected - bits).sum() <= self.slack_per_char * len(candidate)
 
 
 @dataclass(frozen=True)
@@ -63,25 +79,48 @@ class SecretModel:
 
     def best_format(self, candidate: str) -> tuple[str, float] | None:
         """The likeliest format that the string is typical of, and by how many bits it beats an ordinary word."""
-        size = len(candidate)
-        scored = [(form.automaton.log_likelihood(candidate), form) for form in self.formats if size in form.lengths]
-        typical = [(bits, form.name) for bits, form in scored if bits >= form.least_bits_per_char * size]
+        codes = [_EDGE, *candidate.encode(), _EDGE]
+        steps = self.background[codes[:-1], codes[1:]]
+        ordinary = steps.sum()
+        scored = [(form.automaton.log_likelihood(candidate), form) for form in self.formats]
+        ahead = [(bits, form) for bits, form in scored if bits - ordinary >= self._needed_lead(form, len(candidate))]
+        typical = [(bits, form.name) for bits, form in ahead if form.is_typical(candidate, steps)]
         if not typical:
             return None
         bits, name = max(typical)
-        codes = [_EDGE, *candidate.encode(), _EDGE]
-        lead = bits - self.background[codes[:-1], codes[1:]].sum()
-        return (name, float(lead)) if lead >= self.min_bits else None
+        return name, float(bits - ordinary)
+
+    def contenders(self, texts: pa.LargeStringArray) -> Iterator[tuple[int, str]]:
+        """The row and string of each candidate, except those whose likelihood cannot give the lead that they need."""
+        text = utf8(texts)
+        # A space on either side of each text keeps its runs apart from those of the next.
+        chars = np.insert(_CODES[text.values], text.offsets, _EDGE)
+        starts, ends = _candidate_bounds(chars)
+        pairs = np.append(self.background[chars[:-1], chars[1:]], 0)
+        pairs[ends - 1] = self.background[chars[ends - 1], _EDGE]
+        inner = np.add.reduceat(pairs, np.stack((starts, ends), 1).ravel())[::2]
+        ordinary = self.background[_EDGE, chars[starts]] + inner
+        possible = np.zeros(len(starts), bool)
+        for form in self.formats:
+            most_lead = form.automaton.ceilings(chars, starts, ends) - ordinary
+            possible |= most_lead >= self._needed_lead(form, ends - starts)
+        rows = np.searchsorted(text.offsets + np.arange(len(text.offsets)), starts[possible]) - 1
+        spelled = chars.astype(np.uint8).tobytes().decode()
+        for row, start, end in zip(rows.tolist(), starts[possible].tolist(), ends[possible].tolist()):
+            yield row, spelled[start:end]
+
+    def _needed_lead(self, form: CredentialFormat, size: int | np.ndarray) -> float | np.ndarray:
+        """Odd short words are common, so a string needs more evidence the shorter it is than all the examples."""
+        return self.min_bits * np.maximum(form.shortest / size, 1)
 
 
 def rule_credentials(docs: DataFrame) -> DataFrame:
-    """Credentials labelled by the fixed rules: each ``value``, with its rule and its length as ``format``."""
+    """Credentials labelled by the fixed rules: each ``value``, with its rule as ``format``."""
 
     def values(texts: pa.LargeStringArray) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for row, kind, match in _rule_matches(texts):
-            value = match[match.lastindex]
-            found[row].append((f"{kind}-{len(value)}", value))
+            found[row].append((kind, match[match.lastindex]))
         return pa.array(found, pa.list_(pa.struct({"format": pa.string(), "value": pa.string()})))
 
     return docs.select(F.inline(per_text(values, "array<struct<format: string, value: string>>")))
@@ -91,28 +130,35 @@ def fit_secret_formats(
     docs: DataFrame,
     credentials: DataFrame,
     max_examples: int = 3_000,
-    max_length: int = 256,
+    max_chars: int = 768_000,
     min_examples: int = 5,
     min_bits: float = 10.0,
     tolerance: float = 0.25,
     seed: int = 0,
 ) -> SecretModel:
-    """Infer one automaton for each ``format`` of the labelled ``credentials`` from its ``value``s.
+    """Infer automata for each ``format`` of the labelled ``credentials`` from its ``value``s, whatever their lengths.
 
-    At most ``max_examples`` distinct values of up to ``max_length`` characters are used, drawn evenly across formats.
+    At most ``max_examples`` distinct values with ``max_chars`` characters in all are used, drawn evenly across formats
+    and their bands of length. Values with a prefix that ``min_examples`` of them share get an automaton of their own.
     Null rows, values that could not be candidates and formats with fewer than ``min_examples`` teach nothing. The
-    background is counted over all words of ``docs`` that are no candidates.
+    background is counted over all words of ``docs`` that have under 16 characters.
 
-    A candidate will be accepted if it is at most ``tolerance`` bits per character less likely than the format's least
-    likely example, and ``min_bits`` likelier than under the background.
+    A candidate of any length will be accepted if it falls short of its expected likelihood by at most ``tolerance``
+    bits per character more than the format's least typical example, and is ``min_bits`` likelier than under the
+    background. One that is half as long as the shortest example needs twice that lead, and so on, and cannot owe it
+    to a fixed prefix alone.
     """
-    usable = credentials.select("format", "value").dropna().where(F.length("value") <= max_length)
-    distinct = usable.where(F.col("value").rlike(rf"\A{CANDIDATE}\z")).distinct()
+    usable = credentials.select("format", "value").dropna().where(F.col("value").rlike(rf"\A{CANDIDATE}\z"))
+    size = F.length("value")
+    banded = usable.distinct().withColumn("band", F.concat_ws(" ", "format", F.floor(4 * F.log2(size))))
+    # The sample is bounded, and so is this window. Its order gives every band about the same number of characters.
+    so_far = F.sum(size).over(Window.orderBy((F.col("draw") + 1) * size, "format", "value"))
+    sample = draw_sample(banded, "value", max_examples, seed, "band").withColumn("so_far", so_far)
     examples = defaultdict(list)
-    for row in draw_sample(distinct, "value", max_examples, seed, "format").collect():
+    for row in sample.where(F.col("so_far") <= max_chars).orderBy("draw", "format", "value").collect():
         examples[row["format"]].append(row["value"])
-    attested = sorted(name for name, values in examples.items() if len(values) >= min_examples)
-    return SecretModel(tuple(_infer(name, examples[name], tolerance) for name in attested), _background(docs), min_bits)
+    makes = [(name, values) for name in sorted(examples) for values in _makes(examples[name], min_examples)]
+    return SecretModel(tuple(_infer(name, values, tolerance) for name, values in makes), _background(docs), min_bits)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -167,17 +213,44 @@ def _spans(texts: pa.LargeStringArray, model: SecretModel) -> list[list[tuple]]:
     spans = [[] for _ in range(len(texts))]
     for row, kind, match in _rule_matches(texts):
         spans[row].append((kind, *match.span(match.lastindex), None, None))
-    for row, match in _matches(texts, CANDIDATE):
-        if verdict := model.best_format(match[0]):
-            spans[row].append((INFERRED, *match.span(), *verdict))
+    verdicts = defaultdict(dict)
+    for row, candidate in set(model.contenders(texts)):
+        if verdict := model.best_format(candidate):
+            verdicts[row][candidate] = verdict
+    for row, accepted in verdicts.items():
+        matches = re.finditer(CANDIDATE, texts[row].as_py())
+        spans[row] += [(INFERRED, *match.span(), *accepted[match[0]]) for match in matches if match[0] in accepted]
     return [sorted(found, key=lambda span: span[1]) for found in spans]
 
 
+def _candidate_bounds(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each match of ``CANDIDATE`` starts and ends, in codes that end with an edge."""
+    undotted = np.flatnonzero(chars != ord("."))
+    inside = ((chars != _EDGE) & (chars != ord("=")))[undotted]
+    changes = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, ends = undotted[changes[::2]], undotted[changes[1::2] - 1] + 1
+    for _ in range(2):
+        ends += chars[ends] == ord("=")
+    return starts, ends
+
+
+def _makes(values: list[str], min_examples: int) -> list[list[str]]:
+    """Group values by prefix, and pool those of rare prefixes. If they are still too few, all values join them."""
+    by_prefix = defaultdict(list)
+    for value in values:
+        by_prefix[_PREFIX.match(value)[0]].append(value)
+    makes = {prefix: group for prefix, group in by_prefix.items() if prefix and len(group) >= min_examples}
+    if others := [value for value in values if _PREFIX.match(value)[0] not in makes]:
+        makes[""] = others if len(others) >= min_examples else values
+    return [group for group in makes.values() if len(group) >= min_examples]
+
+
 def _infer(name: str, values: list[str], tolerance: float) -> CredentialFormat:
     """An automaton flatters its own examples, so the threshold comes from one that has seen only half of them."""
     of_half, lengths = infer_automaton(values[::2]), [len(value) for value in values]
-    least = min(filter(math.isfinite, (of_half.log_likelihood(value) / len(value) for value in values)))
-    return CredentialFormat(name, infer_automaton(values), range(min(lengths), max(lengths) + 1), least - tolerance)
+    traces = ((*of_half.trace(value), len(value)) for value in values if math.isfinite(of_half.log_likelihood(value)))
+    shortfall = max((expected - bits).sum() / size for bits, expected, size in traces)
+    return CredentialFormat(name, infer_automaton(values), min(lengths), np.std(lengths), shortfall + tolerance)
 
 
 def _background(docs: DataFrame) -> np.ndarray:
@@ -190,11 +263,11 @@ def _background(docs: DataFrame) -> np.ndarray:
 
 
 def _count_ordinary_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The candidates are left out, or a corpus full of secrets would make them look ordinary."""
+    """Long runs are left out, or a corpus full of secrets would make them look ordinary."""
     pairs = np.zeros((128, 128), np.int64)
     for batch in batches:
         for texts in chunks(batch["text"]):
-            ordinary = utf8(pc.replace_substring_regex(texts, CANDIDATE, " "))
+            ordinary = utf8(pc.replace_substring_regex(texts, _LONG_RUN, " "))
             codes = ordinary.with_values(_CODES[ordinary.values])
             pairs += np.bincount(preceding(codes, _EDGE) * 128 + codes.values, minlength=pairs.size).reshape(128, 128)
     pairs[_EDGE, _EDGE] = 0

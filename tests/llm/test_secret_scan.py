@@ -121,3 +121,38 @@ def test_odd_rows(odd_docs):
 def test_no_rows(no_docs):
     model = secret_scan.fit_secret_formats(no_docs, secret_scan.rule_credentials(no_docs))
     assert model.formats == () and secret_scan.find_secrets(no_docs, model).isEmpty()
+
+
+def test_a_make_is_found_at_lengths_that_no_example_has(spark):
+    values = [f"demo_{noise(length, length)}" for length in range(20, 80)]
+    docs = documents(spark, [f"{prose(value)} secret: {value}" for value in values])
+    model = secret_scan.fit_secret_formats(docs, secret_scan.rule_credentials(docs))
+    bare = [f"demo_{noise(-length, length - 5)}" for length in (12, 20, 50, 100, 300)]
+    ordinary = ["demo", "demo_", "demo_x", prose(1), f"item_{noise(1, 7)}"]
+    found = by_id(secret_scan.find_secrets(documents(spark, [f"é ..{each}." for each in bare + ordinary]), model))
+    spans = [[span[:3] for span in found[number].spans] for number in range(len(found))]
+    assert spans == [[("format", 4, 4 + len(each))] for each in bare] + [[]] * len(ordinary)
+
+
+@pytest.mark.parametrize("length", [12, 300])
+def test_short_and_long_credentials_are_learned(spark, length):
+    *known, unseen = (f"pin_{noise(seed, length - 4)}" for seed in range(61))
+    docs = documents(spark, [f"{unseen} {prose(1, 3000)}"])
+    model = secret_scan.fit_secret_formats(docs, credentials(spark, [("pin", value) for value in known]))
+    assert [span[:4] for span in secret_scan.find_secrets(docs, model).first().spans] == [("format", 0, length, "pin")]
+
+
+def test_screening_a_batch_loses_no_candidate_that_scoring_accepts(spark, model):
+    pieces = [make(seed)[: 4 + seed] for make in (demo_key, serial, hex_key) for seed in range(40)]
+    pieces += [" ", ".", "..", "=", "===", "é", ", ", "word"] * 20
+    texts = ["".join(random.Random(seed).choices(pieces, k=seed % 9)) for seed in range(1000)]
+    found = by_id(secret_scan.find_secrets(documents(spark, texts), model))
+    for number, text in enumerate(texts):
+        expected = [match.span() for match in re.finditer(secret_scan.CANDIDATE, text) if model.best_format(match[0])]
+        assert [span[1:3] for span in found[number].spans if span.kind == "format"] == expected
+
+
+def test_a_name_is_no_secret_for_its_prefix_alone(spark):
+    names = "npm_config npm_package hf_hub hf_transfer sk_live_ sk_live_key glpat-token ASIAPACIFIC"
+    model = secret_scan.fit_secret_formats(documents(spark, [LONG_TEXT, names]), specimen_credentials(spark))
+    assert secret_scan.find_secrets(documents(spark, [names]), model).first().spans == []
