@@ -1,7 +1,8 @@
 """Finding benchmark items in training texts: BM25 retrieval of every passage, then a check of the word order.
 
 The items are cut into pieces, which are indexed. Every text is cut into passages of twice that length which overlap
-by half, so any copied piece lies wholly within one passage. Case and punctuation play no part.
+by half, so any copied piece lies wholly within one passage. A long verbatim run may be too small a share of any piece
+to retrieve it, so such runs are also looked up directly. Case and punctuation play no part.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ class LeakRule:
     piece itself would get. A piece under half that length needs twice the share. An item's words are *found* where they
     lie in a run of ``run_words`` words that the text has too, near a retrieved passage; a shorter question or answer
     must be there whole. The item has leaked if ``overlap`` of all its words are found, or ``question_overlap`` of a
-    question of at least ``question_words`` words.
+    question of at least ``question_words`` words. It has also leaked, whether retrieved or not, if the text has any
+    ``verbatim_words`` of its words in a row.
     """
 
     piece_words: int = 32
@@ -47,11 +49,15 @@ class LeakRule:
     overlap: float = 0.5
     question_overlap: float = 0.8
     question_words: int = 8
+    verbatim_words: int = 13
 
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Items by their words, with a BM25 index whose weights are scaled so that every piece's threshold is 1."""
+    """Items by their words, with a BM25 index whose weights are scaled so that every piece's threshold is 1.
+
+    ``runs`` has a row for the hash of each run of ``verbatim_words`` words, with the items that hold it as columns.
+    """
 
     rule: LeakRule
     item_ids: pa.Array
@@ -61,6 +67,7 @@ class ItemIndex:
     postings: BlockMaxIndex
     piece_items: np.ndarray
     thresholds: np.ndarray
+    runs: Sparse
 
     def retrieve(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every passage and piece above the threshold: the passage's first word, the item and the BM25 score."""
@@ -77,12 +84,19 @@ class ItemIndex:
         hits = self.postings.at_least(Sparse(rows, columns, np.ones(len(rows))), 1.0)
         return starts[hits.rows], self.piece_items[hits.columns], hits.values * self.thresholds[hits.columns]
 
+    def copied_runs(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``retrieve``, for every verbatim run that a text shares with an item. These have NaN for a score."""
+        starts, hashes = _word_runs(texts, self.rule.verbatim_words)
+        shared = find_sorted(self.runs.rows, hashes) >= 0
+        hits = self.runs.take_rows(hashes[shared])
+        return starts[shared][hits.rows], hits.columns, np.full(len(hits.rows), np.nan)
+
     def leaks(self, batch: pa.LargeStringArray) -> pa.ListArray:
         """For each text, the verified items."""
         texts = terms(batch)
-        starts, items, scores = self.retrieve(texts)
+        starts, items, scores = map(np.concatenate, zip(self.retrieve(texts), self.copied_runs(texts)))
         pairs = (np.searchsorted(texts.offsets, starts, side="right") - 1) << 32 | items
-        order = np.argsort(pairs, kind="stable")
+        order = np.lexsort((starts, pairs))
         firsts = run_starts(pairs[order])
         rows, items = pairs[order][firsts] >> 32, items[order][firsts]
         passages = Ragged(starts[order], np.append(firsts, len(order)))
@@ -92,13 +106,15 @@ class ItemIndex:
         rule, question, total = self.rule, self.question_lengths[items], self.words.lengths[items]
         whole = in_question + in_answer >= np.maximum(rule.overlap * total, rule.run_words)
         asked = (question >= rule.question_words) & (in_question >= rule.question_overlap * question)
+        leaked = whole | asked | np.logical_or.reduceat(np.isnan(scores[order]), firsts)
+        best = np.fmax.reduceat(scores[order], firsts)
         verified = struct_column(
             item_id=self.item_ids.take(items),
-            bm25=np.maximum.reduceat(scores[order], firsts),
+            bm25=pa.array(best, mask=np.isnan(best)),
             question_overlap=pa.array(in_question / np.maximum(question, 1), mask=question == 0),
             answer_overlap=pa.array(in_answer / np.maximum(total - question, 1), mask=total == question),
-        ).filter(whole | asked)
-        return list_column(np.searchsorted(rows[whole | asked], np.arange(len(texts) + 1)), verified)
+        ).filter(leaked)
+        return list_column(np.searchsorted(rows[leaked], np.arange(len(texts) + 1)), verified)
 
     def _found(self, text: np.ndarray, passages: np.ndarray, item: int) -> list[int]:
         """How many words of the question and of the answer the text has around these passages."""
@@ -133,7 +149,8 @@ def find_leaks(
     """Which documents hold which ``items``, a table of ``item_id``, ``question`` and ``answer``.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the best ``bm25`` score, and the shares found as
-    ``question_overlap`` and ``answer_overlap``, null for a part that the item lacks.
+    ``question_overlap`` and ``answer_overlap``, null for a part that the item lacks. The score is null if only a
+    verbatim run gave the item away.
 
     Null texts, questions and answers are empty, and long ones are searched to their end. An item of fewer than
     ``run_words`` words proves nothing and is never found. Repeated rows and repeated items give one result, and null
@@ -187,8 +204,17 @@ def _index(own: pa.Table, all_items: DataFrame, n_items: int, rule: LeakRule) ->
     thresholds = shares * np.bincount(rows, weights, len(pieces))
     scaled = Sparse(rows, columns, weights / thresholds[rows])
     postings = BlockMaxIndex(scaled, len(pieces), len(vocabulary), BLOCK_SIZE)
+    starts, hashes = _word_runs(words, rule.verbatim_words)
+    runs = Sparse(hashes, words.owners()[starts], np.ones(len(starts), bool)).pick(np.argsort(hashes, kind="stable"))
+    runs = runs.pick(np.union1d(run_starts(runs.rows), run_starts(runs.columns)))
     item_ids = own["item_id"].combine_chunks()
-    return ItemIndex(rule, item_ids, words, question_lengths, vocabulary, postings, piece_items, thresholds)
+    return ItemIndex(rule, item_ids, words, question_lengths, vocabulary, postings, piece_items, thresholds, runs)
+
+
+def _word_runs(texts: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every run of so many words within a text."""
+    ends = np.flatnonzero(texts.positions() >= length - 1)
+    return ends - (length - 1), ngrams(texts, length)[-1][ends]
 
 
 def _pieces(words: Ragged, question_lengths: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, Ragged]:
