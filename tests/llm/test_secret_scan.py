@@ -50,7 +50,7 @@ def base_spans(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     matches = [(kind, match, least) for kind, pattern, least in rules for match in re.finditer(pattern, text)]
-    found = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
+    found = [(kind, *match.span()) for kind, match, least in matches if len(match[1]) >= least]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -90,6 +90,16 @@ def test_the_fixed_rules_and_what_is_learned_from_them(spark, tmp_path):
     assert found[-1][5] == "format:7:40"
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    texts = ["😀 token = 'abcdef'", f"{'0' * 23}apikey={'f' * 24}", f"AKIA{'Q' * 16}SECRET:abcdef"]
+    expected = ["assign:2:17", "hex:0:24,assign:23:54,hex:30:54", "access:0:26,assign:20:33"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for number, spans in enumerate(expected):
+        assert [span for span in found[number].spans.split(",") if not span.startswith("format")] == spans.split(",")
+        assert found[number].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_well_known_tokens_are_found_in_a_corpus_without_examples(spark, tmp_path):
     tokens = [row.value for row in specimen_credentials(spark, 5, seed=1).collect()]
     lookalikes = [noise(token, len(token)) for token in tokens]
