@@ -140,13 +140,18 @@ class _Slices:
         return dealt.sortWithinPartitions("_slice", *(key.order for key in self.keys))
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        """A binary search among the slices' ends, which finds one bit of the slice number in each step."""
+        """A binary search among the slices' ends, which finds one bit of the slice number in each step.
+
+        Each step gets its end by exploding an array of one, which keeps Spark from substituting the steps into each
+        other. Without that, the memory needed to plan the query multiplies with every step.
+        """
         rows = rows.withColumn("_slice", F.lit(0))
         for bit in reversed(range(len(self._ends).bit_length())):
             middle, beyond = F.col("_middle"), F.lit(False)
             for key in reversed(self.keys):
                 beyond = key.follows(middle[key.name]) | (F.col(key.name).eqNullSafe(middle[key.name]) & beyond)
-            rows = rows.withColumn("_middle", self._one_of(self._ends[2**bit - 1 :: 2 ** (bit + 1)]))
+            end = self._one_of(self._ends[2**bit - 1 :: 2 ** (bit + 1)])
+            rows = rows.withColumn("_middle", F.explode(F.array(end)))
             rows = rows.withColumn("_slice", 2 * F.col("_slice") + (middle.isNotNull() & beyond).cast("int"))
         return rows.drop("_middle")
 
