@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duebook.defaults import SEED
 from duebook.functions.logic import all_of, present
 from duebook.operators.sizing import fits_broadcast, shuffle_partitions
+from duebook.sources.workspace import staged, staged_with_count
 
 KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 500
@@ -22,6 +23,10 @@ MAX_HOT_KEYS = 500
 HOT_TASK_SHARE = 0.25
 HOT_SAMPLED_ROWS = 20
 MAX_SALTS = 1024
+# A sieve is a bitmap of key hashes, in pages of 64 words of 64 bits. It never takes more than 16 MB.
+SIEVE_BITS_PER_KEY = 32
+MAX_SIEVE_PAGES = 32_768
+_PAGE_BITS = 64 * 64
 
 
 def lookup_join(
@@ -82,6 +87,24 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
 
 
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without shuffling them, into those whose key may be in ``table`` and those whose key is not.
+
+    Only the first part needs joining. A few rows without a partner land in it too, and more once the table has
+    outgrown the sieve; none with a partner ever lands in the second. Each part reads ``rows`` once.
+    """
+    if fits_broadcast(rows):
+        return rows, rows.limit(0)
+    key_hash = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hashes, count = staged_with_count(table.select(key_hash.alias("hash")))
+    pages = min(count * SIEVE_BITS_PER_KEY // _PAGE_BITS + 1, MAX_SIEVE_PAGES)
+    page, word, bit = _place_in_sieve(key_hash, pages)
+    # At most MAX_SIEVE_PAGES rows.
+    probed = rows.join(F.broadcast(staged(_sieve_pages(hashes, pages))), page == F.col("_page"), "left")
+    is_set = F.getbit(F.zeroifnull(F.get("_words", word)), bit) == 1
+    return probed.where(is_set).drop("_page", "_words"), probed.where(~is_set).drop("_page", "_words")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The most frequent keys of a sample, null included; never more than ``MAX_HOT_KEYS``."""
     sampled = rows.select(F.struct(*keys).alias("key")).sample(KEY_SAMPLE, SEED)
@@ -92,6 +115,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     return [row.key for row in top[1:] if row.n >= max(HOT_SAMPLED_ROWS, hot_share * top[0].n)]
 
 
+def _place_in_sieve(key_hash: Column, pages: int) -> tuple[Column, Column, Column]:
+    """The page, the word of that page and the bit of that word that stand for a hash."""
+    return F.shiftrightunsigned(key_hash, 12) % pages, F.shiftright(key_hash, 6).bitwiseAND(63), key_hash.bitwiseAND(63)
+
+
+def _sieve_pages(hashes: DataFrame, pages: int) -> DataFrame:
+    """Each ``_page`` in which some hash sets a bit, with its ``_words``."""
+    page, word, bit = _place_in_sieve(F.col("hash"), pages)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = hashes.withColumn("_page", page).repartition("_page").groupBy("_page", word.alias("word"))
+    filled = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("filled")
+    every_word = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda at: F.zeroifnull(F.try_element_at("filled", at)))
+    per_page = words.agg(F.bit_or(mask).alias("bits")).groupBy("_page").agg(filled)
+    return per_page.select("_page", every_word.alias("_words"))
+
+
 def _among(names: Sequence[str], keys: Sequence[Row]) -> Column:
     """True, never null, where each column holds a value that one of the keys has in that position."""
     if not keys:

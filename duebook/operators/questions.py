@@ -10,7 +10,8 @@ from duebook.functions.text import contains_any, fill_template, shown
 from duebook.operators import reports
 from duebook.operators.currency import RAND
 from duebook.operators.frames import OVERALL, stack
-from duebook.operators.joins import lookup_join, salted_join
+from duebook.operators.joins import lookup_join, salted_join, sieve
+from duebook.operators.sizing import fits_broadcast
 from duebook.schemas import ACCOUNT_COLUMNS
 
 # Intents in order of precedence, with the words that select them anywhere in the lower-cased question.
@@ -75,7 +76,8 @@ def answer_questions(questions: DataFrame, kpis: DataFrame, top_balances: DataFr
 def named_rows(ledger: DataFrame, questions: DataFrame) -> DataFrame:
     """The rows of a raw or unified ledger whose debtor some question names."""
     named = questions.select(named_debtor(F.col("question")).alias("debtor_id")).distinct()
-    return lookup_join(ledger, named, ["debtor_id"], "semi")
+    candidates = ledger if fits_broadcast(named) else sieve(ledger, named.dropna(), ["debtor_id"])[0]
+    return lookup_join(candidates, named, ["debtor_id"], "semi")
 
 
 def lookup_accounts(questions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -121,6 +122,12 @@ def plan_of(rows) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(rows) -> float:
+    """Run the query, and add up the rows that went through its shuffles."""
+    rows.collect()
+    return sum(map(float, re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan_of(rows))))
+
+
 def input_rows(data_dir, name) -> list[tuple]:
     return rows_of(pq.read_table(Path(data_dir) / f"{name}.parquet"))
 
