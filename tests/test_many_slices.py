@@ -3,9 +3,9 @@
 import pytest
 
 from duebook.operators import ranking
-from duebook.plans import scoring
+from duebook.plans import questions, scoring
 from tests import sample_tables
-from tests.support import plan_of, read_csv_output, write_tables
+from tests.support import plan_of, read_csv_output, rows_of, write_tables
 
 ACCOUNTS, SLICES = 1200, 70
 
@@ -44,3 +44,10 @@ def test_thousands_of_slices_still_give_a_small_plan(spark, monkeypatch):
 def test_ranking_with_a_trained_model(spark, data, tmp_path):
     scoring.account_rankings(spark, data, output_dir=tmp_path)
     assert_ranked(tmp_path)
+
+
+def test_a_long_sorted_answer_is_exact_beyond_double_precision(spark, tmp_path):
+    bills = [(n, "name", "2026-01-01", f"{9 * 10**15 + n // 100}.{n % 100:02d}", 0, 0) for n in range(ACCOUNTS)]
+    inputs = write_tables(tmp_path, master_ledger=bills, risk_registry=[], questions=[(1, "largest balances")])
+    found = questions.chat_filtered_ledger(spark, inputs).select("place", "debtor_id")
+    assert rows_of(found) == list(enumerate(reversed(range(ACCOUNTS)), 1))
