@@ -3,7 +3,7 @@
 import pytest
 
 from duebook.operators import ranking
-from duebook.plans import questions, scoring
+from duebook.plans import batch, questions, scoring
 from tests import sample_tables
 from tests.support import plan_of, read_csv_output, rows_of, write_tables
 
@@ -46,6 +46,11 @@ def test_ranking_with_a_trained_model(spark, data, tmp_path):
     assert_ranked(tmp_path)
 
 
+def test_ranking_in_a_reviewed_batch(spark, data, tmp_path):
+    batch.portfolio_batch_review(spark, data, output_dir=tmp_path)
+    assert_ranked(tmp_path)
+
+
 def test_a_long_sorted_answer_is_exact_beyond_double_precision(spark, tmp_path):
     bills = [(n, "name", "2026-01-01", f"{9 * 10**15 + n // 100}.{n % 100:02d}", 0, 0) for n in range(ACCOUNTS)]
     inputs = write_tables(tmp_path, master_ledger=bills, risk_registry=[], questions=[(1, "largest balances")])
