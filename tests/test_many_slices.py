@@ -3,7 +3,7 @@
 import pytest
 
 from duebook.operators import ranking
-from duebook.plans import batch, questions, scoring
+from duebook.plans import batch, dashboard, questions, scoring
 from tests import sample_tables
 from tests.support import plan_of, read_csv_output, rows_of, write_tables
 
@@ -51,6 +51,12 @@ def test_ranking_in_a_reviewed_batch(spark, data, tmp_path):
     assert_ranked(tmp_path)
 
 
+def test_a_deep_page_of_the_accounts_table(spark, data):
+    page = dashboard.dashboard_table_requests(spark, data, requests={"watch": dashboard.TABLE_REQUESTS["watch"]})
+    expected = [(number + 1, ACCOUNTS, number) for number in range(1000, 1010)]
+    assert rows_of(page.select("place", "matching_rows", "debtor_id")) == expected
+
+
 def test_a_long_sorted_answer_is_exact_beyond_double_precision(spark, tmp_path):
     bills = [(n, "name", "2026-01-01", f"{9 * 10**15 + n // 100}.{n % 100:02d}", 0, 0) for n in range(ACCOUNTS)]
     inputs = write_tables(tmp_path, master_ledger=bills, risk_registry=[], questions=[(1, "largest balances")])
