@@ -62,3 +62,8 @@ def test_a_long_sorted_answer_is_exact_beyond_double_precision(spark, tmp_path):
     inputs = write_tables(tmp_path, master_ledger=bills, risk_registry=[], questions=[(1, "largest balances")])
     found = questions.chat_filtered_ledger(spark, inputs).select("place", "debtor_id")
     assert rows_of(found) == list(enumerate(reversed(range(ACCOUNTS)), 1))
+
+
+def test_ranking_with_the_extended_model(spark, data, tmp_path):
+    scoring.extended_model_rankings(spark, data, output_dir=tmp_path)
+    assert_ranked(tmp_path)
