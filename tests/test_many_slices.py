@@ -72,3 +72,8 @@ def test_ranking_with_the_extended_model(spark, data, tmp_path):
 def test_ranking_in_a_resumed_batch(spark, data, tmp_path):
     batch.portfolio_batch_resume(spark, data, output_dir=tmp_path)
     assert_ranked(tmp_path)
+
+
+def test_ranking_in_a_whole_batch(spark, data, tmp_path):
+    batch.portfolio_batch_run(spark, data, output_dir=tmp_path)
+    assert_ranked(tmp_path)
