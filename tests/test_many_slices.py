@@ -77,3 +77,8 @@ def test_ranking_in_a_resumed_batch(spark, data, tmp_path):
 def test_ranking_in_a_whole_batch(spark, data, tmp_path):
     batch.portfolio_batch_run(spark, data, output_dir=tmp_path)
     assert_ranked(tmp_path)
+
+
+def test_ranking_with_a_stored_model(spark, data, tmp_path):
+    scoring.stored_model_rankings(spark, data, output_dir=tmp_path)
+    assert_ranked(tmp_path)
