@@ -106,11 +106,12 @@ def rows_at(rows: DataFrame, order: Sequence[SortKey], first: int, last: int) ->
         if ahead < last and first <= ahead + count:
             wanted.append((number, ahead))
         ahead += count
+    nearby = cut.around(wanted[0][0], wanted[-1][0]) if wanted else cut.around(0, 0)
     # At most one row per slice.
     offsets = F.broadcast(constant_table(rows.sparkSession, wanted, "_slice int, _ahead long"))
     within_slice = Window.partitionBy("_slice").orderBy(*(key.order for key in cut.keys))
     place = (F.col("_ahead") + F.row_number().over(within_slice)).alias("place")
-    return cut.rows.join(offsets, "_slice").select(place, *rows.columns).where(F.col("place").between(first, last))
+    return nearby.join(offsets, "_slice").select(place, *rows.columns).where(F.col("place").between(first, last))
 
 
 class _Slices:
@@ -132,7 +133,8 @@ class _Slices:
         drawn = sort_keys.sample(wanted / max(count, wanted), SEED).orderBy(*(key.order for key in self.keys))
         sample = [row[0] for row in drawn.limit(2 * wanted).select(F.to_json(F.struct("*"))).collect()]
         self._ends = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
-        self.rows = self._numbered(stored, list(packed))
+        self._stored, self._packed_keys = stored, list(packed)
+        self.rows = self._numbered(self._ends)
 
     def end(self) -> Column:
         """The sort keys at which a row's slice ends; null in the last slice."""
@@ -144,19 +146,27 @@ class _Slices:
         # Groups are sorted just as a window over them asks, or it would sort the rows again.
         return dealt.sortWithinPartitions("_slice", *self._by, *(key.order for key in self.keys[len(self._by) :]))
 
-    def _numbered(self, rows: DataFrame, packed: Sequence[SortKey]) -> DataFrame:
+    def around(self, first: int, last: int) -> DataFrame:
+        """The rows, with only the slices from ``first`` to ``last`` told apart. Those on either side count as one.
+
+        The plan then holds just these slices' ends, however many others there are.
+        """
+        skipped = max(first - 1, 0)
+        return self._numbered(self._ends[skipped : last + 1]).withColumn("_slice", F.col("_slice") + skipped)
+
+    def _numbered(self, ends: Sequence[str]) -> DataFrame:
         """A binary search among the slices' ends, which finds one bit of the slice number in each step.
 
         Each step gets its end by exploding an array of one, which keeps Spark from substituting the steps into each
         other. Without that, the memory needed to plan the query multiplies with every step.
         """
-        rows = rows.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(len(self._ends).bit_length())):
+        rows, packed = self._stored.withColumn("_slice", F.lit(0)), self._packed_keys
+        for bit in reversed(range(len(ends).bit_length())):
             middle, beyond = F.col("_middle"), F.lit(False)
             for key in reversed(packed):
                 own, other = F.col(key.name), middle[key.name]
                 beyond = (own < other if key.descending else own > other) | (beyond & (own == other))
-            end = self._one_of(self._ends[2**bit - 1 :: 2 ** (bit + 1)])
+            end = self._one_of(ends[2**bit - 1 :: 2 ** (bit + 1)])
             rows = rows.withColumn("_middle", F.explode(F.array(end)))
             rows = rows.withColumn("_slice", 2 * F.col("_slice") + (middle.isNotNull() & beyond).cast("int"))
         return rows.drop("_middle", *(key.name for key in packed))

@@ -1,5 +1,7 @@
 """Jobs that sort a whole ledger, cut into as many slices as a large one would be. All rows are made up."""
 
+import re
+
 import pytest
 
 from duebook.operators import ranking
@@ -57,6 +59,14 @@ def test_a_deep_page_of_the_accounts_table(spark, data):
     assert rows_of(page.select("place", "matching_rows", "debtor_id")) == expected
 
 
+@pytest.mark.parametrize("first, last", [(1, 10), (1001, 1010), (1990, 2100), (4995, 5004), (5001, 5010)])
+def test_the_plan_of_a_page_holds_only_the_keys_around_it(spark, first, last):
+    rows = spark.range(5000).selectExpr("format_string('name %04d', id) AS name")
+    page = ranking.rows_at(rows, [ranking.SortKey("name")], first, last)
+    assert len(set(re.findall(r"name \d{4}", plan_of(page)))) <= 4
+    assert rows_of(page) == [(place, f"name {place - 1:04d}") for place in range(first, min(last, 5000) + 1)]
+
+
 def test_a_long_sorted_answer_is_exact_beyond_double_precision(spark, tmp_path):
     bills = [(n, "name", "2026-01-01", f"{9 * 10**15 + n // 100}.{n % 100:02d}", 0, 0) for n in range(ACCOUNTS)]
     inputs = write_tables(tmp_path, master_ledger=bills, risk_registry=[], questions=[(1, "largest balances")])
