@@ -96,9 +96,10 @@ def test_a_long_sorted_answer_is_exact_beyond_double_precision(spark, tmp_path):
     assert rows_of(found) == list(enumerate(reversed(range(ACCOUNTS)), 1))
 
 
-def test_ranking_with_the_extended_model(spark, data, tmp_path):
+def test_ranking_with_the_extended_model(spark, data, tmp_path, collected):
     scoring.extended_model_rankings(spark, data, output_dir=tmp_path)
     assert_ranked(tmp_path)
+    assert max(collected) < ACCOUNTS
 
 
 def test_ranking_in_a_resumed_batch(spark, data, tmp_path):
