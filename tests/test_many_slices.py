@@ -102,9 +102,10 @@ def test_ranking_with_the_extended_model(spark, data, tmp_path, collected):
     assert max(collected) < ACCOUNTS
 
 
-def test_ranking_in_a_resumed_batch(spark, data, tmp_path):
+def test_ranking_in_a_resumed_batch(spark, data, tmp_path, collected):
     batch.portfolio_batch_resume(spark, data, output_dir=tmp_path)
     assert_ranked(tmp_path)
+    assert max(collected) < ACCOUNTS
 
 
 def test_ranking_in_a_whole_batch(spark, data, tmp_path):
