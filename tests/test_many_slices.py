@@ -114,6 +114,7 @@ def test_ranking_in_a_whole_batch(spark, data, tmp_path, collected):
     assert max(collected) < ACCOUNTS
 
 
-def test_ranking_with_a_stored_model(spark, data, tmp_path):
+def test_ranking_with_a_stored_model(spark, data, tmp_path, collected):
     scoring.stored_model_rankings(spark, data, output_dir=tmp_path)
     assert_ranked(tmp_path)
+    assert max(collected) < ACCOUNTS
