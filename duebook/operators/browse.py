Count matches while paging (dashboard_table_requests)

Symptom: Every table request ran its view and its search twice, once for the page and once for matching_rows.
Evidence: On 3.0 million accounts the job read 40,850,894 rows in 17 scanning stages; four of them, with 12,059,200 rows, only counted.
Fix: Count the matches in the pass that cuts the page, and checkpoint the page, so shallow pages now need the shared folder too. If Spark computed a partition twice, the rows are counted again, so the figure stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1662 -> 1036 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 10.79 -> 7.58 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6715 -> 3828 s, shuffle 7.06 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 65.21 -> 45.78 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1574 -> 972 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 7.56 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,9 +13,11 @@ from duebook.functions.logic import present
 from duebook.functions.money import format_money
 from duebook.functions.risk import CRITICAL, SEVERE
 from duebook.functions.text import named
+from duebook.operators.counting import ROW_ID, RowCounter
 from duebook.operators.ranking import SortKey, rows_at, top_rows
 from duebook.operators.sql_access import narrowed
 from duebook.schemas import ACCOUNT_AMOUNTS, FLAG_COLUMNS, LEDGER_COLUMNS
+from duebook.sources.workspace import checkpointed
 
 # Up to this place a page is cut from a top-k; deeper pages would send too many rows through one task.
 LAST_SHALLOW_PLACE = 1000
@@ -34,10 +36,14 @@ class TableRequest:
 
 
 def serve_request(accounts: DataFrame, request: TableRequest) -> DataFrame:
-    """The page's rows with their ``place`` and the number of ``matching_rows``. It reads the accounts twice."""
+    """The page's rows with their ``place`` and the number of ``matching_rows``, from one pass over the accounts."""
     found = matching(narrowed(accounts, request.view), request.search)
-    page = page_accounts(found, request.sort_by, request.descending, request.page, request.page_size)
-    return page.select("place", F.lit(found.count()).cast("long").alias("matching_rows"), *map(named, found.columns))
+    counter, paging = RowCounter(found), (request.sort_by, request.descending, request.page, request.page_size)
+    # Without the row id in the order, Spark would read only the first rows of a view that is sorted already.
+    page = checkpointed(page_accounts(counter.rows, *paging, then=[ROW_ID]))
+    # A view that Spark knows to be empty is never run, and so never counted.
+    matches = 0 if page.isEmpty() else counter.total()
+    return page.select("place", F.lit(matches).cast("long").alias("matching_rows"), *map(named, found.columns))
 
 
 def matching(accounts: DataFrame, term: str) -> DataFrame:
@@ -55,16 +61,20 @@ def search_accounts(accounts: DataFrame, terms: Sequence[str]) -> DataFrame:
     return searched.where(present("term"))
 
 
-def page_accounts(accounts: DataFrame, sort_by: str, descending: bool, page: int, page_size: int) -> DataFrame:
+def page_accounts(
+    accounts: DataFrame, sort_by: str, descending: bool, page: int, page_size: int, then: Sequence[str] = ()
+) -> DataFrame:
     """One page of the sorted accounts, with their ``place``.
 
     Ties are broken by the ledger's own columns and nulls go last, so the pages hold every account exactly once.
+    ``then`` names further columns for the ties that remain.
     """
     if page < 1 or page_size < 1:
         raise ValueError("pages are numbered from 1 and hold at least one row")
     first, last = (page - 1) * page_size + 1, page * page_size
     shown = [name.lower() for name in accounts.columns]
-    order = [SortKey(sort_by.lower(), descending), *(SortKey(name) for name in LEDGER_COLUMNS if name in shown)]
+    ties = [name for name in (*LEDGER_COLUMNS, *then) if name in shown]
+    order = [SortKey(sort_by.lower(), descending), *map(SortKey, ties)]
     if last > LAST_SHALLOW_PLACE:
         return rows_at(accounts, order, first, last).orderBy("place").limit(page_size)
     placed = top_rows(accounts, [key.order for key in order], last)

@@ -61,6 +61,17 @@ def staged_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a checkpoint, for results that are read whole.
+
+    Unlike ``staged``, it keeps their partitions and order, and takes columns of any name and type.
+    """
+    shared_folder(rows.sparkSession)
+    with temporarily(rows.sparkSession, _RELEASE_SHUFFLES):
+        # A DataFrame takes this setting when it is made, not when it runs.
+        return rows.select("*").checkpoint()
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="duebook-", ignore_cleanup_errors=True)

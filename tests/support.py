@@ -4,10 +4,12 @@ import csv
 import io
 import math
 import re
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -128,6 +130,22 @@ def rows_shuffled(rows) -> float:
     return sum(map(float, re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan_of(rows))))
 
 
+def work_done(spark, job) -> Counter:
+    """Call the job and fetch its result. Gives the rows that its stages ``read`` from files and ``shuffled``."""
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job().toArrow()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    work = Counter()
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, stages):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    return work
+
+
 def input_rows(data_dir, name) -> list[tuple]:
     return rows_of(pq.read_table(Path(data_dir) / f"{name}.parquet"))
 

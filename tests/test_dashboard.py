@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from duebook.errors import DuebookError, RefusedQueryError
 from duebook.operators import browse, reports, sql_access
+from duebook.operators.counting import RowCounter
 from duebook.operators.frames import constant_table, union_all
 from duebook.plans import dashboard, dashboard_sql, ledger, ledger_sql, reports_sql
 from duebook.schemas import ACCOUNT_COLUMNS
+from duebook.sources.workspace import staged
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -20,6 +22,7 @@ from tests.support import (
     rows_of,
     run_sql,
     settings,
+    work_done,
 )
 
 
@@ -92,6 +95,47 @@ def test_a_deep_page_can_begin_and_end_among_copies(accounts):
     assert [row.place for row in page.collect()] == [2098, 2099, 2100]
 
 
+@pytest.mark.parametrize("fields", [{}, {"search": "e"}, {"view": dashboard.VIEWS["loss_making"], "search": "0"}])
+def test_a_request_reads_the_accounts_once(spark, accounts, fields):
+    stored, request = staged(accounts.coalesce(1)), browse.TableRequest(**fields)
+    assert work_done(spark, lambda: browse.serve_request(stored, request))["read"] == stored.count()
+
+
+@pytest.mark.parametrize("page", [1, 150])
+@pytest.mark.parametrize(
+    "view",
+    [
+        "SELECT * FROM ledger",
+        "SELECT * FROM ledger WHERE debtor_id IS NULL AND debtor_name IS NULL",
+        "SELECT * FROM ledger WHERE debtor_id < 0",
+        "SELECT * FROM ledger WHERE false",
+        "SELECT * FROM ledger WHERE debtor_id = 3 LIMIT 5",
+        "SELECT remaining_balance FROM ledger ORDER BY remaining_balance DESC",
+        "SELECT 1 AS remaining_balance FROM ledger",
+    ],
+)
+def test_a_request_counts_every_match_with_nulls_and_copies(as_on_a_cluster, accounts, view, page):
+    copies = staged(accounts.selectExpr("*", "explode(sequence(1, 100)) AS copy").drop("copy"))
+    found = sql_access.narrowed(copies, view)
+    served = browse.serve_request(copies, browse.TableRequest(view, page=page))
+    expected = browse.page_accounts(found, "remaining_balance", True, page, 10)
+    assert_same_rows(served, expected.select("place", F.lit(found.count()), *found.columns))
+
+
+def test_a_requests_view_may_repeat_a_column_and_hold_any_type(accounts):
+    view = "SELECT debtor_id, *, make_interval(0, 1) AS grace FROM ledger WHERE debtor_id = 4"
+    served = browse.serve_request(accounts, browse.TableRequest(view))
+    assert served.columns == ["place", "matching_rows", "debtor_id", *ACCOUNT_COLUMNS, "grace"]
+    assert rows_of(served.select("place", "matching_rows")) == [(1, 2), (2, 2)]
+
+
+def test_rows_that_are_computed_twice_are_counted_once(spark):
+    counter = RowCounter(spark.range(1000, numPartitions=4))
+    # A full sort computes its input twice: first to sample it, then to shuffle it.
+    counter.rows.orderBy(F.desc("id")).collect()
+    assert counter.total() == 1000
+
+
 def test_search_terms_are_literal_and_stay_within_a_column(accounts):
     terms = ["e\\c", "%", ".*", "nobody2026", "nobody\x012026", "ELVE", "null", "☕"]
     found = browse.search_accounts(accounts, terms).select("term", "debtor_id")
