Rank once for file and result (stored_model_rankings)

Symptom: The accounts were sliced, shuffled, sorted and ranked for the CSV file, and all over again when the caller read the result.
Evidence: On 3.0 million accounts six stages ran twice, among them two scans of all scored rows and a 170 MB shuffle.
Fix: Checkpoint the ranked rows in their order, and serve both the file and the result from that copy. The shuffle files behind it are released at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1379 -> 1226 s, shuffle 4.56 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.96 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6532 -> 5001 s, shuffle 27.46 -> 16.77 GB, spill 0.00 -> 0.00 GB, read 25.15 -> 17.82 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1414 -> 1139 s, shuffle 4.45 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.91 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -25,6 +25,7 @@ from duebook.sources.filesystem import exists
 from duebook.sources.models import load_model, save_model, withdraw_model
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Inputs
+from duebook.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,8 @@ def stored_model_rankings(
     """Rank all accounts by expected recovery under a stored model, and label each with its priority."""
     output = OutputFolder(spark, output_dir)
     accounts = build_accounts(spark, inputs, as_of)
-    rankings = scoring.rank_accounts(accounts, model_on_record(output, model_dir))
+    # Both the file and the caller read the rankings, and the file needs them in order.
+    rankings = checkpointed(scoring.rank_accounts(accounts, model_on_record(output, model_dir)))
     output.write_csv(ACCOUNT_RANKINGS, rankings)
     return rankings
 

@@ -12,12 +12,14 @@ from duebook.operators.model import EXTENDED_FEATURES, STANDARD_MODEL, LogisticM
 from duebook.operators.scoring import PROBABILITY, predict_repayment, score_new_accounts
 from duebook.plans import histories_sql, ledger, ledger_sql, scoring, scoring_sql
 from duebook.sources.models import load_model, save_model
+from tests import sample_tables
 from tests.brute_force import newton_fit, to_cents
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     job_name,
     link_tables,
+    plan_of,
     read_csv_output,
     run_sql,
     table,
@@ -56,6 +58,19 @@ def test_the_rankings_file_is_sorted_across_its_parts(spark, as_on_a_cluster, sm
     assert places == sorted(places) and len(places) == rankings.count()
 
 
+def test_the_returned_rankings_are_not_ranked_a_second_time(spark, odd_data):
+    plan = plan_of(scoring.stored_model_rankings(spark, odd_data))
+    assert not any(step in plan for step in ("Scan parquet", "Exchange", "Window"))
+
+
+def test_file_and_result_both_keep_nulls_copies_and_odd_names(spark, as_on_a_cluster, odd_data, tmp_path):
+    rankings = scoring.stored_model_rankings(spark, odd_data, output_dir=tmp_path)
+    bills = table(spark, "master_ledger", sample_tables.LEDGER)
+    assert_same_rows(rankings.select("debtor_id", "debtor_name"), bills.select("debtor_id", "debtor_name"))
+    stored = [record["recovery_rank"] for record in read_csv_output(tmp_path / "account_rankings.csv")]
+    assert stored == [str(row.recovery_rank or "NA") for row in rankings.collect()]
+
+
 def test_a_saved_model_replaces_the_standard_one(spark, odd_data, tmp_path):
     save_model(spark, LogisticModel(0.0, (), ()), tmp_path)
     rankings = scoring.stored_model_rankings(spark, odd_data, model_dir=tmp_path)
