Share intermediate results (published_ledger_answers)

Symptom: Each report behind the answers scanned the published ledger for itself, and each join branch worked out the named debtors again.
Evidence: On 3.0 million accounts, headline figures, scope summaries and the top five read 3,019,800 rows each, and the questions were scanned eight times.
Fix: Compute shared results once. One pass makes subtotals by tier and flags, which give the headline figures, the summaries and a lower bound that lets the top-five scan skip pages. Named debtors and their figures are checkpointed, so jobs that look debtors up now always need the shared folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1256 -> 995 s, shuffle 1.91 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 4.89 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 606 -> 606 MB; at 6 GB of input CPU 5293 -> 3947 s, shuffle 11.47 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 34.96 -> 29.37 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 785 -> 819 MB; with hot keys, at 1 GB of input CPU 1197 -> 1079 s, shuffle 1.87 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.85 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 606 -> 606 MB.

@@ -49,9 +49,12 @@ def divide_cents(cents: Column, divisor: Column, money: DecimalType = DOLLAR_FIG
     return F.try_divide(nudged - F.try_mod(nudged, 2 * divisor), 200 * divisor).cast(money)
 
 
-def mean(amount: Column | str, money: DecimalType = DOLLAR_FIGURE) -> Column:
-    """Aggregate: the mean of the non-null amounts to the cent, null if there are none."""
-    return divide_cents(total_cents(amount), F.count(amount), money)
+def mean(amount: Column | str, money: DecimalType = DOLLAR_FIGURE, count: Column | None = None) -> Column:
+    """Aggregate: the mean of the non-null amounts to the cent, null if there are none.
+
+    If the rows hold subtotals, ``count`` is the aggregate that tells how many amounts went into them.
+    """
+    return divide_cents(total_cents(amount), F.count(amount) if count is None else count, money)
 
 
 def format_money(amount: Column, prefix: str) -> Column:

@@ -13,6 +13,7 @@ from duebook.operators.frames import OVERALL, stack
 from duebook.operators.joins import lookup_join, salted_join, sieve
 from duebook.operators.sizing import fits_broadcast
 from duebook.schemas import ACCOUNT_COLUMNS
+from duebook.sources.workspace import checkpointed
 
 # Intents in order of precedence, with the words that select them anywhere in the lower-cased question.
 INTENT_KEYWORDS = {
@@ -75,7 +76,7 @@ def answer_questions(questions: DataFrame, kpis: DataFrame, top_balances: DataFr
 
 def named_rows(ledger: DataFrame, questions: DataFrame) -> DataFrame:
     """The rows of a raw or unified ledger whose debtor some question names."""
-    named = questions.select(named_debtor(F.col("question")).alias("debtor_id")).distinct()
+    named = checkpointed(questions.select(named_debtor(F.col("question")).alias("debtor_id")).distinct())
     candidates = ledger if fits_broadcast(named) else sieve(ledger, named.dropna(), ["debtor_id"])[0]
     return lookup_join(candidates, named, ["debtor_id"], "semi")
 
@@ -118,7 +119,7 @@ def question_context(
     """``attach_figures`` with the summary figures and ``context``, those figures as text.
 
     A debtor with a single account is described by that account's values. ``named_accounts`` may narrow the
-    per-debtor work to the accounts that questions name.
+    per-debtor work to the accounts that questions name, and ``accounts`` may then be the ledger's ``subtotals``.
     """
     only_account = F.first(F.struct(*ACCOUNT_COLUMNS)).alias("account")
     values = (fill_template(name + ": {value}", value=F.col(f"account.{name}")) for name in ACCOUNT_COLUMNS)
@@ -129,6 +130,8 @@ def question_context(
         (accounts if named_accounts is None else named_accounts)
         .groupBy("debtor_id")
         .agg(*reports.summary_figures(), only_account)
+        # The join reads these figures twice if many questions name the same debtor, or none.
+        .transform(checkpointed)
         .withColumn("context", F.when(F.col("accounts") == 1, detail).otherwise(summary))
         .drop("account")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -17,6 +17,7 @@ from duebook.functions.text import fill_template, shown
 from duebook.operators.frames import OVERALL, constant_table, union_all, with_overall, with_placeholders
 from duebook.operators.ledger import alerted, flagged_debtors, with_bill_figures
 from duebook.operators.ranking import top_rows
+from duebook.schemas import FLAG_COLUMNS
 
 ALERTED_SCOPE = "alerted"
 
@@ -25,6 +26,8 @@ AGE_BAND_ENDS = (30, 60, 90, 180, 365)
 PERCENTILES = (25, 50, 75, 90, 99)
 # Sketches hold doubles, which keep every cent of an amount up to here.
 _EXACT_AS_DOUBLE = 10**13
+# How many accounts a row of ``subtotals`` stands for.
+_WEIGHT = "_accounts"
 
 
 def tier_exposure(accounts: DataFrame) -> DataFrame:
@@ -40,16 +43,27 @@ def exposure_by(accounts: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def subtotals(accounts: DataFrame) -> DataFrame:
+    """Total balance, total profit and ``largest_balance`` by tier and flags, with unknown balances kept apart.
+
+    ``portfolio_kpis`` and ``portfolio_summary`` give the same figures from these few rows as from the accounts.
+    """
+    alike = accounts.groupBy("risk_tier", "critical_alert", *FLAG_COLUMNS, present("remaining_balance").alias("_known"))
+    amounts = (F.sum(name).alias(name) for name in ("remaining_balance", "net_profit"))
+    largest = F.max("remaining_balance").alias("largest_balance")
+    return alike.agg(F.count("*").alias(_WEIGHT), *amounts, largest).drop("_known")
+
+
 def portfolio_kpis(accounts: DataFrame) -> DataFrame:
-    """One row of headline figures, from one pass."""
-    profit = total("net_profit")
+    """One row of headline figures, from one pass over the accounts or their ``subtotals``."""
+    profit, count_if = total("net_profit"), _account_counter(accounts)
     return accounts.agg(
-        F.count("*").alias("total_accounts"),
-        F.count_if("critical_alert").alias("critical_alerts"),
+        count_if(F.lit(True)).alias("total_accounts"),
+        count_if(F.col("critical_alert")).alias("critical_alerts"),
         total(F.when(F.col("critical_alert"), F.col("remaining_balance"))).alias("critical_exposure"),
-        F.count_if("is_blacklisted").alias("blacklisted_accounts"),
+        count_if(F.col("is_blacklisted")).alias("blacklisted_accounts"),
         total("remaining_balance").alias("total_outstanding"),
-        mean("remaining_balance", _in_cents(accounts)).alias("average_balance"),
+        mean("remaining_balance", _in_cents(accounts), count_if(present("remaining_balance"))).alias("average_balance"),
         profit.alias("total_net_profit"),
         F.when(profit >= 0, "net profit").otherwise("net loss").alias("profit_verdict"),
         F.abs(profit).alias("verdict_amount"),
@@ -57,24 +71,24 @@ def portfolio_kpis(accounts: DataFrame) -> DataFrame:
 
 
 def portfolio_summary(accounts: DataFrame) -> DataFrame:
-    """Two rows of ``summary_figures``: scope ``all`` and scope ``alerted``."""
+    """Two rows of ``summary_figures``: scope ``all`` and scope ``alerted``. It also takes ``subtotals``."""
     everyone, alerts = F.lit(OVERALL), F.lit(ALERTED_SCOPE)
     scopes = F.when(F.col("critical_alert"), F.array(everyone, alerts)).otherwise(F.array(everyone))
     scoped = with_placeholders(accounts.withColumn("scope", F.explode(scopes)), ["scope"], [[OVERALL], [ALERTED_SCOPE]])
-    return scoped.groupBy("scope").agg(*summary_figures())
+    return scoped.groupBy("scope").agg(*summary_figures(_account_counter(accounts)))
 
 
-def summary_figures() -> list[Column]:
-    """The aggregates that describe a group of accounts."""
-    per_tier = {tier: F.count_if(F.col("risk_tier") == tier) for tier in sorted(risk.TIERS)}
+def summary_figures(count_if: Callable[[Column], Column] = F.count_if) -> list[Column]:
+    """The aggregates that describe a group of accounts. ``count_if`` counts those that meet a condition."""
+    per_tier = {tier: count_if(F.col("risk_tier") == tier) for tier in sorted(risk.TIERS)}
     present = [F.when(count > 0, fill_template(tier + ": {count}", count=count)) for tier, count in per_tier.items()]
     return [
-        F.count("risk_tier").alias("accounts"),
-        F.count_if("critical_alert").alias("critical_alerts"),
+        count_if(F.isnotnull("risk_tier")).alias("accounts"),
+        count_if(F.col("critical_alert")).alias("critical_alerts"),
         total("remaining_balance").alias("total_outstanding"),
         total("net_profit").alias("total_net_profit"),
-        F.count_if("is_blacklisted").alias("blacklisted_accounts"),
-        F.count_if("has_external_debts").alias("external_debt_accounts"),
+        count_if(F.col("is_blacklisted")).alias("blacklisted_accounts"),
+        count_if(F.col("has_external_debts")).alias("external_debt_accounts"),
         F.concat_ws(", ", *present).alias("tier_breakdown"),
     ]
 
@@ -144,8 +158,16 @@ def quick_insights(views: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def top_balances(accounts: DataFrame, count: int = 5) -> DataFrame:
-    """The largest balances with their ``place``."""
+def top_balances(accounts: DataFrame, count: int = 5, groups: DataFrame | None = None) -> DataFrame:
+    """The largest balances with their ``place``.
+
+    ``groups`` may give the accounts' ``subtotals``. A balance that ``count`` groups exceed cannot be among the largest,
+    so the scan then skips the parts of the ledger that hold only such balances.
+    """
+    if groups is not None:
+        leaders = groups.select("largest_balance").dropna().orderBy(F.desc("largest_balance")).take(count)
+        if leaders and len(leaders) == count:
+            accounts = accounts.where(F.col("remaining_balance") >= leaders[-1].largest_balance)
     return top_rows(accounts.select("debtor_id", "debtor_name", "remaining_balance"), _largest_first(), count)
 
 
@@ -243,6 +265,13 @@ def distinct_debtors(accounts: DataFrame) -> DataFrame:
     )
 
 
+def _account_counter(accounts: DataFrame) -> Callable[[Column], Column]:
+    """A ``count_if`` that counts accounts, whether the rows are single ones or ``subtotals``."""
+    if _WEIGHT not in accounts.columns:
+        return F.count_if
+    return lambda condition: tally(F.when(condition, F.col(_WEIGHT)))
+
+
 def _per_debtor(bills: DataFrame, further: Column) -> DataFrame:
     balance = F.col("remaining_balance")
     return (

@@ -64,7 +64,7 @@ def staged_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a checkpoint, for results that are read whole.
 
-    Unlike ``staged``, it keeps their partitions and order, and takes columns of any name and type.
+    Unlike ``staged``, it keeps their partitions, order and estimated size, and takes columns of any name and type.
     """
     shared_folder(rows.sparkSession)
     with temporarily(rows.sparkSession, _RELEASE_SHUFFLES):
