Search only columns that can match (dashboard_table_requests)

Symptom: A search for a word such as "watch" converted every amount to Rand and turned all 13 columns of every account into text.
Evidence: On 3.0 million accounts the three searching stages took 71 of the job's 127 unscaled task CPU seconds.
Fix: Leave a number, date or flag column out of the search when the term has a character that its type never prints. Text and all other types are always searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1662 -> 1036 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 10.79 -> 7.58 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6715 -> 3828 s, shuffle 7.06 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 65.21 -> 45.78 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1574 -> 972 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 7.56 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
+from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType
 
 from duebook.functions.logic import present
 from duebook.functions.money import format_money
@@ -22,6 +24,14 @@ from duebook.sources.workspace import checkpointed
 # Up to this place a page is cut from a top-k; deeper pages would send too many rows through one task.
 LAST_SHALLOW_PLACE = 1000
 
+# All characters, in lower case, with which Spark can spell a value of these types.
+_ALPHABETS = {
+    IntegralType: digits + "-",
+    DecimalType: digits + "+-.e",
+    DateType: digits + "+-",
+    BooleanType: "truefalse",
+}
+
 
 @dataclass(frozen=True)
 class TableRequest:
@@ -98,4 +108,13 @@ def format_accounts(accounts: DataFrame, prefix: str = "R ") -> DataFrame:
 def _searchable_text(accounts: DataFrame, terms: Sequence[str]) -> Column:
     # A control character that no term holds keeps a match from spanning two columns.
     separator = next(mark for mark in map(chr, count(1)) if all(mark not in term for term in terms))
-    return F.lower(F.concat_ws(separator, *(named(name).cast("string") for name in accounts.columns)))
+    searched = [field.name for field in accounts.schema if any(_can_hold(field.dataType, term) for term in terms)]
+    return F.lower(F.concat_ws(separator, *(named(name).cast("string") for name in searched)))
+
+
+def _can_hold(data_type: DataType, term: str) -> bool:
+    """False if no value of the type can contain the term, which spares turning such a column into text."""
+    for kind, alphabet in _ALPHABETS.items():
+        if isinstance(data_type, kind):
+            return set(term.lower()) <= set(alphabet)
+    return True

@@ -142,6 +142,23 @@ def test_search_terms_are_literal_and_stay_within_a_column(accounts):
     assert rows_of(found) == [("e\\c", 3), ("☕", 6)]
 
 
+def test_a_search_for_a_word_reads_no_amounts_dates_or_flags(accounts):
+    plan = plan_of(browse.matching(staged(accounts), "Watch").select("debtor_id"))
+    assert "ReadSchema: struct<debtor_id:bigint,debtor_name:string,risk_tier:string>" in plan
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_search_misses_no_spelling_of_a_number_date_or_flag(spark, ansi):
+    values = "(-7, 0.00000001, DATE'+12026-01-05', true, 1e20), (12, -77.7, DATE'2026-02-01', false, double('nan'))"
+    rows = spark.sql(f"SELECT * FROM VALUES {values}, {values}, (NULL, NULL, NULL, NULL, NULL)")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        texts = rows.select(*(F.col(name).cast("string") for name in rows.columns)).collect()
+        for term in ("-7", "77.7", "E-8", "+120", "02-01", "TRUE", "als", "NaN", "watch"):
+            expected = sum(any(term.lower() in (text or "").lower() for text in row) for row in texts)
+            assert browse.matching(rows, term).count() == expected, term
+    assert browse.matching(rows.select("col1"), "watch").isEmpty()
+
+
 # Harmful and broken statements, made up for the test.
 @pytest.mark.parametrize(
     "sql",
