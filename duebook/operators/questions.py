Cast only real debtor numbers (published_ledger_answers)

Symptom: Reading the debtor number was slow for questions that name none, because casting their empty match raises and catches an exception.
Evidence: On 150,000 questions, of which 52,285 name a debtor, the three stages that parse them took 18 unscaled CPU seconds.
Fix: Turn the empty match into null before the cast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1256 -> 995 s, shuffle 1.91 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 4.89 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 606 -> 606 MB; at 6 GB of input CPU 5293 -> 3947 s, shuffle 11.47 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 34.96 -> 29.37 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 785 -> 819 MB; with hot keys, at 1 GB of input CPU 1197 -> 1079 s, shuffle 1.87 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.85 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 606 -> 606 MB.

@@ -61,7 +61,8 @@ def intent(question: Column) -> Column:
 
 def named_debtor(question: Column) -> Column:
     """The first debtor number in the question; null if there is none or it does not fit 64 bits."""
-    return F.regexp_extract(question, DEBTOR_PATTERN, 1).try_cast("bigint")
+    # A cast that fails costs an exception, so the empty text of a question without a number is kept from it.
+    return F.nullif(F.regexp_extract(question, DEBTOR_PATTERN, 1), F.lit("")).try_cast("bigint")
 
 
 def answer_questions(questions: DataFrame, kpis: DataFrame, top_balances: DataFrame, currency: str = "$") -> DataFrame:

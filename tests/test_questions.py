@@ -6,9 +6,11 @@ import pytest
 from duebook.errors import DuebookError
 from duebook.operators.assistant import TextModel, ask_model
 from duebook.operators.frames import constant_table
+from duebook.operators.questions import named_debtor
 from duebook.plans import questions, questions_sql
+from duebook.sources.tables import load
 from tests import sample_tables
-from tests.support import assert_matches_sql, job_name, rows_of
+from tests.support import assert_matches_sql, job_name, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -44,6 +46,13 @@ def test_a_prompt_ends_with_its_question_and_shows_no_other_debtor(spark, odd_da
     assert "debtor_name: Only\nbill\nbilling_month: 2025-06-29\n" in prompts[11].prompt
 
 
+def test_only_questions_with_a_debtor_number_are_cast(spark, odd_data):
+    asked = load(spark, odd_data, "questions")
+    named = asked.select("question_id", named_debtor(asked.question).alias("debtor_id"))
+    assert "try_cast(regexp_extract" not in plan_of(named)
+    assert rows_of(named.dropna()) == [(10, 2), (11, 8), (14, 99), (16, 4), (17, 5)]
+
+
 def test_a_model_is_asked_once_per_prompt_and_again_after_a_failure(spark, tmp_path):
     # A made-up model that leaves a file for every call, fails once on "flaky" and always on "broken".
     def reply(prompt):
